@@ -1,0 +1,173 @@
+"""Why a forest scores as it does: input importances, partial dependence and the worth of further trees."""
+
+from __future__ import annotations
+
+from collections.abc import Mapping, Sequence
+from itertools import accumulate
+
+import numpy as np
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+
+from coppice.config import SEED
+from coppice.forest import Forest
+from coppice.functions.confusion import DECISION_CUTOFF, predicted_class
+from coppice.operators.features import AGE_BANDS, build_features, input_array
+from coppice.operators.metrics import metrics_report
+from coppice.operators.reshape import name_at
+from coppice.operators.scoring import forest_udf, with_prediction
+from coppice.runtime import collect_small, local_frame
+from coppice.sources.tables import PASSENGER_TYPES, SCHEMAS
+
+SHUFFLES = 8
+TREE_STEP = 10
+
+# The values that partial dependence tries, and the inputs that feature building derives from each raw column.
+WHAT_IF_VALUES = {"pclass": (1, 2, 3), "age": range(0, 81, 10), "fare": (5, 10, 20, 40, 80)}
+_DERIVED_INPUTS = {"pclass": ("pclass",), "age": ("age", *AGE_BANDS), "fare": ("fare", "fare_log")}
+
+
+def impurity_importances(trees: DataFrame, signatures: DataFrame) -> DataFrame:
+    """Per `version_id` and input, the mean share of a tree's Gini decrease that is owed to splits on that input.
+
+    `signatures` gives each version's `input_names`; inputs without a split get 0.
+    """
+    masses = F.transform("nodes", lambda node: node["weight"] * 2.0 * node["class1_share"] * (1 - node["class1_share"]))
+    splits = F.expr(
+        "filter(transform(nodes, (node, at) -> struct(node.feature AS input_name, "
+        "greatest(masses[at] - masses[node.left_pos] - masses[node.right_pos], 0D) AS gain)), "
+        "split -> split.input_name IS NOT NULL)"
+    )
+    gains = trees.withColumn("masses", masses).select("version_id", "tree_id", F.inline_outer(splits))
+    portions = gains.withColumn("portion", F.try_divide("gain", F.sum("gain").over(Window.partitionBy("tree_id"))))
+    used = portions.groupBy("version_id", "input_name").agg(F.sum("portion").alias("portions"), F.count("gain").alias("split_count"))
+    inputs = signatures.join(trees, "version_id", "left_semi").select("version_id", F.explode("input_names").alias("input_name"))
+    # The portions of a tree with any gain add up to 1, so their sum counts those trees.
+    gaining_trees = F.rint(F.sum("portions").over(Window.partitionBy("version_id")))
+    importances = inputs.join(used, ["version_id", "input_name"], "left").select(
+        "version_id", "input_name", F.try_divide("portions", gaining_trees).alias("importance"), "split_count"
+    )
+    return importances.fillna(0, ["importance", "split_count"])
+
+
+def permutation_importances(forest: Forest, labelled: DataFrame, key: str = "passenger_id", seed: int = SEED) -> DataFrame:
+    """The accuracy lost when one input's values are shuffled among the rows, for each input.
+
+    No rows are moved. A value matters only by the forest's thresholds it lies between, so one pass counts the values in
+    each such interval. A second gives every row `SHUFFLES` evenly spaced draws from those counts, starting at a point
+    hashed from its key. The estimate is unbiased, repeatable, and its standard error is under 0.18 / sqrt(rows).
+    """
+    spark, names = labelled.sparkSession, forest.input_names
+    inputs = input_array(names)
+    intervals = forest_udf(spark, [forest], "array<bigint>", lambda forests, rows: _intervals(forests[0], rows))
+    counted = labelled.select(F.posexplode_outer(intervals(inputs))).groupBy("pos", "col").count()
+    counts = [np.zeros(len(tops)) for tops in _interval_tops(forest)]
+    for position, interval, count in collect_small(counted, sum(map(len, counts))):
+        counts[position][interval] = count
+
+    def compute(forests: Sequence[Forest], rows: np.ndarray, labels: np.ndarray, starts: np.ndarray) -> np.ndarray:
+        return _right_answers(forests[0], counts, rows, labels, starts)
+
+    start = F.pmod(F.xxhash64(key, F.lit(seed)), F.lit(2**32)) / 2**32
+    right = forest_udf(spark, [forest], "array<bigint>", compute)(inputs, "label", start)
+    sums = F.expr(f"array({', '.join(f'sum(right[{position}])' for position in range(len(names) + 1))})")
+    totals = labelled.select(right.alias("right")).agg(F.count("*").alias("test_rows"), sums.alias("right"))
+    base, draws = F.element_at("right", -1), F.col("test_rows") * SHUFFLES
+    each = totals.where(F.col("test_rows") > 0).select("*", F.posexplode(F.lit(list(names))).alias("position", "input_name"))
+    return each.select(
+        "input_name",
+        "test_rows",
+        (base / draws).alias("base_accuracy"),
+        ((base - F.get("right", "position")) / draws).alias("accuracy_drop"),
+    )
+
+
+def what_if(forest: Forest, complete: DataFrame, values: Mapping[str, Sequence[int]] = WHAT_IF_VALUES) -> DataFrame:
+    """Partial dependence: the mean score when everyone's class, age or fare is set to a value. One pass for all."""
+    spark = complete.sparkSession
+    cases = [(name, value) for name, tried in values.items() for value in tried]
+    overrides = [
+        {forest.input_names.index(name): value for name, value in derived.items()} for derived in _derive(spark, cases)
+    ]
+
+    def compute(forests: Sequence[Forest], rows: np.ndarray) -> np.ndarray:
+        scores = np.empty((len(rows), len(overrides)))
+        for case, override in enumerate(overrides):
+            altered = rows.copy()
+            altered[:, list(override)] = list(override.values())
+            scores[:, case] = forests[0].probability(altered)
+        return scores
+
+    scores = forest_udf(spark, [forest], "array<double>", compute)(input_array(forest.input_names))
+    summary = complete.select(F.posexplode_outer(scores).alias("position", "probability")).groupBy("position").agg(
+        F.count("*").alias("passenger_count"),
+        F.avg("probability").alias("mean_probability"),
+        F.avg(predicted_class(F.col("probability"))).alias("positive_share"),
+    )
+    names, set_values = zip(*cases)
+    return summary.select(name_at(names).alias("input_name"), name_at(set_values).alias("set_value"), *summary.columns[1:])
+
+
+def size_curve(forests: Mapping[int, Forest], labelled: DataFrame, input_names: Sequence[str]) -> DataFrame:
+    """Accuracy and ROC AUC of each forest's first 10, 20, ... trees, and how many classes differ from the whole's."""
+    sizes = [[*range(TREE_STEP, forest.tree_count, TREE_STEP), forest.tree_count] for forest in forests.values()]
+    ends = list(accumulate(map(len, sizes)))
+    stages = [(version_id, size, end - 1) for version_id, own, end in zip(forests, sizes, ends) for size in own]
+    spark = labelled.sparkSession
+    legend = local_frame(
+        spark, ((at, *stage) for at, stage in enumerate(stages)), "stage int, version_id bigint, tree_count int, whole int"
+    )
+
+    def compute(forests: Sequence[Forest], rows: np.ndarray) -> np.ndarray:
+        running = ((own, enumerate(accumulate(forest.votes(rows)), start=1)) for forest, own in zip(forests, sizes))
+        return np.column_stack([total / size for own, totals in running for size, total in totals if size in own])
+
+    scores = forest_udf(spark, list(forests.values()), "array<double>", compute)(input_array(input_names))
+    staged = (
+        labelled.where(F.lit(bool(forests)))
+        .select("label", scores.alias("scores"))
+        .select("*", F.posexplode_outer("scores").alias("stage", "probability"))
+        .join(F.broadcast(legend), "stage")
+    )
+    changed = F.col("prediction") != predicted_class(F.get("scores", "whole"))
+    return metrics_report(with_prediction(staged), ["version_id", "tree_count"], {"changed_count": changed})
+
+
+def _derive(spark: SparkSession, cases: Sequence[tuple[str, int]]) -> list[dict[str, float]]:
+    """For each raw value, the inputs that `build_features` makes of it."""
+    records = [
+        tuple({"passenger_id": case, name: value}.get(column) for column in PASSENGER_TYPES)
+        for case, (name, value) in enumerate(cases)
+    ]
+    built = {row.passenger_id: row for row in collect_small(build_features(local_frame(spark, records, SCHEMAS["passengers"])))}
+    return [{derived: built[case][derived] for derived in _DERIVED_INPUTS[name]} for case, (name, _) in enumerate(cases)]
+
+
+def _interval_tops(forest: Forest) -> list[np.ndarray]:
+    """Per input, the highest value of each interval that the forest cannot tell apart."""
+    splits = forest.splits
+    return [np.union1d(forest.threshold[splits & (forest.feature == at)], [np.inf]) for at in range(len(forest.input_names))]
+
+
+def _intervals(forest: Forest, rows: np.ndarray) -> np.ndarray:
+    return np.column_stack([np.searchsorted(tops, values) for tops, values in zip(_interval_tops(forest), rows.T)])
+
+
+def _right_answers(
+    forest: Forest, counts: Sequence[np.ndarray], rows: np.ndarray, labels: np.ndarray, starts: np.ndarray
+) -> np.ndarray:
+    """How many of its draws each row gets right: one column per shuffled input, and a last with nothing shuffled."""
+    base = ((forest.probability(rows) > DECISION_CUTOFF) == labels).astype(np.int64)
+    right = np.repeat(base[:, None] * SHUFFLES, len(counts) + 1, axis=1)
+    points = (starts[:, None] + np.arange(SHUFFLES)) / SHUFFLES
+    own = _intervals(forest, rows)
+    for position, (tops, count) in enumerate(zip(_interval_tops(forest), counts)):
+        drawn = np.searchsorted(count.cumsum(), points * count.sum(), side="right")
+        row, draw = np.nonzero(drawn != own[:, [position]])
+        cases, repeats = np.unique(row * len(tops) + drawn[row, draw], return_counts=True)
+        row, interval = np.divmod(cases, len(tops))
+        altered = rows[row]
+        altered[:, position] = tops[interval]
+        now_right = (forest.probability(altered) > DECISION_CUTOFF) == labels[row]
+        np.add.at(right[:, position], row, repeats * (now_right - base[row]))
+    return right
