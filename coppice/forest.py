@@ -50,9 +50,15 @@ class Forest(NamedTuple):
         while (level := level[splits[level]]).size:
             depth[children[level]] = depth[level, None] + 1
             level = children[level].ravel()
-        feature = feature.fill_null(0).to_numpy().astype(np.intp)
         return cls(
-            tuple(input_names), starts, feature, field("threshold"), children, depth, field("weight"), field("class1_share")
+            input_names=tuple(input_names),
+            starts=starts,
+            feature=feature.fill_null(0).to_numpy().astype(np.intp),
+            threshold=field("threshold"),
+            children=children,
+            depth=depth,
+            weight=field("weight"),
+            share=field("class1_share"),
         )
 
     def to_nodes(self) -> pa.ListArray:

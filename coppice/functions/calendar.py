@@ -22,3 +22,8 @@ def utc_week(timestamp: Column | str) -> Column:
     """The Monday of the timestamp's week."""
     day = utc_date(timestamp)
     return F.date_sub(day, F.weekday(day))
+
+
+def micros_between(start: Column | str, end: Column | str) -> Column:
+    """Elapsed microseconds. Subtracting timestamps would go by the session's wall clock, which jumps twice a year."""
+    return F.unix_micros(end) - F.unix_micros(start)

@@ -8,6 +8,8 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coppice.functions.sql_text import named
+
 CONFUSION = ("tp", "fp", "fn", "tn")
 DECISION_CUTOFF = 0.5
 
@@ -19,29 +21,32 @@ def predicted_class(probability: Column) -> Column:
 
 def confusion_counts() -> list[Column]:
     """Aggregates: the four counts over `label` and `prediction`. Rows with a null in either are in none."""
-    label, prediction = F.col("label"), F.col("prediction")
-    cells = {"tp": (1, 1), "fp": (0, 1), "fn": (1, 0), "tn": (0, 0)}
-    return [F.count_if((label == real) & (prediction == given)).alias(name) for name, (real, given) in cells.items()]
+    return named(
+        tp="count_if(label = 1 AND prediction = 1)",
+        fp="count_if(label = 0 AND prediction = 1)",
+        fn="count_if(label = 1 AND prediction = 0)",
+        tn="count_if(label = 0 AND prediction = 0)",
+    )
 
 
 def row_count() -> Column:
-    return F.col("tp") + F.col("fp") + F.col("fn") + F.col("tn")
+    return F.expr("tp + fp + fn + tn")
 
 
 def accuracy() -> Column:
-    return _ratio(F.col("tp") + F.col("tn"), row_count())
+    return _ratio("tp + tn", "tp + fp + fn + tn")
 
 
 def precision() -> Column:
-    return _ratio(F.col("tp"), F.col("tp") + F.col("fp"))
+    return _ratio("tp", "tp + fp")
 
 
 def recall() -> Column:
-    return _ratio(F.col("tp"), F.col("tp") + F.col("fn"))
+    return _ratio("tp", "tp + fn")
 
 
 def f1_score() -> Column:
-    return _ratio(2 * F.col("tp"), 2 * F.col("tp") + F.col("fp") + F.col("fn"))
+    return _ratio("2 * tp", "2 * tp + fp + fn")
 
 
 def class_metrics() -> dict[str, Column]:
@@ -49,5 +54,5 @@ def class_metrics() -> dict[str, Column]:
     return {"accuracy": accuracy(), "precision": precision(), "recall": recall(), "f1_score": f1_score()}
 
 
-def _ratio(part: Column, whole: Column) -> Column:
-    return F.coalesce(F.try_divide(part, whole), F.lit(0.0))
+def _ratio(part: str, whole: str) -> Column:
+    return F.expr(f"coalesce(try_divide({part}, {whole}), 0D)")

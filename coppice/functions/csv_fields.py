@@ -9,42 +9,47 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coppice.functions.sql_text import quoted
+
 # Spellings of a missing value, whether quoted or not.
 NULL_MARKERS = ("", "NA", "N/A", "NaN", "NULL")
 
 _QUOTED_TEXT = r'(?:[^"]++|"")*+'
 _FIELD = rf'(?:"{_QUOTED_TEXT}"|(?!"))[^,]*+'
+_WHOLE_NUMBER = r"\A-?[0-9]++\z"
+_DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
+
+
+def read_fields(line: Column, count: int) -> Column:
+    """The line's fields as an array of text, with null for each missing value.
 
+    The array is null unless the line has exactly `count` fields and leaves no quote open. Only a quote that starts a
+    field is special: up to its closing quote, commas are text and a doubled quote means one.
+    """
+    well_shaped = line.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}{_FIELD}\z")
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    return F.when(well_shaped, F.transform(F.transform(fields, _unquoted), _unless_missing))
 
-def has_fields(line: Column, count: int) -> Column:
-    """Whether the line has exactly `count` fields and leaves no quote open."""
-    return line.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}{_FIELD}\z")
+
+def is_decimal(column: str) -> Column:
+    """An optional minus and ASCII digits, optionally followed by a point and digits."""
+    return F.col(column).rlike(_DECIMAL)
 
 
-def split_fields(line: Column) -> Column:
-    """The fields of a well-shaped line, still in their quotes. Only a quote that starts a field is special."""
-    return F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+def as_number(column: str, kind: str) -> Column:
+    """A text column as 'bigint' or 'double'; null unless it is plainly written and its whole part fits 64 bits."""
+    text = quoted(column)
+    if kind == "bigint":
+        return F.expr(f"if({text} RLIKE r'{_WHOLE_NUMBER}', try_cast({text} AS bigint), NULL)")
+    whole_part = f"try_cast(substring_index({text}, '.', 1) AS bigint)"
+    return F.expr(f"if({text} RLIKE r'{_DECIMAL}' AND {whole_part} IS NOT NULL, try_cast({text} AS double), NULL)")
 
 
-def field_text(field: Column) -> Column:
-    """A field without its enclosing quotes and with doubled quotes made single."""
+def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})"', 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, rf'\A"{_QUOTED_TEXT}"', "")
     return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
 
 
-def unless_missing(text: Column) -> Column:
+def _unless_missing(text: Column) -> Column:
     return F.when(~text.isin(*NULL_MARKERS), text)
-
-
-def is_decimal(text: Column) -> Column:
-    """An optional minus and ASCII digits, optionally followed by a point and digits."""
-    return text.rlike(r"\A-?[0-9]++(?:\.[0-9]++)?\z")
-
-
-def as_number(text: Column, kind: str) -> Column:
-    """The text as a 'bigint' or 'double'; null unless it is plainly written and its whole part fits 64 bits."""
-    if kind == "bigint":
-        return F.when(text.rlike(r"\A-?[0-9]++\z"), text.try_cast(kind))
-    whole_part = F.substring_index(text, ".", 1).try_cast("bigint")
-    return F.when(is_decimal(text) & whole_part.isNotNull(), text.try_cast(kind))

@@ -1,70 +1,73 @@
-"""Turn raw columns into numbers a model can use. Every flag is 0 or 1, and 0 when its input is null."""
+"""Turn raw columns, given by name, into numbers a model can use. Every flag is 0 or 1, and 0 when its input is null."""
 
 from __future__ import annotations
 
 from collections.abc import Iterable, Mapping
-from functools import reduce
-from operator import add
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from coppice.functions.numbers import nan_to_null
+from coppice.functions.sql_text import literal, quoted
 
 
-def flag(condition: Column) -> Column:
-    """1 where `condition` holds, 0 where it is false or unknown."""
-    return condition.eqNullSafe(True).cast("int")
-
-
-def binary_encode(column: Column, value: str) -> Column:
+def binary_encode(column: str, value: str) -> Column:
     """1 for exactly `value`; there is no trimming or case folding."""
-    return column.eqNullSafe(value).cast("int")
+    return _flag(f"{quoted(column)} = {literal(value)}")
 
 
-def one_hot(column: Column, values: Iterable[str], prefix: str) -> dict[str, Column]:
-    """One flag per value of a fixed vocabulary, named `<prefix>_<value>`. Anything else sets no flag."""
-    return {f"{prefix}_{value.lower()}": binary_encode(column, value) for value in values}
+def one_hot(column: str, values: Iterable[str]) -> dict[str, Column]:
+    """One flag per value of a fixed vocabulary, named `<column>_<value>`. Anything else sets no flag."""
+    return {f"{column}_{value.lower()}": binary_encode(column, value) for value in values}
 
 
-def range_flags(column: Column, bands: Mapping[str, tuple[float | None, float | None]]) -> dict[str, Column]:
+def range_flags(column: str, bands: Mapping[str, tuple[float | None, float | None]]) -> dict[str, Column]:
     """One flag per named band `low <= value < high`, where None leaves that end open. NaN is in no band."""
-    value = nan_to_null(column)
-    return {
-        name: flag((F.lit(True) if low is None else value >= low) & (F.lit(True) if high is None else value < high))
-        for name, (low, high) in bands.items()
-    }
+
+    def within(low: float | None, high: float | None) -> str:
+        ends = {">=": low, "<": high}
+        return " AND ".join(f"{_known(column)} {sign} {literal(end)}" for sign, end in ends.items() if end is not None)
+
+    return {name: _flag(within(*band)) for name, band in bands.items()}
 
 
-def presence_flag(column: Column) -> Column:
+def presence_flag(column: str) -> Column:
     """1 for any value at all, empty text included."""
-    return column.isNotNull().cast("int")
+    return _flag(f"{quoted(column)} IS NOT NULL")
 
 
-def group_size(companions: Iterable[Column]) -> Column:
+def group_size(companions: Iterable[str]) -> Column:
     """The person plus all their companions; null if any count is unknown."""
-    return _total(companions) + 1
+    return F.expr(f"{_total(companions)} + 1")
 
 
-def zero_sum_flag(counts: Iterable[Column]) -> Column:
+def zero_sum_flag(counts: Iterable[str]) -> Column:
     """1 when the counts are all known and add up to nothing."""
-    return flag(_total(counts) == 0)
+    return _flag(f"{_total(counts)} = 0")
 
 
-def filled(column: Column, fill: float | None) -> Column:
+def filled(column: str, fill: float | None) -> Column:
     """The value, or `fill` in place of null and NaN."""
-    return F.coalesce(nan_to_null(column), F.lit(fill))
+    return F.expr(f"coalesce({_known(column)}, {literal(fill)})")
 
 
-def log_feature(column: Column, fill: float | None) -> Column:
+def log_feature(column: str, fill: float | None) -> Column:
     """ln(1 + value) after filling; null where that is undefined."""
     return F.log1p(filled(column, fill))
 
 
-def first_match(column: Column, rules: Mapping[str, str], default: str) -> Column:
+def first_match(column: str, rules: Mapping[str, str], default: str) -> Column:
     """The result of the first rule whose text occurs anywhere in the column, else `default`."""
-    return F.coalesce(*(F.when(column.contains(text), result) for text, result in rules.items()), F.lit(default))
+    cases = (f"WHEN contains({quoted(column)}, {literal(text)}) THEN {literal(rules[text])}" for text in rules)
+    return F.expr(f"CASE {' '.join(cases)} ELSE {literal(default)} END")
+
+
+def _flag(condition: str) -> Column:
+    return F.expr(f"if({condition}, 1, 0)")
+
+
+def _known(column: str) -> str:
+    return f"nanvl({quoted(column)}, NULL)"
 
 
-def _total(counts: Iterable[Column]) -> Column:
-    return reduce(add, (count.cast("bigint") for count in counts))
+def _total(counts: Iterable[str]) -> str:
+    return " + ".join(f"bigint({quoted(count)})" for count in counts)

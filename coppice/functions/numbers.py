@@ -1,4 +1,4 @@
-"""Arithmetic that stays well defined for NaN, infinities and very large counts."""
+"""Arithmetic that stays well defined for NaN and infinities."""
 
 from __future__ import annotations
 
@@ -8,6 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from coppice.functions.sql_text import literal, named, quoted
+
 
 def nan_to_null(column: Column | str) -> Column:
     """Spark sorts NaN above every number, so a NaN that means 'missing' must become null before any comparison."""
@@ -23,23 +25,28 @@ def finite_or_null(column: Column) -> Column:
     return F.when(is_finite(column), column)
 
 
-def quotient(dividend: Column, divisor: Column) -> Column:
-    """Whole-number division, exact also beyond the 53 bits of a double."""
-    return F.call_function("div", dividend, divisor)
-
+def summary_statistics(column: str) -> list[Column]:
+    """Aggregates: count, mean, sample standard deviation, minimum and maximum.
 
-def steady_stddev(column: Column | str) -> Column:
-    """Aggregate: the sample standard deviation, exactly 0 for a constant however the partial results were merged."""
-    return F.when(F.min(column) < F.max(column), F.stddev_samp(column)).when(F.count(column) > 1, 0.0)
+    Merging partial results can leave a constant column a tiny deviation, so that case is told by its range instead.
+    """
+    value = quoted(column)
+    return named(
+        value_count=f"count({value})",
+        mean_value=f"avg({value})",
+        stddev_value=f"if(min({value}) = max({value}) AND count({value}) > 1, 0D, stddev_samp({value}))",
+        min_value=f"min({value})",
+        max_value=f"max({value})",
+    )
 
 
-def edges_below(value_sql: str, edges: Sequence[float]) -> Column:
-    """How many of the ascending `edges` lie strictly below a SQL expression, found by a binary search."""
+def edges_below(column: str, edges: Sequence[float]) -> Column:
+    """How many of the ascending `edges` lie strictly below the column's value, found by a binary search."""
 
     def search(low: int, high: int) -> str:
         if low == high:
             return str(low)
         middle = (low + high) // 2
-        return f"if({value_sql} <= {float(edges[middle])!r}D, {search(low, middle)}, {search(middle + 1, high)})"
+        return f"if({quoted(column)} <= {literal(edges[middle])}, {search(low, middle)}, {search(middle + 1, high)})"
 
     return F.expr(search(0, len(edges)))

@@ -23,5 +23,8 @@ def parse_sealed(payload: Column, names: Sequence[str]) -> Column:
 
 
 def unseal(parsed: Column, payload: Column) -> Column:
-    """A struct of the named members, each null unless it is a number; null if the payload is not one JSON object."""
+    """A struct of the named members, each null unless it is a number; null if the payload is not one JSON object.
+
+    The standard leaves the meaning of a repeated name open. Here its last value that is a number or null counts.
+    """
     return F.when(F.get(parsed, 1)[_SEAL] == F.xxhash64(payload), F.get(parsed, 0))

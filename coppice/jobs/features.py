@@ -53,7 +53,7 @@ def ingest(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
             ],
         )
     raw = warehouse.load_table(RAW)
-    log.info("Loaded %d records into %s; bad lines are in %s.", raw.count(), warehouse.name(RAW), warehouse.name(REJECTS))
+    log.info("Loaded %d records into %s; bad lines are in %s.", raw.count(), warehouse.name(RAW), REJECTS)
     return raw
 
 

@@ -20,8 +20,8 @@ log = logging.getLogger(__name__)
 def run_retraining(spark: SparkSession, environment: Environment, lines: DataFrame, run_id: str) -> DataFrame:
     """Retrain and gate the environment's model from manifest lines, writing only to the environment's schema.
 
-    `run_id` names the run, for instance by its date. Each task leaves a mark when it has succeeded, so calling again with
-    the same id resumes at the first unfinished task. A version that misses the thresholds raises `GateFailed`.
+    `run_id` names the run, for instance by its date. Each task leaves a mark when it has succeeded, so calling again
+    with the same id resumes at the first unfinished task. A version that misses the thresholds raises `GateFailed`.
     """
     schema_name, model_name = environment.schema_name, environment.model_name
     tasks = {
@@ -42,7 +42,7 @@ def run_retraining(spark: SparkSession, environment: Environment, lines: DataFra
 
 
 def retraining_summary(spark: SparkSession, environment: Environment) -> DataFrame:
-    """The environment's latest validation report, with the sizes of the feature table and of both sides of the split."""
+    """The environment's latest validation report, with the sizes of the feature table and both sides of the split."""
     warehouse = Warehouse(spark, environment.schema_name)
     runs = warehouse.load_table(TRAINING_RUNS).where(F.col("model_name") == environment.model_name)
     feature_rows = F.lit(warehouse.load_table(FEATURES).count()).cast("bigint")

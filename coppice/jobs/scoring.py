@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,25 +20,34 @@ from coppice.sources.warehouse import Warehouse
 PREDICTIONS = "predictions"
 
 
+class Model(NamedTuple):
+    """A registered version with its forest."""
+
+    version: Version
+    forest: Forest
+
+    def score(self, features: DataFrame) -> DataFrame:
+        """Check `features` against the input signature and score the complete rows, noting the `model_version`."""
+        return predictions_table(self.forest, features).withColumn("model_version", F.lit(self.version.model_version))
+
+
 def run_scoring_job(spark: SparkSession, environment: Environment, version: str | None = None) -> DataFrame:
     """Replace the environment's predictions table, using `version` or else the version it would deploy."""
     warehouse = Warehouse(spark, environment.schema_name)
-    used, forest = load_model(ModelStore(warehouse).registry(), pinned_to(environment, version))
-    predictions = save_predictions(warehouse, warehouse.load_table(FEATURES), forest)
-    return predictions.withColumn("model_version", F.lit(used.model_version))
+    model = load_model(ModelStore(warehouse).registry(), pinned_to(environment, version))
+    return save_predictions(warehouse, warehouse.load_table(FEATURES), model)
 
 
 def score_with_saved_model(
     features: DataFrame, registry: Registry, environment: Environment, version: str | None = None
 ) -> DataFrame:
-    """Predictions for a table or a stream of features, with the `model_version` that made them. Nothing is saved."""
-    used, forest = load_model(registry, pinned_to(environment, version))
-    return predictions_table(forest, features).withColumn("model_version", F.lit(used.model_version))
+    """Predictions for a table or a stream of features, by the same choice of version. Nothing is saved."""
+    return load_model(registry, pinned_to(environment, version)).score(features)
 
 
-def save_predictions(warehouse: Warehouse, features: DataFrame, forest: Forest) -> DataFrame:
-    """Check `features` against the forest's signature, replace the predictions table, and report who was left out."""
-    predictions = predictions_table(forest, features)
+def save_predictions(warehouse: Warehouse, features: DataFrame, model: Model) -> DataFrame:
+    """Replace the predictions table and return it, and report who was left out as incomplete."""
+    predictions = model.score(features)
     saved, _ = concurrently(
         warehouse.spark,
         [lambda: warehouse.save_table(PREDICTIONS, predictions), lambda: report_incomplete(warehouse, features)],
@@ -43,16 +55,20 @@ def save_predictions(warehouse: Warehouse, features: DataFrame, forest: Forest)
     return saved
 
 
-def load_model(registry: Registry, environment: Environment) -> tuple[Version, Forest]:
-    """The version that the environment uses and its forest; `LookupError` if it has none or its trees are gone."""
+def load_model(registry: Registry, environment: Environment) -> Model:
+    """The model that the environment uses; `LookupError` if it has no version or that version's trees are gone."""
     if model := load_models(registry, [environment]).get(environment.env_name):
         return model
     raise LookupError(f"Environment {environment.env_name} has no version of {environment.model_name} to score with.")
 
 
-def load_models(registry: Registry, environments: list[Environment]) -> dict[str, tuple[Version, Forest]]:
-    """The version and forest of each environment that has them."""
+def load_models(registry: Registry, environments: Iterable[Environment]) -> dict[str, Model]:
+    """The model of each environment that has one."""
     choices = {environment.env_name: choose_version(registry, environment) for environment in environments}
     versions = {name: choice.version for name, choice in choices.items() if choice}
     forests = registry.forests(versions.values())
-    return {name: (version, forests[version.version_id]) for name, version in versions.items() if version.version_id in forests}
+    return {
+        name: Model(version, forests[version.version_id])
+        for name, version in versions.items()
+        if version.version_id in forests
+    }

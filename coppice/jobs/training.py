@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from coppice.config import METRICS
 from coppice.jobs.features import FEATURES
-from coppice.jobs.scoring import save_predictions
+from coppice.jobs.scoring import Model, save_predictions
 from coppice.operators.features import INPUT_NAMES
 from coppice.operators.scoring import evaluate
 from coppice.operators.search import best_model, tune
@@ -69,7 +69,7 @@ def run_training_job(
     predictions, *_ = concurrently(
         spark,
         [
-            lambda: save_predictions(warehouse, features, forest),
+            lambda: save_predictions(warehouse, features, Model(version, forest)),
             lambda: warehouse.save_partition(TRAINING_RUNS, summary, of_version),
             lambda: warehouse.save_partition(INPUT_EXAMPLES, example, of_version),
         ],

@@ -2,47 +2,50 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.forest import Forest
+from coppice.config import Environment
+from coppice.jobs.deployment import pinned_to
 from coppice.jobs.features import FEATURES
-from coppice.jobs.scoring import PREDICTIONS
+from coppice.jobs.scoring import PREDICTIONS, Model, load_model
 from coppice.operators.changes import apply_changes, deciding_changes
-from coppice.operators.features import input_array, is_complete
-from coppice.operators.scoring import PREDICTION_COLUMNS, predict
 from coppice.runtime import materialize
+from coppice.sources.registry import ModelStore
 from coppice.sources.warehouse import Warehouse
 
 
+def run_refresh_job(spark: SparkSession, environment: Environment, changes: DataFrame) -> DataFrame:
+    """Merge changes into the environment's features and predictions, scoring with the version that made those."""
+    warehouse = Warehouse(spark, environment.schema_name)
+    example = warehouse.load_table(PREDICTIONS).select("model_version").first()
+    model = load_model(ModelStore(warehouse).registry(), pinned_to(environment, example and example.model_version))
+    return upsert_predictions(warehouse, changes, model)
+
+
 def upsert_features(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
     """Merge changes into the saved feature table and return it. Merging the same changes again alters nothing."""
     return warehouse.save_table(FEATURES, apply_changes(warehouse.load_table(FEATURES), deciding_changes(changes)))
 
 
-def upsert_predictions(warehouse: Warehouse, changes: DataFrame, forest: Forest) -> DataFrame:
-    """Merge changes into the saved predictions, which `forest` made, and then into the features they were made from.
+def upsert_predictions(warehouse: Warehouse, changes: DataFrame, model: Model) -> DataFrame:
+    """Merge changes into the saved predictions, which `model` made, and then into the features they were made from.
 
     Only passengers who are new or whose inputs differ are scored; the returned table marks them as `rescored`. The
     features are replaced last, so a run that is stopped and repeated still sees which inputs have changed.
     """
-    features, predictions = warehouse.load_table(FEATURES), warehouse.load_table(PREDICTIONS).select(*PREDICTION_COLUMNS)
+    features = warehouse.load_table(FEATURES)
+    predictions = warehouse.load_table(PREDICTIONS).withColumn("rescored", F.lit(False))
     deciding = materialize(deciding_changes(changes))
-    changed_ids = deciding.select("passenger_id")
-    scorable = deciding.where(~F.col("deleted") & is_complete(deciding, forest.input_names))
-
-    inputs = input_array(forest.input_names)
-    confirmed = materialize(
-        scorable.select("passenger_id", "label", inputs.alias("inputs"))
-        .join(features.select("passenger_id", inputs.alias("old_inputs")), "passenger_id")
-        .where(F.col("inputs") == F.col("old_inputs"))
-        .join(predictions.drop("label").join(changed_ids, "passenger_id", "left_semi"), "passenger_id")
-        .select(*PREDICTION_COLUMNS)
-    )
-    kept = predictions.join(changed_ids, "passenger_id", "left_anti").unionByName(confirmed)
-    fresh = predict(forest, scorable.join(confirmed, "passenger_id", "left_anti")).select(*PREDICTION_COLUMNS)
-
-    merged = kept.withColumn("rescored", F.lit(False)).unionByName(fresh.withColumn("rescored", F.lit(True)))
-    refreshed = warehouse.save_table(PREDICTIONS, merged)
+    upserts = deciding.where("NOT deleted")
+
+    # Saved, these small tables have a known size, so Spark can broadcast them and leave the large ones unshuffled.
+    same_inputs = features.drop("label").join(upserts, ["passenger_id", *model.forest.input_names])
+    relabelled = materialize(same_inputs.select("passenger_id", "label"))
+
+    untouched = predictions.join(deciding, "passenger_id", "left_anti")
+    carried_over = predictions.drop("label").join(relabelled, "passenger_id")
+    rescored = model.score(upserts.join(relabelled, "passenger_id", "left_anti")).withColumn("rescored", F.lit(True))
+    refreshed = warehouse.save_table(PREDICTIONS, untouched.unionByName(carried_over).unionByName(rescored))
     warehouse.save_table(FEATURES, apply_changes(features, deciding))
     return refreshed

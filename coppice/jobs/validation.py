@@ -1,4 +1,4 @@
-"""The third task of a retraining: test the newest version on the hold-out, and make it Champion if it is good enough."""
+"""The third task of a retraining: test the newest version on the hold-out, and make it Champion if it passes."""
 
 from __future__ import annotations
 

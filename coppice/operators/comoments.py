@@ -44,6 +44,7 @@ def _complete_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[np.nda
         values = np.column_stack([column.to_numpy(zero_copy_only=False) for column in batch.columns])
         finite = np.isfinite(values)
         masks = np.packbits(finite, axis=1)
-        _, examples, groups = np.unique(masks.view(f"V{masks.shape[1]}").ravel(), return_index=True, return_inverse=True)
+        keys = masks.view(f"V{masks.shape[1]}").ravel()
+        _, examples, groups = np.unique(keys, return_index=True, return_inverse=True)
         for group, example in enumerate(examples):
             yield finite[example], values[groups == group][:, finite[example]]

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.confusion import CONFUSION, class_metrics, f1_score, precision
+from coppice.functions.confusion import class_metrics, f1_score, precision
+from coppice.functions.sql_text import named
 from coppice.operators.metrics import score_tally
-from coppice.operators.ordered import running_totals
+from coppice.operators.ordered import partitioned_by, running_totals
 
 GRID_STEPS = 100
 CALIBRATION_BINS = 10
@@ -22,7 +23,7 @@ def cutoff_counts(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     `point_no` numbers a group's cutoffs from the highest; `positives` and `negatives` count the rows exactly there.
     """
     tally = score_tally(scored, by).select(*by, "probability", "positives", "negatives", F.lit(1).alias("points"))
-    totals = running_totals(tally, by, F.desc("probability"), ["positives", "negatives", "points"])
+    totals = running_totals(tally, by, "probability", ["positives", "negatives", "points"], descending=True)
     return totals.select(
         *by,
         F.col("points_through").alias("point_no"),
@@ -67,17 +68,24 @@ def cutoff_grid(scored: DataFrame, by: Sequence[str]) -> DataFrame:
     """
     nearest = _nearest_step(GRID_STEPS)
     step = nearest + (F.col("probability") > nearest / GRID_STEPS).cast("int")
-    counts = F.struct(F.count_if(F.col("label") == 1).alias("positives"), F.count_if(F.col("label") == 0).alias("negatives"))
-    steps = scored.groupBy(*by, step.alias("step")).agg(counts.alias("counts"))
-    histograms = steps.groupBy(*by).agg(F.map_from_entries(F.collect_list(F.struct("step", "counts"))).alias("steps"))
-    grid = histograms.withColumn("cutoff_percent", F.explode(F.sequence(F.lit(0), F.lit(GRID_STEPS))))
-
-    here = F.try_element_at("steps", "cutoff_percent")
-    positives, negatives = F.coalesce(here["positives"], F.lit(0)), F.coalesce(here["negatives"], F.lit(0))
-    group = Window.partitionBy(*by)
-    fn, tn = (F.sum(count).over(group.orderBy("cutoff_percent")) for count in (positives, negatives))
-    confusion = {"tp": F.sum(positives).over(group) - fn, "fp": F.sum(negatives).over(group) - tn, "fn": fn, "tn": tn}
-    return grid.withColumns(confusion).select(*by, "cutoff_percent", *CONFUSION).withColumns(class_metrics())
+    histograms = (
+        scored.groupBy(*by, step.alias("step"))
+        .agg(*named(counts="struct(count_if(label = 1) AS positives, count_if(label = 0) AS negatives)"))
+        .groupBy(*by)
+        .agg(*named(steps="map_from_entries(collect_list(struct(step, counts)))"))
+    )
+    grid = (
+        histograms.selectExpr("*", f"explode(sequence(0, {GRID_STEPS})) AS cutoff_percent")
+        .selectExpr("* EXCEPT (steps)", "coalesce(steps[cutoff_percent], (0L AS positives, 0L AS negatives)) AS here")
+    )
+    whole, so_far = f"OVER ({partitioned_by(*by)})", f"OVER ({partitioned_by(*by)} ORDER BY cutoff_percent)"
+    confusion = named(
+        tp=f"sum(here.positives) {whole} - sum(here.positives) {so_far}",
+        fp=f"sum(here.negatives) {whole} - sum(here.negatives) {so_far}",
+        fn=f"sum(here.positives) {so_far}",
+        tn=f"sum(here.negatives) {so_far}",
+    )
+    return grid.select(*by, "cutoff_percent", *confusion).withColumns(class_metrics())
 
 
 def calibration(scored: DataFrame, by: Sequence[str]) -> DataFrame:

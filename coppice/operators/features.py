@@ -8,6 +8,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions import encoding
+from coppice.functions.sql_text import literal, quoted
+from coppice.operators.reshape import as_doubles
 
 # The model's inputs, in signature order.
 INPUT_NAMES = (
@@ -45,17 +47,17 @@ NO_TITLE = "Other"
 
 def cast_columns(df: DataFrame, types: Mapping[str, str]) -> DataFrame:
     """Give columns another type. A value that does not fit becomes null."""
-    return df.withColumns({name: F.col(name).try_cast(kind) for name, kind in types.items()})
+    return df.withColumns({name: F.expr(f"try_cast({quoted(name)} AS {kind})") for name, kind in types.items()})
 
 
 def impute(df: DataFrame, fills: Mapping[str, float | None]) -> DataFrame:
     """Replace null and NaN in each named column with its fill."""
-    return df.withColumns({name: encoding.filled(F.col(name), fill) for name, fill in fills.items()})
+    return df.withColumns({name: encoding.filled(name, fill) for name, fill in fills.items()})
 
 
 def title() -> Column:
     """The title that `full_name` is taken to carry."""
-    return encoding.first_match(F.col("full_name"), TITLES, NO_TITLE)
+    return encoding.first_match("full_name", TITLES, NO_TITLE)
 
 
 def build_features(raw: DataFrame, fills: Mapping[str, float | None] = FILLS, keep: Sequence[str] = ()) -> DataFrame:
@@ -63,21 +65,22 @@ def build_features(raw: DataFrame, fills: Mapping[str, float | None] = FILLS, ke
 
     The age bands look at the age before filling, so a passenger of unknown age is in none of them.
     """
-    relatives = [F.col("sibsp"), F.col("parch")]
-    encoded = cast_columns(raw, dict.fromkeys(["survived", "pclass", "sibsp", "parch"], "int")).withColumns(
+    relatives = ["sibsp", "parch"]
+    typed = cast_columns(raw, dict.fromkeys(["survived", "pclass", *relatives], "int"))
+    encoded = typed.withColumn("title", title()).withColumns(
         {
             "label": F.col("survived"),
-            "sex_male": encoding.binary_encode(F.col("sex"), "male"),
-            **encoding.range_flags(F.col("age"), AGE_BANDS),
+            "sex_male": encoding.binary_encode("sex", "male"),
+            **encoding.range_flags("age", AGE_BANDS),
             "family_size": encoding.group_size(relatives),
             "is_alone": encoding.zero_sum_flag(relatives),
-            "fare_log": encoding.log_feature(F.col("fare"), fills["fare"]),
-            **encoding.one_hot(F.col("embarked"), PORTS, "embarked"),
-            "has_cabin": encoding.presence_flag(F.col("cabin")),
-            **encoding.one_hot(title(), TITLES.values(), "title"),
+            "fare_log": encoding.log_feature("fare", fills["fare"]),
+            **encoding.one_hot("embarked", PORTS),
+            "has_cabin": encoding.presence_flag("cabin"),
+            **encoding.one_hot("title", TITLES.values()),
         }
     )
-    return impute(encoded, fills).select(*keep, *FEATURE_COLUMNS)
+    return impute(encoded, fills).selectExpr(*map(quoted, keep), *FEATURE_COLUMNS)
 
 
 def check_signature(df: DataFrame, input_names: Sequence[str]) -> None:
@@ -89,7 +92,7 @@ def check_signature(df: DataFrame, input_names: Sequence[str]) -> None:
 
 def input_array(input_names: Sequence[str] = INPUT_NAMES) -> Column:
     """The inputs as one array of doubles."""
-    return F.array(*input_names).cast("array<double>")
+    return as_doubles(input_names)
 
 
 def is_complete(df: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> Column:
@@ -97,29 +100,32 @@ def is_complete(df: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> Colu
     return F.expr(" AND ".join(_presence_tests(df, input_names).values()))
 
 
+def is_usable(features: DataFrame) -> Column:
+    """Whether a model can learn from a row or be judged on it: it is complete, and its label is 0 or 1."""
+    return is_complete(features) & F.expr("label IS NOT NULL AND label IN (0, 1)")
+
+
 def assemble(features: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> DataFrame:
     """The complete rows, with their inputs gathered in the array `inputs`. Nothing is filled in for the others."""
     return features.where(is_complete(features, input_names)).withColumn("inputs", input_array(input_names))
 
 
 def usable_rows(features: DataFrame) -> DataFrame:
-    """The rows that a model can learn from or be judged on: complete, with label 0 or 1."""
-    return features.where(is_complete(features) & F.col("label").isin(0, 1))
+    return features.where(is_usable(features))
 
 
 def incomplete_rows(features: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> DataFrame:
     """The passengers that `assemble` leaves out, with the inputs they lack joined by commas."""
-    lacking = ", ".join(f"if({test}, NULL, '{name}')" for name, test in _presence_tests(features, input_names).items())
+    tests = _presence_tests(features, input_names)
+    lacking = ", ".join(f"if({test}, NULL, {literal(name)})" for name, test in tests.items())
     return features.where(~is_complete(features, input_names)).select(
         "passenger_id", F.expr(f"concat_ws(',', {lacking})").alias("missing_inputs")
     )
 
 
 def _presence_tests(df: DataFrame, input_names: Sequence[str]) -> dict[str, str]:
-    """SQL per input. Whole numbers get a bare null test, which folds away for flags and spares reading their source."""
+    """SQL per input. Whole numbers get a bare null test, which folds away for flags, so their source is not read."""
     check_signature(df, input_names)
     fractional = {name for name, kind in df.dtypes if kind in ("float", "double")}
-    return {
-        name: f"(abs(`{name}`) < double('Infinity')) IS TRUE" if name in fractional else f"`{name}` IS NOT NULL"
-        for name in input_names
-    }
+    finite, present = "(abs({}) < double('Infinity')) IS TRUE", "{} IS NOT NULL"
+    return {name: (finite if name in fractional else present).format(quoted(name)) for name in input_names}

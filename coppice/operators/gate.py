@@ -11,56 +11,38 @@ from coppice.config import CLASS_METRICS, METRICS, Environment
 from coppice.functions.confusion import class_metrics
 from coppice.runtime import local_frame
 
-_THRESHOLDS = "env_name string, model_name string, endpoint_name string, " + ", ".join(
-    f"min_{metric} double" for metric in METRICS
-)
+_MINIMA = ", ".join(f"min_{metric} double" for metric in METRICS)
 
 
 def thresholds(spark: SparkSession, environments: Iterable[Environment]) -> DataFrame:
-    """One row per environment with its model, its endpoint and a `min_<metric>` column per metric."""
-    rows = [(env.env_name, env.model_name, env.endpoint_name, *env.criteria) for env in environments]
-    return local_frame(spark, rows, _THRESHOLDS)
-
-
-def passes(metric: str) -> Column:
-    """Whether one metric passes, on a row that has the metric and its `min_` column."""
-    return (F.col(metric) >= F.col(f"min_{metric}")).eqNullSafe(True)
-
-
-def failed_metrics(metrics: Sequence[str] = METRICS) -> Column:
-    return F.array_compact(F.array(*(F.when(~passes(metric), metric) for metric in metrics)))
+    """One row per environment with its model and a `min_<metric>` column per metric."""
+    rows = [(env.env_name, env.model_name, *env.criteria) for env in environments]
+    return local_frame(spark, rows, f"env_name string, model_name string, {_MINIMA}")
 
 
 def passes_all(metrics: Sequence[str] = METRICS) -> Column:
-    return F.least(F.lit(True), *map(passes, metrics))
+    """Whether the metrics all pass, on a row that has them and their `min_` columns."""
+    return F.expr(" AND ".join(map(_passes, metrics)))
 
 
 def gate_report(judged: DataFrame) -> DataFrame:
     """Rows of metrics and thresholds, spelled out as one line per environment and metric."""
-    lines = (
-        F.struct(
-            F.lit(metric).alias("metric"),
-            "model_version",
-            F.col(metric).alias("metric_value"),
-            F.col(f"min_{metric}").alias("threshold"),
-            passes(metric).alias("passed"),
-        )
-        for metric in METRICS
-    )
-    return judged.select("env_name", F.inline(F.array(*lines)), passes_all().alias("promoted"))
+    lines = ", ".join(f"'{metric}', model_version, {metric}, min_{metric}, {_passes(metric)}" for metric in METRICS)
+    spelled_out = F.expr(f"stack({len(METRICS)}, {lines}) AS (metric, model_version, metric_value, threshold, passed)")
+    return judged.select("env_name", spelled_out, passes_all().alias("promoted"))
 
 
 def judge_everywhere(version_metrics: DataFrame, environments: Iterable[Environment]) -> DataFrame:
     """Each version's verdict under each environment's thresholds, whichever model it belongs to."""
-    fields = ", ".join(f"min_{metric} double" for metric in METRICS)
     presets = F.array(*(F.struct(*map(F.lit, (env.env_name, *env.criteria))) for env in environments))
-    judged = version_metrics.select("*", F.inline(presets.cast(f"array<struct<env_name string, {fields}>>")))
-    return judged.select(
+    judged = version_metrics.select("*", F.inline(presets.cast(f"array<struct<env_name string, {_MINIMA}>>")))
+    failures = ", ".join(f"if({_passes(metric)}, NULL, '{metric}')" for metric in METRICS)
+    return judged.withColumn("failed", F.expr(f"array_compact(array({failures}))")).selectExpr(
         "version_id",
         "env_name",
-        passes_all().alias("passed"),
-        F.size(failed_metrics()).alias("failed_count"),
-        F.array_join(failed_metrics(), ",").alias("failed_metrics"),
+        "size(failed) = 0 AS passed",
+        "size(failed) AS failed_count",
+        "array_join(failed, ',') AS failed_metrics",
     )
 
 
@@ -93,3 +75,7 @@ def replay_promotions(judged: DataFrame) -> DataFrame:
         F.coalesce(champion, "model_version").alias("served_after"),
         (passed & (F.col("roc_auc") < replaced_auc)).eqNullSafe(True).alias("is_regression"),
     )
+
+
+def _passes(metric: str) -> str:
+    return f"({metric} >= min_{metric}) IS TRUE"

@@ -2,15 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame
 
 from coppice.functions.confusion import CONFUSION, class_metrics, confusion_counts, row_count
-from coppice.operators.ordered import in_slices
+from coppice.functions.sql_text import named, quoted
+from coppice.operators.ordered import in_slices, partitioned_by
 
-TALLIES = ("positives", "negatives", "tp", "fp")
+TALLIES = {
+    "positives": "count_if(label = 1)",
+    "negatives": "count_if(label = 0)",
+    "tp": "count_if(label = 1 AND prediction = 1)",
+    "fp": "count_if(label = 0 AND prediction = 1)",
+}
 
 
 def counted_scores(history: DataFrame) -> DataFrame:
@@ -20,8 +25,8 @@ def counted_scores(history: DataFrame) -> DataFrame:
 
 def sound_scores(history: DataFrame) -> DataFrame:
     """Like `counted_scores`, but with repeated rows still in, for callers whose own grouping absorbs them."""
-    sound = F.col("label").isin(0, 1) & F.col("prediction").isin(0, 1) & F.col("probability").between(0.0, 1.0)
-    return history.where(sound).select("version_id", "passenger_id", "label", "prediction", "probability")
+    sound = history.where("label IN (0, 1) AND prediction IN (0, 1) AND probability BETWEEN 0 AND 1")
+    return sound.select("version_id", "passenger_id", "label", "prediction", "probability")
 
 
 def class_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
@@ -32,21 +37,18 @@ def class_report(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     """The exact area under the ROC curve, ties counting one half; null when a class is missing."""
-    return metrics_report(scored, by).select(
-        *by, F.col("positives").alias("positive_count"), F.col("negatives").alias("negative_count"), "roc_auc"
-    )
+    counts = named(positive_count="positives", negative_count="negatives")
+    return metrics_report(scored, by).select(*by, *counts, "roc_auc")
 
 
-def metrics_report(scored: DataFrame, by: Sequence[str] = (), counts: Mapping[str, Column] | None = None) -> DataFrame:
-    """All five metrics and their counts from one pass over `scored`. `counts` names further conditions to count."""
+def metrics_report(scored: DataFrame, by: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
+    """All five metrics and their counts from one pass over `scored`. `counts` are further aggregates that add up."""
     return metrics_from_tally(score_tally(scored, by, counts), by)
 
 
-def score_tally(scored: DataFrame, by: Sequence[str], counts: Mapping[str, Column] | None = None) -> DataFrame:
+def score_tally(scored: DataFrame, by: Sequence[str], counts: Sequence[Column] = ()) -> DataFrame:
     """One row of counts per group and distinct probability. Ties collapse before the shuffle."""
-    positive, flagged = F.col("label") == 1, F.col("prediction") == 1
-    conditions = dict(zip(TALLIES, (positive, ~positive, positive & flagged, ~positive & flagged))) | dict(counts or {})
-    return scored.groupBy(*by, "probability").agg(*(F.count_if(test).alias(name) for name, test in conditions.items()))
+    return scored.groupBy(*by, "probability").agg(*named(**TALLIES), *counts)
 
 
 def metrics_from_tally(tally: DataFrame, by: Sequence[str]) -> DataFrame:
@@ -56,23 +58,20 @@ def metrics_from_tally(tally: DataFrame, by: Sequence[str]) -> DataFrame:
     wins across slices need only the slices' totals.
     """
     counts = [column for column in tally.columns if column not in (*by, "probability")]
-    sums = [F.sum(column).alias(column) for column in counts]
-    positives = F.col("positives").cast("double")
-
-    within = Window.partitionBy(*by, "slice").orderBy("probability")
-    tied = within.rangeBetween(Window.currentRow, Window.currentRow)
-    beaten_within = F.sum("negatives").over(within) - F.sum("negatives").over(tied) / 2
-    slices = (
-        in_slices(tally, by, "probability")
-        .withColumn("wins", positives * beaten_within)
-        .groupBy(*by, "slice")
-        .agg(*sums, F.sum("wins").alias("wins"))
-    )
-    beaten_across = F.sum("negatives").over(Window.partitionBy(*by).orderBy("slice")) - F.col("negatives")
-    groups = (
-        slices.withColumn("wins", F.col("wins") + positives * beaten_across)
-        .groupBy(*by)
-        .agg(*sums, F.try_divide(F.sum("wins"), F.sum(positives) * F.sum("negatives")).alias("roc_auc"))
-    )
-    confusion = groups.withColumns({"fn": F.col("positives") - F.col("tp"), "tn": F.col("negatives") - F.col("fp")})
-    return confusion.withColumns({"row_count": row_count(), **class_metrics()})
+    sums = named(**{column: f"sum({quoted(column)})" for column in [*counts, "wins"]})
+
+    within = f"{partitioned_by(*by, 'slice')} ORDER BY probability"
+    tied = f"{within} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
+    wins_within = f"positives * (sum(negatives) OVER ({within}) - sum(negatives) OVER ({tied}) / 2)"
+    sliced = in_slices(tally, by, "probability").selectExpr("*", f"{wins_within} AS wins")
+    slices = sliced.groupBy(*by, "slice").agg(*sums)
+
+    wins_across = f"double(positives) * (sum(negatives) OVER ({partitioned_by(*by)} ORDER BY slice) - negatives)"
+    groups = slices.selectExpr("* EXCEPT (wins)", f"wins + {wins_across} AS wins").groupBy(*by).agg(*sums)
+    return groups.selectExpr(
+        "* EXCEPT (wins)",
+        "positives - tp AS fn",
+        "negatives - fp AS tn",
+        "positives + negatives AS row_count",
+        "try_divide(wins, double(positives) * negatives) AS roc_auc",
+    ).withColumns(class_metrics())

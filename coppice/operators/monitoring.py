@@ -3,19 +3,20 @@
 from __future__ import annotations
 
 import math
-from itertools import pairwise
+from itertools import groupby, pairwise
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.config import CLASS_METRICS, METRICS
-from coppice.functions.calendar import utc_date, utc_week
+from coppice.functions.calendar import SECONDS_PER_HOUR, micros_between, utc_date, utc_week
 from coppice.functions.confusion import class_metrics, confusion_counts, row_count
+from coppice.functions.sql_text import named
 from coppice.operators.features import INPUT_NAMES
 from coppice.operators.gate import passes_all
 from coppice.operators.metrics import metrics_report
-from coppice.operators.ordered import is_quantile, running_totals
-from coppice.operators.reshape import name_at, stack_values
+from coppice.operators.ordered import is_quantile, running_totals, tally_values
+from coppice.operators.reshape import stack_values, value_at
 from coppice.operators.salting import with_salt
 from coppice.runtime import collect_small, local_frame
 
@@ -23,48 +24,54 @@ DRIFT_BINS = 10
 SMALLEST_SHARE = 0.0001
 OUTCOME_WINDOW_HOURS = 72
 
+# A report as a struct whose maximum is the latest one.
+_REPORT = "struct(reported_at, outcome_id, survived AS label)"
+
 
 def input_drift(live: DataFrame, baseline: DataFrame) -> DataFrame:
     """The population stability index of each input on each day, over the baseline's exact deciles.
 
-    `live` has `requested_at` and the inputs. The baseline is boiled down to one row per input and broadcast.
+    `live` has `requested_at` and the inputs. The baseline is boiled down to one row per input, which is broadcast.
     """
     profile = F.broadcast(_decile_profile(baseline))
-    values = stack_values(live.withColumn("request_date", utc_date("requested_at")), INPUT_NAMES, keep=["request_date"])
-    bin_no = F.expr(" + ".join(f"int(value > cuts[{cut}])" for cut in range(DRIFT_BINS - 1)))
-    days = values.join(profile, "position").withColumn("bin_no", bin_no).groupBy("request_date", "position").agg(
-        F.count("*").alias("request_count"),
-        F.avg("value").alias("live_mean"),
-        F.expr(f"array({', '.join(f'count_if(bin_no = {at})' for at in range(DRIFT_BINS))})").alias("counts"),
+    bin_no = " + ".join(f"int(value > cuts[{cut}])" for cut in range(DRIFT_BINS - 1))
+    live_shares = ", ".join(f"count_if(bin_no = {number}) / count(*)" for number in range(DRIFT_BINS))
+    days = (
+        stack_values(live.withColumn("request_date", utc_date("requested_at")), INPUT_NAMES, keep=["request_date"])
+        .join(profile, "position")
+        .withColumn("bin_no", F.expr(bin_no))
+        .groupBy("request_date", "position")
+        .agg(*named(request_count="count(*)", live_mean="avg(value)", live_shares=f"array({live_shares})"))
     )
-
-    def divergence(count: Column, baseline_share: Column) -> Column:
-        now, then = (F.greatest(share, F.lit(SMALLEST_SHARE)) for share in (count / F.col("request_count"), baseline_share))
-        return (now - then) * F.log(now / then)
-
-    index = F.aggregate(F.zip_with("counts", "shares", divergence), F.lit(0.0), lambda total, part: total + part)
+    now, then = (f"greatest({share}, {SMALLEST_SHARE}D)" for share in ("live", "base"))
+    terms = f"zip_with(live_shares, shares, (live, base) -> ({now} - {then}) * ln({now} / {then}))"
     return days.join(profile, "position").select(
         "request_date",
-        name_at(INPUT_NAMES).alias("input_name"),
+        value_at(INPUT_NAMES).alias("input_name"),
         "request_count",
         "live_mean",
         "baseline_mean",
-        index.alias("stability_index"),
+        F.expr(f"aggregate({terms}, 0D, (total, term) -> total + term) AS stability_index"),
     )
 
 
-def weekly_gate(answers: DataFrame, outcomes: DataFrame, thresholds: DataFrame) -> DataFrame:
+def weekly_gate(answers: DataFrame, reports: DataFrame, thresholds: DataFrame) -> DataFrame:
     """Each environment's five metrics and verdict per week, over its endpoint's answers whose outcome is known.
 
     Answers and reports are stacked and grouped by request. That one shuffle joins them, picks the latest report and
     absorbs repeats, and its partial aggregation thins out a request that is reported very often.
     """
-    labels = outcomes.where(F.col("survived").isin(0, 1)).select("request_id", _report().alias("report"))
+    labels = reports.where("survived IN (0, 1)").selectExpr("request_id", f"{_REPORT} AS report")
     answer = F.struct("endpoint_name", utc_week("requested_at").alias("week_start"), "prediction", "probability")
-    stacked = answers.select("request_id", answer.alias("answer")).unionByName(labels, allowMissingColumns=True)
-    matched = stacked.groupBy("request_id").agg(F.max("answer").alias("answer"), F.max("report").alias("report")).dropna()
+    matched = (
+        answers.select("request_id", answer.alias("answer"))
+        .unionByName(labels, allowMissingColumns=True)
+        .groupBy("request_id")
+        .agg(*named(answer="max(answer)", report="max(report)"))
+        .dropna()
+    )
     weeks = metrics_report(matched.select("answer.*", "report.label"), ["endpoint_name", "week_start"])
-    return weeks.join(F.broadcast(thresholds), "endpoint_name").select(
+    return weeks.join(thresholds, "endpoint_name").select(
         "env_name", "week_start", F.col("row_count").alias("labelled_count"), *METRICS, passes_all().alias("passed")
     )
 
@@ -75,42 +82,43 @@ def daily_outcome_metrics(answers: DataFrame, reports: DataFrame) -> DataFrame:
     `answers` has each request once. Of several timely reports the latest decides. Reports are salted and a request is
     sent only to the salts it has reports in, so one that is reported very often overloads no task.
     """
-    salted = with_salt(reports.where(F.col("survived").isin(0, 1)), "outcome_id")
-    asked = salted.select("request_id", "salt").distinct().join(answers.select("request_id", "requested_at"), "request_id")
-    delay = F.unix_micros("reported_at") - F.unix_micros("requested_at")
-    timely = salted.join(asked, ["request_id", "salt"]).where(delay.between(0, OUTCOME_WINDOW_HOURS * 3600 * 10**6))
-    labels = timely.groupBy("request_id").agg(F.max(_report())["label"].alias("label"))
+    salted = with_salt(reports.where("survived IN (0, 1)").distinct(), "outcome_id")
+    times = answers.select("request_id", "requested_at")
+    salted_times = salted.select("request_id", "salt").distinct().join(times, "request_id")
+    in_time = micros_between("requested_at", "reported_at").between(0, OUTCOME_WINDOW_HOURS * SECONDS_PER_HOUR * 10**6)
+    labels = (
+        salted.join(salted_times, ["request_id", "salt"])
+        .where(in_time)
+        .groupBy("request_id")
+        .agg(*named(label=f"max({_REPORT}).label"))
+    )
     days = (
         answers.join(labels, "request_id", "left")
         .groupBy("endpoint_name", utc_date("requested_at").alias("request_date"))
         .agg(F.count("*").alias("scored_count"), *confusion_counts())
+        .withColumn("labelled_count", row_count())
     )
-    metrics = {name: F.when(row_count() > 0, metric) for name, metric in class_metrics().items()}
+    metrics = {name: F.when(F.col("labelled_count") > 0, metric) for name, metric in class_metrics().items()}
     return days.withColumns(metrics).select(
-        "endpoint_name", "request_date", "scored_count", row_count().alias("labelled_count"), *CLASS_METRICS
+        "endpoint_name", "request_date", "scored_count", "labelled_count", *CLASS_METRICS
     )
 
 
-def _report() -> Column:
-    """A report as a struct whose maximum is the latest one."""
-    return F.struct("reported_at", "outcome_id", F.col("survived").alias("label"))
-
-
 def _decile_profile(baseline: DataFrame) -> DataFrame:
-    """Per input, its distinct decile `cuts`, the `shares` of the bins between them, and its mean; padded to ten bins."""
-    tally = stack_values(baseline, INPUT_NAMES).groupBy("position", "value").agg(F.count("*").alias("rows"))
-    ranked = running_totals(tally.withColumn("mass", F.col("value") * F.col("rows")), ["position"], "value", ["rows", "mass"])
-    deciles = ranked.where(is_quantile(DRIFT_BINS)).select(
-        "position",
-        "value",
-        (F.col("rows_through") / F.col("rows_total")).alias("reached"),
-        (F.col("mass_total") / F.col("rows_total")).alias("mean"),
+    """Per input, its distinct decile `cuts`, the `shares` of the bins between them, and its mean.
+
+    Inputs with fewer cuts are padded to ten bins with ones that no value can fall into.
+    """
+    tally = tally_values(stack_values(baseline, INPUT_NAMES), ["position"], "value")
+    ranked = running_totals(tally.selectExpr("*", "value * rows AS mass"), ["position"], "value", ["rows", "mass"])
+    deciles = ranked.where(is_quantile(DRIFT_BINS)).selectExpr(
+        "position", "value", "rows_through / rows_total AS reached", "mass_total / rows_total AS mean"
     )
     rows = []
-    points = sorted(collect_small(deciles))
-    for position in sorted({point.position for point in points}):
-        own = [point for point in points if point.position == position]
-        padding = DRIFT_BINS - 1 - len(own)
-        shares = [high - low for low, high in pairwise([0.0, *(point.reached for point in own), 1.0])]
-        rows.append((position, [point.value for point in own] + [math.inf] * padding, shares + [0.0] * padding, own[0].mean))
-    return local_frame(baseline.sparkSession, rows, "position int, cuts array<double>, shares array<double>, baseline_mean double")
+    for position, points in groupby(sorted(collect_small(deciles)), key=lambda point: point.position):
+        _, cuts, reached, means = zip(*points)
+        padding = DRIFT_BINS - 1 - len(cuts)
+        shares = [high - low for low, high in pairwise([0.0, *reached, 1.0])]
+        rows.append((position, [*cuts] + [math.inf] * padding, shares + [0.0] * padding, means[0]))
+    schema = "position int, cuts array<double>, shares array<double>, baseline_mean double"
+    return local_frame(baseline.sparkSession, rows, schema)

@@ -9,10 +9,11 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.numbers import quotient
+from coppice.functions.sql_text import listed, named, quoted
+from coppice.runtime import checkpointed
 
 
 def in_slices(tally: DataFrame, by: Sequence[str], order: Column | str) -> DataFrame:
@@ -24,41 +25,48 @@ def in_slices(tally: DataFrame, by: Sequence[str], order: Column | str) -> DataF
     return tally.repartitionByRange(*by, order).withColumn("slice", F.spark_partition_id())
 
 
-def running_totals(tally: DataFrame, by: Sequence[str], order: Column | str, amounts: Sequence[str]) -> DataFrame:
+def partitioned_by(*columns: str) -> str:
+    """The start of a SQL window over the given groups."""
+    return f"PARTITION BY {listed(columns)}" if columns else ""
+
+
+def running_totals(
+    tally: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str], descending: bool = False
+) -> DataFrame:
     """Add for each amount `<amount>_through`, its sum up to and including the row's value, and `<amount>_total`."""
-    sliced = in_slices(tally, by, order).checkpoint()
-    group = Window.partitionBy(*by)
-    earlier_slices = group.orderBy("slice").rowsBetween(Window.unboundedPreceding, -1)
-    slices = sliced.groupBy(*by, "slice").agg(*(F.sum(amount).alias(amount) for amount in amounts))
-    offsets = slices.select(
-        *by,
+    sliced = checkpointed(in_slices(tally, by, F.desc(order) if descending else order))
+    group = partitioned_by(*by)
+    earlier_slices = f"{group} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
+    within_slice = f"{partitioned_by(*by, 'slice')} ORDER BY {quoted(order)} {'DESC' if descending else 'ASC'}"
+
+    slices = sliced.groupBy(*by, "slice").agg(*named(**{amount: f"sum({amount})" for amount in amounts}))
+    offsets = slices.selectExpr(
+        *map(quoted, by),
         "slice",
-        *(F.coalesce(F.sum(amount).over(earlier_slices), F.lit(0)).alias(f"{amount}_offset") for amount in amounts),
-        *(F.sum(amount).over(group).alias(f"{amount}_total") for amount in amounts),
+        *(f"coalesce(sum({amount}) OVER ({earlier_slices}), 0) AS {amount}_offset" for amount in amounts),
+        *(f"sum({amount}) OVER ({group}) AS {amount}_total" for amount in amounts),
     )
-    within_slice = Window.partitionBy(*by, "slice").orderBy(order)
-    local = sliced.withColumns({f"{amount}_local": F.sum(amount).over(within_slice) for amount in amounts})
-    return local.join(offsets, [*by, "slice"]).select(
-        *tally.columns,
-        *((F.col(f"{amount}_offset") + F.col(f"{amount}_local")).alias(f"{amount}_through") for amount in amounts),
+    local = sliced.selectExpr("*", *(f"sum({amount}) OVER ({within_slice}) AS {amount}_local" for amount in amounts))
+    return local.join(offsets, [*by, "slice"]).selectExpr(
+        *map(quoted, tally.columns),
+        *(f"{amount}_offset + {amount}_local AS {amount}_through" for amount in amounts),
         *(f"{amount}_total" for amount in amounts),
     )
 
 
-def ranked_values(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
-    """Each distinct value of each group with `rows`, `rows_through` and `rows_total`."""
-    return running_totals(df.groupBy(*by, value).agg(F.count("*").alias("rows")), by, value, ["rows"])
+def tally_values(df: DataFrame, by: Sequence[str], value: str) -> DataFrame:
+    """Each distinct value of each group with the number of its `rows`."""
+    return df.groupBy(*by, value).agg(*named(rows="count(*)"))
 
 
-def median_of_ranked(value: str) -> Column:
-    """Aggregate over `ranked_values`: the middle value, or the mean of the middle two."""
-    lower = F.min(F.when(2 * F.col("rows_through") >= F.col("rows_total"), F.col(value)))
-    upper = F.min(F.when(2 * F.col("rows_through") > F.col("rows_total"), F.col(value)))
-    return F.when(lower == upper, lower).otherwise(lower / 2 + upper / 2)
+def median_of(value: str) -> Column:
+    """Aggregate over the running totals of `rows`: the middle value, or the mean of the middle two."""
+    lower = f"min({quoted(value)}) FILTER (WHERE 2 * rows_through >= rows_total)"
+    upper = f"min({quoted(value)}) FILTER (WHERE 2 * rows_through > rows_total)"
+    return F.expr(f"if({lower} = {upper}, {lower}, {lower} / 2 + {upper} / 2)")
 
 
 def is_quantile(parts: int) -> Column:
-    """Filter over `ranked_values`: the value stands at position ceil(k * n / parts) for some k in 1 to parts - 1."""
-    passed_before = quotient((F.col("rows_through") - F.col("rows")) * parts, F.col("rows_total"))
-    passed_after = quotient(F.col("rows_through") * parts, F.col("rows_total"))
-    return passed_before < F.least(passed_after, F.lit(parts - 1))
+    """Filter over the running totals of `rows`: the value is number ceil(k * n / parts) for a k in 1 to parts - 1."""
+    passed_before = f"(rows_through - rows) * {parts} DIV rows_total"
+    return F.expr(f"{passed_before} < least(rows_through * {parts} DIV rows_total, {parts - 1})")

@@ -7,10 +7,11 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.functions.numbers import finite_or_null, is_finite, steady_stddev
+from coppice.functions.numbers import finite_or_null, is_finite, summary_statistics
+from coppice.functions.sql_text import named, quoted
 from coppice.operators import comoments
-from coppice.operators.ordered import median_of_ranked, ranked_values
-from coppice.operators.reshape import name_at, stack_values, with_blank_row
+from coppice.operators.ordered import median_of, running_totals, tally_values
+from coppice.operators.reshape import stack_values, value_at, with_blank_row
 
 _RANKING_DECIMALS = 9
 
@@ -23,21 +24,14 @@ def row_counts(df: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 def profile(df: DataFrame, columns: Sequence[str] | None = None) -> DataFrame:
     """Count, mean, sample standard deviation, minimum and maximum of each column, in one pass."""
     columns = columns or df.columns
-    return _per_column(
-        _finite_values(df, columns),
-        columns,
-        F.count("value").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        steady_stddev("value").alias("stddev_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
+    return _per_column(_finite_values(df, columns), columns, *summary_statistics("value"))
 
 
 def medians(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """The exact `median` of each column that has a finite value."""
-    values = _finite_values(df, columns).where(F.col("value").isNotNull())
-    return _per_column(ranked_values(values, ["position"], "value"), columns, median_of_ranked("value").alias("median"))
+    tally = tally_values(stack_values(df, columns).where(is_finite("value")), ["position"], "value")
+    ranked = running_totals(tally, ["position"], "value", ["rows"])
+    return _per_column(ranked, columns, median_of("value").alias("median"))
 
 
 def approx_quantiles(
@@ -49,50 +43,39 @@ def approx_quantiles(
         _finite_values(df, columns), columns, F.count("value").alias("value_count"), sketch.alias("quantiles")
     )
     points = sketched.select("*", F.posexplode(F.lit(list(percents))).alias("point", "percent_point"))
-    return points.select("column_name", "percent_point", "value_count", F.get("quantiles", "point").alias("quantile_value"))
+    return points.selectExpr("column_name", "percent_point", "value_count", "quantiles[point] AS quantile_value")
 
 
 def label_correlation(df: DataFrame, label: str = "label", exclude: Sequence[str] = ("passenger_id",)) -> DataFrame:
     """Pearson's coefficient of each column with the label, ranked from the highest; undefined ones come last."""
     columns = [column for column in df.columns if column not in exclude]
-    stacked = stack_values(with_blank_row(df), columns, keep=[F.col(label).cast("double").alias("target")])
+    stacked = stack_values(with_blank_row(df), columns, keep=named(target=f"double({quoted(label)})"))
     paired = is_finite("value") & is_finite("target")
-    pairs = stacked.select("position", F.when(paired, F.col("value")).alias("a"), F.when(paired, F.col("target")).alias("b"))
-    varies = (F.min("a") < F.max("a")) & (F.min("b") < F.max("b"))
-    correlated = _per_column(
-        pairs,
-        columns,
-        F.when(varies, _pearson(F.covar_pop("a", "b"), F.var_pop("a"), F.var_pop("b"))).alias("correlation"),
-        F.count("a").alias("pair_count"),
-    )
-    one_row_per_column = Window.orderBy(F.round("correlation", _RANKING_DECIMALS).desc_nulls_last(), "column_name")
-    return correlated.withColumn("sort_position", F.row_number().over(one_row_per_column))
+    pairs = stacked.withColumns({"a": F.when(paired, F.col("value")), "b": F.when(paired, F.col("target"))})
+    correlation = _pearson("covar_pop(a, b)", "var_pop(a) * var_pop(b)", varies="min(a) < max(a) AND min(b) < max(b)")
+    correlated = _per_column(pairs, columns, *named(correlation=correlation, pair_count="count(a)"))
+
+    # This window sees one row per column.
+    highest_first = Window.orderBy(F.round("correlation", _RANKING_DECIMALS).desc_nulls_last(), "column_name")
+    return correlated.withColumn("sort_position", F.row_number().over(highest_first))
 
 
 def correlation_matrix(df: DataFrame, exclude: Sequence[str] = ("passenger_id",)) -> DataFrame:
     """Pearson's coefficient of every two columns, each pair over the rows where both have a value.
 
-    Every task reduces its rows to one set of moments per pair of columns; only those are shuffled and merged.
+    Every task reduces its rows to one set of moments per pair of columns; only those are shuffled. They are merged by
+    adding how far each task's means lie from the overall ones.
     """
     columns = [column for column in df.columns if column not in exclude]
-    numbers = with_blank_row(df.select(*(F.col(column).cast("double") for column in columns)))
+    numbers = with_blank_row(df.select(*named(**{column: f"double({quoted(column)})" for column in columns})))
     parts = numbers.mapInArrow(lambda batches: comoments.summarize(batches, len(columns)), comoments.SCHEMA)
 
-    pair, rows = Window.partitionBy("a", "b"), F.col("rows")
-    gaps = {
-        f"gap_{side}": F.col(f"mean_{side}") - F.try_divide(F.sum(rows * F.col(f"mean_{side}")).over(pair), F.sum(rows).over(pair))
-        for side in "ab"
-    }
-
-    def merged(first: str, second: str) -> Column:
-        return F.sum(F.col(f"moment_{first}{second}") + rows * (F.col(f"gap_{first}") * F.col(f"gap_{second}")))
-
-    varies = (F.min("min_a") < F.max("max_a")) & (F.min("min_b") < F.max("max_b"))
-    correlation = F.when(varies, _pearson(merged("a", "b"), merged("a", "a"), merged("b", "b")))
-    pairs = parts.withColumns(gaps).groupBy("a", "b").agg(correlation.alias("correlation"), F.sum(rows).alias("pair_count"))
-    return pairs.select(
-        name_at(columns, "a").alias("column_a"), name_at(columns, "b").alias("column_b"), "correlation", "pair_count"
-    )
+    pair = "OVER (PARTITION BY a, b)"
+    gaps = (f"mean_{x} - try_divide(sum(rows * mean_{x}) {pair}, sum(rows) {pair}) AS gap_{x}" for x in "ab")
+    ab, aa, bb = (f"sum(moment_{x}{y} + rows * (gap_{x} * gap_{y}))" for x, y in ("ab", "aa", "bb"))
+    correlation = _pearson(ab, f"{aa} * {bb}", varies="min(min_a) < max(max_a) AND min(min_b) < max(max_b)")
+    pairs = parts.selectExpr("*", *gaps).groupBy("a", "b").agg(*named(correlation=correlation, pair_count="sum(rows)"))
+    return pairs.select(*(value_at(columns, x).alias(f"column_{x}") for x in "ab"), "correlation", "pair_count")
 
 
 def _finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
@@ -101,9 +84,10 @@ def _finite_values(df: DataFrame, columns: Sequence[str]) -> DataFrame:
 
 def _per_column(values: DataFrame, columns: Sequence[str], *aggregates: Column) -> DataFrame:
     summary = values.groupBy("position").agg(*aggregates)
-    return summary.select(name_at(columns).alias("column_name"), *summary.columns[1:])
+    return summary.select(value_at(columns).alias("column_name"), *summary.columns[1:])
 
 
-def _pearson(together: Column, spread_a: Column, spread_b: Column) -> Column:
-    coefficient = F.try_divide(together, F.sqrt(spread_a * spread_b))
-    return F.when(is_finite(coefficient), F.greatest(F.lit(-1.0), F.least(F.lit(1.0), coefficient)))
+def _pearson(together: str, spreads: str, varies: str) -> str:
+    """SQL for the coefficient, kept within [-1, 1]; null rather than NaN, and null unless both sides vary."""
+    coefficient = f"try_divide({together}, sqrt({spreads}))"
+    return f"if({varies} AND abs({coefficient}) < 2, greatest(-1D, least(1D, {coefficient})), NULL)"

@@ -2,51 +2,53 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.numbers import is_finite, nan_to_null
+from coppice.functions.sql_text import named
 from coppice.operators.features import NO_TITLE, PORTS, title
 
+# Per raw column, the values that the feature rules do not expect.
+_UNEXPECTED = {
+    "survived": "survived NOT IN (0, 1)",
+    "pclass": "pclass NOT IN (1, 2, 3)",
+    "full_name": f"title = '{NO_TITLE}'",
+    "sex": "sex NOT IN ('male', 'female')",
+    "age": "age < 0 OR age = double('Infinity')",
+    "sibsp": "sibsp < 0",
+    "parch": "parch < 0",
+    "ticket": "false",
+    "fare": "fare < 0 OR fare = double('Infinity')",
+    "cabin": "false",
+    "embarked": f"embarked NOT IN {PORTS}",
+}
 _WRITTEN_TITLE = r", ([A-Za-z]++)\."
 
 
 def quality_report(raw: DataFrame) -> DataFrame:
-    """Per column, how many values are missing, blank, or outside what the feature rules expect. One pass."""
-    unexpected = {
-        "survived": ~F.col("survived").isin(0, 1),
-        "pclass": ~F.col("pclass").isin(1, 2, 3),
-        "full_name": title() == NO_TITLE,
-        "sex": ~F.col("sex").isin("male", "female"),
-        "age": (F.col("age") < 0) | ~is_finite("age"),
-        "sibsp": F.col("sibsp") < 0,
-        "parch": F.col("parch") < 0,
-        "ticket": F.lit(False),
-        "fare": (F.col("fare") < 0) | ~is_finite("fare"),
-        "cabin": F.lit(False),
-        "embarked": ~F.col("embarked").isin(*PORTS),
-    }
+    """Per column, how many values are missing, blank, or else unexpected. All columns are counted in one pass."""
     types = dict(raw.dtypes)
 
-    def findings(name: str) -> Column:
-        missing = (nan_to_null(name) if types[name] == "double" else F.col(name)).isNull()
-        blank = F.trim(name) == "" if types[name] == "string" else F.lit(False)
-        return F.struct(
-            F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            F.count_if(missing).alias("missing_count"),
-            F.count_if(blank).alias("blank_count"),
-            F.count_if(~missing & ~blank & unexpected[name]).alias("unexpected_count"),
-        )
+    def findings(name: str) -> str:
+        missing = f"isnull(nanvl({name}, NULL))" if types[name] == "double" else f"isnull({name})"
+        blank = f"trim({name}) = ''" if types[name] == "string" else "false"
+        return f"""struct(
+            '{name}' AS column_name,
+            count(*) AS row_count,
+            count_if({missing}) AS missing_count,
+            count_if({blank}) AS blank_count,
+            count_if(NOT ({missing} OR {blank}) AND ({_UNEXPECTED[name]})) AS unexpected_count
+        )"""
 
-    return raw.agg(F.array(*map(findings, unexpected)).alias("findings")).select(F.inline("findings"))
+    counted = raw.withColumn("title", title()).agg(*named(findings=f"array({', '.join(map(findings, _UNEXPECTED))})"))
+    return counted.select(F.inline("findings"))
 
 
 def title_coverage(raw: DataFrame) -> DataFrame:
     """Passengers and survival by the title written after the surname and the title that the rule assigns."""
-    written = F.nullif(F.regexp_extract("full_name", _WRITTEN_TITLE, 1), F.lit(""))
+    written = F.coalesce(F.nullif(F.regexp_extract("full_name", _WRITTEN_TITLE, 1), F.lit("")), F.lit("(none)"))
     outcome = F.when(F.col("survived").isin(0, 1), F.col("survived"))
-    return raw.groupBy(F.coalesce(written, F.lit("(none)")).alias("written_title"), title().alias("assigned_title")).agg(
+    return raw.groupBy(written.alias("written_title"), title().alias("assigned_title")).agg(
         F.count("*").alias("passenger_count"),
         F.count(outcome).alias("labelled_count"),
         F.avg(outcome).alias("survival_rate"),

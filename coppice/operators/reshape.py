@@ -2,34 +2,41 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.sql_text import listed, literal, quoted
 
-def computed_once(df: DataFrame, columns: dict[str, Column]) -> DataFrame:
+
+def computed_once(df: DataFrame, columns: Mapping[str, Column]) -> DataFrame:
     """Add costly columns so that later filters use their values instead of repeating their expressions.
 
     The optimizer copies a projection into every predicate that it pushes down, but pushes none through a generator.
     """
-    return df.select("*", F.inline(F.array(F.struct(*(column.alias(name) for name, column in columns.items())))))
+    others = (quoted(name) for name in df.columns if name not in columns)
+    return df.withColumns(dict(columns)).selectExpr(*others, f"inline(array(struct({listed(columns)})))")
 
 
-def with_blank_row(df: DataFrame) -> DataFrame:
-    """Add one row of nulls. Aggregates ignore it, but a report on each column keeps its rows for an empty table."""
-    return df.unionByName(df.sparkSession.range(0, 1, numPartitions=1).drop("id"), allowMissingColumns=True)
+def as_doubles(columns: Sequence[str]) -> Column:
+    """Numeric columns as one array of doubles."""
+    return F.expr(f"array({', '.join(f'double({quoted(column)})' for column in columns)})")
 
 
 def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[Column | str] = ()) -> DataFrame:
     """One row (`position`, `value`) per row and numeric column, so that one grouped aggregate serves all columns."""
-    values = F.array(*(F.col(column).cast("double") for column in columns))
-    return df.select(*keep, F.posexplode(values).alias("position", "value"))
+    return df.select(*keep, F.posexplode(as_doubles(columns)).alias("position", "value"))
+
 
+def value_at(values: Sequence[str | int], position: str = "position") -> Column:
+    """The name or number that a zero-based position stands for."""
+    return F.expr(f"array({', '.join(map(literal, values))})[{quoted(position)}]")
 
-def name_at(names: Sequence[str], position: str = "position") -> Column:
-    """The name that a zero-based position stands for."""
-    return F.lit(list(names))[F.col(position)]
+
+def with_blank_row(df: DataFrame) -> DataFrame:
+    """Add one row of nulls. Aggregates ignore it, but a report on each column keeps its rows for an empty table."""
+    return df.unionByName(df.sparkSession.range(0, 1, numPartitions=1).drop("id"), allowMissingColumns=True)
 
 
 def upsert(table: DataFrame, updates: DataFrame, keys: Sequence[str]) -> DataFrame:

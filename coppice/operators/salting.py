@@ -10,10 +10,10 @@ from pyspark.sql import functions as F
 _SALTS_PER_PARTITION = 4
 
 
-def with_salt(df: DataFrame, row_key: str) -> DataFrame:
+def with_salt(df: DataFrame, *row_key: str) -> DataFrame:
     """Add `salt`, which deals a group's rows over all shuffle partitions. A retried task deals them the same way."""
     salts = _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    return df.withColumn("salt", F.pmod(F.xxhash64(row_key), F.lit(salts)))
+    return df.withColumn("salt", F.pmod(F.xxhash64(*row_key), F.lit(salts)))
 
 
 def group_figures(

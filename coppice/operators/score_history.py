@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from coppice.functions.sql_text import named
 from coppice.operators.metrics import counted_scores, metrics_report, sound_scores
 from coppice.runtime import broadcast_if_small
 
@@ -15,62 +16,51 @@ def version_metrics(history: DataFrame) -> DataFrame:
     return history.select("version_id").distinct().join(measured, "version_id", "left")
 
 
-def flips(history: DataFrame, version_names: DataFrame) -> DataFrame:
-    """Compare each version with the one before it in its model, on the passengers that both scored."""
+def flips(history: DataFrame, versions: DataFrame) -> DataFrame:
+    """Compare each registered version with the one before it in its model, on the passengers that both scored."""
     scores = sound_scores(history)
-    in_order = Window.partitionBy("model_name").orderBy(F.col("model_version").cast("int"))
-    pairs = broadcast_if_small(
-        scores.select("version_id")
-        .distinct()
-        .join(version_names, "version_id")
-        .select(
-            F.col("version_id").alias("pair_id"),
-            F.lag("version_id").over(in_order).alias("previous_id"),
-            "model_name",
-            "model_version",
-            F.lag("model_version").over(in_order).alias("previous_version"),
-        )
-        .where(F.col("previous_id").isNotNull())
+    in_order = "OVER (PARTITION BY model_name ORDER BY int(model_version))"
+    pairs = versions.join(scores.select("version_id").distinct(), "version_id").selectExpr(
+        "model_name",
+        "model_version",
+        f"lag(model_version) {in_order} AS previous_version",
+        "version_id AS pair_id",
+        f"lag(version_id) {in_order} AS previous_id",
+    )
+    members = broadcast_if_small(
+        pairs.dropna().selectExpr("*", "stack(2, previous_id, false, pair_id, true) AS (version_id, is_new)")
     )
-    members = pairs.select("pair_id", F.explode(F.array("previous_id", "pair_id")).alias("version_id"))
 
     # One grouping both lines up a passenger's two scores and absorbs repeated rows, so the archive is shuffled once.
-    is_new = F.col("version_id") == F.col("pair_id")
-    shared = (
-        scores.join(F.broadcast(members), "version_id")
-        .groupBy("pair_id", "passenger_id")
-        .agg(
-            *(F.max(F.when(is_new, F.col(name))).alias(name) for name in ("label", "prediction", "probability")),
-            *(F.max(F.when(~is_new, F.col(name))).alias(f"old_{name}") for name in ("prediction", "probability")),
-        )
-    )
-    flipped = F.col("prediction") != F.col("old_prediction")
-    counts = {
-        "shared_count": F.count(flipped),
-        "flipped_count": F.count_if(flipped),
-        "fixed_count": F.count_if(flipped & (F.col("prediction") == F.col("label"))),
-        "broken_count": F.count_if(flipped & (F.col("prediction") != F.col("label"))),
+    new = {name: f"max({name}) FILTER (WHERE is_new)" for name in ("label", "prediction", "probability")}
+    old = {f"old_{name}": f"max({name}) FILTER (WHERE NOT is_new)" for name in ("prediction", "probability")}
+    lined_up = scores.join(members, "version_id").groupBy("pair_id", "passenger_id").agg(*named(**new, **old))
+    figures = {
+        "shared_count": "count(prediction + old_prediction)",
+        "flipped_count": "count_if(prediction != old_prediction)",
+        "fixed_count": "count_if(prediction != old_prediction AND prediction = label)",
+        "broken_count": "count_if(prediction != old_prediction AND prediction != label)",
+        "mean_abs_shift": "avg(abs(probability - old_probability))",
     }
-    compared = shared.groupBy("pair_id").agg(
-        *(count.alias(name) for name, count in counts.items()),
-        F.avg(F.abs(F.col("probability") - F.col("old_probability"))).alias("mean_abs_shift"),
-    )
-    return compared.join(pairs, "pair_id").select("model_name", "model_version", "previous_version", *counts, "mean_abs_shift")
+    compared = lined_up.groupBy("pair_id").agg(*named(**figures)).join(members.where("is_new"), "pair_id")
+    return compared.select("model_name", "model_version", "previous_version", *figures)
 
 
 def confident_errors(history: DataFrame, raw: DataFrame, top: int = 20) -> DataFrame:
     """Each version's `top` most confident false positives and false negatives, with the passenger's name and class."""
-    flagged = F.col("prediction") == 1
-    errors = counted_scores(history.where(F.col("label") != F.col("prediction"))).withColumns(
-        {
-            "error_kind": F.when(flagged, "false_positive").otherwise("false_negative"),
-            "doubt": F.when(flagged, -F.col("probability")).otherwise(F.col("probability")),
-        }
+    errors = counted_scores(history.where("label != prediction"))
+    most_confident_first = "ORDER BY if(label = 0, -probability, probability), passenger_id"
+    ranked = errors.selectExpr(
+        "version_id",
+        "if(label = 0, 'false_positive', 'false_negative') AS error_kind",
+        f"row_number() OVER (PARTITION BY version_id, label {most_confident_first}) AS error_rank",
+        "passenger_id",
+        "probability",
     )
     # Spark applies a rank limit within each task before the shuffle, so a large version sends only its leaders.
-    rank = F.row_number().over(Window.partitionBy("version_id", "error_kind").orderBy("doubt", "passenger_id"))
-    worst = broadcast_if_small(errors.withColumn("error_rank", rank).where(F.col("error_rank") <= top))
-    details = raw.select("passenger_id", "full_name", "pclass").join(worst, "passenger_id", "left_semi")
-    return worst.join(details, "passenger_id", "left").select(
-        "version_id", "error_kind", "error_rank", "passenger_id", "probability", "full_name", "pclass"
-    )
+    worst = broadcast_if_small(ranked.where(F.col("error_rank") <= top))
+
+    # An outer join cannot broadcast the side that it preserves, so unknown passengers are added back by a union.
+    found = raw.select("passenger_id", "full_name", "pclass").join(worst, "passenger_id")
+    stacked = found.unionByName(worst, allowMissingColumns=True)
+    return stacked.groupBy(worst.columns).agg(*named(full_name="max(full_name)", pclass="max(pclass)"))

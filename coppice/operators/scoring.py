@@ -18,6 +18,16 @@ from coppice.operators.metrics import metrics_report
 MAX_BROADCAST_NODES = 5_000_000
 
 PREDICTION_COLUMNS = ("passenger_id", "label", "prediction", "probability")
+PREDICTION_SCHEMA = "passenger_id bigint, label int, prediction int, probability double"
+
+
+def broadcast_forests(spark: SparkSession, forests: Sequence[Forest]) -> Callable[[], list[Forest]]:
+    """Send forests to every executor once. Tasks get them by calling the result."""
+    nodes = sum(len(forest.share) for forest in forests)
+    if nodes > MAX_BROADCAST_NODES:
+        raise ValueError(f"Forests of {nodes} nodes are too large to broadcast together; apply fewer at a time.")
+    shared = spark.sparkContext.broadcast([tuple(forest) for forest in forests])
+    return lambda: [Forest(*arrays) for arrays in shared.value]
 
 
 def forest_udf(
@@ -27,13 +37,10 @@ def forest_udf(
 
     An array column arrives as a matrix with one row per table row, and a matrix is returned as an array column.
     """
-    nodes = sum(len(forest.share) for forest in forests)
-    if nodes > MAX_BROADCAST_NODES:
-        raise ValueError(f"Forests of {nodes} nodes are too large to broadcast together; apply fewer at a time.")
-    shared = spark.sparkContext.broadcast([tuple(forest) for forest in forests])
+    shared = broadcast_forests(spark, forests)
 
     def apply_forests(*columns: pa.Array) -> pa.Array:
-        return _to_arrow(compute([Forest(*arrays) for arrays in shared.value], *map(_to_numpy, columns)))
+        return _to_arrow(compute(shared(), *map(to_numpy, columns)))
 
     return F.arrow_udf(apply_forests, result_type)
 
@@ -66,7 +73,7 @@ def all_probabilities(forests: Sequence[Forest], rows: DataFrame) -> Column:
         return F.array().cast("array<double>")
 
     def compute(forests: Sequence[Forest], inputs: np.ndarray) -> np.ndarray:
-        return np.column_stack([forest.probability(_own_inputs(forest, inputs, names)) for forest in forests])
+        return np.column_stack([forest.probability(own_inputs(forest, inputs, names)) for forest in forests])
 
     return forest_udf(rows.sparkSession, forests, "array<double>", compute)(input_array(names))
 
@@ -82,7 +89,7 @@ def routed_probability(forests: Mapping[int, Forest], rows: DataFrame, route: Co
         scores = np.full(len(inputs), np.nan)
         for number, forest in enumerate(forests, start=1):
             if (routed := forest_no == number).any():
-                scores[routed] = forest.probability(_own_inputs(forest, inputs[routed], names))
+                scores[routed] = forest.probability(own_inputs(forest, inputs[routed], names))
         return scores
 
     score = forest_udf(rows.sparkSession, list(forests.values()), "double", compute)
@@ -98,20 +105,24 @@ def with_prediction(scored: DataFrame) -> DataFrame:
     return scored.withColumn("prediction", predicted_class(F.col("probability")))
 
 
-def _all_inputs(forests: Sequence[Forest]) -> list[str]:
-    return list(dict.fromkeys(name for forest in forests for name in forest.input_names))
-
-
-def _own_inputs(forest: Forest, inputs: np.ndarray, names: list[str]) -> np.ndarray:
+def own_inputs(forest: Forest, inputs: np.ndarray, names: Sequence[str]) -> np.ndarray:
+    """From a matrix with the columns `names`, those of the forest's signature."""
+    if tuple(names) == forest.input_names:
+        return inputs
     return inputs.take([names.index(name) for name in forest.input_names], axis=1)
 
 
-def _to_numpy(column: pa.Array) -> np.ndarray:
+def to_numpy(column: pa.Array) -> np.ndarray:
+    """A column as a vector, or as a matrix if it holds equally long arrays. Nulls become NaN."""
     if pa.types.is_list(column.type):
-        return _to_numpy(column.flatten()).reshape(len(column), -1)
+        return to_numpy(column.flatten()).reshape(len(column), -1)
     return column.to_numpy(zero_copy_only=False)
 
 
+def _all_inputs(forests: Sequence[Forest]) -> list[str]:
+    return list(dict.fromkeys(name for forest in forests for name in forest.input_names))
+
+
 def _to_arrow(result: np.ndarray) -> pa.Array:
     if result.ndim == 2:
         return pa.ListArray.from_arrays(np.arange(len(result) + 1) * result.shape[1], result.ravel())

@@ -87,7 +87,7 @@ def tune_adaptively(
 
 
 def tune_by_halving(train: DataFrame, holdout: DataFrame) -> list[tuple[int, Search]]:
-    """Try all settings on a few rows, and ever fewer of the best on ever more. Returns each stage with its row count."""
+    """Try all settings on a few rows, and ever fewer of the best on ever more. Gives each stage with its row count."""
     order, settings, stages = SplitOrder(train), list(SEARCH_SPACE), []
     with cached(holdout) as rows:
         for entrants, share in HALVING_STAGES:

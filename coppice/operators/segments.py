@@ -23,7 +23,12 @@ def survival_cube(raw: DataFrame) -> DataFrame:
         "port": F.when(F.col("embarked").isin(*PORTS), F.col("embarked")).otherwise("other"),
     }
     fare = finite_or_null(F.col("fare"))
-    sums = {"passenger_count": F.count("*"), "survivor_count": F.sum("label"), "paid": F.sum(fare), "payers": F.count(fare)}
+    sums = {
+        "passenger_count": F.count("*"),
+        "survivor_count": F.sum("label"),
+        "paid": F.sum(fare),
+        "payers": F.count(fare),
+    }
     # The cube copies each of its input rows 16 times, so it is taken over the finest groups, not over passengers.
     finest = (
         features.where(F.col("label").isin(0, 1))

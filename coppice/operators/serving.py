@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions import payloads
+from coppice.functions.sql_text import literal, quoted
 from coppice.operators.features import INPUT_NAMES
 from coppice.operators.reshape import computed_once
 from coppice.operators.scoring import routed_probability, with_prediction
@@ -23,22 +24,23 @@ def check_payloads(requests: DataFrame, input_names: Sequence[str] = INPUT_NAMES
     The problem is 'not_an_object', or 'bad_inputs' with the absent or non-numeric inputs listed in `bad_inputs`.
     """
     payload = F.col("payload")
-    parsed = computed_once(requests, {"sent": payloads.parse_sealed(payload, input_names)})
-    opened = computed_once(parsed, {"members": payloads.unseal(F.col("sent"), payload)})
-    faults = ", ".join(f"if(abs(members.`{name}`) < double('Infinity'), NULL, '{name}')" for name in input_names)
-    checked = computed_once(opened, {"bad_inputs": F.when(F.col("members").isNotNull(), F.expr(f"concat_ws(',', {faults})"))})
-    problem = F.when(F.col("bad_inputs").isNull(), "not_an_object").when(F.col("bad_inputs") != "", "bad_inputs")
-    return checked.select(*requests.columns, *(f"members.`{name}`" for name in input_names), problem.alias("problem"), "bad_inputs")
+    numbers = {name: f"members.{quoted(name)}" for name in input_names}
+    faults = ", ".join(f"if(abs({numbers[name]}) < double('Infinity'), NULL, {literal(name)})" for name in numbers)
+    parsed = computed_once(requests, {"members": payloads.parse_sealed(payload, input_names)})
+    opened = computed_once(parsed, {"members": payloads.unseal(F.col("members"), payload)})
+    checked = computed_once(opened, {"bad_inputs": F.expr(f"if(members IS NULL, NULL, concat_ws(',', {faults}))")})
+    problem = "CASE WHEN bad_inputs IS NULL THEN 'not_an_object' WHEN bad_inputs != '' THEN 'bad_inputs' END"
+    return checked.selectExpr("* EXCEPT (members)", *numbers.values(), f"{problem} AS problem")
 
 
 def valid_requests(requests: DataFrame) -> DataFrame:
     """The requests with a valid payload, which is replaced by its inputs."""
-    return check_payloads(requests).where(F.col("problem").isNull()).drop("payload", "problem", "bad_inputs")
+    return check_payloads(requests).where("problem IS NULL").drop("payload", "problem", "bad_inputs")
 
 
 def invalid_requests(requests: DataFrame) -> DataFrame:
-    """Each request with an invalid payload once, with what is wrong."""
-    invalid = check_payloads(requests).where(F.col("problem").isNotNull())
+    """Each request with an invalid payload once, with what is wrong. Only those few rows are shuffled."""
+    invalid = check_payloads(requests).where("problem IS NOT NULL")
     return invalid.select("request_id", "endpoint_name", "caller_id", "problem", "bad_inputs", "payload").distinct()
 
 
@@ -51,22 +53,38 @@ def answer_requests(requests: DataFrame, endpoints: DataFrame, registry: Registr
     listed = collect_small(endpoints.select("endpoint_name", "model_name", "model_version"))
     versions = [registry.find(endpoint.model_name, endpoint.model_version) for endpoint in listed]
     forests = registry.forests(versions)
+    usable_ids = [version.version_id if version and version.version_id in forests else None for version in versions]
     routes = local_frame(
         requests.sparkSession,
-        [
-            (endpoint.endpoint_name, endpoint.model_version, version.version_id if version and version.version_id in forests else None)
-            for endpoint, version in zip(listed, versions)
-        ],
-        "endpoint_name string, model_version string, version_id bigint",
+        [(*endpoint, version_id) for endpoint, version_id in zip(listed, usable_ids)],
+        "endpoint_name string, model_name string, model_version string, version_id bigint",
     )
     routed = check_payloads(requests).join(F.broadcast(routes), "endpoint_name", "left")
-    valid = F.col("problem").isNull()
-    answers = {
-        "score_status": F.when(F.col("version_id").isNull(), "no_model").when(valid, "ok").otherwise("bad_payload"),
-        "probability": routed_probability(forests, routed, F.when(valid, F.col("version_id"))),
-    }
-    return with_prediction(routed.withColumns(answers))
+    status = F.expr("if(version_id IS NULL, 'no_model', if(problem IS NULL, 'ok', 'bad_payload'))")
+    probability = routed_probability(forests, routed, F.expr("if(problem IS NULL, version_id, NULL)"))
+    return with_prediction(routed.withColumns({"score_status": status, "probability": probability}))
 
 
 def is_answered() -> Column:
-    return F.col("score_status") == "ok"
+    return F.expr("score_status = 'ok'")
+
+
+def shadow_scores(valid: DataFrame, endpoints: DataFrame, registry: Registry) -> DataFrame:
+    """Score valid requests twice: `served` by the endpoint's version, `shadow` by its model's newest with trees.
+
+    Requests to endpoints that cannot score, or that serve the newest version already, are left out.
+    """
+    with_trees = {row.version_id for row in collect_small(registry.trees.select("version_id").distinct())}
+    versions, routes = [], []
+    for endpoint in collect_small(endpoints):
+        usable = [version for version in registry.newest_first(endpoint.model_name) if version.version_id in with_trees]
+        served = registry.find(endpoint.model_name, endpoint.model_version)
+        if served in usable[1:]:
+            shadow = usable[0]
+            versions += [served, shadow]
+            numbers = (served.model_version, served.version_id, shadow.model_version, shadow.version_id)
+            routes.append((endpoint.endpoint_name, *numbers))
+    schema = "endpoint_name string, served_version string, served bigint, shadow_version string, shadow bigint"
+    routed = valid.join(F.broadcast(local_frame(valid.sparkSession, routes, schema)), "endpoint_name")
+    forests = registry.forests(versions)
+    return routed.withColumns({role: routed_probability(forests, routed, F.col(role)) for role in ("served", "shadow")})

@@ -2,54 +2,110 @@
 
 In the game, a split on an unknown input averages its children by their training weight. Let each input be known with
 chance t. Then a leaf is reached with a product of one factor per input on its path, t * follows + (1 - t) * cover, and
-an input's Shapley value is the integral over t of the derivative in that input's own chance (Owen, 1972). The integrand
-is a polynomial of low degree, so a few Gauss-Legendre points give it exactly, in one walk over each tree.
+an input's Shapley value is the integral over t of the derivative in that input's own chance (Owen, 1972). The
+integrand is a polynomial of low degree, so a few Gauss-Legendre points give it exactly.
+
+Rows that take the same turns at the splits above a leaf get the same values from it. So the values are worked out once
+per pattern of turns, and only then looked up for each row.
 """
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from typing import NamedTuple
+
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from coppice.forest import Forest
 from coppice.operators.features import input_array
-from coppice.operators.scoring import forest_udf
+from coppice.operators.scoring import broadcast_forests, to_numpy
+
+_ROWS_PER_WALK = 50_000
 
 
 def shapley_values(forest: Forest, complete: DataFrame, key: str = "passenger_id") -> DataFrame:
     """Each row's `probability` as a `base_value` plus one `from_<input>` per input. Nothing is shuffled."""
-    explain = forest_udf(complete.sparkSession, [forest], "array<double>", lambda forests, rows: _explain(forests[0], rows))
+    shared = broadcast_forests(complete.sparkSession, [forest])
     names = ["probability", "base_value", *(f"from_{name}" for name in forest.input_names)]
-    explained = complete.select(key, explain(input_array(forest.input_names)).alias("parts"))
-    return explained.select(key, *(F.col("parts")[at].alias(name) for at, name in enumerate(names)))
 
+    def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in _enlarged(batches):
+            yield pa.record_batch([batch[key], *_explain(shared()[0], to_numpy(batch["inputs"]))], [key, *names])
+
+    rows = complete.select(key, input_array(forest.input_names).alias("inputs"))
+    return rows.mapInArrow(explain, ", ".join([f"{key} {rows.dtypes[0][1]}", *(f"{name} double" for name in names)]))
+
+
+class _Path(NamedTuple):
+    """The way to a node: the inputs split on, and for each the share of training weight that its splits let through.
+
+    `pattern` numbers each row's turns at those splits. `follows[i, p]` tells whether pattern p agrees with the way at
+    every split on input i, and `owed[i, p]` holds values from leaves passed on the way, not yet credited to the rows.
+    """
 
-def _explain(forest: Forest, rows: np.ndarray) -> np.ndarray:
-    columns, splits = np.ascontiguousarray(rows.T), forest.splits
-    points, weights = np.polynomial.legendre.leggauss(max(1, (min(forest.depth.max(), len(columns)) + 1) // 2))
-    chance, weights = (points[:, None] + 1) / 2, weights / 2
+    inputs: list[int]
+    cover: np.ndarray
+    pattern: np.ndarray
+    follows: np.ndarray
+    owed: np.ndarray
+
+    def turn(self, feature: int, goes_right: np.ndarray) -> tuple[_Path, np.ndarray]:
+        """Tell patterns apart by one more split. Also returns, per new pattern, whether it turns right there."""
+        inputs, cover, pattern, follows, owed = self
+        if feature not in inputs:
+            inputs, cover = [*inputs, feature], np.append(cover, 1.0)
+            follows = np.concatenate([follows, np.ones((1, follows.shape[1]))])
+            owed = np.concatenate([owed, np.zeros((1, owed.shape[1]))])
+        pattern, patterns = 2 * pattern + goes_right, np.arange(2 * follows.shape[1])
+        if len(patterns) > len(pattern):
+            patterns, pattern = np.unique(pattern, return_inverse=True)
+        return _Path(inputs, cover, pattern, follows[:, patterns // 2], owed[:, patterns // 2]), patterns % 2
+
+
+def _explain(forest: Forest, rows: np.ndarray) -> list[np.ndarray]:
+    columns, splits, roots = np.ascontiguousarray(rows.T), forest.splits, forest.starts[:-1]
+    points, weights = np.polynomial.legendre.leggauss(min(forest.depth.max(), len(columns)) // 2 + 1)
+    chance, weights = (points[:, None, None] + 1) / 2, weights[:, None, None] / 2
     values = np.zeros(columns.shape)
 
-    def walk(node: int, reach: np.ndarray, path: dict) -> np.ndarray:
-        """The worth of the leaves under `node`. `path` has each input's (follows, cover, factor, slope) so far."""
-        if not splits[node]:
-            return reach * forest.share[node]
+    start = _Path([], np.ones(0), np.zeros(len(rows), dtype=np.intp), np.ones((0, 1)), np.zeros((0, 1)))
+    waiting = [(root, start) for root in roots if splits[root]]
+    while waiting:
+        node, above = waiting.pop()
         feature = forest.feature[node]
-        followed, covered, old_factor, old_slope = path.get(feature, (True, 1.0, 1.0, 0.0))
-        goes_right, others, worth = columns[feature] > forest.threshold[node], reach / old_factor, 0.0
-        for child, goes_there in zip(forest.children[node], (~goes_right, goes_right)):
-            follows, cover = followed & goes_there, covered * forest.weight[child] / forest.weight[node]
-            factor = chance * follows + (1 - chance) * cover
-            slope = (follows - cover) / factor
-            below = walk(child, others * factor, path | {feature: (follows, cover, factor, slope)})
-            values[feature] += weights @ (below * (slope - old_slope))
-            worth = worth + below
-        return worth
-
-    roots = forest.starts[:-1]
-    for root in roots:
-        walk(root, np.ones((len(chance), len(rows))), {})
+        path, turns_right = above.turn(feature, columns[feature] > forest.threshold[node])
+        at, owed, branches = path.inputs.index(feature), path.owed, []
+        for side, child in enumerate(forest.children[node]):
+            cover, follows = path.cover.copy(), path.follows.copy()
+            cover[at] *= forest.weight[child] / forest.weight[node]
+            follows[at] *= turns_right == side
+            if splits[child]:
+                branches.append((child, path._replace(cover=cover, follows=follows)))
+                continue
+            slopes = follows - cover[:, None]
+            factors = cover[:, None] + chance * slopes
+            others = (weights * factors.prod(axis=1, keepdims=True) / factors).sum(axis=0)
+            owed = owed + forest.share[child] * slopes * others
+        for number, (child, below) in enumerate(branches):
+            waiting.append((child, below._replace(owed=np.zeros_like(owed) if number else owed)))
+        if not branches:
+            for position, by_pattern in zip(path.inputs, owed):
+                values[position] += by_pattern.take(path.pattern)
+
     leaf_cover = ~splits * forest.weight / np.repeat(forest.weight[roots], np.diff(forest.starts))
     base_value = np.full(len(rows), leaf_cover @ forest.share / forest.tree_count)
-    return np.column_stack([forest.probability(rows), base_value, *(values / forest.tree_count)])
+    return [forest.probability(rows), base_value, *(values / forest.tree_count)]
+
+
+def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Join small batches, since the work per pattern is the same for any number of rows."""
+    held = []
+    for batch in batches:
+        held.append(batch)
+        if sum(map(len, held)) >= _ROWS_PER_WALK:
+            yield pa.concat_batches(held)
+            held = []
+    if held:
+        yield pa.concat_batches(held)

@@ -19,6 +19,7 @@ from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from coppice.config import SEED, TEST_SIZE
+from coppice.functions.sql_text import listed, literal, quoted
 from coppice.operators.features import usable_rows
 from coppice.operators.ordered import running_totals
 from coppice.runtime import cached, collect_small
@@ -38,11 +39,11 @@ class Split:
 
     @property
     def train(self) -> DataFrame:
-        return self.rows.where(F.col("split_side") == "train").drop("split_side")
+        return self.rows.where("split_side = 'train'").drop("split_side")
 
     @property
     def test(self) -> DataFrame:
-        return self.rows.where(F.col("split_side") == "test").drop("split_side")
+        return self.rows.where("split_side = 'test'").drop("split_side")
 
 
 def stratified_split(
@@ -53,9 +54,8 @@ def stratified_split(
     `label` and the whole-number `key` must not be null. Rows that share a key count separately.
     """
     order = SplitOrder(df, label, key, seed)
-    places = share_places(order.class_sizes, Fraction(str(test_size)))
-    marked = order.mark_first(places)
-    rows = marked.withColumn("split_side", F.when(F.col("is_first"), "test").otherwise("train")).drop("is_first")
+    places = share_places(order.class_sizes, test_size)
+    rows = order.mark_first(places).withColumn("split_side", F.expr("if(is_first, 'test', 'train')")).drop("is_first")
     test_rows = sum(places.values())
     return Split(rows, sum(order.class_sizes.values()) - test_rows, test_rows)
 
@@ -65,10 +65,10 @@ def holdout(features: DataFrame) -> Split:
     return stratified_split(usable_rows(features))
 
 
-def share_places(class_sizes: Mapping[int, int], share: Fraction) -> dict[int, int]:
+def share_places(class_sizes: Mapping[int, int], share: float) -> dict[int, int]:
     """Divide ceil(share * rows) places among the classes; of equal remainders the lower class goes first."""
     rows = sum(class_sizes.values())
-    total = math.ceil(rows * share)
+    total = math.ceil(rows * Fraction(str(share)))
     places = {label: total * size // rows for label, size in class_sizes.items()}
     by_remainder = sorted(class_sizes, key=lambda label: (-(total * class_sizes[label] % rows), label))
     for label in by_remainder[: total - sum(places.values())]:
@@ -104,11 +104,11 @@ class SplitOrder:
 
     def __init__(self, df: DataFrame, label: str = "label", key: str = "passenger_id", seed: int = SEED):
         self._df = df
-        self._label = F.col(label)
+        self._label = label
         self._digest = _digest(key, seed)
         self._full_order = _full_order(df, key, seed)
         prefix = F.substring(self._digest, 1, _DIGITS_PER_PASS).alias("first")
-        counted = df.groupBy(self._label.alias("label"), prefix).agg(F.count("*").alias("rows"))
+        counted = df.groupBy(F.col(self._label).alias("label"), prefix).agg(F.count("*").alias("rows"))
         self._ranges = _by_class(counted.withColumn("last", F.col("first")))
         self.class_sizes = {label: sum(part.rows for part in parts) for label, parts in self._ranges.items()}
 
@@ -126,8 +126,8 @@ class SplitOrder:
             order = self._full_order
             cuts = self._narrow(cuts, order, _FULL_DIGITS)
         # No hexadecimal digit sorts after 'g', so this bound takes in everything that starts with the prefix.
-        bounds = _per_class(self._label, {label: cut.prefix + "g" for label, cut in cuts.items()})
-        marked = self._df.withColumn("is_first", order < F.coalesce(bounds, F.lit("")))
+        bounds = _per_class(self._label, {label: cut.prefix + "g" for label, cut in cuts.items()}, otherwise="")
+        marked = self._df.withColumn("is_first", order < bounds)
         for cut in cuts.values():
             if not cut.is_clean:
                 marked = marked.where(order != cut.prefix).unionByName(self._divide_copies(cut))
@@ -141,10 +141,10 @@ class SplitOrder:
 
         if not open_prefixes():
             return cuts
-        ordered = self._df.select(self._label.alias("label"), order.alias("order"))
-        with cached(ordered.where(F.col("order").startswith(_per_class(F.col("label"), open_prefixes())))) as near:
+        ordered = self._df.select(F.col(self._label).alias("label"), order.alias("order"))
+        with cached(ordered.where(F.col("order").startswith(_per_class("label", open_prefixes())))) as near:
             while prefixes := open_prefixes():
-                prefix = _per_class(F.col("label"), prefixes)
+                prefix = _per_class("label", prefixes)
                 ranges = _by_class(
                     near.where(F.col("order").startswith(prefix))
                     .groupBy("label", F.left("order", F.length(prefix) + _DIGITS_PER_PASS).alias("prefix"))
@@ -161,17 +161,18 @@ class SplitOrder:
 
 
 def _digest(key: str, seed: int) -> Column:
-    return F.md5(F.concat(F.lit(f"{seed}:"), F.col(key).cast("string")))
+    return F.expr(f"md5('{seed}:' || string({quoted(key)}))")
 
 
 def _full_order(df: DataFrame, key: str, seed: int) -> Column:
     """The digest, then the key, then the row's content, as hexadecimal text that only identical rows share."""
-    unsigned_key = F.lower(F.lpad(F.hex(F.col(key).cast("bigint").bitwiseXOR(-(2**63))), 16, "0"))
-    return F.concat(_digest(key, seed), unsigned_key, F.md5(F.to_json(F.struct(*sorted(df.columns)))))
+    unsigned_key = F.expr(f"lower(lpad(hex(bigint({quoted(key)}) ^ shiftleft(1L, 63)), 16, '0'))")
+    return F.concat(_digest(key, seed), unsigned_key, F.expr(f"md5(to_json(struct({listed(sorted(df.columns))})))"))
 
 
-def _per_class(label: Column, texts: Mapping[int, str]) -> Column:
-    return F.coalesce(*(F.when(label == value, text) for value, text in texts.items()), F.lit(None).cast("string"))
+def _per_class(label: str, texts: Mapping[int, str], otherwise: str | None = None) -> Column:
+    cases = " ".join(f"WHEN {literal(value)} THEN {literal(text)}" for value, text in texts.items())
+    return F.expr(f"CASE {quoted(label)} {cases} ELSE {literal(otherwise)} END" if texts else literal(otherwise))
 
 
 def _by_class(ranges: DataFrame) -> dict[int, list[Row]]:

@@ -3,67 +3,71 @@
 from __future__ import annotations
 
 from collections import Counter
-from fractions import Fraction
+from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.config import TEST_SIZE
-from coppice.operators.features import INPUT_NAMES, is_complete
+from coppice.functions.sql_text import named
+from coppice.operators.features import INPUT_NAMES, is_complete, is_usable
 from coppice.operators.ordered import running_totals
 from coppice.operators.profiling import row_counts
-from coppice.operators.reshape import name_at, stack_values
+from coppice.operators.reshape import stack_values, value_at, with_blank_row
 from coppice.operators.salting import group_figures, with_salt
 from coppice.operators.split import Split, holdout, share_places
 from coppice.runtime import collect_small, concurrently, local_frame
 
-_SIDES = ("train", "test")
-
 
 def account_for_rows(features: DataFrame) -> DataFrame:
     """Rows and class shares of 'train', 'test', 'incomplete', 'unlabelled' and 'all'.
 
     The sizes of the two sides follow from the class sizes alone, so one counting pass is enough.
     """
-    kinds = features.select(is_complete(features).alias("complete"), F.when(F.col("label").isin(0, 1), F.col("label")).alias("label"))
+    kinds = features.select(is_complete(features).alias("complete"), *named(label="if(label IN (0, 1), label, NULL)"))
     groups = {name: Counter() for name in ("train", "test", "incomplete", "unlabelled", "all")}
     for complete, label, count in collect_small(row_counts(kinds, kinds.columns)):
         groups["incomplete" if not complete else "unlabelled" if label is None else "train"][label] = count
         groups["all"][label] += count
-    groups["test"].update(share_places(groups["train"], Fraction(str(TEST_SIZE))))
+    groups["test"].update(share_places(groups["train"], TEST_SIZE))
     groups["train"].subtract(groups["test"])
 
-    rows = [(name, labels.total(), labels[1], labels[0]) for name, labels in groups.items()]
-    report = local_frame(features.sparkSession, rows, "row_group string, row_count bigint, positive_count bigint, negative_count bigint")
-    return report.withColumn("positive_share", F.try_divide("positive_count", F.col("positive_count") + F.col("negative_count")))
+    report = local_frame(
+        features.sparkSession,
+        [(name, labels.total(), labels[1], labels[0]) for name, labels in groups.items()],
+        "row_group string, row_count bigint, positive_count bigint, negative_count bigint",
+    )
+    return report.selectExpr("*", "try_divide(positive_count, positive_count + negative_count) AS positive_share")
 
 
 def side_balance(split: Split) -> DataFrame:
     """Per input, both sides' means, their standardised gap, and the exact Kolmogorov-Smirnov distance."""
-    value = F.col("value")
-    stacked = stack_values(split.rows.withColumn("in_test", F.col("split_side") == "test"), INPUT_NAMES, keep=["in_test"])
-    tally = stacked.groupBy("position", "value").agg(F.count_if(~F.col("in_test")).alias("train"), F.count_if("in_test").alias("test"))
-    sums = {f"{side}_sum": value * F.col(side) for side in _SIDES}
-    totals = running_totals(tally.withColumns(sums), ["position"], "value", [*_SIDES, *sums])
-
-    def share(side: str) -> Column:
-        return F.try_divide(f"{side}_through", f"{side}_total")
-
-    def mean(side: str) -> Column:
-        return F.try_divide(f"{side}_sum_total", f"{side}_total")
-
-    def variance(side: str) -> Column:
-        squares = F.when(F.count_if(F.col(side) > 0) > 1, F.sum(F.col(side) * F.pow(value - mean(side), 2))).otherwise(0.0)
-        return F.when(F.sum(side) > 1, squares / (F.sum(side) - 1))
-
-    train_mean, test_mean = (F.max(mean(side)) for side in _SIDES)
-    balance = totals.groupBy("position").agg(
-        train_mean.alias("train_mean"),
-        test_mean.alias("test_mean"),
-        F.try_divide(test_mean - train_mean, F.sqrt((variance("train") + variance("test")) / 2)).alias("standardized_gap"),
-        F.max(F.abs(share("train") - share("test"))).alias("ks_distance"),
+    rows = with_blank_row(split.rows.withColumn("in_test", F.expr("split_side = 'test'")))
+    tally = (
+        stack_values(rows, INPUT_NAMES, keep=["in_test"])
+        .groupBy("position", "value")
+        .agg(*named(train="count_if(NOT in_test)", test="count_if(in_test)"))
+        .selectExpr("*", "value * train AS train_sum", "value * test AS test_sum")
+    )
+    totals = running_totals(tally, ["position"], "value", ["train", "test", "train_sum", "test_sum"])
+
+    def mean(side: str) -> str:
+        return f"try_divide({side}_sum_total, {side}_total)"
+
+    def variance(side: str) -> str:
+        squares = f"if(count_if({side} > 0) > 1, sum({side} * pow(value - {mean(side)}, 2)), 0)"
+        return f"if(sum({side}) > 1, {squares} / (sum({side}) - 1), NULL)"
+
+    inputs = totals.groupBy("position").agg(
+        *named(
+            train_mean=f"max({mean('train')})",
+            test_mean=f"max({mean('test')})",
+            spread=f"sqrt(({variance('train')} + {variance('test')}) / 2)",
+            ks_distance="max(abs(try_divide(train_through, train_total) - try_divide(test_through, test_total)))",
+        )
     )
-    return balance.select(name_at(INPUT_NAMES).alias("input_name"), *balance.columns[1:])
+    gap = F.expr("try_divide(test_mean - train_mean, spread) AS standardized_gap")
+    return inputs.select(value_at(INPUT_NAMES).alias("input_name"), "train_mean", "test_mean", gap, "ks_distance")
 
 
 def shared_tickets(split: Split) -> DataFrame:
@@ -72,37 +76,40 @@ def shared_tickets(split: Split) -> DataFrame:
     Companions are counted, never paired, and a ticket that a large part of the table shares is salted over all tasks.
     """
     rows = with_salt(split.rows.fillna("", ["ticket"]), "passenger_id")
-    companion = ((F.col("split_side") == "train") & (F.col("ticket") != "")).cast("int")
-    by_ticket = group_figures(rows, ["ticket"], F.sum, {"train_companions": companion, "survivors": companion * F.col("label")})
+    companion = F.expr("int(split_side = 'train' AND ticket != '')")
+    survivor = companion * F.col("label")
+    by_ticket = group_figures(rows, ["ticket"], F.sum, {"train_companions": companion, "survivors": survivor})
     by_inputs = group_figures(rows, ["ticket", *INPUT_NAMES], F.sum, {"identical_companions": companion})
-    test = rows.where(F.col("split_side") == "test")
-    return test.join(by_inputs, ["ticket", "salt", *INPUT_NAMES]).join(by_ticket, ["ticket", "salt"]).select(
-        "passenger_id",
-        "label",
-        "train_companions",
-        F.try_divide("survivors", "train_companions").alias("companion_survival_rate"),
-        "identical_companions",
+    return (
+        rows.where("split_side = 'test'")
+        .join(by_inputs, ["ticket", "salt", *INPUT_NAMES])
+        .join(by_ticket, ["ticket", "salt"])
+        .selectExpr(
+            "passenger_id",
+            "label",
+            "train_companions",
+            "try_divide(survivors, train_companions) AS companion_survival_rate",
+            "identical_companions",
+        )
     )
 
 
-def side_moves(before: DataFrame, after: DataFrame, changed_ids: DataFrame) -> DataFrame:
+def side_moves(before: DataFrame, after: DataFrame, changed: DataFrame) -> DataFrame:
     """The passengers whose side differs between the hold-outs of two feature tables.
 
-    A side is 'train', 'test', 'unusable' or 'absent'. `has_change` tells whether the id is among `changed_ids`; those
-    without one moved because their class's border did.
+    A side is 'train', 'test', 'unusable' or 'absent'. `has_change` tells whether the passenger is in `changed`; the
+    others moved because their class's border did. The three sources are stacked and grouped, which takes one shuffle.
     """
     tables = {"side_before": before, "side_after": after}
-    facts = changed_ids.select("passenger_id", F.lit(True).alias("has_change"))
-    for name, sides in zip(tables, concurrently(before.sparkSession, [lambda: _sides(before), lambda: _sides(after)])):
-        facts = facts.unionByName(sides.withColumnRenamed("side", name), allowMissingColumns=True)
+    facts = changed.selectExpr("passenger_id", "true AS has_change")
+    for sides in concurrently(before.sparkSession, [partial(_sides, table, name) for name, table in tables.items()]):
+        facts = facts.unionByName(sides, allowMissingColumns=True)
     passengers = facts.groupBy("passenger_id").agg(
-        *(F.coalesce(F.max(name), F.lit("absent")).alias(name) for name in tables),
-        (F.count("has_change") > 0).alias("has_change"),
+        *named(**{name: f"coalesce(max({name}), 'absent')" for name in tables}, has_change="count(has_change) > 0")
     )
-    return passengers.where(F.col("side_before") != F.col("side_after"))
+    return passengers.where("side_before != side_after")
 
 
-def _sides(features: DataFrame) -> DataFrame:
-    placed = holdout(features).rows.select("passenger_id", F.col("split_side").alias("side"))
-    left_out = features.where(~(is_complete(features) & F.col("label").isin(0, 1)).eqNullSafe(True))
-    return placed.unionByName(left_out.select("passenger_id", F.lit("unusable").alias("side")))
+def _sides(features: DataFrame, name: str) -> DataFrame:
+    placed = holdout(features).rows.selectExpr("passenger_id", f"split_side AS {name}")
+    return placed.unionByName(features.where(~is_usable(features)).selectExpr("passenger_id", f"'unusable' AS {name}"))

@@ -6,18 +6,18 @@ from collections.abc import Sequence
 from fractions import Fraction
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.config import DEFAULT_SETTING, Setting
 from coppice.forest import Forest
-from coppice.operators.explain import impurity_importances
 from coppice.operators.features import INPUT_NAMES
+from coppice.operators.importance import impurity_importances
 from coppice.operators.scoring import routed_probability, with_prediction
 from coppice.operators.search import holdout_auc
 from coppice.operators.split import Split, SplitOrder, deal_folds
-from coppice.operators.training import train_forest
-from coppice.runtime import cached, collect_small, concurrently, local_frame, materialize, spread
+from coppice.operators.training import BinnedRows, train_forest
+from coppice.runtime import collect_small, concurrently, local_frame, materialize, spread
 from coppice.sources.registry import tree_rows
 
 TRAIN_PERCENTS = (5, 10, 25, 50, 100)
@@ -35,27 +35,35 @@ def out_of_fold_scores(labelled: DataFrame, folds: int = 5, setting: Setting = D
     return with_prediction(spread(rows).withColumn("probability", routed_probability(forests, rows, F.col("fold_no"))))
 
 
-def learning_curve(split: Split, percents: Sequence[int] = TRAIN_PERCENTS, setting: Setting = DEFAULT_SETTING) -> DataFrame:
+def learning_curve(
+    split: Split, percents: Sequence[int] = TRAIN_PERCENTS, setting: Setting = DEFAULT_SETTING
+) -> DataFrame:
     """ROC AUC on the fitted rows and on the hold-out, for growing, nested shares of each class's training rows."""
     spark, order = split.rows.sparkSession, SplitOrder(split.train)
 
-    def measure(percent: int, test: DataFrame) -> tuple:
+    def fit(percent: int) -> tuple[Forest, int, float | None]:
         rows, fit_rows = order.first_share(Fraction(percent, 100))
-        forest = {percent: train_forest(rows, setting)}
-        return percent, fit_rows, split.test_rows, *(holdout_auc(forest, side)[percent] for side in (spread(rows), test))
+        forest = train_forest(rows, setting)
+        return forest, fit_rows, holdout_auc({percent: forest}, spread(rows))[percent]
 
-    with cached(spread(split.test)) as test:
-        points = concurrently(spark, [partial(measure, percent, test) for percent in percents if split.train_rows])
-    return local_frame(spark, points, "train_percent int, fit_rows bigint, test_rows bigint, fit_auc double, test_auc double")
+    fits = dict(zip(percents, concurrently(spark, [partial(fit, percent) for percent in percents if split.train_rows])))
+    test_auc = holdout_auc({percent: forest for percent, (forest, _, _) in fits.items()}, spread(split.test))
+    return local_frame(
+        spark,
+        [(percent, rows, split.test_rows, auc, test_auc[percent]) for percent, (_, rows, auc) in fits.items()],
+        "train_percent int, fit_rows bigint, test_rows bigint, fit_auc double, test_auc double",
+    )
 
 
 def eliminate_inputs(split: Split, step: int = INPUTS_DROPPED_PER_FIT, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """Fit, rank the inputs by impurity importance, drop the last `step`, and fit again until none is left."""
+    spark = split.rows.sparkSession
     inputs, rankings, forests = list(INPUT_NAMES), {}, {}
-    while inputs and split.train_rows:
+    binned = BinnedRows(split.train) if split.train_rows else None
+    while inputs and binned:
         fit_no = len(forests) + 1
-        forests[fit_no] = train_forest(split.train, setting, inputs)
-        rankings[fit_no] = _ranked_inputs(split.rows, forests[fit_no])
+        forests[fit_no] = binned.fit(setting, inputs)
+        rankings[fit_no] = _ranked_inputs(spark, forests[fit_no])
         kept = {name for name, _ in rankings[fit_no][:-step]}
         inputs = [name for name in inputs if name in kept]
     test_auc = holdout_auc(forests, spread(split.test))
@@ -65,11 +73,11 @@ def eliminate_inputs(split: Split, step: int = INPUTS_DROPPED_PER_FIT, setting:
         for rank, (name, importance) in enumerate(ranking, start=1)
     ]
     schema = "round_no int, importance_rank int, input_name string, importance double, test_auc double"
-    return local_frame(split.rows.sparkSession, rows, schema)
+    return local_frame(spark, rows, schema)
 
 
-def _ranked_inputs(rows: DataFrame, forest: Forest) -> list[tuple[str, float]]:
-    spark = rows.sparkSession
+def _ranked_inputs(spark: SparkSession, forest: Forest) -> list[tuple[str, float]]:
     signature = local_frame(spark, [(0, forest.input_names)], "version_id bigint, input_names array<string>")
-    importances = impurity_importances(tree_rows(spark, forest, version_id=0), signature).select("input_name", "importance")
-    return sorted(collect_small(importances), key=lambda row: (-row.importance, row.input_name))
+    importances = impurity_importances(tree_rows(spark, forest, version_id=0), signature)
+    rows = collect_small(importances.select("input_name", "importance"))
+    return sorted(rows, key=lambda row: (-row.importance, row.input_name))

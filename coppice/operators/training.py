@@ -8,15 +8,11 @@ read twice per fit instead of once per tree level, and what MLlib iterates over
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
+from functools import partial
 
 import numpy as np
-from pyspark.ml.classification import (
-    LogisticRegression,
-    LogisticRegressionModel,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -24,17 +20,28 @@ from pyspark.sql import functions as F
 from coppice.config import DEFAULT_SETTING, SEED, Setting
 from coppice.forest import Forest
 from coppice.functions.numbers import edges_below
+from coppice.functions.sql_text import named
 from coppice.operators.features import INPUT_NAMES, input_array
-from coppice.operators.ordered import is_quantile, running_totals
-from coppice.operators.reshape import name_at, stack_values
+from coppice.operators.ordered import is_quantile, running_totals, tally_values
+from coppice.operators.reshape import stack_values, value_at
 from coppice.operators.scoring import with_prediction
-from coppice.runtime import cached, collect_small, scratch_folder
-from coppice.sources.registry import fetch_trees, forest_of
+from coppice.runtime import cached, checkpointed, collect_small, concurrently, scratch_folder
+from coppice.sources.folders import Folder
+from coppice.sources.registry import fetch_trees, forest_of, stable_id
 
 MAX_BINS = 32
 MIN_BLOCKS = 10_000
-_BLOCKS_PER_TASK = 200_000
-_SPLIT_STATISTICS_MB = 512
+_BLOCKS_PER_TASK = 20_000
+_TREES_PER_FIT = 25
+_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
+
+# The parts of MLlib's saved tree format that are read back.
+_SAVED_NODES = """
+    treeID int,
+    nodeData struct<
+        id int, impurityStats array<double>, leftChild int, rightChild int,
+        split struct<featureIndex int, leftCategoriesOrThreshold array<double>>
+    >"""
 
 
 class NothingToTrainOn(ValueError):
@@ -46,65 +53,69 @@ def train_forest(
 ) -> Forest:
     """Fit a random forest: bootstrap samples, Gini impurity, and the square root of the inputs tried per split.
 
-    The bootstrap draws blocks, of which none holds more than about one in `MIN_BLOCKS` of the rows. Up to that many
-    rows a block is a single row. The same rows and seed give the same forest, however the rows are laid out.
+    The same rows and seed give the same forest, however the rows are laid out.
     """
-    spark = train.sparkSession
-    edges, row_count = bin_edges(train, input_names)
-    if not row_count:
-        raise NothingToTrainOn("There are no rows to train on.")
-    classifier = RandomForestClassifier(
-        numTrees=setting.n_estimators,
-        maxDepth=setting.max_depth,
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        bootstrap=True,
-        maxBins=MAX_BINS,
-        weightCol="weight",
-        cacheNodeIds=True,
-        maxMemoryInMB=_SPLIT_STATISTICS_MB,
-        seed=seed,
-    )
-    with cached(weighted_blocks(train, dict(zip(input_names, edges)), math.ceil(row_count / MIN_BLOCKS))) as blocks:
-        tasks = max(8, math.ceil(blocks.count() / _BLOCKS_PER_TASK))
-        # Bootstrap draws follow row positions, so a retried task must find its blocks in the same order.
-        placed = blocks.repartition(tasks, "bins", "block_start").sortWithinPartitions("bins", "label", "block_start")
-        model = classifier.fit(placed.withColumn("features", array_to_vector("bins")))
-    # MLlib has no smallest splittable node, so that part of the setting is applied to the grown trees.
-    return _as_forest(spark, model, input_names, edges).cut(setting)
-
-
-def bin_edges(train: DataFrame, input_names: Sequence[str]) -> tuple[list[list[float]], int]:
+    return BinnedRows(train, input_names).fit(setting, seed=seed)
+
+
+class BinnedRows:
+    """Training rows counted per label and combination of bins, from which any number of forests can be fitted."""
+
+    def __init__(self, train: DataFrame, input_names: Sequence[str] = INPUT_NAMES):
+        self.edges, self.row_count = bin_edges(train, input_names)
+        if not self.row_count:
+            raise NothingToTrainOn("There are no rows to train on.")
+        binned = train.withColumns({name: edges_below(name, edges) for name, edges in self.edges.items()})
+        self.cells = checkpointed(binned.groupBy("label", *input_names).agg(*named(rows="count(*)")))
+
+    def blocks(self, input_names: Sequence[str]) -> DataFrame:
+        """What the bootstrap draws from: like rows in blocks whose `weight` is at most 1 in `MIN_BLOCKS` of all rows.
+
+        Up to `MIN_BLOCKS` training rows, each block is a single row.
+        """
+        size = math.ceil(self.row_count / MIN_BLOCKS)
+        cells = self.cells.groupBy("label", *input_names).agg(*named(rows="sum(rows)"))
+        blocks = cells.selectExpr("*", f"explode(sequence(0, rows - 1, {size})) AS start")
+        weight = named(weight=f"least(rows - start, {size})")
+        return blocks.select(input_array(input_names).alias("bins"), "label", "start", *weight)
+
+    def fit(self, setting: Setting, input_names: Sequence[str] | None = None, seed: int = SEED) -> Forest:
+        """Fit a forest on all inputs, or on some of them."""
+        spark, input_names = self.cells.sparkSession, input_names or list(self.edges)
+        with cached(self.blocks(input_names)) as blocks:
+            tasks = 1 + math.ceil(blocks.count() / _BLOCKS_PER_TASK)
+            # Bootstrap draws follow row positions, so a retried task must find its blocks in the same order.
+            placed = blocks.repartition(tasks, "bins", "start").sortWithinPartitions("bins", "label", "start")
+            placed = checkpointed(placed.withColumn("features", array_to_vector("bins")).drop("bins"))
+
+        # Trees are independent, and several small fits at once keep the statistics of each task within its CPU cache.
+        folder = scratch_folder(spark, "fit").discard_at_exit()
+        numbers = range(setting.n_estimators)
+        groups = [numbers[first : first + _TREES_PER_FIT] for first in numbers[::_TREES_PER_FIT]]
+        fits = [partial(_fit_trees, placed, trees, setting.max_depth, seed, folder) for trees in groups]
+        concurrently(spark, fits)
+        # MLlib has no smallest splittable node, so that part of the setting is applied to the grown trees.
+        return _read_forest(spark, folder, {name: self.edges[name] for name in input_names}).cut(setting)
+
+
+def bin_edges(train: DataFrame, input_names: Sequence[str]) -> tuple[dict[str, list[float]], int]:
     """Per input, the ascending values that a tree may split at; and the number of rows.
 
     An input with few distinct values keeps them all; any other is cut at its exact quantiles.
     """
-    tally = stack_values(train, input_names).groupBy("position", "value").agg(F.count("*").alias("rows"))
-    ranked = running_totals(tally.withColumn("kinds", F.lit(1)), ["position"], "value", ["rows", "kinds"])
+    tally = tally_values(stack_values(train, input_names), ["position"], "value").withColumn("kinds", F.lit(1))
+    ranked = running_totals(tally, ["position"], "value", ["rows", "kinds"])
     chosen = ranked.where((F.col("kinds_total") <= MAX_BINS) | is_quantile(MAX_BINS))
     rows = sorted(collect_small(chosen.select("position", "value", "rows_total")))
-    edges = [[row.value for row in rows if row.position == position] for position in range(len(input_names))]
+    edges = {name: [row.value for row in rows if row.position == at] for at, name in enumerate(input_names)}
     return edges, rows[0].rows_total if rows else 0
 
 
-def weighted_blocks(train: DataFrame, edges: dict[str, list[float]], block_rows: int) -> DataFrame:
-    """Rows with equal `bins` and `label`, gathered into blocks whose `weight` counts up to `block_rows` of them."""
-    bins = [edges_below(f"`{name}`", values).alias(name) for name, values in edges.items()]
-    cells = train.select("label", *bins).groupBy("label", *edges).agg(F.count("*").alias("rows"))
-    starts = F.sequence(F.lit(0), F.col("rows") - 1, F.lit(block_rows))
-    return cells.withColumn("block_start", F.explode(starts)).select(
-        "label",
-        input_array(list(edges)).alias("bins"),
-        "block_start",
-        F.least(F.col("rows") - F.col("block_start"), F.lit(block_rows)).alias("weight"),
-    )
-
-
 def train_logistic(
     train: DataFrame, penalty: float = 0.005, input_names: Sequence[str] = INPUT_NAMES
 ) -> LogisticRegressionModel:
     """Minimise the mean log loss plus `penalty` times the squared weights of the standardised inputs."""
-    learner = LogisticRegression(regParam=2 * penalty, elasticNetParam=0.0, standardization=True, tol=1e-10, maxIter=500)
+    learner = LogisticRegression(regParam=2 * penalty, standardization=True, tol=1e-10, maxIter=500)
     return learner.fit(train.select("label", array_to_vector(input_array(input_names)).alias("features")))
 
 
@@ -116,27 +127,34 @@ def predict_logistic(
     return with_prediction(scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability")))
 
 
-def _as_forest(
-    spark: SparkSession, model: RandomForestClassificationModel, input_names: Sequence[str], edges: list[list[float]]
-) -> Forest:
-    """Read the trees out of a model's saved form, and turn its thresholds from bin numbers back into values."""
-    folder = scratch_folder(spark, "fit")
-    folder.discard_at_exit()
-    model.save((folder / "model").path)
-    saved = spark.read.parquet((folder / "model" / "data").path).select("treeID", "nodeData.*", "nodeData.split.*")
-
-    splits, weight = F.col("leftChild") >= 0, F.aggregate("impurityStats", F.lit(0.0), lambda total, part: total + part)
-    node = F.struct(
-        F.when(splits, name_at(input_names, "featureIndex")).alias("feature"),
-        F.when(splits, F.col("leftCategoriesOrThreshold")[0]).alias("threshold"),
-        F.when(splits, F.col("leftChild")).alias("left_pos"),
-        F.when(splits, F.col("rightChild")).alias("right_pos"),
-        weight.cast("bigint").alias("weight"),
-        F.coalesce(F.try_divide(F.get("impurityStats", 1), weight), F.lit(0.0)).alias("class1_share"),
-    )
-    trees = saved.groupBy(F.col("treeID").alias("tree_no"), F.col("treeID").alias("tree_id")).agg(
-        F.sort_array(F.collect_list(F.struct("id", node.alias("node"))))["node"].alias("nodes")
+def _fit_trees(blocks: DataFrame, trees: range, max_depth: int, seed: int, folder: Folder) -> None:
+    classifier = RandomForestClassifier(
+        numTrees=len(trees),
+        maxDepth=max_depth,
+        impurity="gini",
+        featureSubsetStrategy="sqrt",
+        bootstrap=True,
+        maxBins=MAX_BINS,
+        weightCol="weight",
+        seed=stable_id(seed, trees.start) % 2**31,
     )
-    forest = forest_of(fetch_trees(trees), input_names)
-    thresholds = [edges[feature][int(bin_no)] for feature, bin_no in zip(forest.feature, forest.threshold)]
+    classifier.fit(blocks.withMetadata("label", _TWO_CLASSES)).save((folder / f"from_{trees.start}").path)
+
+
+def _read_forest(spark: SparkSession, folder: Folder, edges: Mapping[str, Sequence[float]]) -> Forest:
+    """Gather the trees of the models saved in `folder`, and turn their thresholds from bin numbers back into values."""
+    saved = spark.read.schema(_SAVED_NODES).parquet((folder / "*" / "data").path)
+    nodes = saved.selectExpr(
+        "treeID + int(regexp_extract(_metadata.file_path, '/from_([0-9]+)/data/[^/]*$')) AS tree_no",
+        "nodeData.*",
+        "nodeData.split.*",
+        "nodeData.impurityStats[0] + nodeData.impurityStats[1] AS weight",
+    ).withColumn("feature", F.when(F.col("leftChild") >= 0, value_at(list(edges), "featureIndex")))
+    node = """struct(
+        id, feature, get(leftCategoriesOrThreshold, 0) AS threshold, leftChild AS left_pos, rightChild AS right_pos,
+        greatest(bigint(weight), 1) AS weight, coalesce(try_divide(impurityStats[1], weight), 0.5D) AS class1_share
+    )"""
+    trees = nodes.groupBy("tree_no").agg(*named(tree_id="tree_no", nodes=f"sort_array(collect_list({node}))"))
+    forest, values = forest_of(fetch_trees(trees), edges), list(edges.values())
+    thresholds = [values[feature][int(bin_no)] for feature, bin_no in zip(forest.feature, forest.threshold)]
     return forest._replace(threshold=np.array(thresholds))

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.config import Setting
-from coppice.operators.ordered import median_of_ranked, running_totals
+from coppice.operators.ordered import median_of, running_totals
 from coppice.operators.salting import group_figures, with_salt
 
 
@@ -45,7 +45,7 @@ def rank_settings(trials: DataFrame) -> DataFrame:
         F.sum("rows").alias("trial_count"),
         F.sum("wins").alias("win_count"),
         (F.sum("auc_sum") / F.sum("rows")).alias("mean_auc"),
-        median_of_ranked("shortfall").alias("median_shortfall"),
+        median_of("shortfall").alias("median_shortfall"),
     )
     searches = trials.where(is_finished()).groupBy(setting).agg(F.count_distinct("search_id").alias("search_count"))
     return scores.join(searches, setting).select(
@@ -54,7 +54,7 @@ def rank_settings(trials: DataFrame) -> DataFrame:
 
 
 def budget_curve(trials: DataFrame, max_budget: int = 30) -> DataFrame:
-    """Per environment and budget, the mean best score reached by then and the share of searches already at their best."""
+    """Per environment and budget, the mean best score by then and the share of searches already at their best."""
     budgets = range(1, max_budget + 1)
     bests = F.expr(f"array({', '.join(f'max(roc_auc) FILTER (WHERE trial_no <= {budget})' for budget in budgets)})")
     searches = (

@@ -4,160 +4,150 @@ from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.config import METRICS, SEED
-from coppice.functions.confusion import CONFUSION, class_metrics, predicted_class
+from coppice.functions.confusion import DECISION_CUTOFF
+from coppice.functions.sql_text import literal, named
 from coppice.operators.metrics import TALLIES, score_tally
-from coppice.operators.ordered import running_totals
+from coppice.operators.ordered import partitioned_by, running_totals
 from coppice.operators.salting import with_salt
-from coppice.runtime import broadcast_if_small, materialize
+from coppice.runtime import broadcast_if_small, checkpointed
 
 _SEARCH_STEPS = 8
 _CUT_POINTS = 2**_SEARCH_STEPS - 1
 _SKETCH_ACCURACY = 1000
 _MAX_BROADCAST_SKETCHES = 10_000
 
-RESAMPLES = 2000
+RESAMPLES = 1000
+INTERVAL = (0.025, 0.975)
 _BANDS_PER_CLASS = 64
 
 
 def bounded_auc(scored: DataFrame, by: str) -> DataFrame:
     """Estimate each group's ROC AUC without ordering its scores, with bounds that are certain and under 0.01 apart.
 
-    A sketch gives 255 quantiles of the positives' scores. Rows are then counted exactly at each quantile and in each gap
-    between two. Only pairs inside one gap are of unknown order, and a gap holds under 0.6% of the positives, however
-    tied or crowded the scores are.
+    A sketch gives 255 quantiles of the positives' scores. Rows are then counted exactly at each quantile and in each
+    gap between two. Only pairs inside one gap are of unknown order, and a gap holds under 0.6% of the positives,
+    however tied or crowded the scores are.
     """
-    probability, positive = F.col("probability"), F.col("label") == 1
-    fractions = F.lit(np.linspace(0, 1, _CUT_POINTS))
-    sketches = scored.groupBy(by).agg(F.percentile_approx(F.when(positive, probability), fractions, _SKETCH_ACCURACY).alias("cuts"))
-    placed = scored.join(broadcast_if_small(sketches, _MAX_BROADCAST_SKETCHES), by).withColumn("below", F.lit(0))
-    for stride in (2**step for step in reversed(range(_SEARCH_STEPS))):
-        placed = placed.withColumn("below", F.expr(f"below + if(get(cuts, below + {stride - 1}) < probability, {stride}, 0)"))
-    on_cut = F.get("cuts", "below").eqNullSafe(probability)
-    cells = placed.groupBy(by, "below", on_cut.alias("on_cut")).agg(
-        F.count_if(positive).alias("positives"), F.count_if(~positive).alias("negatives")
+    fractions = ", ".join(map(literal, np.linspace(0, 1, _CUT_POINTS)))
+    cuts = f"percentile_approx(if(label = 1, probability, NULL), array({fractions}), {_SKETCH_ACCURACY})"
+    sketches = broadcast_if_small(scored.groupBy(by).agg(*named(cuts=cuts)), _MAX_BROADCAST_SKETCHES)
+
+    placed = scored.join(sketches, by).withColumn("below", F.lit(0))
+    for step in reversed(range(_SEARCH_STEPS)):
+        stride = f"if(get(cuts, below + {2**step - 1}) < probability, {2**step}, 0)"
+        placed = placed.withColumn("below", F.expr(f"below + {stride}"))
+    cells = placed.groupBy(by, "below", *named(on_cut="get(cuts, below) <=> probability")).agg(
+        *named(positives=TALLIES["positives"], negatives=TALLIES["negatives"])
     )
 
-    positives, negatives = F.col("positives").cast("double"), F.col("negatives")
-    beaten = F.sum(negatives).over(Window.partitionBy(by).orderBy("below", "on_cut")) - negatives / 2
-    wins, doubt = F.sum("wins"), F.sum(F.when(~F.col("on_cut"), positives * negatives / 2).otherwise(0))
-    pairs = F.sum(positives) * F.sum(negatives)
-    return cells.withColumn("wins", positives * beaten).groupBy(by).agg(
-        F.sum("positives").alias("positive_count"),
-        F.sum("negatives").alias("negative_count"),
-        F.try_divide(wins, pairs).alias("auc_estimate"),
-        F.try_divide(wins - doubt, pairs).alias("auc_low"),
-        F.try_divide(wins + doubt, pairs).alias("auc_high"),
+    beaten = f"sum(negatives) OVER ({partitioned_by(by)} ORDER BY below, on_cut) - negatives / 2"
+    wins, doubt = "sum(positives * beaten)", "sum(if(on_cut, 0, positives / 2 * negatives))"
+    pairs = "double(sum(positives)) * sum(negatives)"
+    summary = named(
+        positive_count="sum(positives)",
+        negative_count="sum(negatives)",
+        auc_estimate=f"try_divide({wins}, {pairs})",
+        auc_low=f"try_divide({wins} - {doubt}, {pairs})",
+        auc_high=f"try_divide({wins} + {doubt}, {pairs})",
     )
+    return cells.withColumn("beaten", F.expr(beaten)).groupBy(by).agg(*summary)
 
 
 def bootstrap_intervals(scored: DataFrame, by: str, resamples: int = RESAMPLES, seed: int = SEED) -> DataFrame:
     """Each group's five exact metrics with 95% bootstrap intervals.
 
-    Resampling rows is the same as redrawing the counts of the cells they fall in. So each group is reduced once to at
+    Resampling rows is the same as redrawing the counts of the cells they fall in. So Spark reduces each group to at
     most 129 bands of score, which divide both classes evenly, and only those counts are redrawn. That is exact for the
     class metrics; for ROC AUC, the few pairs within one band are taken to be won at the rate observed there.
     """
     classes = ["positives", "negatives"]
     totals = running_totals(score_tally(scored, [by]), [by], "probability", classes)
-    band = sum(
-        F.floor(_BANDS_PER_CLASS * (F.col(f"{name}_through") - F.col(name)) / F.greatest(f"{name}_total", F.lit(1)))
-        for name in classes
+    steps = (f"{_BANDS_PER_CLASS} * ({rows}_through - {rows}) DIV greatest({rows}_total, 1)" for rows in classes)
+    bands = totals.groupBy(by, *named(band=" + ".join(steps))).agg(
+        *named(wins="sum(positives * (negatives_through - negatives / 2))"),
+        *named(**{count: f"sum({count})" for count in TALLIES}),
     )
-    wins = F.col("positives") * (F.col("negatives_through") - F.col("negatives") / 2)
-    bands = totals.groupBy(by, band.alias("band")).agg(F.sum(wins).alias("wins"), *(F.sum(name).alias(name) for name in TALLIES))
-    summaries = bands.groupBy(by).agg(F.sort_array(F.collect_list(F.struct("band", "wins", *TALLIES))).alias("bands"))
-
-    def redraw(groups: pa.Array, seeds: pa.Array) -> pa.Array:
-        draws = [_redraw(group.values, resamples, abs(own_seed.as_py())) for group, own_seed in zip(groups, seeds)]
-        return pa.ListArray.from_arrays(np.arange(len(draws) + 1) * (resamples + 1), pa.concat_arrays(draws))
-
-    sample_type = "array<struct<tp bigint, fp bigint, fn bigint, tn bigint, roc_auc double>>"
-    draws = F.arrow_udf(redraw, sample_type)("bands", F.xxhash64(by, F.lit(seed)))
-    samples = summaries.select(by, F.posexplode_outer(draws).alias("sample_no", "sample")).select("*", "sample.*")
-    values = samples.withColumns(class_metrics()).unpivot([by, "sample_no"], list(METRICS), "metric", "value")
-
-    observed = F.col("sample_no") == 0
-    intervals = values.groupBy(by, "metric").agg(
-        F.max(F.when(observed, F.col("value"))).alias("metric_value"),
-        F.percentile(F.when(~observed, F.col("value")), [0.025, 0.975]).alias("ends"),
-    )
-    ends = F.col("ends")
-    return intervals.select(by, "metric", "metric_value", ends[0].alias("interval_low"), ends[1].alias("interval_high"))
+
+    def intervals(group: pa.Table) -> pa.Table:
+        samples = _redraw(group.sort_by("band"), resamples, np.random.default_rng(seed))
+        figures = (pa.array(np.array(part), from_pandas=True) for part in zip(*map(_value_and_interval, samples)))
+        columns = [pa.repeat(group[by][0], len(METRICS)), METRICS, *figures]
+        return pa.table(columns, [by, "metric", "metric_value", "interval_low", "interval_high"])
+
+    key = f"{by} {dict(scored.dtypes)[by]}"
+    schema = f"{key}, metric string, metric_value double, interval_low double, interval_high double"
+    cores = scored.sparkSession.sparkContext.defaultParallelism
+    return bands.repartition(cores, by).groupBy(by).applyInArrow(intervals, schema)
 
 
 def compare_paired(scored: DataFrame, by: str, first: str, second: str) -> DataFrame:
     """Compare two probability columns on the same labelled rows, per group.
 
     Gives who is right where, both ROC AUCs, and the standard error of their difference by DeLong's method: from each
-    row's *placement*, the share of the other class that it outranks the right way.
+    row's *placement*, the share of the other class that it outranks the right way. Rows are salted for looking their
+    placements up, since one score may be shared by most of them.
     """
-    sides = (first, second)
-    cells = scored.groupBy(by, "label", *sides).agg(F.count("*").alias("rows"))
-    cells = materialize(with_salt(cells.withColumn("scores", F.struct(*sides)), "scores").drop("scores"))
-    placements = _placements(cells.unpivot([by, "label", "rows", "salt"], list(sides), "side", "score"), [by, "side"])
+    sides = [first, second]
+    cells = checkpointed(with_salt(scored.groupBy(by, "label", *sides).agg(*named(rows="count(*)")), *sides))
+    placements = _placements(cells.unpivot([by, "label", "rows", "salt"], sides, "side", "score"), [by, "side"])
     for side in sides:
-        own = placements.where(F.col("side") == side).withColumnsRenamed({"score": side, "placement": f"{side}_placement"})
-        cells = cells.join(own.drop("side"), [by, side, "label", "salt"])
-
-    rows, gap = F.col("rows"), F.col(f"{first}_placement") - F.col(f"{second}_placement")
-    right = {side: predicted_class(F.col(side)) == F.col("label") for side in sides}
-
-    def total(value: Column, where: Column) -> Column:
-        return F.sum(F.when(where, rows * value).otherwise(0))
-
-    def variance_of_mean_gap(label: int) -> Column:
-        size, gaps, squares = (total(value, F.col("label") == label) for value in (F.lit(1), gap, gap * gap))
-        return F.try_divide(F.greatest(squares - F.try_divide(gaps * gaps, size), F.lit(0.0)), size * (size - 1.0))
-
-    positive = F.col("label") == 1
-    outcomes = {
-        "both_right": right[first] & right[second],
-        f"only_{first}_right": right[first] & ~right[second],
-        f"only_{second}_right": ~right[first] & right[second],
-        "both_wrong": ~right[first] & ~right[second],
-    }
-    areas = {
-        f"{side}_auc": F.try_divide(F.sum(F.when(positive, rows * F.col(f"{side}_placement"))), total(F.lit(1), positive))
-        for side in sides
+        own = placements.where(F.col("side") == side).selectExpr(by, "label", "salt", f"score AS {side}", "placement")
+        cells = cells.join(own.withColumnRenamed("placement", f"{side}_placement"), [by, side, "label", "salt"])
+
+    def count_where(condition: str) -> str:
+        return f"sum(if({condition}, rows, 0))"
+
+    def variance_of_mean_gap(label: int) -> str:
+        size = count_where(f"label = {label}")
+        gaps, squares = (f"sum(if(label = {label}, rows * {term}, 0))" for term in ("gap", "gap * gap"))
+        return f"try_divide(greatest({squares} - try_divide({gaps} * {gaps}, {size}), 0), {size} * ({size} - 1D))"
+
+    right = {side: f"(int({side} > {DECISION_CUTOFF}) = label)" for side in sides}
+    area = {side: f"sum(rows * {side}_placement) FILTER (WHERE label = 1)" for side in sides}
+    summary = {
+        "both_right": count_where(f"{right[first]} AND {right[second]}"),
+        f"only_{first}_right": count_where(f"{right[first]} AND NOT {right[second]}"),
+        f"only_{second}_right": count_where(f"NOT {right[first]} AND {right[second]}"),
+        "both_wrong": count_where(f"NOT {right[first]} AND NOT {right[second]}"),
+        **{f"{side}_auc": f"try_divide({area[side]}, {count_where('label = 1')})" for side in sides},
+        "auc_gap_error": f"sqrt({variance_of_mean_gap(1)} + {variance_of_mean_gap(0)})",
     }
-    return cells.groupBy(by).agg(
-        *(total(F.lit(1), condition).alias(name) for name, condition in outcomes.items()),
-        *(area.alias(name) for name, area in areas.items()),
-        F.sqrt(variance_of_mean_gap(1) + variance_of_mean_gap(0)).alias("auc_gap_error"),
-    )
+    gap = F.col(f"{first}_placement") - F.col(f"{second}_placement")
+    return cells.withColumn("gap", gap).groupBy(by).agg(*named(**summary))
 
 
 def _placements(scores: DataFrame, by: list[str]) -> DataFrame:
     """The placement of each `score` and `label`, once per salt that it occurs with; null without the other class."""
-    positive, rows = F.col("label") == 1, F.col("rows")
-    tally = scores.groupBy(*by, "score").agg(
-        F.sum(F.when(positive, rows).otherwise(0)).alias("positives"),
-        F.sum(F.when(~positive, rows).otherwise(0)).alias("negatives"),
-        F.collect_set(F.struct("label", "salt")).alias("holders"),
-    )
-    totals = running_totals(tally, by, "score", ["positives", "negatives"]).select("*", F.inline("holders"))
-    below = {
-        name: F.try_divide(F.col(f"{name}_through") - F.col(name) / 2, f"{name}_total") for name in ("positives", "negatives")
-    }
-    placement = F.when(positive, below["negatives"]).otherwise(1 - below["positives"])
-    return totals.select(*by, "score", "label", "salt", placement.alias("placement"))
+    counts = named(positives="sum(label * rows)", negatives="sum((1 - label) * rows)")
+    tally = scores.groupBy(*by, "score").agg(*counts, *named(holders="collect_set(struct(label, salt))"))
+    totals = running_totals(tally, by, "score", ["positives", "negatives"]).selectExpr("*", "inline(holders)")
+    below = {rows: f"try_divide({rows}_through - {rows} / 2, {rows}_total)" for rows in ("positives", "negatives")}
+    return totals.withColumn("placement", F.expr(f"if(label = 1, {below['negatives']}, 1 - {below['positives']})"))
+
 
+def _redraw(bands: pa.Table, resamples: int, rng: np.random.Generator) -> list[np.ndarray]:
+    """One group's five metrics: first as observed, then for each resample. An undefined ROC AUC is NaN."""
+    positives, negatives, hits, false_alarms = (bands[count].to_numpy() for count in TALLIES)
 
-def _redraw(bands: pa.StructArray, resamples: int, seed: int) -> pa.StructArray:
-    """One group's confusion counts and ROC AUC: first as observed, then for each resample."""
-    positives, negatives, tp, fp = (bands.field(name).to_numpy() for name in TALLIES)
-    cells = np.stack([tp, fp, positives - tp, negatives - fp])
-    drawn = np.random.default_rng(seed).multinomial(cells.sum(), cells.ravel() / cells.sum(), resamples)
-    counts = np.concatenate([cells[None], drawn.reshape(resamples, *cells.shape)])
+    def with_resamples(cells: np.ndarray) -> np.ndarray:
+        return np.vstack([cells, rng.multinomial(cells.sum(), cells / cells.sum(), resamples)]).astype(float)
 
-    ones, zeros = (counts[:, 0] + counts[:, 2]).astype(float), (counts[:, 1] + counts[:, 3]).astype(float)
+    confusion = np.array([hits, false_alarms, positives - hits, negatives - false_alarms]).sum(axis=1)
+    tp, fp, fn, tn = with_resamples(confusion).T
+    ratios = [(tp + tn, tp + fp + fn + tn), (tp, tp + fp), (tp, tp + fn), (2 * tp, 2 * tp + fp + fn)]
+
+    ones, zeros = np.hsplit(with_resamples(np.concatenate([positives, negatives])), 2)
     wins_across = ones * (zeros.cumsum(axis=1) - zeros)
-    win_rate_within = (bands.field("wins").to_numpy() - wins_across[0]) / np.maximum(ones[0] * zeros[0], 1)
-    pairs = ones.sum(axis=1) * zeros.sum(axis=1)
-    auc = (wins_across + ones * zeros * win_rate_within).sum(axis=1) / np.maximum(pairs, 1)
-    fields = [*map(pa.array, counts.sum(axis=2).T), pa.array(auc.clip(0, 1), mask=pairs == 0)]
-    return pa.StructArray.from_arrays(fields, [*CONFUSION, "roc_auc"])
+    win_rate_within = (bands["wins"].to_numpy() - wins_across[0]) / np.maximum(ones[0] * zeros[0], 1)
+    wins, pairs = (wins_across + ones * zeros * win_rate_within).sum(axis=1), ones.sum(axis=1) * zeros.sum(axis=1)
+    auc = np.clip(wins / np.where(pairs > 0, pairs, np.nan), 0, 1)
+    return [*(part / np.maximum(whole, 1) for part, whole in ratios), auc]
+
+
+def _value_and_interval(values: np.ndarray) -> list[float]:
+    defined = values[1:][~np.isnan(values[1:])]
+    return [values[0], *(np.quantile(defined, INTERVAL) if defined.size else [values[0]] * 2)]

@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coppice.functions.numbers import nan_to_null
 from coppice.jobs.features import FEATURES, fit_fills, report_incomplete

@@ -8,7 +8,6 @@ from coppice.operators import curves, gate, score_history, uncertainty
 from coppice.operators.metrics import class_report, counted_scores, roc_auc
 from coppice.operators.segments import segment_metrics
 from coppice.runtime import broadcast_if_small, materialize
-from coppice.sources.registry import Registry
 from coppice.sources.tables import read_environments, read_table
 
 _BY_VERSION = ["version_id"]
@@ -26,7 +25,8 @@ def roc_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's ROC AUC between certain bounds, without ordering its scores."""
-    return uncertainty.bounded_auc(materialize(_counted(spark, data_dir).drop("passenger_id", "prediction")), "version_id")
+    scores = materialize(_counted(spark, data_dir).select("version_id", "label", "probability"))
+    return uncertainty.bounded_auc(scores, "version_id")
 
 
 def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -61,7 +61,7 @@ def metrics_by_segment(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def prediction_flips(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many passengers each retraining moved to the other class, for better or worse."""
-    return score_history.flips(_history(spark, data_dir), Registry.read(spark, data_dir).names())
+    return score_history.flips(_history(spark, data_dir), read_table(spark, data_dir, "model_versions"))
 
 
 def worst_errors(spark: SparkSession, data_dir: str) -> DataFrame:

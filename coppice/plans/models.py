@@ -8,15 +8,14 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.config import METRICS
-from coppice.forest import Forest
 from coppice.jobs.deployment import ENDPOINTS, deploy
-from coppice.jobs.features import FEATURES, report_incomplete
-from coppice.jobs.scoring import PREDICTIONS, load_models
+from coppice.jobs.features import FEATURES
+from coppice.jobs.scoring import PREDICTIONS, Model, load_models, save_predictions
 from coppice.jobs.upserts import upsert_predictions
 from coppice.jobs.validation import validate_and_promote
-from coppice.operators import explain
+from coppice.operators import importance, what_if
 from coppice.operators.features import INPUT_NAMES, assemble, build_features
-from coppice.operators.scoring import all_probabilities, evaluate, predictions_table
+from coppice.operators.scoring import PREDICTION_SCHEMA, all_probabilities, evaluate
 from coppice.operators.shapley import shapley_values
 from coppice.operators.uncertainty import compare_paired
 from coppice.plans.features import passenger_features
@@ -49,36 +48,35 @@ def bulk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     features = _spread_features(spark, data_dir)
 
     def score(env_name: str) -> DataFrame:
-        version, forest = models[env_name]
-        saved = scratch_warehouse(spark, "scoring").save_table(PREDICTIONS, predictions_table(forest, features))
-        return saved.withColumns({"env_name": F.lit(env_name), "model_version": F.lit(version.model_version)})
+        saved = save_predictions(scratch_warehouse(spark, "scoring"), features, models[env_name])
+        return saved.withColumn("env_name", F.lit(env_name))
 
-    report = partial(report_incomplete, scratch_warehouse(spark, "scoring"), passenger_features(spark, data_dir))
-    *tables, _ = concurrently(spark, [*(partial(score, env_name) for env_name in models), report])
+    tables = concurrently(spark, [partial(score, env_name) for env_name in models])
     schema = "env_name string, passenger_id bigint, model_version string, label int, prediction int, probability double"
     return reduce(DataFrame.unionByName, tables, local_frame(spark, [], schema))
 
 
 def predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the production model's predictions, then refresh them from the corrections."""
-    if not (forest := _production_forest(spark, data_dir)):
-        return local_frame(spark, [], "passenger_id bigint, label int, prediction int, probability double, rescored boolean")
+    if not (model := _production_model(spark, data_dir)):
+        return local_frame(spark, [], f"{PREDICTION_SCHEMA}, rescored boolean")
     warehouse = scratch_warehouse(spark, "refresh")
     concurrently(
         spark,
         [
             lambda: warehouse.save_table(FEATURES, passenger_features(spark, data_dir)),
-            lambda: warehouse.save_table(PREDICTIONS, predictions_table(forest, _spread_features(spark, data_dir))),
+            lambda: warehouse.save_table(PREDICTIONS, model.score(_spread_features(spark, data_dir))),
         ],
     )
-    return upsert_predictions(warehouse, read_table(spark, data_dir, "passenger_changes"), forest)
+    return upsert_predictions(warehouse, read_table(spark, data_dir, "passenger_changes"), model).drop("model_version")
 
 
 def evaluate_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's hold-out scored by every version that has trees, ranked by ROC AUC within each model."""
     registry = Registry.read(spark, data_dir)
     measured = evaluate(registry.forests(registry.entries), _test_rows(spark, data_dir))
-    best_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("roc_auc"), F.col("model_version").cast("int"))
+    number = F.col("model_version").cast("int")
+    best_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("roc_auc"), number)
     return measured.join(registry.names(), "version_id").select(
         "model_name",
         "model_version",
@@ -92,16 +90,18 @@ def evaluate_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def champion_vs_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each model's newest version against its Champion on the same hold-out rows, with the error of the AUC gap."""
     registry = Registry.read(spark, data_dir)
-    duels = [(registry.champion(name), registry.latest(name)) for name in {entry.model_name for entry in registry.entries}]
-    duels = sorted(duel for duel in duels if duel[0] and duel[0] != duel[1])
+    champions = sorted({registry.champion(version.model_name) for version in registry.entries} - {None})
+    duels = [(old, new) for old in champions if (new := registry.latest(old.model_name)) != old]
     forests = registry.forests(version for duel in duels for version in duel)
     duels = [duel for duel in duels if all(version.version_id in forests for version in duel)]
 
     test = _test_rows(spark, data_dir)
     scores = all_probabilities([forests[version.version_id] for duel in duels for version in duel], test)
     duel_numbers = F.lit(list(range(len(duels)))).cast("array<int>")
-    paired = test.select("label", scores.alias("scores")).withColumn("duel", F.explode(duel_numbers)).withColumns(
-        {"champion": F.get("scores", 2 * F.col("duel")), "challenger": F.get("scores", 2 * F.col("duel") + 1)}
+    paired = (
+        test.select("label", scores.alias("scores"))
+        .withColumn("duel", F.explode(duel_numbers))
+        .selectExpr("duel", "label", "get(scores, 2 * duel) AS champion", "get(scores, 2 * duel + 1) AS challenger")
     )
     names = local_frame(
         spark,
@@ -114,7 +114,7 @@ def champion_vs_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hold-out quality grows with the number of trees, to see how many are worth scoring with."""
     registry = Registry.read(spark, data_dir)
-    curve = explain.size_curve(registry.forests(registry.entries), _test_rows(spark, data_dir), INPUT_NAMES)
+    curve = what_if.size_curve(registry.forests(registry.entries), _test_rows(spark, data_dir))
     return curve.join(registry.names(), "version_id").select(
         "model_name", "model_version", "tree_count", "accuracy", "roc_auc", "changed_count"
     )
@@ -123,36 +123,36 @@ def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which inputs each saved forest leans on, by the impurity that its splits remove."""
     registry = Registry.read(spark, data_dir)
-    importances = explain.impurity_importances(registry.trees, registry.versions).join(registry.versions, "version_id")
+    importances = importance.impurity_importances(registry.trees, registry.versions)
     return importances.select("model_name", "model_version", "input_name", "importance", "split_count")
 
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out accuracy that the production model loses when each input is shuffled."""
-    if not (forest := _production_forest(spark, data_dir)):
+    if not (model := _production_model(spark, data_dir)):
         return local_frame(spark, [], "input_name string, test_rows bigint, base_accuracy double, accuracy_drop double")
-    return explain.permutation_importances(forest, _test_rows(spark, data_dir))
+    return importance.permutation_importances(model.forest, _test_rows(spark, data_dir))
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's average prediction when everyone's class, age or fare is set to a given value."""
-    if not (forest := _production_forest(spark, data_dir)):
-        schema = "input_name string, set_value int, passenger_count bigint, mean_probability double, positive_share double"
-        return local_frame(spark, [], schema)
-    return explain.what_if(forest, assemble(_spread_features(spark, data_dir)))
+    if not (model := _production_model(spark, data_dir)):
+        figures = "passenger_count bigint, mean_probability double, positive_share double"
+        return local_frame(spark, [], f"input_name string, set_value int, {figures}")
+    return what_if.dependence(model.forest, assemble(_spread_features(spark, data_dir)))
 
 
 def shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger's score by the production model, as a base value plus one contribution per input."""
-    if not (forest := _production_forest(spark, data_dir)):
+    if not (model := _production_model(spark, data_dir)):
         contributions = ", ".join(f"from_{name} double" for name in INPUT_NAMES)
         return local_frame(spark, [], f"passenger_id bigint, probability double, base_value double, {contributions}")
-    return shapley_values(forest, assemble(_spread_features(spark, data_dir)))
+    return shapley_values(model.forest, assemble(_spread_features(spark, data_dir)))
 
 
-def _production_forest(spark: SparkSession, data_dir: str) -> Forest | None:
-    environments = [env for env in read_environments(spark, data_dir).values() if env.env_name == PRODUCTION]
-    return next((forest for _, forest in load_models(Registry.read(spark, data_dir), environments).values()), None)
+def _production_model(spark: SparkSession, data_dir: str) -> Model | None:
+    environment = read_environments(spark, data_dir).get(PRODUCTION)
+    return environment and load_models(Registry.read(spark, data_dir), [environment]).get(PRODUCTION)
 
 
 def _spread_features(spark: SparkSession, data_dir: str) -> DataFrame:

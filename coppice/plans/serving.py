@@ -5,12 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators import monitoring
-from coppice.operators.gate import thresholds
 from coppice.operators.serving import answer_requests, invalid_requests, is_answered, valid_requests
 from coppice.plans.splits import passenger_holdout
 from coppice.runtime import spread
 from coppice.sources.registry import Registry
-from coppice.sources.tables import read_environments, read_table
+from coppice.sources.tables import read_table
 from coppice.sources.warehouse import scratch_warehouse
 
 
@@ -32,7 +31,7 @@ def live_gate(spark: SparkSession, data_dir: str) -> DataFrame:
     return monitoring.weekly_gate(
         answer_requests(_requests(spark, data_dir), endpoints, registry).where(is_answered()),
         read_table(spark, data_dir, "request_outcomes"),
-        thresholds(spark, read_environments(spark, data_dir).values()),
+        read_table(spark, data_dir, "environments"),
     )
 
 

@@ -30,9 +30,9 @@ def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Answer every request once, with the version that its endpoint serves."""
-    warehouse = scratch_warehouse(spark, "serving")
+    warehouse, registry = scratch_warehouse(spark, "serving"), Registry.read(spark, data_dir)
     warehouse.save_table(ENDPOINTS, read_table(spark, data_dir, ENDPOINTS))
-    scoring.start_scoring(_requests(spark, data_dir), warehouse, lambda: Registry.read(spark, data_dir)).awaitTermination()
+    scoring.start_scoring(_requests(spark, data_dir), warehouse, lambda: registry).awaitTermination()
     return warehouse.load_table(scoring.RESPONSES).select(*RESPONSE_COLUMNS)
 
 

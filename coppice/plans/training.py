@@ -7,7 +7,6 @@ import uuid
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from coppice.config import DEFAULT_SETTING, METRICS, SEED, SETTING_COLUMNS, Environment
 from coppice.jobs.features import FEATURES
@@ -17,7 +16,7 @@ from coppice.jobs.validation import GateFailed
 from coppice.operators import search, studies, training
 from coppice.operators.features import INPUT_NAMES, usable_rows
 from coppice.operators.metrics import metrics_report
-from coppice.operators.scoring import predictions_table
+from coppice.operators.scoring import PREDICTION_SCHEMA, predictions_table
 from coppice.operators.split import stratified_split
 from coppice.plans.features import passenger_features
 from coppice.plans.manifests import delivered_lines
@@ -31,7 +30,6 @@ from coppice.sources.warehouse import scratch_schema, scratch_warehouse
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "survival_forest"
-_PREDICTIONS = "passenger_id bigint, label int, prediction int, probability double"
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,9 +37,9 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse = scratch_warehouse(spark, "training")
     warehouse.save_table(FEATURES, spread(passenger_features(spark, data_dir)))
     try:
-        return run_training_job(spark, warehouse.schema_name, "survival", MODEL_NAME)
+        return run_training_job(spark, warehouse.schema_name, "survival", MODEL_NAME).drop("model_version")
     except training.NothingToTrainOn:
-        return local_frame(spark, [], _PREDICTIONS)
+        return local_frame(spark, [], PREDICTION_SCHEMA)
 
 
 def daily_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +64,7 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fit one forest of the default setting, save it, and score the hold-out with the reloaded model."""
     split = passenger_holdout(spark, data_dir)
     if not split.train_rows:
-        return local_frame(spark, [], _PREDICTIONS)
+        return local_frame(spark, [], PREDICTION_SCHEMA)
     store = ModelStore(scratch_warehouse(spark, "forest"))
     version = store.register(MODEL_NAME, training.train_forest(split.train), DEFAULT_SETTING, uuid.uuid4().hex)
     return predictions_table(store.registry().forests([version])[version.version_id], spread(split.test))
@@ -153,7 +151,8 @@ def cross_validated_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     """An out-of-fold score for every labelled passenger, from five class-balanced folds whose metrics are saved."""
     warehouse = scratch_warehouse(spark, "folds")
     scored = studies.out_of_fold_scores(usable_rows(passenger_features(spark, data_dir)))
-    scores = warehouse.save_table("fold_scores", scored.select("passenger_id", "label", "fold_no", "prediction", "probability"))
+    columns = ["passenger_id", "label", "fold_no", "prediction", "probability"]
+    scores = warehouse.save_table("fold_scores", scored.select(columns))
     report = warehouse.save_table("fold_metrics", metrics_report(scores, ["fold_no"]).select("fold_no", *METRICS))
     for fold in sorted(collect_small(report)):
         log.info("Out-of-fold metrics: %s", fold.asDict())

@@ -24,19 +24,23 @@ SMALL_ROWS = 100_000
 CONCURRENT_ACTIONS = 8
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
-    """A new, empty folder under `spark.checkpoint.dir`, which every executor can reach.
+def shared_folder(spark: SparkSession) -> str:
+    """The folder that `spark.checkpoint.dir` names, which every executor can reach.
 
     Only a single-machine session may go without that setting; it gets a temporary folder.
     """
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared:
-        if not context.master.startswith("local"):
-            raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-        shared = tempfile.mkdtemp(prefix="coppice-")
-        context.setCheckpointDir(shared)
-    return (Folder(spark, shared) / f"{purpose}_{uuid.uuid4().hex}").create()
+    if shared := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return shared
+    if not context.master.startswith("local"):
+        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
+    context.setCheckpointDir(tempfile.mkdtemp(prefix="coppice-"))
+    return context.getCheckpointDir()
+
+
+def scratch_folder(spark: SparkSession, purpose: str) -> Folder:
+    """A new, empty folder inside the shared one."""
+    return (Folder(spark, shared_folder(spark)) / f"{purpose}_{uuid.uuid4().hex}").create()
 
 
 def materialize(df: DataFrame) -> DataFrame:
@@ -44,13 +48,19 @@ def materialize(df: DataFrame) -> DataFrame:
 
     Unlike a cache, the copy outlives lost executors. It is removed when the application ends.
     """
-    folder = scratch_folder(df.sparkSession, "step")
-    folder.discard_at_exit()
-    path = (folder / "rows").path
+    path = (scratch_folder(df.sparkSession, "step").discard_at_exit() / "rows").path
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def checkpointed(df: DataFrame) -> DataFrame:
+    """Like `materialize`, but every partition keeps its rows and their order."""
+    context = df.sparkSession.sparkContext
+    if not context.getCheckpointDir():
+        context.setCheckpointDir(shared_folder(df.sparkSession))
+    return df.checkpoint()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep `df` in executor memory, spilling to disk, for the length of a `with` block."""
@@ -95,9 +105,7 @@ def spread(scan: DataFrame) -> DataFrame:
     as it is, so large tables are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    if len(scan.inputFiles()) >= cores or scan.rdd.getNumPartitions() > cores:
-        return scan
-    return scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import closing
+
 from pyspark.sql import SparkSession
 
 
@@ -24,15 +26,26 @@ class Folder:
         file_system, path = self._resolve()
         return file_system.exists(path)
 
-    def entry_count(self) -> int:
-        """How many files and folders lie directly inside; 0 if the folder is absent."""
-        file_system, path = self._resolve()
-        return len(file_system.listStatus(path)) if file_system.exists(path) else 0
+    def names(self, pattern: str) -> list[str]:
+        """The last name of each path inside that matches a glob pattern."""
+        file_system, path = (self / pattern)._resolve()
+        return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
+
+    def write_note(self, name: str, text: str) -> None:
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.create(path)) as file:
+            file.writeUTF(text)
 
-    def discard_at_exit(self) -> None:
+    def read_note(self, name: str) -> str:
+        file_system, path = (self / name)._resolve()
+        with closing(file_system.open(path)) as file:
+            return file.readUTF()
+
+    def discard_at_exit(self) -> Folder:
         """Have a scratch folder that this application made removed when the application ends."""
         file_system, path = self._resolve()
         file_system.deleteOnExit(path)
+        return self
 
     def _resolve(self):
         path = getattr(self._spark._jvm, "org.apache.hadoop.fs.Path")(self.path)

@@ -2,14 +2,11 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions import csv_fields
-from coppice.operators.reshape import computed_once, name_at
+from coppice.operators.reshape import computed_once, value_at
 from coppice.runtime import broadcast_if_small
 from coppice.sources.tables import PASSENGER_TYPES
 
@@ -26,7 +23,7 @@ def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
     lines = spark.read.text(path).select(
         F.monotonically_increasing_id().alias("line_id"),
         F.col("_metadata.file_path").alias("file_path"),
-        F.col("_metadata.file_name").alias("file_name"),
+        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
         F.col("_metadata.file_modification_time").alias("delivered_at"),
@@ -47,16 +44,18 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     Each file's header and empty lines are skipped. The reason is the first that applies of 'bad_shape' (wrong number
     of fields or an open quote), 'bad_number' and 'missing_id'.
     """
-    text = {name: F.col("texts")[position] for position, name in enumerate(PASSENGER_TYPES)}
-    numbers = {name: csv_fields.as_number(text[name], kind) for name, kind in PASSENGER_TYPES.items() if kind != "string"}
-    records = computed_once(_field_texts(lines), text | numbers)
-    bad_number = reduce(or_, (text[name].isNotNull() & F.col(name).isNull() for name in numbers))
-    reason = (
-        F.when(F.col("texts").isNull(), "bad_shape")
-        .when(bad_number, "bad_number")
-        .when(F.col("passenger_id").isNull(), "missing_id")
+    numbers = {name: kind for name, kind in PASSENGER_TYPES.items() if kind != "string"}
+    fields = _field_texts(lines).selectExpr("*", *(f"texts[{at}] AS {name}" for at, name in enumerate(PASSENGER_TYPES)))
+    records = computed_once(fields, {name: csv_fields.as_number(name, kind) for name, kind in numbers.items()})
+    unreadable = (
+        f"texts[{at}] IS NOT NULL AND {name} IS NULL" for at, name in enumerate(PASSENGER_TYPES) if name in numbers
     )
-    return records.select(*LINE_COLUMNS, reason.alias("reason"), *PASSENGER_TYPES)
+    reason = f"""
+        CASE WHEN texts IS NULL THEN 'bad_shape'
+            WHEN {" OR ".join(unreadable)} THEN 'bad_number'
+            WHEN passenger_id IS NULL THEN 'missing_id'
+        END"""
+    return records.selectExpr(*LINE_COLUMNS, f"{reason} AS reason", *PASSENGER_TYPES)
 
 
 def good_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
@@ -84,13 +83,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
     columns = fields.groupBy("file_name", "position").agg(
         F.count("*").alias("record_count"),
         F.count_if(text.isNull()).alias("null_count"),
-        F.bool_and(csv_fields.as_number(text, "bigint").isNotNull()).alias("all_whole"),
-        F.bool_and(text.isNull() | csv_fields.is_decimal(text)).alias("all_decimal"),
+        F.bool_and(csv_fields.as_number("text", "bigint").isNotNull()).alias("all_whole"),
+        F.bool_and(text.isNull() | csv_fields.is_decimal("text")).alias("all_decimal"),
     )
     inferred = F.when(F.col("all_whole"), "bigint").when(F.col("all_decimal"), "double").otherwise("string")
     return columns.select(
         "file_name",
-        name_at(list(PASSENGER_TYPES)).alias("column_name"),
+        value_at(list(PASSENGER_TYPES)).alias("column_name"),
         inferred.alias("inferred_type"),
         "record_count",
         "null_count",
@@ -99,7 +98,5 @@ def infer_types(lines: DataFrame) -> DataFrame:
 
 def _field_texts(lines: DataFrame) -> DataFrame:
     """Record lines with the array `texts` of their unquoted fields, which is null for a line of the wrong shape."""
-    line, width = F.col("line_text"), len(PASSENGER_TYPES)
-    records = lines.where((F.col("line_no") != 1) & (line != ""))
-    texts = F.transform(F.transform(csv_fields.split_fields(line), csv_fields.field_text), csv_fields.unless_missing)
-    return computed_once(records, {"texts": F.when(csv_fields.has_fields(line, width), texts)})
+    records = lines.where("line_no != 1 AND line_text != ''")
+    return computed_once(records, {"texts": csv_fields.read_fields(F.col("line_text"), len(PASSENGER_TYPES))})

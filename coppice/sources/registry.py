@@ -7,7 +7,7 @@ job needs are fetched, each time behind a size check.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable
 from functools import cached_property
 from typing import NamedTuple
 
@@ -56,7 +56,8 @@ class Registry:
     @cached_property
     def entries(self) -> list[Version]:
         """All versions, in numeric order: '10' comes after '9'."""
-        rows = collect_small(self.versions.select("version_id", "model_name", "model_version", "aliases", "input_names"))
+        columns = ["version_id", "model_name", "model_version", "aliases", "input_names"]
+        rows = collect_small(self.versions.select(columns))
         versions = [Version(*row[:3], CHAMPION in (row.aliases or ()), tuple(row.input_names)) for row in rows]
         return sorted(versions, key=lambda version: (int(version.model_version), version.version_id))
 
@@ -69,7 +70,7 @@ class Registry:
         return [version for version in reversed(self.entries) if version.model_name == model_name]
 
     def find(self, model_name: str, model_version: str) -> Version | None:
-        return next((version for version in self.newest_first(model_name) if version.model_version == model_version), None)
+        return {version.model_version: version for version in self.newest_first(model_name)}.get(model_version)
 
     def latest(self, model_name: str) -> Version | None:
         return next(iter(self.newest_first(model_name)), None)
@@ -155,7 +156,7 @@ class ModelStore:
         return self.warehouse.load_or_empty(table, SCHEMAS[table])
 
 
-def stable_id(*names: str) -> int:
+def stable_id(*names: str | int) -> int:
     """A positive 64-bit id that is the same whenever the names are."""
     return int.from_bytes(hashlib.sha256(repr(names).encode()).digest()[:8], "big") >> 1
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coppice.functions.sql_text import listed, literal, quoted
 from coppice.runtime import local_frame, scratch_folder
 from coppice.sources.folders import Folder
 
@@ -16,7 +18,7 @@ def scratch_schema(spark: SparkSession, purpose: str) -> str:
     """Create a schema with a fresh name in the shared scratch space, for a run that must not touch real tables."""
     folder = scratch_folder(spark, purpose)
     name = folder.path.rsplit("/", 1)[1]
-    spark.sql(f"CREATE SCHEMA {_quoted(name)} LOCATION {_literal(folder.path)}")
+    spark.sql(f"CREATE SCHEMA {quoted(name)} LOCATION {literal(folder.path)}")
     return name
 
 
@@ -34,12 +36,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema_name: str):
         self.spark = spark
         self.schema_name = schema_name
-        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {_quoted(schema_name)}")
-        self.folder = Folder(spark, unquote(spark.catalog.getDatabase(_quoted(schema_name)).locationUri))
+        self._schema = ".".join(map(quoted, schema_name.split(".")))
+        spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
+        self.folder = Folder(spark, unquote(spark.catalog.getDatabase(self._schema).locationUri))
 
     def name(self, table: str) -> str:
         """The table's full name, quoted for SQL."""
-        return _quoted(f"{self.schema_name}.{table}")
+        return f"{self._schema}.{quoted(table)}"
 
     def has_table(self, table: str) -> bool:
         return self.spark.catalog.tableExists(self.name(table)) or self._reattach(table)
@@ -62,69 +65,71 @@ class Warehouse:
         a stop at any moment leaves the old or the new table whole.
         """
         generation = self._generation(table) + 1
-        rows.write.mode("overwrite").parquet(self._slot(table, generation))
-        (self.folder / table / "_completed" / str(generation)).create()
-        self._point(table, rows.schema, self._slot(table, generation))
+        rows.write.mode("overwrite").parquet(self._slot(table, generation).path)
+        (self._slot(table, generation) / "_generation" / str(generation)).create()
+        self._point(table, rows.schema, generation)
         return self.spark.table(self.name(table))
 
     def save_partition(
-        self, table: str, rows: DataFrame, partition: Mapping[str, int | str], split_by: Sequence[str] = ()
+        self, table: str, rows: DataFrame, partition: Mapping[str, int], split_by: Sequence[str] = ()
     ) -> None:
-        """Add `rows` to a table as the given partition, such as one micro-batch or one trial.
+        """Add `rows` to a table as the numbered partition, such as one micro-batch or one trial.
 
         Saving the same partition again replaces it, which makes retries harmless. `split_by` names columns of `rows`
         that divide the partition further. Writers of one table must take turns.
         """
-        rows = rows.select(*(column for column in rows.columns if column not in split_by), *split_by)
+        if split_by:
+            rows = rows.select(*(column for column in rows.columns if column not in split_by), *split_by)
         if not self.has_table(table):
-            keys = ", ".join(f"{key} {'string' if isinstance(at, str) else 'bigint'}" for key, at in partition.items())
-            self.spark.sql(
-                f"CREATE TABLE {self.name(table)} ({_columns(rows.schema)}, {keys}) USING parquet "
-                f"PARTITIONED BY ({', '.join([*partition, *split_by])}) LOCATION {_literal((self.folder / table).path)}"
-            )
-        target = ", ".join([*(f"{key} = {_literal(at)}" for key, at in partition.items()), *split_by])
-        statement = f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({target})"
-        rows.sparkSession.sql(statement.replace("{", "{{").replace("}", "}}") + " SELECT * FROM {rows}", rows=rows)
+            columns = ", ".join([_columns(rows.schema), *(f"{quoted(key)} bigint" for key in partition)])
+            definition = f"({columns}) USING parquet PARTITIONED BY ({listed([*partition, *split_by])})"
+            (self.folder / table).write_note("_definition", definition)
+            self._create(table, definition, self.folder / table)
+        target = ", ".join([*(f"{key} = {number}" for key, number in partition.items()), *split_by])
+        rows.sparkSession.sql(
+            f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION ({target}) SELECT * FROM {{rows}}",
+            args={"table": self.name(table)},
+            rows=rows,
+        )
 
     def save_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
     def _generation(self, table: str) -> int:
-        return (self.folder / table / "_completed").entry_count()
+        """The number of the write that readers see: the one the catalog points at, else the last that was completed."""
+        slot = "slot_*"
+        if self.spark.catalog.tableExists(self.name(table)):
+            [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()
+            slot = json.loads(description)["location"].rsplit("/", 1)[1]
+        return max(map(int, (self.folder / table).names(f"{slot}/_generation/*")), default=0)
 
-    def _slot(self, table: str, generation: int) -> str:
-        return (self.folder / table / f"slot_{generation % 2}").path
+    def _slot(self, table: str, generation: int) -> Folder:
+        return self.folder / table / f"slot_{generation % 2}"
 
-    def _point(self, table: str, schema: StructType, path: str) -> None:
-        name = self.name(table)
+    def _create(self, table: str, definition: str, folder: Folder) -> None:
+        self.spark.sql(f"CREATE TABLE {self.name(table)} {definition} LOCATION {literal(folder.path)}")
+
+    def _point(self, table: str, schema: StructType, generation: int) -> None:
+        name, folder = self.name(table), self._slot(table, generation)
         if self.spark.catalog.tableExists(name):
             if _columns(self.spark.table(name).schema) == _columns(schema):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {_literal(path)}")
+                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder.path)}")
                 return
             self.spark.sql(f"DROP TABLE {name}")
-        self.spark.sql(f"CREATE TABLE {name} ({_columns(schema)}) USING parquet LOCATION {_literal(path)}")
+        self._create(table, f"({_columns(schema)}) USING parquet", folder)
 
     def _reattach(self, table: str) -> bool:
         """Enter a table that an earlier application saved into the catalog; False if there is none."""
         folder = self.folder / table
         if generation := self._generation(table):
-            path = self._slot(table, generation)
-            self._point(table, self.spark.read.parquet(path).schema, path)
+            self._point(table, self.spark.read.parquet(self._slot(table, generation).path).schema, generation)
             return True
-        if (folder / "_SUCCESS").exists():
-            self.spark.catalog.createTable(self.name(table), folder.path, "parquet")
+        if (folder / "_definition").exists():
+            self._create(table, folder.read_note("_definition"), folder)
             self.spark.catalog.recoverPartitions(self.name(table))
             return True
         return False
 
 
-def _quoted(name: str) -> str:
-    return ".".join("`" + part.replace("`", "``") + "`" for part in name.split("."))
-
-
-def _literal(value: int | str) -> str:
-    return "'" + value.replace("\\", "\\\\").replace("'", "\\'") + "'" if isinstance(value, str) else str(value)
-
-
 def _columns(schema: StructType) -> str:
-    return ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in schema)
+    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)

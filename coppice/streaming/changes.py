@@ -1,9 +1,9 @@
 """Keep a feature table current from corrections that arrive late, twice and out of order.
 
-Rewriting a large table for every micro-batch would cost far more than the batch. So a batch is appended to a small table
-of recent changes, which the view `current_features` merges with the large one, and the large one is rewritten only once
-those changes amount to a tenth of it. Rows remember the change they came from and deletes leave a marker row, so the
-latest change wins whenever it arrives.
+Rewriting a large table for every micro-batch would cost far more than the batch. So a batch is appended to a small
+table of recent changes, which the view `current_features` merges with the large one, and the large one is rewritten
+only once those changes amount to a tenth of it. Rows remember the change they came from and deletes leave a marker
+row, so the latest change wins whenever it arrives.
 """
 
 from __future__ import annotations
@@ -61,10 +61,9 @@ def _note_merge(warehouse: Warehouse, merged: DataFrame, batch_id: int) -> int:
 
 
 def _publish(warehouse: Warehouse, merged_through: int) -> None:
+    columns = ", ".join([*FEATURE_COLUMNS, "change_id AS last_change_id"])
     rows = _latest_rows(warehouse, merged_through)
-    warehouse.save_view(
-        CURRENT_FEATURES, f"SELECT {', '.join(FEATURE_COLUMNS)}, change_id AS last_change_id FROM ({rows}) WHERE NOT deleted"
-    )
+    warehouse.save_view(CURRENT_FEATURES, f"SELECT {columns} FROM ({rows}) WHERE NOT deleted")
 
 
 def _latest_rows(warehouse: Warehouse, merged_through: int) -> str:
@@ -78,7 +77,8 @@ def _latest_rows(warehouse: Warehouse, merged_through: int) -> str:
         WITH recent AS (
             SELECT * EXCEPT (batch_id, recency)
             FROM (
-                SELECT *, row_number() OVER (PARTITION BY passenger_id ORDER BY changed_at DESC, change_id DESC) AS recency
+                SELECT *,
+                    row_number() OVER (PARTITION BY passenger_id ORDER BY changed_at DESC, change_id DESC) AS recency
                 FROM {warehouse.name(RECENT)}
                 WHERE batch_id > {merged_through}
             )

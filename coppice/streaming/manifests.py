@@ -16,16 +16,17 @@ from coppice.streaming.common import start
 
 
 def start_manifest_loading(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each good record to the raw and feature tables, with its `line_id` and `file_name`, and bad lines aside."""
+    """Append each good record to the raw and feature tables, with its `line_id` and `file_name`.
+
+    Bad lines are appended to the table of rejects.
+    """
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
         with cached(parse_lines(spread(batch))) as parsed:
             origin = ("line_id", "file_name")
             raw = good_records(parsed, keep=origin)
             additions = {RAW: raw, FEATURES: build_features(raw, keep=origin), REJECTS: rejected_lines(parsed)}
-            concurrently(
-                warehouse.spark,
-                [partial(warehouse.save_partition, table, rows, {"batch_id": batch_id}) for table, rows in additions.items()],
-            )
+            save = partial(warehouse.save_partition, partition={"batch_id": batch_id})
+            concurrently(warehouse.spark, [partial(save, table, rows) for table, rows in additions.items()])
 
     return start(lines, warehouse, "manifest_loading", save_batch, every)

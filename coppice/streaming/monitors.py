@@ -6,14 +6,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coppice.functions.calendar import utc_date, utc_hour
+from coppice.functions.calendar import micros_between, utc_date, utc_hour
 from coppice.functions.confusion import predicted_class
-from coppice.functions.numbers import steady_stddev
+from coppice.functions.numbers import summary_statistics
+from coppice.functions.sql_text import named
 from coppice.operators.features import INPUT_NAMES
-from coppice.operators.reshape import name_at, stack_values
-from coppice.operators.scoring import routed_probability
-from coppice.operators.serving import check_payloads, valid_requests
-from coppice.runtime import collect_small, local_frame
+from coppice.operators.reshape import stack_values, value_at
+from coppice.operators.serving import check_payloads, shadow_scores, valid_requests
 from coppice.sources.registry import Registry
 from coppice.sources.warehouse import Warehouse
 from coppice.streaming.common import first_arrivals, keep_current
@@ -31,36 +30,29 @@ def start_traffic_monitor(requests: DataFrame, warehouse: Warehouse, every: str
     of each fact gives both counts from one deduplication, and no set of callers is ever held in one place.
     """
     keys = ["endpoint_name", "hour_start"]
-    delay = F.unix_micros("received_at") - F.unix_micros("requested_at")
     facts = check_payloads(requests).select(
-        F.coalesce("endpoint_name", F.lit("(none)")).alias("endpoint_name"),
+        F.expr("coalesce(endpoint_name, '(none)') AS endpoint_name"),
         utc_hour("requested_at").alias("hour_start"),
-        F.col("problem").isNotNull().alias("invalid"),
-        (delay > LATE_AFTER_MINUTES * 60 * 10**6).alias("late"),
-        F.explode(F.create_map(F.lit(True), "request_id", F.lit(False), "caller_id")).alias("is_request", "id"),
+        F.expr("problem IS NOT NULL AS invalid"),
+        (micros_between("requested_at", "received_at") > LATE_AFTER_MINUTES * 60 * 10**6).alias("late"),
+        F.expr("stack(2, true, request_id, false, caller_id) AS (is_request, id)"),
     )
-    is_request = F.col("is_request")
-    hours = first_arrivals(facts.where(F.col("id").isNotNull()), [*keys, "is_request", "id"]).groupBy(keys).agg(
-        F.count_if(is_request).alias("request_count"),
-        F.count_if(is_request & F.col("invalid")).alias("invalid_count"),
-        F.count_if(is_request & F.col("late")).alias("late_count"),
-        F.count_if(~is_request).alias("caller_count"),
+    counts = named(
+        request_count="count_if(is_request)",
+        invalid_count="count_if(is_request AND invalid)",
+        late_count="count_if(is_request AND late)",
+        caller_count="count_if(NOT is_request)",
     )
-    return keep_current(hours, warehouse, TRAFFIC, keys, every)
+    new_facts = first_arrivals(facts.where("id IS NOT NULL"), [*keys, "is_request", "id"])
+    return keep_current(new_facts.groupBy(keys).agg(*counts), warehouse, TRAFFIC, keys, every)
 
 
 def start_input_profile(requests: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Count, mean, standard deviation, minimum and maximum of each input per day, over the valid payloads."""
     values = stack_values(_new_valid_requests(requests), INPUT_NAMES, keep=["request_date"])
-    days = values.groupBy("request_date", "position").agg(
-        F.count("*").alias("value_count"),
-        F.avg("value").alias("mean_value"),
-        steady_stddev("value").alias("stddev_value"),
-        F.min("value").alias("min_value"),
-        F.max("value").alias("max_value"),
-    )
-    named = days.select("request_date", name_at(INPUT_NAMES).alias("input_name"), *days.columns[2:])
-    return keep_current(named, warehouse, INPUT_PROFILE, ["request_date", "input_name"], every)
+    days = values.groupBy("request_date", "position").agg(*summary_statistics("value"))
+    profile = days.select("request_date", value_at(INPUT_NAMES).alias("input_name"), *days.columns[2:])
+    return keep_current(profile, warehouse, INPUT_PROFILE, ["request_date", "input_name"], every)
 
 
 def start_shadow_scoring(
@@ -70,23 +62,10 @@ def start_shadow_scoring(
 
     Both versions are fixed when the stream starts. After a restart with other versions, their rows are kept apart.
     """
-    with_trees = {row.version_id for row in collect_small(registry.trees.select("version_id").distinct())}
-    pairs = {}
-    for endpoint in collect_small(endpoints):
-        usable = [version for version in registry.newest_first(endpoint.model_name) if version.version_id in with_trees]
-        if (served := registry.find(endpoint.model_name, endpoint.model_version)) in usable[1:]:
-            pairs[endpoint.endpoint_name] = (served, usable[0])
-    forests = registry.forests(version for pair in pairs.values() for version in pair)
-    routes = local_frame(
-        warehouse.spark,
-        [(name, old.model_version, new.model_version, old.version_id, new.version_id) for name, (old, new) in pairs.items()],
-        "endpoint_name string, served_version string, shadow_version string, served_id bigint, shadow_id bigint",
-    )
-    routed = _new_valid_requests(requests).join(F.broadcast(routes), "endpoint_name")
-    scored = routed.withColumns({role: routed_probability(forests, routed, F.col(f"{role}_id")) for role in ("served", "shadow")})
-
     keys = ["endpoint_name", "request_date", "served_version", "shadow_version"]
-    move, gap = predicted_class(F.col("shadow")) - predicted_class(F.col("served")), F.abs(F.col("shadow") - F.col("served"))
+    served, shadow = F.col("served"), F.col("shadow")
+    move, gap = predicted_class(shadow) - predicted_class(served), F.abs(shadow - served)
+    scored = shadow_scores(_new_valid_requests(requests), endpoints, registry)
     days = scored.groupBy(keys).agg(
         F.count("*").alias("request_count"),
         F.count_if(move > 0).alias("to_positive"),

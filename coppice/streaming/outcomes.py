@@ -1,12 +1,12 @@
 """Daily class metrics from two streams: scored requests, and outcomes reported up to three days later.
 
-Either side may come arbitrarily late, and a later report overrules an earlier one, which a join of two streams could not
-take back. So both sides are saved by day, and each batch recomputes just the days that its rows can belong to.
+Either side may come arbitrarily late, and a later report overrules an earlier one, which a join of two streams could
+not take back. So both sides are saved by day, and each batch recomputes just the days that its rows can belong to.
 """
 
 from __future__ import annotations
 
-from datetime import date, timedelta
+from datetime import timedelta
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -15,7 +15,7 @@ from pyspark.sql.streaming import StreamingQuery
 from coppice.functions.calendar import utc_date
 from coppice.operators.monitoring import OUTCOME_WINDOW_HOURS, daily_outcome_metrics
 from coppice.operators.serving import answer_requests, is_answered
-from coppice.runtime import collect_small
+from coppice.runtime import cached, collect_small
 from coppice.sources.registry import Registry
 from coppice.sources.warehouse import Warehouse
 from coppice.streaming.common import first_arrivals, save_summary, start
@@ -23,39 +23,38 @@ from coppice.streaming.common import first_arrivals, save_summary, start
 OUTCOME_METRICS = "daily_outcome_metrics"
 EVENTS = "answers_and_reports"
 
-_REACH = [timedelta(days=days) for days in range(OUTCOME_WINDOW_HOURS // 24 + 1)]
+_ANSWER_COLUMNS = ("request_id", "endpoint_name", "requested_at", "prediction")
+_REPORT_DELAYS = [timedelta(days=days) for days in range(OUTCOME_WINDOW_HOURS // 24 + 1)]
 
 
 def start_outcome_metrics(
     requests: DataFrame,
-    outcomes: DataFrame,
+    reports: DataFrame,
     warehouse: Warehouse,
     endpoints: DataFrame,
     registry: Registry,
     every: str | None = None,
 ) -> StreamingQuery:
     """Keep `daily_outcome_metrics` current. Rows that wait for their partner are saved, so a stop loses none."""
-    new_requests = first_arrivals(requests.select("request_id", "endpoint_name", "requested_at", "payload"), ["request_id"])
-    answers = answer_requests(new_requests, endpoints, registry).where(is_answered())
-    events = (
-        answers.select("request_id", "endpoint_name", "requested_at", "prediction", F.lit("answer").alias("kind"))
-        .unionByName(outcomes.withColumn("kind", F.lit("report")), allowMissingColumns=True)
-        .withColumn("day", utc_date(F.coalesce("requested_at", "reported_at")))
+    new_requests = first_arrivals(requests.drop("caller_id", "received_at"), ["request_id"])
+    answers = answer_requests(new_requests, endpoints, registry).where(is_answered()).select(*_ANSWER_COLUMNS)
+    events = answers.unionByName(reports, allowMissingColumns=True).withColumns(
+        {"is_report": F.col("reported_at").isNotNull(), "day": utc_date(F.coalesce("requested_at", "reported_at"))}
     )
 
     def save_batch(batch: DataFrame, batch_id: int) -> None:
-        by_day = batch.hint("rebalance", "kind", "day")
-        warehouse.save_partition(EVENTS, by_day, {"batch_id": batch_id}, split_by=["kind", "day"])
-        saved = warehouse.load_table(EVENTS)
-        arrived = collect_small(saved.where(F.col("batch_id") == batch_id).select("kind", "day").distinct())
-        days = {day - back for kind, day in arrived for back in (_REACH if kind == "report" else _REACH[:1])}
-
-        def on_days(kind: str, wanted: set[date]) -> DataFrame:
-            return saved.where((F.col("kind") == kind) & F.col("day").isin(sorted(wanted)))
+        with cached(batch):
+            arrived = collect_small(batch.select("is_report", "day").distinct())
+            by_day = batch.repartitionByRange("day", "request_id", "outcome_id")
+            warehouse.save_partition(EVENTS, by_day, {"batch_id": batch_id}, split_by=["day"])
+        request_days = {day for _, day in arrived}
+        request_days |= {day - delay for is_report, day in arrived if is_report for delay in _REPORT_DELAYS}
+        report_days = {day + delay for day in request_days for delay in _REPORT_DELAYS}
 
+        saved = warehouse.load_table(EVENTS)
         metrics = daily_outcome_metrics(
-            on_days("answer", days).select("request_id", "endpoint_name", "requested_at", "prediction"),
-            on_days("report", {day + ahead for day in days for ahead in _REACH}).select(outcomes.columns),
+            saved.where(~F.col("is_report") & F.col("day").isin(request_days)).select(*_ANSWER_COLUMNS),
+            saved.where(F.col("is_report") & F.col("day").isin(report_days)).select(reports.columns),
         )
         save_summary(warehouse, OUTCOME_METRICS, metrics, ["endpoint_name", "request_date"])
 

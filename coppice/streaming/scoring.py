@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from coppice.config import Environment
 from coppice.jobs.deployment import ENDPOINTS, deploy, load_endpoints
 from coppice.operators.serving import RESPONSE_COLUMNS, answer_requests, is_answered
 from coppice.sources.registry import ModelStore, Registry
@@ -24,8 +25,8 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer requests into the table `responses`, where refused ones keep their payload in `refused_payload`.
 
-    The warehouse's endpoint table and the `registry`, by default the warehouse's own, are read anew for each batch. So a
-    deployment takes effect with the next batch, while the stream keeps running.
+    The warehouse's endpoint table and the `registry`, by default the warehouse's own, are read anew for each batch.
+    So a deployment takes effect with the next batch, while the stream keeps running.
     """
     registry = registry or ModelStore(warehouse).registry
 
