@@ -11,6 +11,9 @@ import pyarrow.compute as pc
 
 from coppice.config import Setting
 
+# The most nodes that are fetched or broadcast at once: about 250 MB. The search space's largest forest has 307,050.
+MAX_NODES = 5_000_000
+
 
 class Forest(NamedTuple):
     """The nodes of all trees, one tree after another; `starts` holds each tree's first node and then the node count.
@@ -30,18 +33,17 @@ class Forest(NamedTuple):
     share: np.ndarray
 
     @classmethod
-    def from_nodes(cls, trees: pa.ListArray, input_names: Sequence[str]) -> Forest:
-        """Build from the `nodes` column of the tree table, in tree order."""
-        sizes = trees.value_lengths().to_numpy()
-        starts = np.concatenate([[0], np.cumsum(sizes)])
-        nodes = trees.flatten()
+    def from_nodes(cls, nodes: pa.Table, input_names: Sequence[str]) -> Forest:
+        """Build from the tree table's nodes, one per row and in order, each with its `position` in its tree."""
+        starts = np.append(np.flatnonzero(nodes["position"].to_numpy() == 0), len(nodes))
+        sizes = np.diff(starts)
 
         def field(name: str) -> np.ndarray:
-            return nodes.field(name).fill_null(0).to_numpy()
+            return nodes[name].fill_null(0).to_numpy()
 
-        splits = nodes.field("feature").is_valid().to_numpy(zero_copy_only=False)
-        feature = pc.index_in(nodes.field("feature"), pa.array(input_names))
-        if feature.null_count != nodes.field("feature").null_count:
+        splits = nodes["feature"].is_valid().to_numpy()
+        feature = pc.index_in(nodes["feature"], pa.array(input_names))
+        if feature.null_count != nodes["feature"].null_count:
             raise ValueError("A tree splits on an input that is not in the model's signature.")
         below = np.column_stack([field("left_pos"), field("right_pos")]) + np.repeat(starts[:-1], sizes)[:, None]
         children = np.where(splits[:, None], below, np.arange(len(nodes))[:, None])
@@ -103,15 +105,20 @@ class Forest(NamedTuple):
 
     def votes(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the share of class 1 in the leaf that each row of `inputs` falls into."""
-        values, children = inputs.ravel(), self.children.ravel()
-        row_starts = np.arange(len(inputs)) * inputs.shape[1]
+        values, children, rows = inputs.T.ravel(), self.children.ravel(), np.arange(len(inputs))
+        column_starts = self.feature * len(inputs)
         for root, levels in zip(self.starts, np.maximum.reduceat(self.depth, self.starts[:-1])):
             node = np.full(len(inputs), root)
             for _ in range(levels):
-                goes_right = values.take(row_starts + self.feature.take(node)) > self.threshold.take(node)
-                node = children.take(2 * node + goes_right)
-            yield self.share.take(node)
+                goes_right = _take(values, _take(column_starts, node) + rows) > _take(self.threshold, node)
+                node = _take(children, node + node + goes_right)
+            yield _take(self.share, node)
 
     def probability(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row: the plain mean of the trees' votes."""
         return sum(self.votes(inputs)) / self.tree_count
+
+
+def _take(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+    """Positions are always in range, and clipping is the cheapest way NumPy has of making sure."""
+    return table.take(positions, mode="clip")

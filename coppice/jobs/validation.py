@@ -12,7 +12,7 @@ from coppice.jobs.features import FEATURES
 from coppice.operators.gate import gate_report, thresholds
 from coppice.operators.scoring import evaluate
 from coppice.operators.split import holdout
-from coppice.runtime import collect_small, local_frame
+from coppice.runtime import collect_small, concurrently, local_frame
 from coppice.sources.registry import ModelStore, Registry
 from coppice.sources.warehouse import Warehouse
 
@@ -56,11 +56,11 @@ def validate(registry: Registry, features: DataFrame, environments: Sequence[Env
     """Five lines per environment on its newest version. One pass over the hold-out serves all environments."""
     spark = features.sparkSession
     newest = {registry.latest(environment.model_name) for environment in environments} - {None}
-    forests = registry.forests(newest)
+    forests, split = concurrently(spark, [lambda: registry.forests(newest), lambda: holdout(features)])
     tested = local_frame(
         spark,
         [version[:3] for version in newest if version.version_id in forests],
         "version_id bigint, model_name string, model_version string",
     )
-    measured = tested.join(evaluate(forests, holdout(features).test), "version_id", "left")
+    measured = tested.join(evaluate(forests, split.test), "version_id", "left")
     return gate_report(measured.join(thresholds(spark, environments), "model_name"))

@@ -5,10 +5,11 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from coppice.functions.confusion import CONFUSION, class_metrics, confusion_counts, row_count
 from coppice.functions.sql_text import named, quoted
-from coppice.operators.ordered import in_slices, partitioned_by
+from coppice.operators.ordered import in_slices, one_task_per_slice, partitioned_by
 
 TALLIES = {
     "positives": "count_if(label = 1)",
@@ -43,7 +44,7 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
 
 def metrics_report(scored: DataFrame, by: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
     """All five metrics and their counts from one pass over `scored`. `counts` are further aggregates that add up."""
-    return metrics_from_tally(score_tally(scored, by, counts), by)
+    return metrics_from_slices(slice_tally(score_tally(scored, by, counts), by), by)
 
 
 def score_tally(scored: DataFrame, by: Sequence[str], counts: Sequence[Column] = ()) -> DataFrame:
@@ -51,27 +52,34 @@ def score_tally(scored: DataFrame, by: Sequence[str], counts: Sequence[Column] =
     return scored.groupBy(*by, "probability").agg(*named(**TALLIES), *counts)
 
 
-def metrics_from_tally(tally: DataFrame, by: Sequence[str]) -> DataFrame:
-    """Sum a `score_tally` into one row of metrics per group. A probability may stand in a few rows of its group.
+def slice_tally(tally: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Cut each group's scores into ranges, so that no task has to order a large group alone."""
+    return one_task_per_slice(in_slices(tally, by, "probability"), "probability")
 
-    A positive wins against every negative that scores lower. Wins within a slice come from a window over that slice;
-    wins across slices need only the slices' totals.
+
+def metrics_from_slices(sliced: DataFrame, by: Sequence[str]) -> DataFrame:
+    """Sum a sliced tally into one row of metrics per group. A probability may stand in several rows of its group.
+
+    ROC AUC follows from the *margin*: the pairs that a positive wins minus those that a negative wins. Pairs within a
+    slice are counted by running totals over that slice, and pairs across slices by the same formula over slice totals.
     """
-    counts = [column for column in tally.columns if column not in (*by, "probability")]
-    sums = named(**{column: f"sum({quoted(column)})" for column in [*counts, "wins"]})
-
-    within = f"{partitioned_by(*by, 'slice')} ORDER BY probability"
-    tied = f"{within} RANGE BETWEEN CURRENT ROW AND CURRENT ROW"
-    wins_within = f"positives * (sum(negatives) OVER ({within}) - sum(negatives) OVER ({tied}) / 2)"
-    sliced = in_slices(tally, by, "probability").selectExpr("*", f"{wins_within} AS wins")
-    slices = sliced.groupBy(*by, "slice").agg(*sums)
-
-    wins_across = f"double(positives) * (sum(negatives) OVER ({partitioned_by(*by)} ORDER BY slice) - negatives)"
-    groups = slices.selectExpr("* EXCEPT (wins)", f"wins + {wins_across} AS wins").groupBy(*by).agg(*sums)
-    return groups.selectExpr(
-        "* EXCEPT (wins)",
-        "positives - tp AS fn",
-        "negatives - fp AS tn",
-        "positives + negatives AS row_count",
-        "try_divide(wins, double(positives) * negatives) AS roc_auc",
-    ).withColumns(class_metrics())
+    counts = [column for column in sliced.columns if column not in (*by, "slice", "probability")]
+    sums = named(**{column: f"sum({quoted(column)})" for column in counts})
+
+    def margin(window: str) -> str:
+        so_far = f"OVER ({window})"
+        return f"double(positives) * sum(negatives) {so_far} - double(negatives) * sum(positives) {so_far}"
+
+    slices = (
+        sliced.withColumn("within", F.expr(margin(f"{partitioned_by(*by, 'slice')} ORDER BY probability")))
+        .groupBy(*by, "slice")
+        .agg(*sums, *named(within="sum(within)"))
+    )
+    pairs = "double(sum(positives)) * sum(negatives)"
+    groups = (
+        slices.withColumn("across", F.expr(margin(f"{partitioned_by(*by)} ORDER BY slice")))
+        .groupBy(*by)
+        .agg(*sums, *named(roc_auc=f"try_divide({pairs} + sum(within + across), 2 * {pairs})"))
+    )
+    totals = named(fn="positives - tp", tn="negatives - fp", row_count="positives + negatives")
+    return groups.select("*", *totals).withColumns(class_metrics())

@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.sql_text import listed, named, quoted
-from coppice.runtime import checkpointed
+from coppice.runtime import checkpointed, shuffle_partitions
 
 
 def in_slices(tally: DataFrame, by: Sequence[str], order: Column | str) -> DataFrame:
@@ -25,6 +25,14 @@ def in_slices(tally: DataFrame, by: Sequence[str], order: Column | str) -> DataF
     return tally.repartitionByRange(*by, order).withColumn("slice", F.spark_partition_id())
 
 
+def one_task_per_slice(sliced: DataFrame, order: Column | str) -> DataFrame:
+    """Lay rows out for windows within slices. Hashing would now and then put several slices into one task.
+
+    Sorting by one key is a quick radix sort, after which a window's own sort by group and value has little left to do.
+    """
+    return sliced.repartitionById(shuffle_partitions(sliced.sparkSession), "slice").sortWithinPartitions(order)
+
+
 def partitioned_by(*columns: str) -> str:
     """The start of a SQL window over the given groups."""
     return f"PARTITION BY {listed(columns)}" if columns else ""
@@ -34,7 +42,8 @@ def running_totals(
     tally: DataFrame, by: Sequence[str], order: str, amounts: Sequence[str], descending: bool = False
 ) -> DataFrame:
     """Add for each amount `<amount>_through`, its sum up to and including the row's value, and `<amount>_total`."""
-    sliced = checkpointed(in_slices(tally, by, F.desc(order) if descending else order))
+    direction = F.desc(order) if descending else F.asc(order)
+    sliced = checkpointed(in_slices(tally, by, direction))
     group = partitioned_by(*by)
     earlier_slices = f"{group} ORDER BY slice ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
     within_slice = f"{partitioned_by(*by, 'slice')} ORDER BY {quoted(order)} {'DESC' if descending else 'ASC'}"
@@ -46,8 +55,10 @@ def running_totals(
         *(f"coalesce(sum({amount}) OVER ({earlier_slices}), 0) AS {amount}_offset" for amount in amounts),
         *(f"sum({amount}) OVER ({group}) AS {amount}_total" for amount in amounts),
     )
-    local = sliced.selectExpr("*", *(f"sum({amount}) OVER ({within_slice}) AS {amount}_local" for amount in amounts))
-    return local.join(offsets, [*by, "slice"]).selectExpr(
+    local = one_task_per_slice(sliced, direction).selectExpr(
+        "*", *(f"sum({amount}) OVER ({within_slice}) AS {amount}_local" for amount in amounts)
+    )
+    return local.join(one_task_per_slice(offsets, "slice"), [*by, "slice"]).selectExpr(
         *map(quoted, tally.columns),
         *(f"{amount}_offset + {amount}_local AS {amount}_through" for amount in amounts),
         *(f"{amount}_total" for amount in amounts),

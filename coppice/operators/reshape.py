@@ -31,7 +31,7 @@ def stack_values(df: DataFrame, columns: Sequence[str], keep: Sequence[Column |
 
 def value_at(values: Sequence[str | int], position: str = "position") -> Column:
     """The name or number that a zero-based position stands for."""
-    return F.expr(f"array({', '.join(map(literal, values))})[{quoted(position)}]")
+    return F.expr(f"get(array({', '.join(map(literal, values))}), {quoted(position)})")
 
 
 def with_blank_row(df: DataFrame) -> DataFrame:

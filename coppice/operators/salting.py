@@ -7,12 +7,14 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-_SALTS_PER_PARTITION = 4
+from coppice.runtime import shuffle_partitions
+
+_SALTS_PER_PARTITION = 16
 
 
 def with_salt(df: DataFrame, *row_key: str) -> DataFrame:
     """Add `salt`, which deals a group's rows over all shuffle partitions. A retried task deals them the same way."""
-    salts = _SALTS_PER_PARTITION * int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    salts = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
     return df.withColumn("salt", F.pmod(F.xxhash64(*row_key), F.lit(salts)))
 
 

@@ -9,13 +9,11 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.forest import Forest
+from coppice.forest import MAX_NODES, Forest
 from coppice.functions.confusion import predicted_class
 from coppice.operators.features import check_signature, input_array, is_complete
 from coppice.operators.metrics import metrics_report
-
-# At 52 bytes a node, about 250 MB. The largest forest of the search space has some 300,000 nodes.
-MAX_BROADCAST_NODES = 5_000_000
+from coppice.operators.reshape import value_at
 
 PREDICTION_COLUMNS = ("passenger_id", "label", "prediction", "probability")
 PREDICTION_SCHEMA = "passenger_id bigint, label int, prediction int, probability double"
@@ -24,7 +22,7 @@ PREDICTION_SCHEMA = "passenger_id bigint, label int, prediction int, probability
 def broadcast_forests(spark: SparkSession, forests: Sequence[Forest]) -> Callable[[], list[Forest]]:
     """Send forests to every executor once. Tasks get them by calling the result."""
     nodes = sum(len(forest.share) for forest in forests)
-    if nodes > MAX_BROADCAST_NODES:
+    if nodes > MAX_NODES:
         raise ValueError(f"Forests of {nodes} nodes are too large to broadcast together; apply fewer at a time.")
     shared = spark.sparkContext.broadcast([tuple(forest) for forest in forests])
     return lambda: [Forest(*arrays) for arrays in shared.value]
@@ -61,8 +59,7 @@ def predict_each(forests: Mapping[int, Forest], rows: DataFrame, key: str) -> Da
     """Score `rows` with several forests in one pass: one result per row and forest, told apart by `key`."""
     scores = all_probabilities(list(forests.values()), rows)
     each = rows.select("*", F.posexplode_outer(scores).alias("forest_no", "probability")).where(F.lit(bool(forests)))
-    keys = F.lit(list(forests)).cast("array<bigint>")
-    return with_prediction(each.withColumn(key, keys[F.col("forest_no")]).drop("forest_no"))
+    return with_prediction(each.withColumn(key, value_at(list(forests), "forest_no").cast("bigint")).drop("forest_no"))
 
 
 def all_probabilities(forests: Sequence[Forest], rows: DataFrame) -> Column:

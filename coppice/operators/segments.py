@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from coppice.config import METRICS
 from coppice.functions.numbers import finite_or_null, nan_to_null
 from coppice.operators.features import AGE_BANDS, PORTS, build_features
-from coppice.operators.metrics import TALLIES, metrics_from_tally, score_tally
+from coppice.operators.metrics import metrics_from_slices, score_tally, slice_tally
 
 ALL = "all"
 
@@ -51,12 +51,11 @@ def segment_metrics(scored: DataFrame, raw: DataFrame, by: str = "version_id") -
     traits = _traits()
     known = raw.withColumns(traits).select("passenger_id", *traits)
     finest = score_tally(scored.join(known, "passenger_id", "left").fillna("unknown", list(traits)), [by, *traits])
-    levels = finest
+    # Ranges of score hold for every segment alike, so rows are copied into the subtotals only after the last shuffle.
+    levels = slice_tally(finest, [by])
     for trait in traits:
         levels = levels.withColumn(trait, F.explode(F.array(trait, F.lit(ALL))))
-    # A score now stands in a subtotal once per finer group; the tally's slices keep those few rows together.
-    tally = levels.select(by, *traits, "probability", *TALLIES)
-    return metrics_from_tally(tally, [by, *traits]).select(by, *traits, "row_count", *METRICS)
+    return metrics_from_slices(levels, [by, *traits]).select(by, *traits, "row_count", *METRICS)
 
 
 def _traits() -> dict[str, Column]:

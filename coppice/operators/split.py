@@ -8,7 +8,7 @@ comparison. So the table is never shuffled, and neither row order nor file layou
 from __future__ import annotations
 
 import math
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from fractions import Fraction
@@ -31,11 +31,19 @@ _FULL_DIGITS = _DIGEST_DIGITS + 16 + _DIGEST_DIGITS
 
 @dataclass(frozen=True)
 class Split:
-    """The rows with their `split_side`, and how many each side has."""
+    """The rows with their `split_side`, and how many of each class the two sides have."""
 
     rows: DataFrame
-    train_rows: int
-    test_rows: int
+    train_classes: Counter[int]
+    test_classes: Counter[int]
+
+    @property
+    def train_rows(self) -> int:
+        return self.train_classes.total()
+
+    @property
+    def test_rows(self) -> int:
+        return self.test_classes.total()
 
     @property
     def train(self) -> DataFrame:
@@ -56,8 +64,7 @@ def stratified_split(
     order = SplitOrder(df, label, key, seed)
     places = share_places(order.class_sizes, test_size)
     rows = order.mark_first(places).withColumn("split_side", F.expr("if(is_first, 'test', 'train')")).drop("is_first")
-    test_rows = sum(places.values())
-    return Split(rows, sum(order.class_sizes.values()) - test_rows, test_rows)
+    return Split(rows, Counter(order.class_sizes) - Counter(places), Counter(places))
 
 
 def holdout(features: DataFrame) -> Split:

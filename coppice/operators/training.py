@@ -13,26 +13,26 @@ from functools import partial
 
 import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.config import DEFAULT_SETTING, SEED, Setting
 from coppice.forest import Forest
-from coppice.functions.numbers import edges_below
 from coppice.functions.sql_text import named
 from coppice.operators.features import INPUT_NAMES, input_array
 from coppice.operators.ordered import is_quantile, running_totals, tally_values
 from coppice.operators.reshape import stack_values, value_at
 from coppice.operators.scoring import with_prediction
-from coppice.runtime import cached, checkpointed, collect_small, concurrently, scratch_folder
+from coppice.runtime import checkpointed, collect_small, concurrently, scratch_folder
 from coppice.sources.folders import Folder
-from coppice.sources.registry import fetch_trees, forest_of, stable_id
+from coppice.sources.registry import collect_forests, stable_id
 
 MAX_BINS = 32
 MIN_BLOCKS = 10_000
-_BLOCKS_PER_TASK = 20_000
-_TREES_PER_FIT = 25
+_CELLS_PER_TASK = 12_000
+_TREES_PER_FIT = 50
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # The parts of MLlib's saved tree format that are read back.
@@ -65,38 +65,40 @@ class BinnedRows:
         self.edges, self.row_count = bin_edges(train, input_names)
         if not self.row_count:
             raise NothingToTrainOn("There are no rows to train on.")
-        binned = train.withColumns({name: edges_below(name, edges) for name, edges in self.edges.items()})
-        self.cells = checkpointed(binned.groupBy("label", *input_names).agg(*named(rows="count(*)")))
-
-    def blocks(self, input_names: Sequence[str]) -> DataFrame:
-        """What the bootstrap draws from: like rows in blocks whose `weight` is at most 1 in `MIN_BLOCKS` of all rows.
-
-        Up to `MIN_BLOCKS` training rows, each block is a single row.
-        """
-        size = math.ceil(self.row_count / MIN_BLOCKS)
-        cells = self.cells.groupBy("label", *input_names).agg(*named(rows="sum(rows)"))
-        blocks = cells.selectExpr("*", f"explode(sequence(0, rows - 1, {size})) AS start")
-        weight = named(weight=f"least(rows - start, {size})")
-        return blocks.select(input_array(input_names).alias("bins"), "label", "start", *weight)
+        self.cells = checkpointed(_with_bins(train, self.edges).groupBy("label", "bins").agg(*named(rows="count(*)")))
 
     def fit(self, setting: Setting, input_names: Sequence[str] | None = None, seed: int = SEED) -> Forest:
         """Fit a forest on all inputs, or on some of them."""
-        spark, input_names = self.cells.sparkSession, input_names or list(self.edges)
-        with cached(self.blocks(input_names)) as blocks:
-            tasks = 1 + math.ceil(blocks.count() / _BLOCKS_PER_TASK)
-            # Bootstrap draws follow row positions, so a retried task must find its blocks in the same order.
-            placed = blocks.repartition(tasks, "bins", "start").sortWithinPartitions("bins", "label", "start")
-            placed = checkpointed(placed.withColumn("features", array_to_vector("bins")).drop("bins"))
+        spark, input_names = self.cells.sparkSession, list(input_names or self.edges)
+        blocks = self.blocks(input_names)
 
         # Trees are independent, and several small fits at once keep the statistics of each task within its CPU cache.
         folder = scratch_folder(spark, "fit").discard_at_exit()
         numbers = range(setting.n_estimators)
         groups = [numbers[first : first + _TREES_PER_FIT] for first in numbers[::_TREES_PER_FIT]]
-        fits = [partial(_fit_trees, placed, trees, setting.max_depth, seed, folder) for trees in groups]
+        fits = [partial(_fit_trees, blocks, trees, setting.max_depth, seed, folder) for trees in groups]
         concurrently(spark, fits)
         # MLlib has no smallest splittable node, so that part of the setting is applied to the grown trees.
         return _read_forest(spark, folder, {name: self.edges[name] for name in input_names}).cut(setting)
 
+    def blocks(self, input_names: Sequence[str]) -> DataFrame:
+        """What the bootstrap draws from: like rows in blocks whose `weight` is at most 1 in `MIN_BLOCKS` of all rows.
+
+        Up to `MIN_BLOCKS` training rows, each block is a single row. Draws follow row positions, so the blocks are put
+        in an order that depends on nothing but their content.
+        """
+        cells, size = self.cells, math.ceil(self.row_count / MIN_BLOCKS)
+        if list(input_names) != list(self.edges):
+            kept = ", ".join(f"bins[{list(self.edges).index(name)}]" for name in input_names)
+            cells = cells.groupBy("label", *named(bins=f"array({kept})")).agg(*named(rows="sum(rows)"))
+        blocks = (
+            cells.selectExpr("*", f"explode(sequence(0, rows - 1, {size})) AS start")
+            .repartition(1 + math.ceil(cells.count() / _CELLS_PER_TASK), "bins", "start")
+            .sortWithinPartitions("bins", "label", "start")
+        )
+        features = array_to_vector(F.col("bins").cast("array<double>")).alias("features")
+        return checkpointed(blocks.select("label", features, *named(weight=f"least(rows - start, {size})")))
+
 
 def bin_edges(train: DataFrame, input_names: Sequence[str]) -> tuple[dict[str, list[float]], int]:
     """Per input, the ascending values that a tree may split at; and the number of rows.
@@ -127,6 +129,14 @@ def predict_logistic(
     return with_prediction(scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability")))
 
 
+def _with_bins(train: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
+    """Add the array `bins`: for each input, the number of its edges that lie below the value."""
+    # A bucket includes its lower end, while a value at a threshold goes left; so buckets start just above the edges.
+    splits = [np.union1d(np.nextafter(values, np.inf), [-np.inf, np.inf]).tolist() for values in edges.values()]
+    buckets = Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=[f"{name}_bin" for name in edges])
+    return buckets.transform(train).withColumn("bins", input_array(buckets.getOutputCols()).cast("array<tinyint>"))
+
+
 def _fit_trees(blocks: DataFrame, trees: range, max_depth: int, seed: int, folder: Folder) -> None:
     classifier = RandomForestClassifier(
         numTrees=len(trees),
@@ -144,17 +154,20 @@ def _fit_trees(blocks: DataFrame, trees: range, max_depth: int, seed: int, folde
 def _read_forest(spark: SparkSession, folder: Folder, edges: Mapping[str, Sequence[float]]) -> Forest:
     """Gather the trees of the models saved in `folder`, and turn their thresholds from bin numbers back into values."""
     saved = spark.read.schema(_SAVED_NODES).parquet((folder / "*" / "data").path)
+    weight = "nodeData.impurityStats[0] + nodeData.impurityStats[1]"
     nodes = saved.selectExpr(
+        "0 AS version_id",
+        "treeID AS tree_id",
         "treeID + int(regexp_extract(_metadata.file_path, '/from_([0-9]+)/data/[^/]*$')) AS tree_no",
-        "nodeData.*",
-        "nodeData.split.*",
-        "nodeData.impurityStats[0] + nodeData.impurityStats[1] AS weight",
-    ).withColumn("feature", F.when(F.col("leftChild") >= 0, value_at(list(edges), "featureIndex")))
-    node = """struct(
-        id, feature, get(leftCategoriesOrThreshold, 0) AS threshold, leftChild AS left_pos, rightChild AS right_pos,
-        greatest(bigint(weight), 1) AS weight, coalesce(try_divide(impurityStats[1], weight), 0.5D) AS class1_share
-    )"""
-    trees = nodes.groupBy("tree_no").agg(*named(tree_id="tree_no", nodes=f"sort_array(collect_list({node}))"))
-    forest, values = forest_of(fetch_trees(trees), edges), list(edges.values())
+        "nodeData.id AS position",
+        "nullif(nodeData.split.featureIndex, -1) AS feature",
+        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
+        "nodeData.leftChild AS left_pos",
+        "nodeData.rightChild AS right_pos",
+        f"greatest(bigint({weight}), 1) AS weight",
+        f"coalesce(try_divide(nodeData.impurityStats[1], {weight}), 0.5D) AS class1_share",
+    )
+    [forest] = collect_forests(nodes.withColumn("feature", value_at(list(edges), "feature")), {0: list(edges)}).values()
+    values = list(edges.values())
     thresholds = [values[feature][int(bin_no)] for feature, bin_no in zip(forest.feature, forest.threshold)]
     return forest._replace(threshold=np.array(thresholds))

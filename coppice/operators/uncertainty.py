@@ -33,10 +33,11 @@ def bounded_auc(scored: DataFrame, by: str) -> DataFrame:
     however tied or crowded the scores are.
     """
     fractions = ", ".join(map(literal, np.linspace(0, 1, _CUT_POINTS)))
-    cuts = f"percentile_approx(if(label = 1, probability, NULL), array({fractions}), {_SKETCH_ACCURACY})"
-    sketches = broadcast_if_small(scored.groupBy(by).agg(*named(cuts=cuts)), _MAX_BROADCAST_SKETCHES)
+    cuts = f"percentile_approx(probability, array({fractions}), {_SKETCH_ACCURACY})"
+    sketches = scored.where("label = 1").groupBy(by).agg(*named(cuts=cuts))
 
-    placed = scored.join(sketches, by).withColumn("below", F.lit(0))
+    placed = scored.join(broadcast_if_small(sketches, _MAX_BROADCAST_SKETCHES), by, "left")
+    placed = placed.withColumn("below", F.lit(0))
     for step in reversed(range(_SEARCH_STEPS)):
         stride = f"if(get(cuts, below + {2**step - 1}) < probability, {2**step}, 0)"
         placed = placed.withColumn("below", F.expr(f"below + {stride}"))

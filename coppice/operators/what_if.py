@@ -1,8 +1,9 @@
-"""How a forest's scores would differ with other inputs, or with fewer trees. All variants share one pass."""
+"""How a forest's scores would differ with other inputs, or with fewer trees."""
 
 from __future__ import annotations
 
 from collections.abc import Mapping, Sequence
+from functools import reduce
 from itertools import accumulate
 
 import numpy as np
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from coppice.forest import Forest
 from coppice.functions.confusion import predicted_class
+from coppice.functions.sql_text import named
 from coppice.operators.features import AGE_BANDS, INPUT_NAMES, build_features, input_array
 from coppice.operators.metrics import metrics_report
 from coppice.operators.reshape import value_at
@@ -27,31 +29,14 @@ _DERIVED_INPUTS = {"pclass": ("pclass",), "age": ("age", *AGE_BANDS), "fare": ("
 
 def dependence(forest: Forest, complete: DataFrame, values: Mapping[str, Sequence[int]] = TRIED_VALUES) -> DataFrame:
     """Partial dependence: the mean score, and the share called 1, when everyone's class, age or fare is one value."""
-    spark = complete.sparkSession
-    cases = [(name, value) for name, tried in values.items() for value in tried]
-    overrides = _derived_inputs(spark, cases)
-
-    def compute(forests: Sequence[Forest], rows: np.ndarray) -> np.ndarray:
-        scores = np.empty((len(rows), len(overrides)))
-        for case, override in enumerate(overrides):
-            altered = rows.copy()
-            altered[:, [forests[0].input_names.index(name) for name in override]] = list(override.values())
-            scores[:, case] = forests[0].probability(altered)
-        return scores
-
-    scores = forest_udf(spark, [forest], "array<double>", compute)(input_array(forest.input_names))
-    summary = (
-        complete.select(F.posexplode_outer(scores).alias("position", "probability"))
-        .groupBy("position")
-        .agg(
-            F.count("*").alias("passenger_count"),
-            F.avg("probability").alias("mean_probability"),
-            F.avg(predicted_class(F.col("probability"))).alias("positive_share"),
-        )
+    overrides = _derived_inputs(complete.sparkSession, values)
+    variants = (_scores_with(forest, complete, name, overrides[name]) for name in values)
+    figures = named(
+        passenger_count="sum(rows)",
+        mean_probability="sum(rows * probability) / sum(rows)",
+        positive_share="sum(rows * prediction) / sum(rows)",
     )
-    names, numbers = zip(*cases)
-    legend = [value_at(names).alias("input_name"), value_at(numbers).alias("set_value")]
-    return summary.select(*legend, *summary.columns[1:])
+    return reduce(DataFrame.unionByName, variants).groupBy("input_name", "set_value").agg(*figures)
 
 
 def size_curve(forests: Mapping[int, Forest], labelled: DataFrame) -> DataFrame:
@@ -82,9 +67,31 @@ def size_curve(forests: Mapping[int, Forest], labelled: DataFrame) -> DataFrame:
     return metrics_report(with_prediction(staged), ["version_id", "tree_count"], [changed.alias("changed_count")])
 
 
-def _derived_inputs(spark: SparkSession, cases: Sequence[tuple[str, int]]) -> list[dict[str, float]]:
-    """For each value of a raw column, the inputs that `build_features` makes of it."""
-    records = [{"passenger_id": case, name: value} for case, (name, value) in enumerate(cases)]
+def _scores_with(forest: Forest, complete: DataFrame, name: str, overrides: Mapping[int, list[float]]) -> DataFrame:
+    """Scores for each value of one raw column. Passengers who differ only in that column are scored once."""
+    replaced = [forest.input_names.index(derived) for derived in _DERIVED_INPUTS[name]]
+    blanked = complete.withColumns(dict.fromkeys(_DERIVED_INPUTS[name], F.lit(0)))
+    profiles = blanked.groupBy(*forest.input_names).agg(*named(rows="count(*)"))
+
+    def compute(forests: Sequence[Forest], rows: np.ndarray) -> np.ndarray:
+        altered, scores = rows.copy(order="F"), []
+        for override in overrides.values():
+            altered[:, replaced] = override
+            scores.append(forests[0].probability(altered))
+        return np.column_stack(scores)
+
+    scores = forest_udf(complete.sparkSession, [forest], "array<double>", compute)(input_array(forest.input_names))
+    each = with_prediction(profiles.select("rows", F.posexplode_outer(scores).alias("position", "probability")))
+    return each.withColumns({"input_name": F.lit(name), "set_value": value_at(list(overrides))})
+
+
+def _derived_inputs(spark: SparkSession, values: Mapping[str, Sequence[int]]) -> dict[str, dict[int, list[float]]]:
+    """For each raw column and value, the inputs that `build_features` makes of it."""
+    numbers = {number for tried in values.values() for number in tried}
+    records = [dict.fromkeys(["passenger_id", *values], number) for number in numbers]
     raw = local_frame(spark, ([*map(record.get, PASSENGER_TYPES)] for record in records), SCHEMAS["passengers"])
-    built = sorted(collect_small(build_features(raw)), key=lambda row: row.passenger_id)
-    return [{derived: row[derived] for derived in _DERIVED_INPUTS[name]} for (name, _), row in zip(cases, built)]
+    built = {row.passenger_id: row for row in collect_small(build_features(raw))}
+    return {
+        name: {number: [built[number][derived] for derived in _DERIVED_INPUTS[name]] for number in tried}
+        for name, tried in values.items()
+    }

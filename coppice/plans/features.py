@@ -8,7 +8,7 @@ from coppice.functions.numbers import nan_to_null
 from coppice.jobs.features import FEATURES, fit_fills, report_incomplete
 from coppice.jobs.upserts import upsert_features
 from coppice.operators import profiling, quality
-from coppice.operators.features import assemble, build_features
+from coppice.operators.features import assemble, build_features, incomplete_rows
 from coppice.operators.segments import survival_cube
 from coppice.sources.tables import read_table
 from coppice.sources.warehouse import scratch_warehouse
@@ -29,6 +29,11 @@ def model_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     return assemble(features).select("passenger_id", "label", "inputs")
 
 
+def incomplete_passengers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The passengers whom no model can score, with the inputs they lack, so that their records can be repaired."""
+    return incomplete_rows(passenger_features(spark, data_dir))
+
+
 def median_imputation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Ages and fares filled with the table's own medians instead of the fixed values."""
     raw = read_table(spark, data_dir, "passengers")

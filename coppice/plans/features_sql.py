@@ -72,6 +72,14 @@ PASSENGER_FEATURES = features_of("passengers")
 
 MODEL_INPUTS = f"WITH {FEATURE_VIEWS} SELECT passenger_id, label, inputs FROM complete"
 
+INCOMPLETE_PASSENGERS = f"""
+WITH {FEATURE_VIEWS},
+lacking AS (
+    SELECT passenger_id, list_transform([{INPUTS}]::DOUBLE[], lambda input: isfinite(input) IS NOT TRUE) AS lacks
+    FROM features ANTI JOIN complete USING (passenger_id)
+)
+SELECT passenger_id, array_to_string(list_where({INPUT_NAME_LIST}, lacks), ',') AS missing_inputs FROM lacking"""
+
 MEDIAN_IMPUTATION = """
 WITH marked AS (
     SELECT *, age IS NULL OR isnan(age) AS age_was_missing, fare IS NULL OR isnan(fare) AS fare_was_missing

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice.operators import curves, gate, score_history, uncertainty
 from coppice.operators.metrics import class_report, counted_scores, roc_auc
 from coppice.operators.segments import segment_metrics
-from coppice.runtime import broadcast_if_small, materialize
+from coppice.runtime import broadcast_if_small
 from coppice.sources.tables import read_environments, read_table
 
 _BY_VERSION = ["version_id"]
@@ -25,8 +25,7 @@ def roc_auc_by_version(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every version's ROC AUC between certain bounds, without ordering its scores."""
-    scores = materialize(_counted(spark, data_dir).select("version_id", "label", "probability"))
-    return uncertainty.bounded_auc(scores, "version_id")
+    return uncertainty.bounded_auc(_counted(spark, data_dir), "version_id")
 
 
 def metric_confidence_intervals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -21,7 +21,7 @@ from coppice.operators.uncertainty import compare_paired
 from coppice.plans.features import passenger_features
 from coppice.plans.splits import passenger_holdout
 from coppice.runtime import concurrently, local_frame, spread
-from coppice.sources.registry import ModelStore, Registry
+from coppice.sources.registry import ModelStore, Registry, Version
 from coppice.sources.tables import read_environments, read_table
 from coppice.sources.warehouse import scratch_warehouse
 
@@ -58,7 +58,7 @@ def bulk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the production model's predictions, then refresh them from the corrections."""
-    if not (model := _production_model(spark, data_dir)):
+    if not (model := production_model(spark, data_dir)):
         return local_frame(spark, [], f"{PREDICTION_SCHEMA}, rescored boolean")
     warehouse = scratch_warehouse(spark, "refresh")
     concurrently(
@@ -74,7 +74,7 @@ def predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def evaluate_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's hold-out scored by every version that has trees, ranked by ROC AUC within each model."""
     registry = Registry.read(spark, data_dir)
-    measured = evaluate(registry.forests(registry.entries), _test_rows(spark, data_dir))
+    measured = evaluate(*_forests_and_test_rows(registry, registry.entries, data_dir))
     number = F.col("model_version").cast("int")
     best_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("roc_auc"), number)
     return measured.join(registry.names(), "version_id").select(
@@ -92,10 +92,9 @@ def champion_vs_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
     registry = Registry.read(spark, data_dir)
     champions = sorted({registry.champion(version.model_name) for version in registry.entries} - {None})
     duels = [(old, new) for old in champions if (new := registry.latest(old.model_name)) != old]
-    forests = registry.forests(version for duel in duels for version in duel)
+    forests, test = _forests_and_test_rows(registry, [version for duel in duels for version in duel], data_dir)
     duels = [duel for duel in duels if all(version.version_id in forests for version in duel)]
 
-    test = _test_rows(spark, data_dir)
     scores = all_probabilities([forests[version.version_id] for duel in duels for version in duel], test)
     duel_numbers = F.lit(list(range(len(duels)))).cast("array<int>")
     paired = (
@@ -114,7 +113,7 @@ def champion_vs_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hold-out quality grows with the number of trees, to see how many are worth scoring with."""
     registry = Registry.read(spark, data_dir)
-    curve = what_if.size_curve(registry.forests(registry.entries), _test_rows(spark, data_dir))
+    curve = what_if.size_curve(*_forests_and_test_rows(registry, registry.entries, data_dir))
     return curve.join(registry.names(), "version_id").select(
         "model_name", "model_version", "tree_count", "accuracy", "roc_auc", "changed_count"
     )
@@ -129,14 +128,14 @@ def impurity_importance(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def permutation_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """The hold-out accuracy that the production model loses when each input is shuffled."""
-    if not (model := _production_model(spark, data_dir)):
+    if not (model := production_model(spark, data_dir)):
         return local_frame(spark, [], "input_name string, test_rows bigint, base_accuracy double, accuracy_drop double")
     return importance.permutation_importances(model.forest, _test_rows(spark, data_dir))
 
 
 def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
     """The production model's average prediction when everyone's class, age or fare is set to a given value."""
-    if not (model := _production_model(spark, data_dir)):
+    if not (model := production_model(spark, data_dir)):
         figures = "passenger_count bigint, mean_probability double, positive_share double"
         return local_frame(spark, [], f"input_name string, set_value int, {figures}")
     return what_if.dependence(model.forest, assemble(_spread_features(spark, data_dir)))
@@ -144,13 +143,13 @@ def partial_dependence(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every passenger's score by the production model, as a base value plus one contribution per input."""
-    if not (model := _production_model(spark, data_dir)):
+    if not (model := production_model(spark, data_dir)):
         contributions = ", ".join(f"from_{name} double" for name in INPUT_NAMES)
         return local_frame(spark, [], f"passenger_id bigint, probability double, base_value double, {contributions}")
     return shapley_values(model.forest, assemble(_spread_features(spark, data_dir)))
 
 
-def _production_model(spark: SparkSession, data_dir: str) -> Model | None:
+def production_model(spark: SparkSession, data_dir: str) -> Model | None:
     environment = read_environments(spark, data_dir).get(PRODUCTION)
     return environment and load_models(Registry.read(spark, data_dir), [environment]).get(PRODUCTION)
 
@@ -161,3 +160,8 @@ def _spread_features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(passenger_holdout(spark, data_dir).test)
+
+
+def _forests_and_test_rows(registry: Registry, versions: list[Version], data_dir: str) -> list:
+    spark = registry.trees.sparkSession
+    return concurrently(spark, [partial(registry.forests, versions), partial(_test_rows, spark, data_dir)])

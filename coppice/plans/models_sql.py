@@ -55,7 +55,7 @@ test_by_version AS (SELECT *, unnest((SELECT list(version_id) FROM versions WHER
 test_scores AS ({scores_of("test_by_version", "passenger_id, label")}),
 test_metrics AS ({metrics_of("test_scores", "version_id")})"""
 
-_PRODUCTION_VERSION = "(SELECT version_id FROM choices WHERE env_name = 'prod') AS version_id"
+PRODUCTION_VERSION = "(SELECT version_id FROM choices WHERE env_name = 'prod') AS version_id"
 
 VALIDATION_JOB = f"""
 WITH {MODEL_VIEWS},
@@ -86,7 +86,7 @@ FROM ({scores_of("wanted", "passenger_id, label")}) JOIN choices USING (version_
 PREDICTIONS_UPSERT = f"""
 WITH {MODEL_VIEWS}, {CORRECTED_VIEWS},
 wanted AS (
-    SELECT now.*, {_PRODUCTION_VERSION}, now.inputs IS DISTINCT FROM complete.inputs AS rescored
+    SELECT now.*, {PRODUCTION_VERSION}, now.inputs IS DISTINCT FROM complete.inputs AS rescored
     FROM (SELECT *, [{INPUTS}]::DOUBLE[] AS inputs FROM corrected WHERE {IS_COMPLETE}) now
     LEFT JOIN complete USING (passenger_id)
 )
@@ -177,7 +177,7 @@ altered AS (
     FROM cases
 ),
 wanted AS (
-    SELECT *, [{INPUTS}]::DOUBLE[] AS inputs, {_PRODUCTION_VERSION}
+    SELECT *, [{INPUTS}]::DOUBLE[] AS inputs, {PRODUCTION_VERSION}
     FROM ({features_of("altered", "input_name, set_value,")})
 )
 SELECT input_name, set_value, count(*) AS passenger_count, avg(probability) AS mean_probability,

@@ -6,8 +6,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.jobs.deployment import ENDPOINTS
 from coppice.jobs.features import FEATURES
+from coppice.operators.scoring import PREDICTION_SCHEMA
 from coppice.operators.serving import RESPONSE_COLUMNS
 from coppice.plans.features import passenger_features
+from coppice.plans.models import production_model
+from coppice.runtime import local_frame
 from coppice.sources.registry import Registry
 from coppice.sources.tables import read_table, stream_table
 from coppice.sources.warehouse import scratch_warehouse
@@ -21,6 +24,15 @@ def stream_manifest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     return warehouse.load_table(FEATURES).drop("batch_id")
 
 
+def stream_manifest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Score the passengers of each delivered manifest with the production model; no rows without one."""
+    if not (model := production_model(spark, data_dir)):
+        return local_frame(spark, [], f"{PREDICTION_SCHEMA}, model_version string")
+    warehouse, lines = scratch_warehouse(spark, "arrivals"), stream_table(spark, data_dir, "manifest_lines")
+    manifests.start_manifest_scoring(lines, warehouse, model).awaitTermination()
+    return warehouse.load_table(manifests.ARRIVAL_PREDICTIONS).drop("batch_id")
+
+
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feature table current from the stream of corrections."""
     warehouse, corrections = scratch_warehouse(spark, "corrections"), stream_table(spark, data_dir, "passenger_changes")

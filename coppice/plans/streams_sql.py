@@ -1,13 +1,22 @@
 """What each stream's table holds once everything has arrived, in DuckDB SQL."""
 
-from coppice.plans.features_sql import CORRECTED_VIEWS, INPUT_NAME_LIST, features_of
+from coppice.plans.features_sql import CORRECTED_VIEWS, INPUT_NAME_LIST, INPUTS, IS_COMPLETE, features_of
 from coppice.plans.history_sql import CLASS_METRICS, CONFUSION
 from coppice.plans.manifests_sql import RECORD_VIEWS
-from coppice.plans.models_sql import scores_of
+from coppice.plans.models_sql import PRODUCTION_VERSION, REGISTRY_VIEWS, scores_of
 from coppice.plans.serving_sql import ANSWER_VIEWS, REQUEST_VIEWS
 
 STREAM_MANIFEST_FEATURES = f"WITH {RECORD_VIEWS} {features_of('records', 'line_id, file_name,')}"
 
+STREAM_MANIFEST_SCORING = f"""
+WITH {RECORD_VIEWS}, {REGISTRY_VIEWS},
+wanted AS (
+    SELECT *, [{INPUTS}]::DOUBLE[] AS inputs, {PRODUCTION_VERSION}
+    FROM ({features_of("records", "line_id,")}) WHERE {IS_COMPLETE}
+)
+SELECT passenger_id, label, prediction, probability, model_version
+FROM ({scores_of("wanted", "line_id, passenger_id, label")}) JOIN versions USING (version_id)"""
+
 STREAM_FEATURE_UPSERT = f"WITH {CORRECTED_VIEWS} SELECT * EXCLUDE (last_change_id), last_change_id FROM corrected"
 
 STREAM_SCORING_JOB = f"""

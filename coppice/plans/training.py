@@ -172,7 +172,7 @@ def input_elimination(spark: SparkSession, data_dir: str) -> DataFrame:
 def logistic_baseline(spark: SparkSession, data_dir: str) -> DataFrame:
     """Hold-out scores of the linear model that a tuned forest should beat. Its weights and metrics are saved."""
     split = passenger_holdout(spark, data_dir)
-    if split.train.select("label").distinct().count() < 2:
+    if len(split.train_classes) < 2:
         return local_frame(spark, [], "passenger_id bigint, label int, probability double")
     model = training.train_logistic(split.train)
     scored = training.predict_logistic(model, split.test)

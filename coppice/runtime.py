@@ -71,12 +71,17 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def collect_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> list[Row]:
-    """All rows of a configuration table or a fixed-size summary. Fails rather than fetch more than `max_rows`."""
+def fetch_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> pa.Table:
+    """A configuration table, a model or a fixed-size summary. Fails rather than fetch more than `max_rows`."""
     rows = df.limit(max_rows + 1).toArrow()
     if rows.num_rows > max_rows:
         raise ValueError(f"Expected at most {max_rows} rows of ({', '.join(df.columns)}).")
-    return [Row(**row) for row in rows.to_pylist()]
+    return rows
+
+
+def collect_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> list[Row]:
+    """Like `fetch_small`, as rows."""
+    return [Row(**row) for row in fetch_small(df, max_rows).to_pylist()]
 
 
 def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
@@ -98,14 +103,18 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: str) -> D
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def spread(scan: DataFrame) -> DataFrame:
     """Deal a small file scan out to all cores before costly per-row work.
 
-    A few files with one row group each would keep most cores idle. A scan with more splits than cores is returned
-    as it is, so large tables are never shuffled for this.
+    A few files with one row group each would keep most cores idle. A scan with splits for most of the cores is
+    returned as it is, so large tables are never shuffled for this.
     """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan if scan.rdd.getNumPartitions() > cores else scan.repartition(cores)
+    return scan if scan.rdd.getNumPartitions() > cores / 2 else scan.repartition(cores)
 
 
 def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:

@@ -2,16 +2,13 @@
 
 from __future__ import annotations
 
-import threading
-
-from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.config import SETTING_COLUMNS, Setting, Trial
 from coppice.forest import Forest
 from coppice.operators.features import INPUT_NAMES
 from coppice.runtime import collect_small, local_frame
-from coppice.sources.registry import fetch_trees, forest_of, stable_id, tree_rows
+from coppice.sources.registry import load_forests, stable_id, tree_rows
 from coppice.sources.warehouse import Warehouse
 
 TRIALS = "trials"
@@ -25,19 +22,18 @@ class TrialLog:
         self._warehouse = warehouse
         self._names = (experiment_name, run_id)
         self.search_id = stable_id(experiment_name, run_id)
-        self._writing = threading.Lock()
 
     def record(self, trial: Trial) -> None:
         schema = f"experiment_name string, run_id string, {SETTING_COLUMNS}, roc_auc double"
         row = local_frame(self._warehouse.spark, [(*self._names, *trial.setting, trial.roc_auc)], schema)
-        with self._writing:
-            self._warehouse.save_partition(TRIALS, row, {"search_id": self.search_id, "trial_no": trial.trial_no})
+        self._warehouse.save_partition(TRIALS, row, {"search_id": self.search_id, "trial_no": trial.trial_no})
 
     def trials(self) -> list[Trial]:
         """The trials of this run that have finished."""
         if not self._warehouse.has_table(TRIALS):
             return []
-        rows = collect_small(self._own(TRIALS, "search_id").select("trial_no", "roc_auc", *Setting._fields))
+        own = self._warehouse.load_table(TRIALS).where(F.col("search_id") == self.search_id)
+        rows = collect_small(own.select("trial_no", "roc_auc", *Setting._fields))
         return sorted(Trial(row.trial_no, Setting(*row[2:]), row.roc_auc) for row in rows)
 
     def save_forest(self, forest: Forest) -> None:
@@ -47,8 +43,5 @@ class TrialLog:
         """This run's fit, if it got that far."""
         if not self._warehouse.has_table(SEARCH_FOREST):
             return None
-        trees = fetch_trees(self._own(SEARCH_FOREST, "version_id"))
-        return forest_of(trees, INPUT_NAMES) if trees.num_rows else None
-
-    def _own(self, table: str, key: str) -> DataFrame:
-        return self._warehouse.load_table(table).where(F.col(key) == self.search_id)
+        saved = self._warehouse.load_table(SEARCH_FOREST)
+        return load_forests(saved, {self.search_id: INPUT_NAMES}).get(self.search_id)

@@ -2,31 +2,37 @@
 
 from __future__ import annotations
 
+from collections.abc import Mapping, Sequence
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions import csv_fields
+from coppice.functions.sql_text import named, quoted
 from coppice.operators.reshape import computed_once, value_at
-from coppice.runtime import broadcast_if_small
+from coppice.runtime import broadcast_if_small, materialize
 from coppice.sources.tables import PASSENGER_TYPES
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
-_MAX_BROADCAST_BLOCKS = 2_000_000
+_MAX_BROADCAST_BLOCKS = 1_000_000
 
 
 def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
     """CSV files under `path` as numbered lines, in the shape of the `manifest_lines` table.
 
-    Large files are read in blocks by many tasks. A first pass counts each block's lines, so that a line's number is
-    its place in its block plus the lines of the blocks before, and no file passes through a single task.
+    Large files are read in blocks by many tasks. A line's number is its place in its block plus the lines of the blocks
+    before, so no file passes through a single task. The lines are saved first, because the size of the blocks depends
+    on how many executors there are at the time.
     """
-    lines = spark.read.text(path).select(
-        F.monotonically_increasing_id().alias("line_id"),
-        F.col("_metadata.file_path").alias("file_path"),
-        F.expr("url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name"),
-        F.col("_metadata.file_block_start").alias("block"),
-        F.col("value").alias("line_text"),
-        F.col("_metadata.file_modification_time").alias("delivered_at"),
+    lines = materialize(
+        spark.read.text(path).selectExpr(
+            "monotonically_increasing_id() AS line_id",
+            "_metadata.file_path",
+            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            "_metadata.file_block_start AS block",
+            "value AS line_text",
+            "_metadata.file_modification_time AS delivered_at",
+        )
     )
     blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
@@ -38,39 +44,38 @@ def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def parse_lines(lines: DataFrame) -> DataFrame:
-    """Every record line with its typed passenger columns and, if it cannot be loaded, the `reason`.
+def parse_lines(lines: DataFrame, schema: Mapping[str, str] = PASSENGER_TYPES) -> DataFrame:
+    """Every record line with its typed columns and, if it cannot be loaded, the `reason`.
 
-    Each file's header and empty lines are skipped. The reason is the first that applies of 'bad_shape' (wrong number
-    of fields or an open quote), 'bad_number' and 'missing_id'.
+    `schema` declares the fields in order as 'bigint', 'double' or 'string'; the first is the record's id. Each file's
+    header and empty lines are skipped. The reason is the first that applies of 'bad_shape' (wrong number of fields or
+    an open quote), 'bad_number' and 'missing_id'.
     """
-    numbers = {name: kind for name, kind in PASSENGER_TYPES.items() if kind != "string"}
-    fields = _field_texts(lines).selectExpr("*", *(f"texts[{at}] AS {name}" for at, name in enumerate(PASSENGER_TYPES)))
-    records = computed_once(fields, {name: csv_fields.as_number(name, kind) for name, kind in numbers.items()})
-    unreadable = (
-        f"texts[{at}] IS NOT NULL AND {name} IS NULL" for at, name in enumerate(PASSENGER_TYPES) if name in numbers
-    )
+    texts = {name: f"texts[{position}]" for position, name in enumerate(schema)}
+    numbers = {name: csv_fields.as_number(name, kind) for name, kind in schema.items() if kind != "string"}
+    records = computed_once(_field_texts(lines, len(schema)).select("*", *named(**texts)), numbers)
+    unreadable = (f"{texts[name]} IS NOT NULL AND {quoted(name)} IS NULL" for name in numbers)
     reason = f"""
         CASE WHEN texts IS NULL THEN 'bad_shape'
-            WHEN {" OR ".join(unreadable)} THEN 'bad_number'
-            WHEN passenger_id IS NULL THEN 'missing_id'
+            WHEN {" OR ".join(["false", *unreadable])} THEN 'bad_number'
+            WHEN texts[0] IS NULL THEN 'missing_id'
         END"""
-    return records.selectExpr(*LINE_COLUMNS, f"{reason} AS reason", *PASSENGER_TYPES)
+    return records.selectExpr(*LINE_COLUMNS, f"{reason} AS reason", *map(quoted, schema))
 
 
-def good_records(parsed: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
-    """The raw passenger table. Repeated lines and repeated ids all stay."""
-    return parsed.where(F.col("reason").isNull()).select(*keep, *PASSENGER_TYPES)
+def good_records(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The typed records, after those of the line's columns that `keep` names. Repeated lines and ids all stay."""
+    return parsed.where("reason IS NULL").drop("reason", *(column for column in LINE_COLUMNS if column not in keep))
 
 
 def rejected_lines(parsed: DataFrame) -> DataFrame:
     """The lines that cannot be loaded, with where they stand and why."""
-    return parsed.where(F.col("reason").isNotNull()).select("line_id", "file_name", "line_no", "reason", "line_text")
+    return parsed.where("reason IS NOT NULL").select("line_id", "file_name", "line_no", "reason", "line_text")
 
 
-def ingest_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The good records of the manifest files under `path`, typed by the declared passenger schema."""
-    return good_records(parse_lines(read_manifest_files(spark, path)))
+def ingest_csv(spark: SparkSession, path: str, schema: Mapping[str, str] = PASSENGER_TYPES) -> DataFrame:
+    """The good records of the CSV files under `path`, each of which starts with a header."""
+    return good_records(parse_lines(read_manifest_files(spark, path), schema))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -79,7 +84,8 @@ def infer_types(lines: DataFrame) -> DataFrame:
     Whole numbers make a 'bigint' only when none is missing, as in a loader whose integers cannot be null.
     """
     text = F.col("text")
-    fields = _field_texts(lines).select("file_name", F.posexplode("texts").alias("position", "text"))
+    records = _field_texts(lines, len(PASSENGER_TYPES))
+    fields = records.select("file_name", F.posexplode("texts").alias("position", "text"))
     columns = fields.groupBy("file_name", "position").agg(
         F.count("*").alias("record_count"),
         F.count_if(text.isNull()).alias("null_count"),
@@ -96,7 +102,7 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_texts(lines: DataFrame) -> DataFrame:
+def _field_texts(lines: DataFrame, field_count: int) -> DataFrame:
     """Record lines with the array `texts` of their unquoted fields, which is null for a line of the wrong shape."""
     records = lines.where("line_no != 1 AND line_text != ''")
-    return computed_once(records, {"texts": csv_fields.read_fields(F.col("line_text"), len(PASSENGER_TYPES))})
+    return computed_once(records, {"texts": csv_fields.read_fields(F.col("line_text"), field_count)})

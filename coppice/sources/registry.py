@@ -7,7 +7,7 @@ job needs are fetched, each time behind a size check.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable
+from collections.abc import Iterable, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -17,8 +17,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.config import Setting
-from coppice.forest import Forest
-from coppice.runtime import SMALL_ROWS, collect_small, concurrently, local_frame
+from coppice.forest import MAX_NODES, Forest
+from coppice.runtime import collect_small, concurrently, fetch_small, local_frame
 from coppice.sources.tables import SCHEMAS, read_table
 from coppice.sources.warehouse import Warehouse
 
@@ -88,12 +88,7 @@ class Registry:
 
     def forests(self, versions: Iterable[Version | None]) -> dict[int, Forest]:
         """The forests of those versions that still have their trees, by `version_id`."""
-        wanted = {version.version_id: version for version in versions if version}
-        trees = fetch_trees(self.trees.where(F.col("version_id").isin(list(wanted))))
-        return {
-            version_id: forest_of(trees.filter(pc.field("version_id") == version_id), wanted[version_id].input_names)
-            for version_id in sorted(trees["version_id"].unique().to_pylist())
-        }
+        return load_forests(self.trees, {version.version_id: version.input_names for version in versions if version})
 
 
 class ModelStore:
@@ -170,13 +165,19 @@ def tree_rows(spark: SparkSession, forest: Forest, version_id: int = 0) -> DataF
     )
 
 
-def fetch_trees(trees: DataFrame) -> pa.Table:
-    """Rows of the tree table in tree order. Fails rather than fetch more than a registry can sensibly hold."""
-    fetched = trees.limit(SMALL_ROWS + 1).toArrow()
-    if fetched.num_rows > SMALL_ROWS:
-        raise ValueError(f"Expected at most {SMALL_ROWS} trees.")
-    return fetched.sort_by([("tree_no", "ascending"), ("tree_id", "ascending")])
+def load_forests(trees: DataFrame, signatures: Mapping[int, Sequence[str]]) -> dict[int, Forest]:
+    """The forests that a tree table holds of the versions in `signatures`, which gives each one's input names."""
+    wanted = trees.where(F.col("version_id").isin(list(signatures)))
+    nodes = wanted.selectExpr("version_id", "tree_no", "tree_id", "posexplode(nodes) AS (position, node)")
+    return collect_forests(nodes.selectExpr("* EXCEPT (node)", "node.*"), signatures)
 
 
-def forest_of(trees: pa.Table, input_names: Iterable[str]) -> Forest:
-    return Forest.from_nodes(trees["nodes"].combine_chunks(), tuple(input_names))
+def collect_forests(nodes: DataFrame, signatures: Mapping[int, Sequence[str]]) -> dict[int, Forest]:
+    """Forests by `version_id` from one row per node. Fails rather than fetch more nodes than may be broadcast."""
+    order = [(column, "ascending") for column in ("version_id", "tree_no", "tree_id", "position")]
+    fetched = fetch_small(nodes, MAX_NODES).sort_by(order)
+    owners = fetched["version_id"]
+    return {
+        version_id: Forest.from_nodes(fetched.filter(pc.equal(owners, version_id)), signatures[version_id])
+        for version_id in owners.unique().to_pylist()
+    }

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import json
+import threading
 from collections.abc import Mapping, Sequence
 from urllib.parse import unquote
 
@@ -36,6 +37,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, schema_name: str):
         self.spark = spark
         self.schema_name = schema_name
+        self._creating = threading.Lock()
         self._schema = ".".join(map(quoted, schema_name.split(".")))
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
         self.folder = Folder(spark, unquote(spark.catalog.getDatabase(self._schema).locationUri))
@@ -71,37 +73,40 @@ class Warehouse:
         return self.spark.table(self.name(table))
 
     def save_partition(
-        self, table: str, rows: DataFrame, partition: Mapping[str, int], split_by: Sequence[str] = ()
+        self, table: str, rows: DataFrame, partition: Mapping[str, int], split_by: str | None = None
     ) -> None:
         """Add `rows` to a table as the numbered partition, such as one micro-batch or one trial.
 
-        Saving the same partition again replaces it, which makes retries harmless. `split_by` names columns of `rows`
-        that divide the partition further. Writers of one table must take turns.
+        Readers see the partition once it is complete. Saving it again replaces it, which makes retries harmless.
+        `split_by` names a date or number column that divides the partition further.
         """
-        if split_by:
-            rows = rows.select(*(column for column in rows.columns if column not in split_by), *split_by)
-        if not self.has_table(table):
-            columns = ", ".join([_columns(rows.schema), *(f"{quoted(key)} bigint" for key in partition)])
-            definition = f"({columns}) USING parquet PARTITIONED BY ({listed([*partition, *split_by])})"
-            (self.folder / table).write_note("_definition", definition)
-            self._create(table, definition, self.folder / table)
-        target = ", ".join([*(f"{key} = {number}" for key, number in partition.items()), *split_by])
-        rows.sparkSession.sql(
-            f"INSERT OVERWRITE TABLE IDENTIFIER(:table) PARTITION ({target}) SELECT * FROM {{rows}}",
-            args={"table": self.name(table)},
-            rows=rows,
-        )
+        splits = [split_by] if split_by else []
+        with self._creating:
+            if not self.has_table(table):
+                columns = ", ".join([_columns(rows.schema), *(f"{quoted(key)} bigint" for key in partition)])
+                definition = f"({columns}) USING parquet PARTITIONED BY ({listed([*partition, *splits])})"
+                (self.folder / table).write_note("_definition", definition)
+                self._create(table, definition, self.folder / table)
+
+        keys = [f"{key}={number}" for key, number in partition.items()]
+        folder = self.folder / table / "/".join(keys)
+        rows.write.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", splits)
+        written = [[*keys, part] for part in folder.names(f"{split_by}=*")] if split_by else [keys]
+        if written:
+            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(map(_partition, written))}")
 
     def save_view(self, view: str, query: str) -> None:
         self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
 
     def _generation(self, table: str) -> int:
         """The number of the write that readers see: the one the catalog points at, else the last that was completed."""
-        slot = "slot_*"
-        if self.spark.catalog.tableExists(self.name(table)):
-            [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()
-            slot = json.loads(description)["location"].rsplit("/", 1)[1]
-        return max(map(int, (self.folder / table).names(f"{slot}/_generation/*")), default=0)
+        if not self.spark.catalog.tableExists(self.name(table)):
+            return max(map(int, (self.folder / table).names("slot_*/_generation/*")), default=0)
+        [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()
+        slot = json.loads(description).get("location", "").rpartition("/")[2]
+        if marks := (self.folder / table).names(f"{slot}/_generation/*"):
+            return int(marks[0])
+        raise ValueError(f"{self.name(table)} was not made by save_table, so it is left alone.")
 
     def _slot(self, table: str, generation: int) -> Folder:
         return self.folder / table / f"slot_{generation % 2}"
@@ -133,3 +138,9 @@ class Warehouse:
 
 def _columns(schema: StructType) -> str:
     return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
+
+
+def _partition(folder_names: Sequence[str]) -> str:
+    """The SQL clause for the partition that lies in nested `key=value` folders."""
+    pairs = (name.split("=") for name in folder_names)
+    return f"PARTITION ({', '.join(f'{quoted(key)} = {literal(value)}' for key, value in pairs)})"

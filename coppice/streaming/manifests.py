@@ -1,4 +1,4 @@
-"""Load manifest lines as they are delivered. The stream needs no state and no shuffle."""
+"""Load and score manifest lines as they are delivered. Every line stands alone, so these streams need no state."""
 
 from __future__ import annotations
 
@@ -8,12 +8,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.jobs.features import FEATURES, RAW, REJECTS
+from coppice.jobs.scoring import Model
 from coppice.operators.features import build_features
 from coppice.runtime import cached, concurrently, spread
 from coppice.sources.manifests import good_records, parse_lines, rejected_lines
 from coppice.sources.warehouse import Warehouse
 from coppice.streaming.common import start
 
+ARRIVAL_PREDICTIONS = "arrival_predictions"
+
 
 def start_manifest_loading(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
     """Append each good record to the raw and feature tables, with its `line_id` and `file_name`.
@@ -30,3 +33,15 @@ def start_manifest_loading(lines: DataFrame, warehouse: Warehouse, every: str |
             concurrently(warehouse.spark, [partial(save, table, rows) for table, rows in additions.items()])
 
     return start(lines, warehouse, "manifest_loading", save_batch, every)
+
+
+def start_manifest_scoring(
+    lines: DataFrame, warehouse: Warehouse, model: Model, every: str | None = None
+) -> StreamingQuery:
+    """Score each delivered record that is complete at once, instead of waiting for the next bulk run."""
+
+    def save_batch(batch: DataFrame, batch_id: int) -> None:
+        features = build_features(good_records(parse_lines(spread(batch))))
+        warehouse.save_partition(ARRIVAL_PREDICTIONS, model.score(features), {"batch_id": batch_id})
+
+    return start(lines, warehouse, ARRIVAL_PREDICTIONS, save_batch, every)

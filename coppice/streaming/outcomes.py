@@ -46,7 +46,7 @@ def start_outcome_metrics(
         with cached(batch):
             arrived = collect_small(batch.select("is_report", "day").distinct())
             by_day = batch.repartitionByRange("day", "request_id", "outcome_id")
-            warehouse.save_partition(EVENTS, by_day, {"batch_id": batch_id}, split_by=["day"])
+            warehouse.save_partition(EVENTS, by_day, {"batch_id": batch_id}, split_by="day")
         request_days = {day for _, day in arrived}
         request_days |= {day - delay for is_report, day in arrived if is_report for delay in _REPORT_DELAYS}
         report_days = {day + delay for day in request_days for delay in _REPORT_DELAYS}

@@ -58,8 +58,9 @@ def walk_forest(trees, inputs):
 
 def forest_from(trees, input_names=INPUT_NAMES):
     """A `Forest` from lists of node dicts."""
-    node_type = pa.struct(to_arrow_schema(StructType.fromDDL(NODE_COLUMNS)))
-    return Forest.from_nodes(pa.array(trees, pa.list_(node_type)), input_names)
+    nodes = [node | {"position": position} for tree in trees for position, node in enumerate(tree)]
+    schema = to_arrow_schema(StructType.fromDDL(f"position int, {NODE_COLUMNS}"))
+    return Forest.from_nodes(pa.Table.from_pylist(nodes, schema), input_names)
 
 
 def table_of(spark, table, rows):

@@ -63,7 +63,7 @@ def test_forests_with_different_signatures_share_a_pass(complete):
 def test_oversized_and_mismatched_forests_are_refused(complete, monkeypatch):
     with pytest.raises(ValueError, match="not in the model's signature"):
         forest_from(random_trees(5, 4), ["age"])
-    monkeypatch.setattr(scoring, "MAX_BROADCAST_NODES", 10)
+    monkeypatch.setattr(scoring, "MAX_NODES", 10)
     with pytest.raises(ValueError, match="too large to broadcast"):
         scoring.predict(forest_from(random_trees(5, 4)), complete)
 

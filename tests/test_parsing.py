@@ -113,3 +113,9 @@ def test_of_a_repeated_member_the_last_number_counts(spark):
     text = json.dumps(dict.fromkeys(INPUT_NAMES, 1))[:-1] + ',"age":7,"age":"x"}'
     row = check_payloads(table_of(spark, "scoring_requests", [{"payload": text}])).first()
     assert (row.problem, row.age) == (None, 7.0)
+
+
+def test_files_can_be_read_by_another_schema(spark, tmp_path):
+    (tmp_path / "ports.csv").write_text('Code,Fee\nC,1.5\n"Q, north",NA\nS,free\n,2\n')
+    rows = ingest_csv(spark, str(tmp_path), {"code": "string", "harbour fee": "double"}).collect()
+    assert sorted(rows) == [("C", 1.5), ("Q, north", None)]

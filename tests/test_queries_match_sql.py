@@ -1,5 +1,6 @@
 """Every query whose result SQL can state gives that result, on ordinary, awkward and empty tables."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
@@ -16,31 +17,36 @@ def stated_queries():
         for constant, sql in vars(statements).items():
             query = getattr(module, constant.lower(), None)
             if constant.isupper() and getattr(query, "__module__", None) == module.__name__:
-                yield pytest.param(query, sql, id=query.__name__)
+                yield query, sql
 
 
-QUERIES = list(stated_queries())
-MODEL_QUERIES = [case for case in QUERIES if "environments" in case.values[1] or "model_versions" in case.values[1]]
+CASES = [
+    pytest.param(query, sql, tables, id=f"{query.__name__}-{tables.removesuffix('_dir')}")
+    for query, sql in stated_queries()
+    for tables in ("small_dir", "awkward_dir", "no_rows_dir", "no_models_dir")
+    if tables != "no_models_dir" or "environments" in sql or "model_versions" in sql
+]
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_ordinary_tables(spark, small_dir, query, sql):
-    assert_same_rows(query(spark, small_dir), run_sql(sql, small_dir))
+@pytest.fixture(scope="module")
+def results(spark, request):
+    """The results of all selected cases. They are computed side by side, since each alone leaves most cores idle."""
 
+    def run(query, tables, data_dir):
+        session = spark.newSession()
+        session.conf.set("spark.sql.adaptive.coalescePartitions.enabled", tables != "awkward_dir")
+        return query(session, data_dir).toArrow()
 
-@pytest.mark.usefixtures("many_slices")
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_on_awkward_tables(spark, awkward_dir, query, sql):
-    expected = run_sql(sql, awkward_dir)
-    assert expected.num_rows
-    assert_same_rows(query(spark, awkward_dir), expected)
+    selected = [item.callspec.params for item in request.session.items if item.module is request.module]
+    with ThreadPoolExecutor(4) as pool:
+        return {
+            (query, tables): pool.submit(run, query, tables, request.getfixturevalue(tables))
+            for query, _, tables in (case.values() for case in selected)
+        }
 
 
-@pytest.mark.parametrize(("query", "sql"), QUERIES)
-def test_without_rows(spark, no_rows_dir, query, sql):
-    assert_same_rows(query(spark, no_rows_dir), run_sql(sql, no_rows_dir))
-
-
-@pytest.mark.parametrize(("query", "sql"), MODEL_QUERIES)
-def test_without_models(spark, no_models_dir, query, sql):
-    assert_same_rows(query(spark, no_models_dir), run_sql(sql, no_models_dir))
+@pytest.mark.parametrize(("query", "sql", "tables"), CASES)
+def test_query_matches_its_sql(request, results, query, sql, tables):
+    expected = run_sql(sql, request.getfixturevalue(tables))
+    assert expected.num_rows or tables.startswith("no_")
+    assert_same_rows(results[query, tables].result(), expected)

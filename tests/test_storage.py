@@ -67,7 +67,7 @@ def test_a_stop_before_the_switch_does_not_endanger_the_table_in_use(spark, ware
 def test_saving_a_partition_again_replaces_only_it(spark, warehouse):
     def save(batch_id, *bounds):
         rows = spark.range(*bounds).selectExpr("int(id % 2) AS parity", "id")
-        warehouse.save_partition("log", rows, {"batch_id": batch_id}, split_by=["parity"])
+        warehouse.save_partition("log", rows, {"batch_id": batch_id}, split_by="parity")
 
     save(0, 0)
     forget_catalog(warehouse)
@@ -133,3 +133,10 @@ def test_a_cluster_must_name_its_shared_folder():
 
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):
         runtime.shared_folder(Cluster())
+
+
+def test_a_table_made_by_someone_else_is_left_alone(spark, warehouse):
+    spark.range(3).write.saveAsTable(warehouse.name("numbers"))
+    with pytest.raises(ValueError, match="left alone"):
+        warehouse.save_table("numbers", spark.range(9).toDF("other"))
+    assert ids(warehouse.load_table("numbers")) == [0, 1, 2]
