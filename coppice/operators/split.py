@@ -86,12 +86,13 @@ def share_places(class_sizes: Mapping[int, int], share: float) -> dict[int, int]
 def deal_folds(
     df: DataFrame, folds: int, label: str = "label", key: str = "passenger_id", seed: int = SEED
 ) -> DataFrame:
-    """Add `fold_no` by dealing each class's rows, in split order, to folds 1, 2 and so on in turn."""
-    distinct = df.groupBy(df.columns).agg(F.count("*").alias("copies"))
-    ranked = running_totals(distinct.withColumn("order", _full_order(df, key, seed)), [label], "order", ["copies"])
-    places = F.sequence(F.col("copies_through") - F.col("copies"), F.col("copies_through") - 1)
-    dealt = ranked.select(*df.columns, F.explode(places).alias("place"))
-    return dealt.select(*df.columns, (F.col("place") % folds + 1).cast("int").alias("fold_no"))
+    """Add `fold_no` by dealing each class's rows, in split order, to folds 1, 2 and so on in turn.
+
+    `key` is meant to be unique. Rows of a class that do share one stay together, so that none trains on its twin.
+    """
+    keyed = df.withColumns({"order": _key_order(key, seed), "rows": F.lit(1)})
+    ranked = running_totals(keyed, [label], "order", ["rows"])
+    return ranked.selectExpr(*map(quoted, df.columns), f"int((rows_through - 1) % {folds}) + 1 AS fold_no")
 
 
 class _Cut(NamedTuple):
@@ -171,10 +172,14 @@ def _digest(key: str, seed: int) -> Column:
     return F.expr(f"md5('{seed}:' || string({quoted(key)}))")
 
 
+def _key_order(key: str, seed: int) -> Column:
+    """The digest and then the key, as hexadecimal text. Flipping the sign bit makes negative keys sort first."""
+    return F.concat(_digest(key, seed), F.expr(f"lower(lpad(hex(bigint({quoted(key)}) ^ shiftleft(1L, 63)), 16, '0'))"))
+
+
 def _full_order(df: DataFrame, key: str, seed: int) -> Column:
-    """The digest, then the key, then the row's content, as hexadecimal text that only identical rows share."""
-    unsigned_key = F.expr(f"lower(lpad(hex(bigint({quoted(key)}) ^ shiftleft(1L, 63)), 16, '0'))")
-    return F.concat(_digest(key, seed), unsigned_key, F.expr(f"md5(to_json(struct({listed(sorted(df.columns))})))"))
+    """The same, continued by the row's content, so that only identical rows tie."""
+    return F.concat(_key_order(key, seed), F.expr(f"md5(to_json(struct({listed(sorted(df.columns))})))"))
 
 
 def _per_class(label: str, texts: Mapping[int, str], otherwise: str | None = None) -> Column:

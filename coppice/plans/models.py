@@ -150,6 +150,7 @@ def shapley_explanations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def production_model(spark: SparkSession, data_dir: str) -> Model | None:
+    """The model that the environment 'prod' uses, if it has one."""
     environment = read_environments(spark, data_dir).get(PRODUCTION)
     return environment and load_models(Registry.read(spark, data_dir), [environment]).get(PRODUCTION)
 

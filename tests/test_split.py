@@ -68,8 +68,8 @@ def test_shares_are_nested(spark):
 
 
 @pytest.mark.usefixtures("many_slices")
-def test_folds_are_dealt_in_turn(spark):
+def test_folds_are_dealt_in_turn_and_twins_stay_together(spark):
     rows = [(key, int(key % 3 == 0), None) for key in range(503)] + [(5, 0, None)] * 12
     dealt = deal_folds(local_frame(spark, rows, SCHEMA), 5)
-    expected = [(key, place % 5 + 1) for label in (0, 1) for place, key in enumerate(in_split_order(rows, label))]
-    assert sorted(map(tuple, dealt.select("passenger_id", "fold_no").collect())) == sorted(expected)
+    fold_of = {key: place % 5 + 1 for label in (0, 1) for place, key in enumerate(in_split_order(rows, label))}
+    assert sorted(dealt.select("passenger_id", "fold_no").collect()) == sorted((key, fold_of[key]) for key, *_ in rows)
