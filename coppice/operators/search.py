@@ -1,8 +1,8 @@
 """Search for a good forest setting.
 
-All three parts of a setting only say where growth stops. So the trials of a search share one fit of the setting that
-covers them all, and each trial's forest is cut from it (see `Forest.cut`). Thirty trials read the training rows no
-more often than one does.
+All three parts of a setting only say where growth stops. So the trials of a search share one fit that covers them all,
+and each trial's forest, with exactly its own setting, is cut from that (see `Forest.cut`). Thirty trials read the
+training rows no more often than one does.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from coppice.config import SEARCH_SPACE, SEED, Setting, Trial
 from coppice.forest import Forest
 from coppice.operators.scoring import evaluate
 from coppice.operators.split import SplitOrder
-from coppice.operators.training import train_forest
+from coppice.operators.training import grow_forest
 from coppice.runtime import cached, collect_small, concurrently
 from coppice.sources.experiments import TrialLog
 
@@ -55,7 +55,7 @@ def tune(
     finished = log.trials() if log else []
     grown = log.saved_forest() if log else None
     if grown is None:
-        grown = train_forest(train, Setting.covering(settings.values()), seed=seed)
+        grown = grow_forest(train, settings.values(), seed)
         if log:
             log.save_forest(grown)
 
@@ -76,7 +76,7 @@ def tune_adaptively(
 ) -> Search:
     """Start with `RANDOM_START` random trials, then pick each wave of settings from the scores so far."""
     budget = min(max_evals, len(space))
-    grown = train_forest(train, Setting.covering(space), seed=seed)
+    grown = grow_forest(train, space, seed)
     trials: list[Trial] = []
     wave = draw_settings(space, min(RANDOM_START, budget), seed)
     with cached(holdout) as rows:
@@ -93,7 +93,7 @@ def tune_by_halving(train: DataFrame, holdout: DataFrame) -> list[tuple[int, Sea
         for entrants, share in HALVING_STAGES:
             settings = sorted(settings[:entrants])
             part, fit_rows = order.first_share(share)
-            grown = train_forest(part, Setting.covering(settings))
+            grown = grow_forest(part, settings)
             trials = score_settings(grown, dict(enumerate(settings, start=1)), rows)
             stages.append((fit_rows, Search(trials, grown)))
             settings = [trial.setting for trial in ranked(trials)]

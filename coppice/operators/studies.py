@@ -62,7 +62,7 @@ def eliminate_inputs(split: Split, step: int = INPUTS_DROPPED_PER_FIT, setting:
     binned = BinnedRows(split.train) if split.train_rows else None
     while inputs and binned:
         fit_no = len(forests) + 1
-        forests[fit_no] = binned.fit(setting, inputs)
+        forests[fit_no] = binned.fit([setting], inputs)
         rankings[fit_no] = _ranked_inputs(spark, forests[fit_no])
         kept = {name for name, _ in rankings[fit_no][:-step]}
         inputs = [name for name in inputs if name in kept]

@@ -8,7 +8,7 @@ read twice per fit instead of once per tree level, and what MLlib iterates over
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from functools import partial
 
 import numpy as np
@@ -55,7 +55,12 @@ def train_forest(
 
     The same rows and seed give the same forest, however the rows are laid out.
     """
-    return BinnedRows(train, input_names).fit(setting, seed=seed)
+    return BinnedRows(train, input_names).fit([setting], seed=seed)
+
+
+def grow_forest(train: DataFrame, settings: Collection[Setting], seed: int = SEED) -> Forest:
+    """Fit the smallest forest that can be cut back to each of `settings`."""
+    return BinnedRows(train).fit(settings, seed=seed)
 
 
 class BinnedRows:
@@ -67,19 +72,21 @@ class BinnedRows:
             raise NothingToTrainOn("There are no rows to train on.")
         self.cells = checkpointed(_with_bins(train, self.edges).groupBy("label", "bins").agg(*named(rows="count(*)")))
 
-    def fit(self, setting: Setting, input_names: Sequence[str] | None = None, seed: int = SEED) -> Forest:
-        """Fit a forest on all inputs, or on some of them."""
+    def fit(self, settings: Collection[Setting], input_names: Sequence[str] | None = None, seed: int = SEED) -> Forest:
+        """Fit a forest on all inputs or on some. Each tree grows as deep as the deepest setting that includes it."""
         spark, input_names = self.cells.sparkSession, list(input_names or self.edges)
-        blocks = self.blocks(input_names)
-
-        # Trees are independent, and several small fits at once keep the statistics of each task within its CPU cache.
+        blocks, covering = self.blocks(input_names), Setting.covering(settings)
         folder = scratch_folder(spark, "fit").discard_at_exit()
-        numbers = range(setting.n_estimators)
-        groups = [numbers[first : first + _TREES_PER_FIT] for first in numbers[::_TREES_PER_FIT]]
-        fits = [partial(_fit_trees, blocks, trees, setting.max_depth, seed, folder) for trees in groups]
-        concurrently(spark, fits)
+
+        def fit_group(first: int) -> None:
+            trees = range(first, min(first + _TREES_PER_FIT, covering.n_estimators))
+            depth = max(setting.max_depth for setting in settings if setting.n_estimators > first)
+            _fit_trees(blocks, trees, depth, seed, folder)
+
+        # Trees are independent. Fitted in groups side by side, they give each task fewer statistics to hold and send.
+        concurrently(spark, [partial(fit_group, first) for first in range(0, covering.n_estimators, _TREES_PER_FIT)])
         # MLlib has no smallest splittable node, so that part of the setting is applied to the grown trees.
-        return _read_forest(spark, folder, {name: self.edges[name] for name in input_names}).cut(setting)
+        return _read_forest(spark, folder, {name: self.edges[name] for name in input_names}).cut(covering)
 
     def blocks(self, input_names: Sequence[str]) -> DataFrame:
         """What the bootstrap draws from: like rows in blocks whose `weight` is at most 1 in `MIN_BLOCKS` of all rows.
@@ -146,6 +153,8 @@ def _fit_trees(blocks: DataFrame, trees: range, max_depth: int, seed: int, folde
         bootstrap=True,
         maxBins=MAX_BINS,
         weightCol="weight",
+        cacheNodeIds=True,
+        checkpointInterval=-1,
         seed=stable_id(seed, trees.start) % 2**31,
     )
     classifier.fit(blocks.withMetadata("label", _TWO_CLASSES)).save((folder / f"from_{trees.start}").path)

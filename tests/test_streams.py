@@ -58,6 +58,15 @@ def run_with_stops(inbox, warehouse, start):
             forget_catalog(warehouse)
 
 
+@pytest.fixture(autouse=True)
+def few_state_stores(spark):
+    """Every batch commits one state store per partition, which is most of the time that these tests take."""
+    usual = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "3")
+    yield
+    spark.conf.set("spark.sql.shuffle.partitions", usual)
+
+
 @pytest.fixture
 def requests(spark, tmp_path):
     return Inbox(spark, tmp_path, "scoring_requests", "request_outcomes")

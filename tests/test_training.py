@@ -8,7 +8,7 @@ from coppice.config import SEARCH_SPACE, Setting, Trial
 from coppice.operators import search
 from coppice.operators.features import INPUT_NAMES, assemble
 from coppice.operators.scoring import predict
-from coppice.operators.training import MAX_BINS, BinnedRows, NothingToTrainOn, train_forest
+from coppice.operators.training import MAX_BINS, BinnedRows, NothingToTrainOn, grow_forest, train_forest
 from coppice.plans import training
 from coppice.plans.splits import passenger_holdout
 from coppice.sources.experiments import TrialLog
@@ -48,6 +48,18 @@ def test_a_forest_keeps_its_setting_and_ignores_the_layout(split):
     assert train_forest(split.train.repartition(5), Setting(30, 4, 60)).to_nodes() == forest.to_nodes()
 
 
+def test_one_fit_serves_several_settings_as_well_as_their_own_fits(split):
+    settings = [Setting(20, 6, 2), Setting(70, 3, 10)]
+    grown = grow_forest(split.train, settings)
+    depths = np.maximum.reduceat(grown.depth, grown.starts[:-1])
+    assert (len(depths), depths[:20].max(), depths[50:].max()) == (70, 6, 3)
+    for setting in settings:
+        cut, own = grown.cut(setting), train_forest(split.train, setting)
+        assert (cut.tree_count, cut.depth.max()) == (own.tree_count, own.depth.max()) == setting[:2]
+        cut_auc, own_auc = (auc_of(predict(forest, split.test).collect()) for forest in (cut, own))
+        assert cut_auc == pytest.approx(own_auc, abs=0.02)
+
+
 def test_blocks_account_for_every_row_of_a_table_with_a_hot_row(split):
     hot_id = split.train.first().passenger_id
     copies = F.when(F.col("passenger_id") == hot_id, 20_000).otherwise(50)
@@ -55,7 +67,7 @@ def test_blocks_account_for_every_row_of_a_table_with_a_hot_row(split):
     weights = column(binned.blocks(INPUT_NAMES), "weight")
     assert sum(weights) == binned.row_count == 50 * (split.train_rows - 1) + 20_000
     assert max(weights) == 6 and max(map(len, binned.edges.values())) <= MAX_BINS
-    assert auc_of(predict(binned.fit(Setting(20, 5, 2)), split.test).collect()) > 0.8
+    assert auc_of(predict(binned.fit([Setting(20, 5, 2)]), split.test).collect()) > 0.8
 
 
 def test_one_class_gives_a_constant_and_no_rows_an_error(split):
@@ -84,7 +96,7 @@ def test_a_stopped_search_runs_only_what_is_left(split, warehouse, monkeypatch):
         return score_settings(grown, settings, rows)
 
     monkeypatch.setattr(search, "score_settings", watched)
-    monkeypatch.setattr(search, "train_forest", lambda *_, **__: pytest.fail("The forest was fitted again."))
+    monkeypatch.setattr(search, "grow_forest", lambda *_: pytest.fail("The forest was fitted again."))
     log = TrialLog(warehouse, "experiment", "run")
     result = search.tune(split.train, split.test, SMALL_SPACE, 5, log)
     assert sorted(scored) == [4, 5]
