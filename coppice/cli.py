@@ -11,13 +11,14 @@ from importlib import import_module
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.config import PRESETS, Environment
+from coppice.errors import JobError, NotFound
 from coppice.jobs.deployment import run_deployment_job
 from coppice.jobs.features import run_feature_job
 from coppice.jobs.retraining import run_retraining
 from coppice.jobs.scoring import run_scoring_job
 from coppice.jobs.training import run_training_job
 from coppice.jobs.upserts import run_refresh_job
-from coppice.jobs.validation import GateFailed, run_validation_job
+from coppice.jobs.validation import run_validation_job
 from coppice.session import build_session
 from coppice.sources.manifests import read_manifest_files
 from coppice.sources.tables import read_environments, read_table, stream_table
@@ -58,7 +59,7 @@ def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -
             _report(spark, args)
         else:
             _run_job(spark, _environment(spark, args), args).show(truncate=False)
-    except (GateFailed, LookupError) as problem:
+    except JobError as problem:
         log.error("%s", problem)
         return 1
     return 0
@@ -84,7 +85,7 @@ def _environment(spark: SparkSession, args: argparse.Namespace) -> Environment:
     presets = {name: Environment.preset(name) for name in PRESETS}
     known = read_environments(spark, args.config_dir) if args.config_dir else presets
     if args.environment not in known:
-        raise LookupError(f"There is no environment {args.environment!r}; choose from {', '.join(known)}.")
+        raise NotFound(f"There is no environment {args.environment!r}; choose from {', '.join(known)}.")
     return known[args.environment]
 
 
@@ -117,7 +118,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> None:
     try:
         query = getattr(import_module(f"coppice.plans.{module}"), function)
     except (ImportError, AttributeError):
-        raise LookupError(f"There is no query {args.query!r} in coppice.plans.") from None
+        raise NotFound(f"There is no query {args.query!r} in coppice.plans.") from None
     result = query(spark, args.data_dir)
     if args.output:
         result.write.parquet(args.output)

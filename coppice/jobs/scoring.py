@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.config import Environment
+from coppice.errors import NotFound
 from coppice.forest import Forest
 from coppice.jobs.deployment import choose_version, pinned_to
 from coppice.jobs.features import FEATURES, report_incomplete
@@ -56,10 +57,10 @@ def save_predictions(warehouse: Warehouse, features: DataFrame, model: Model) ->
 
 
 def load_model(registry: Registry, environment: Environment) -> Model:
-    """The model that the environment uses; `LookupError` if it has no version or that version's trees are gone."""
+    """The model that the environment uses; `NotFound` if it has no version or that version's trees are gone."""
     if model := load_models(registry, [environment]).get(environment.env_name):
         return model
-    raise LookupError(f"Environment {environment.env_name} has no version of {environment.model_name} to score with.")
+    raise NotFound(f"Environment {environment.env_name} has no version of {environment.model_name} to score with.")
 
 
 def load_models(registry: Registry, environments: Iterable[Environment]) -> dict[str, Model]:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -36,12 +38,11 @@ def upsert_predictions(warehouse: Warehouse, changes: DataFrame, model: Model) -
     """
     features = warehouse.load_table(FEATURES)
     predictions = warehouse.load_table(PREDICTIONS).withColumn("rescored", F.lit(False))
-    deciding = materialize(deciding_changes(changes))
-    upserts = deciding.where("NOT deleted")
 
     # Saved, these small tables have a known size, so Spark can broadcast them and leave the large ones unshuffled.
-    same_inputs = features.drop("label").join(upserts, ["passenger_id", *model.forest.input_names])
-    relabelled = materialize(same_inputs.select("passenger_id", "label"))
+    deciding = materialize(deciding_changes(changes))
+    upserts = deciding.where("NOT deleted")
+    relabelled = materialize(_with_same_inputs(features, upserts, model.forest.input_names))
 
     untouched = predictions.join(deciding, "passenger_id", "left_anti")
     carried_over = predictions.drop("label").join(relabelled, "passenger_id")
@@ -49,3 +50,10 @@ def upsert_predictions(warehouse: Warehouse, changes: DataFrame, model: Model) -
     refreshed = warehouse.save_table(PREDICTIONS, untouched.unionByName(carried_over).unionByName(rescored))
     warehouse.save_table(FEATURES, apply_changes(features, deciding))
     return refreshed
+
+
+def _with_same_inputs(features: DataFrame, upserts: DataFrame, input_names: Sequence[str]) -> DataFrame:
+    """Id and new label of the upserts whose score can be kept. An id that was listed twice has no one score to keep."""
+    same = " AND ".join(f"old.{name} <=> new.{name}" for name in input_names)
+    compared = features.alias("old").join(upserts.alias("new"), "passenger_id").groupBy("passenger_id", "new.label")
+    return compared.agg(F.expr(f"count(*) = 1 AND bool_and({same}) AS kept")).where("kept").drop("kept")

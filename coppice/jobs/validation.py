@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.config import Environment
+from coppice.errors import GateFailed, NotFound
 from coppice.jobs.features import FEATURES
 from coppice.operators.gate import gate_report, thresholds
 from coppice.operators.scoring import evaluate
@@ -21,20 +22,16 @@ log = logging.getLogger(__name__)
 REPORT = "validation_report"
 
 
-class GateFailed(ValueError):
-    """The newest version misses at least one acceptance threshold."""
-
-
 def run_validation_job(spark: SparkSession, environment: Environment) -> DataFrame:
     """Gate the newest version in the environment's own schema and return the saved report.
 
-    Raises `GateFailed` when it falls short, after saving the report, and `LookupError` when there is nothing to test.
+    Raises `GateFailed` when it falls short, after saving the report, and `NotFound` when there is nothing to test.
     """
     warehouse = Warehouse(spark, environment.schema_name)
     report = validate_and_promote(ModelStore(warehouse), warehouse.load_table(FEATURES), [environment])
     lines = collect_small(report)
     if not lines:
-        raise LookupError(f"{environment.model_name} has no version with saved trees to validate.")
+        raise NotFound(f"{environment.model_name} has no version with saved trees to validate.")
     if missed := [f"{line.metric} {line.metric_value} < {line.threshold}" for line in lines if not line.passed]:
         raise GateFailed(f"{environment.model_name} version {lines[0].model_version} failed: {'; '.join(missed)}.")
     return report

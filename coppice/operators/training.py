@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.config import DEFAULT_SETTING, SEED, Setting
+from coppice.errors import NothingToTrainOn
 from coppice.forest import Forest
 from coppice.functions.sql_text import named
 from coppice.operators.features import INPUT_NAMES, input_array
@@ -44,10 +45,6 @@ _SAVED_NODES = """
     >"""
 
 
-class NothingToTrainOn(ValueError):
-    """The training side has no rows."""
-
-
 def train_forest(
     train: DataFrame, setting: Setting = DEFAULT_SETTING, input_names: Sequence[str] = INPUT_NAMES, seed: int = SEED
 ) -> Forest:

@@ -26,7 +26,7 @@ SELECT request_id, endpoint_name, model_version, score_status, prediction, proba
 STREAM_ENDPOINT_TRAFFIC = f"""
 WITH {REQUEST_VIEWS}
 SELECT coalesce(endpoint_name, '(none)') AS endpoint_name,
-    to_timestamp(floor(epoch(requested_at) / 3600) * 3600) AS hour_start, count(*) AS request_count,
+    date_trunc('hour', make_timestamp(epoch_us(requested_at))) AS hour_start, count(*) AS request_count,
     count(*) FILTER (NOT is_valid) AS invalid_count,
     count(*) FILTER (received_at > requested_at + INTERVAL 10 MINUTE) AS late_count,
     count(DISTINCT caller_id) AS caller_count

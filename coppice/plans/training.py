@@ -9,10 +9,10 @@ from dataclasses import replace
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.config import DEFAULT_SETTING, METRICS, SEED, SETTING_COLUMNS, Environment
+from coppice.errors import GateFailed, NothingToTrainOn
 from coppice.jobs.features import FEATURES
 from coppice.jobs.retraining import retraining_summary, run_retraining
 from coppice.jobs.training import run_training_job
-from coppice.jobs.validation import GateFailed
 from coppice.operators import search, studies, training
 from coppice.operators.features import INPUT_NAMES, usable_rows
 from coppice.operators.metrics import metrics_report
@@ -38,7 +38,7 @@ def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse.save_table(FEATURES, spread(passenger_features(spark, data_dir)))
     try:
         return run_training_job(spark, warehouse.schema_name, "survival", MODEL_NAME).drop("model_version")
-    except training.NothingToTrainOn:
+    except NothingToTrainOn:
         return local_frame(spark, [], PREDICTION_SCHEMA)
 
 
@@ -51,7 +51,7 @@ def daily_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
         except GateFailed as failure:
             log.warning("%s", failure)
             return retraining_summary(spark, environment)
-        except training.NothingToTrainOn as failure:
+        except NothingToTrainOn as failure:
             log.warning("%s", failure)
     schema = (
         "metric string, model_version string, metric_value double, threshold double, passed boolean, promoted boolean, "

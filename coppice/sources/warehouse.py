@@ -10,6 +10,7 @@ from urllib.parse import unquote
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from coppice.errors import NotFound
 from coppice.functions.sql_text import listed, literal, quoted
 from coppice.runtime import local_frame, scratch_folder
 from coppice.sources.folders import Folder
@@ -52,7 +53,7 @@ class Warehouse:
     def load_table(self, table: str) -> DataFrame:
         """Scan a saved table by name."""
         if not self.has_table(table):
-            raise LookupError(f"There is no table {self.name(table)}.")
+            raise NotFound(f"There is no table {self.name(table)}.")
         self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 

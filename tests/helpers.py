@@ -85,7 +85,10 @@ def _in_order(table):
         times = [value.isoformat() for value in row.values() if hasattr(value, "isoformat")]
         return exact, times, [f"{value + 0.0:.6e}" for value in row.values() if isinstance(value, float)]
 
-    return sorted(table.to_pylist(), key=key)
+    def without_zone(field):
+        return field.with_type(pa.timestamp("us")) if pa.types.is_timestamp(field.type) else field
+
+    return sorted(table.cast(pa.schema(map(without_zone, table.schema))).to_pylist(), key=key)
 
 
 def _close(got, wanted):

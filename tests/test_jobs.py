@@ -7,12 +7,13 @@ import pytest
 
 from coppice import cli
 from coppice.config import METRICS, Criteria, Environment
+from coppice.errors import GateFailed, NotFound
 from coppice.jobs import retraining, training
 from coppice.jobs.deployment import ENDPOINTS, run_deployment_job
 from coppice.jobs.features import CORRELATIONS, FEATURES, INCOMPLETE, RAW, REJECTS, STATISTICS, run_feature_job
 from coppice.jobs.scoring import PREDICTIONS, run_scoring_job, score_with_saved_model
 from coppice.jobs.upserts import run_refresh_job, upsert_features
-from coppice.jobs.validation import REPORT, GateFailed, run_validation_job
+from coppice.jobs.validation import REPORT, run_validation_job
 from coppice.operators.features import INPUT_NAMES, build_features
 from coppice.plans.features import passenger_features
 from coppice.sources.experiments import TRIALS
@@ -60,7 +61,7 @@ def test_only_a_passing_version_becomes_champion(spark, warehouse, store, enviro
 
     assert set(column(run_validation_job(spark, environment), "promoted")) == {True}
     assert [version.is_champion for version in store.registry().newest_first("first")] == [True, False, False, False]
-    with pytest.raises(LookupError):
+    with pytest.raises(NotFound):
         run_validation_job(spark, replace(environment, model_name="unknown"))
 
 
@@ -86,7 +87,7 @@ def test_scoring_reports_who_is_left_out_and_checks_the_signature(spark, warehou
     assert sorted(everyone) == sorted(column(features, "passenger_id"))
     assert {row.model_version for row in predictions} == {"10"}
 
-    with pytest.raises(LookupError):
+    with pytest.raises(NotFound):
         run_scoring_job(spark, environment, "2")
     warehouse.save_table(FEATURES, features.drop("has_cabin"))
     with pytest.raises(ValueError, match="has_cabin"):
@@ -109,9 +110,11 @@ def test_a_refresh_scores_only_changed_inputs_with_the_same_version(spark, wareh
         3: {"age": 5.0},
         4: {"pclass": None},
         5: {"change_kind": "delete"},
+        6: {},
         9: {},
     }
-    raw = table_of(spark, "passengers", [record | {"passenger_id": key} for key in range(6)])
+    listed_twice = record | {"passenger_id": 6, "age": 70.0}
+    raw = table_of(spark, "passengers", [*(record | {"passenger_id": key} for key in range(7)), listed_twice])
     change = record | {"change_kind": "upsert", "changed_at": START}
     rows = [change | {"change_id": key, "passenger_id": key} | values for key, values in corrections.items()]
     changes = table_of(spark, "passenger_changes", rows)
@@ -120,7 +123,7 @@ def test_a_refresh_scores_only_changed_inputs_with_the_same_version(spark, wareh
 
     refreshed = run_refresh_job(spark, environment, changes).toArrow()
     rescored = dict(zip(refreshed["passenger_id"].to_pylist(), refreshed["rescored"].to_pylist()))
-    assert rescored == {0: False, 1: False, 2: False, 3: True, 9: True}
+    assert rescored == {0: False, 1: False, 2: False, 3: True, 6: True, 9: True}
     assert_same_rows(refreshed.drop("rescored"), run_scoring_job(spark, environment, "10"))
     merged_once = warehouse.load_table(FEATURES).toArrow()
     assert_same_rows(upsert_features(warehouse, changes), merged_once)

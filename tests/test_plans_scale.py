@@ -11,7 +11,7 @@ from coppice.plans import features, history, manifests, models, serving, splits,
 from coppice.runtime import spread
 from coppice.sources.manifests import good_records, parse_lines
 from coppice.sources.tables import read_table
-from tests.helpers import column
+from tests.helpers import assert_same_rows, column
 
 
 @pytest.fixture
@@ -115,3 +115,12 @@ def test_only_scans_that_leave_cores_idle_are_spread(large, small_dir):
     large.conf.set("spark.sql.files.maxPartitionBytes", "100")
     passengers = read_table(large, small_dir, "passengers")
     assert spread(passengers) is passengers
+
+
+@pytest.mark.parametrize("query", [history.roc_auc_by_version, history.roc_curve, splits.split_shared_tickets])
+def test_results_are_rebuilt_alike_after_all_shuffle_output_is_lost(large, small_dir, query):
+    result = query(large, small_dir)
+    before = result.toArrow()
+    engine = large.sparkContext._jsc.sc().env()
+    engine.mapOutputTracker().removeOutputsOnExecutor(engine.executorId())
+    assert_same_rows(result, before)

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from coppice import runtime
 from coppice.config import Setting
+from coppice.errors import NotFound
 from coppice.sources.registry import VERSIONS, ModelStore, Registry
 from coppice.sources.warehouse import Warehouse
 from tests.awkward_tables import random_tree
@@ -24,7 +25,7 @@ def test_a_schema_is_created_if_absent(spark):
     assert not spark.catalog.databaseExists("made_on_demand")
     Warehouse(spark, "spark_catalog.made_on_demand").save_table("numbers", spark.range(3))
     assert ids(spark.table("made_on_demand.numbers")) == [0, 1, 2]
-    with pytest.raises(LookupError):
+    with pytest.raises(NotFound):
         Warehouse(spark, "made_on_demand").load_table("absent")
 
 

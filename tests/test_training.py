@@ -5,10 +5,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from coppice.config import SEARCH_SPACE, Setting, Trial
+from coppice.errors import NothingToTrainOn
 from coppice.operators import search
 from coppice.operators.features import INPUT_NAMES, assemble
 from coppice.operators.scoring import predict
-from coppice.operators.training import MAX_BINS, BinnedRows, NothingToTrainOn, grow_forest, train_forest
+from coppice.operators.training import MAX_BINS, BinnedRows, grow_forest, train_forest
 from coppice.plans import training
 from coppice.plans.splits import passenger_holdout
 from coppice.sources.experiments import TrialLog
