@@ -130,15 +130,16 @@ class SplitOrder:
         order = self._digest
         cuts = {label: _locate(self._ranges[label], quota) for label, quota in quotas.items() if quota}
         cuts = self._narrow(cuts, order, _DIGEST_DIGITS)
-        if not all(cut.is_clean for cut in cuts.values()):
-            order = self._full_order
+        if shared_digests := [cut.prefix for cut in cuts.values() if not cut.is_clean]:
+            # A cut runs through rows that share a key. Only those are told apart by their content, which is costly.
+            order = F.when(order.isin(shared_digests), self._full_order).otherwise(order)
             cuts = self._narrow(cuts, order, _FULL_DIGITS)
         # No hexadecimal digit sorts after 'g', so this bound takes in everything that starts with the prefix.
         bounds = _per_class(self._label, {label: cut.prefix + "g" for label, cut in cuts.items()}, otherwise="")
         marked = self._df.withColumn("is_first", order < bounds)
         for cut in cuts.values():
             if not cut.is_clean:
-                marked = marked.where(order != cut.prefix).unionByName(self._divide_copies(cut))
+                marked = marked.where(order != cut.prefix).unionByName(self._divide_copies(order, cut))
         return marked
 
     def _narrow(self, cuts: dict[int, _Cut], order: Column, digits: int) -> dict[int, _Cut]:
@@ -161,9 +162,9 @@ class SplitOrder:
                 cuts = cuts | {label: _locate(ranges[label], cuts[label].rank) for label in prefixes}
         return cuts
 
-    def _divide_copies(self, cut: _Cut) -> DataFrame:
+    def _divide_copies(self, order: Column, cut: _Cut) -> DataFrame:
         """The cut runs through identical rows, which no comparison can tell apart; so number fresh copies of one."""
-        [row] = self._df.where(self._full_order == cut.prefix).take(1)
+        [row] = self._df.where(order == cut.prefix).take(1)
         values = [F.lit(row[field.name]).cast(field.dataType).alias(field.name) for field in self._df.schema]
         return self._df.sparkSession.range(cut.rows).select(*values, (F.col("id") < cut.rank).alias("is_first"))
 
