@@ -17,6 +17,11 @@ class Folder:
     def __truediv__(self, name: str) -> Folder:
         return Folder(self._spark, f"{self.path}/{name}")
 
+    def uri(self) -> str:
+        """The path with its scheme, so that it means the same outside Hadoop."""
+        file_system, path = self._resolve()
+        return file_system.makeQualified(path).toString()
+
     def create(self) -> Folder:
         file_system, path = self._resolve()
         file_system.mkdirs(path)
