@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterable, Iterator, Sequence
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -16,6 +16,24 @@ from coppice.llm.frames import ROW_BYTES
 SLICE_BYTES = 1 << 20
 _OUTPUT_BYTES = 4 << 20
 _ROWS_AT_ONCE = 128
+_INPUT_BYTES_SETTING, _INPUT_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+
+
+def limit_batches(spark: SparkSession) -> None:
+    """Have Spark send small Arrow batches, unless the session has chosen their size.
+
+    By default a batch holds ten thousand documents, and buffers of that size stay allocated on both sides.
+    """
+    if spark.conf.get(_INPUT_BYTES_SETTING, None) is None:
+        spark.conf.set(_INPUT_BYTES_SETTING, _INPUT_BYTES)
+
+
+def map_batches(
+    df: DataFrame, transform: Callable[[Iterator[pa.RecordBatch]], Iterable[pa.RecordBatch]], columns: str
+) -> DataFrame:
+    """`mapInArrow` on small batches."""
+    limit_batches(df.sparkSession)
+    return df.mapInArrow(transform, columns)
 
 
 def slices(batches: Iterable[pa.RecordBatch], size: int = SLICE_BYTES) -> Iterator[pa.RecordBatch]:
@@ -48,7 +66,8 @@ def map_slices(
 ) -> DataFrame:
     """Turn each slice of a frame with a `text` column into the arrays of the given `columns`."""
     schema = arrow_schema(columns)
-    return df.mapInArrow(
+    return map_batches(
+        df,
         lambda batches: (pa.record_batch(list(columns_of(part)), schema=schema) for part in slices(batches, size)),
         columns,
     )
@@ -57,7 +76,7 @@ def map_slices(
 def map_rows(df: DataFrame, transform: Callable[[Iterator[tuple]], Iterable[tuple]], columns: str) -> DataFrame:
     """Stream each partition, as tuples, through a generator. Both directions travel in Arrow batches."""
     schema = arrow_schema(columns)
-    return df.mapInArrow(lambda batches: batches_of(transform(rows_of(batches)), schema), columns)
+    return map_batches(df, lambda batches: batches_of(transform(rows_of(batches)), schema), columns)
 
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[tuple]:

@@ -20,7 +20,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.batches import arrow_schema, batches_of, map_rows, slices, text_slices
+from coppice.llm.batches import arrow_schema, batches_of, map_batches, map_rows, slices, text_slices
 from coppice.llm.frames import cores, stored, text_bytes
 from coppice.llm.words import mix, starts_run, sums
 
@@ -85,7 +85,7 @@ class CountTable:
             for _, parts in groupby(rows, itemgetter(0)):
                 yield from _by_shard(reader, shards, *_total(_unpacked(*part[1:]) for part in parts))
 
-        partial = texts.select("text").mapInArrow(count, columns)
+        partial = map_batches(texts.select("text"), count, columns)
         return cls(stored(map_rows(_gathered(partial, "shard"), add_up, columns)), reader, shards)
 
     def map_shards(self, summarise: Callable[[np.ndarray, np.ndarray], Iterable[tuple]], columns: str) -> DataFrame:

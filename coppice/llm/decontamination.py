@@ -23,7 +23,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from coppice.llm.batches import arrow_schema, text_slices
+from coppice.llm.batches import arrow_schema, limit_batches, text_slices
 from coppice.llm.frames import ROW_BYTES, column, shipped, stored, text_bytes, text_of
 from coppice.llm.words import as_terms, gram_hashes, ranges, word_hashes
 from coppice.runtime import fetch_small
@@ -161,6 +161,7 @@ class Benchmark:
 
     def _finders(self) -> Iterator[Callable[[str], Column]]:
         """For each block of items, a function from the name of a text column to its matches."""
+        limit_batches(self._items.sparkSession)
         blocks = max(math.ceil(text_bytes(self._items) / BLOCK_BYTES), 1)
         for block in range(blocks):
             items = self._items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(blocks)) == block).distinct()

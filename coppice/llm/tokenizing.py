@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from coppice.llm.batches import slices, text_slices
+from coppice.llm.batches import map_batches, slices, text_slices
 from coppice.llm.frames import ROW_BYTES, text_bytes
 from coppice.llm.words import as_bytes, bounds_of, starts_run
 from coppice.runtime import fetch_small
@@ -124,7 +124,7 @@ def map_parts(
         for part, own in groupby(_cut_at_parts(batches), lambda batch: batch["part"][0].as_py()):
             yield from transform(part, runs(own, encoder), encoder.tokenizer)
 
-    return _in_parts(docs).mapInArrow(each, columns)
+    return map_batches(_in_parts(docs), each, columns)
 
 
 def _in_parts(docs: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.llm.batches import arrow_schema, batches_of, map_rows, rows_of
+from coppice.llm.batches import arrow_schema, batches_of, map_batches, map_rows, rows_of
 from coppice.llm.files import new_folder, open_file, publishing
 from coppice.llm.frames import column, cores, join_side, one_row_per_id, stored
 from coppice.sources.folders import Folder
@@ -91,7 +91,7 @@ def write_archives(
                 records += len(batch)
         yield from batches_of([(name, records)], schema)
 
-    written = stored(planned.mapInArrow(write, columns))
+    written = stored(map_batches(planned, write, columns))
     Folder(pages.sparkSession, uri).write_note("_SUCCESS", "")
     return written
 
