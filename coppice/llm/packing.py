@@ -4,7 +4,7 @@ The token stream may be cut between documents for nothing, between sentences for
 for a greater one. Penalties are measured in tokens of padding. Dynamic programming finds the cuts with the least sum of
 padding and penalties; as each step is a minimum over a sliding window, a monotone queue makes the whole linear.
 
-Tasks pack runs of several megabytes independently. That leaves one sequence in about a thousand partly filled.
+Tasks pack runs of several megabytes independently. That leaves one sequence in several hundred partly filled.
 """
 
 from __future__ import annotations

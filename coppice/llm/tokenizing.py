@@ -22,7 +22,7 @@ from coppice.llm.words import as_bytes, bounds_of, starts_run
 from coppice.runtime import fetch_small
 
 PART_BYTES = 128 << 20
-RUN_BYTES = 8 << 20
+RUN_BYTES = 4 << 20
 # A small corpus is still cut into this many parts, as long as each has a megabyte. A huge one gets larger parts.
 _MIN_PARTS, _MIN_PART_BYTES, _MAX_PARTS = 12, 1 << 20, 1 << 16
 _MARKS_PER_PART = 64
@@ -116,6 +116,7 @@ def map_parts(
     def runs(batches, encoder):
         for run in slices(batches, RUN_BYTES):
             ids, bounds = encoder.encode(run["text"])
+            pa.default_memory_pool().release_unused()
             yield Run(run["doc_id"].to_numpy(), np.insert(ids, bounds[1:], end_id), bounds + np.arange(len(bounds)))
 
     def each(batches):
