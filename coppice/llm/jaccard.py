@@ -27,9 +27,10 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.llm.batches import map_slices, rows_of, slices
+from coppice.functions.sql_text import named
+from coppice.llm.batches import map_batches, map_slices, rows_of, slices
 from coppice.llm.components import connected_components, relabelled
-from coppice.llm.frames import column, documents, join_side, one_row_per_id, stored
+from coppice.llm.frames import column, cores, documents, join_side, one_row_per_id, stored
 from coppice.llm.words import as_words, mix, owners, shingle_sets, starts_run, sums
 
 # Shingles of one document alone are sought in a share of the global order that is this much above the share which
@@ -38,6 +39,8 @@ _PROBE_MARGIN = Fraction(3, 20)
 _PROBES_PER_FRAGMENT = 1 << 20
 _MIN_PROBED_FRAGMENTS = 1024
 _PROBE_SLICE_BYTES = 16 << 20
+# The narrow tables in between get one file for so many shingles of the corpus, however many partitions a shuffle has.
+_SHINGLES_PER_FILE = 1 << 26
 
 
 class JaccardJoin:
@@ -59,17 +62,20 @@ class JaccardJoin:
             raise ValueError("The threshold must be above 0 and at most 1, and width and fragments positive.")
         self._threshold = Fraction(threshold).limit_denominator(10**6)
         docs = documents(docs, id_col, text_col)
-        self.members = _members(docs, width)
-        suspects = docs.join(join_side(self._suspects(docs, width)), "doc_id", "left_semi")
-        self._segments = stored(_segments(suspects, width, fragments))
-        self._prefixes = stored(self._prefix_entries())
+        sets = stored(_set_digests(docs, width))
+        shingles = sets.agg(F.sum("n_shingles")).first()[0] or 0
+        self._files = max(shingles // _SHINGLES_PER_FILE, cores(docs))
+        self.members = self._stored(self._members(sets))
+        suspects = join_side(self._suspects(docs, width, shingles).coalesce(self._files))
+        self._segments = stored(_segments(docs.join(suspects, "doc_id", "left_semi"), width, fragments))
+        self._prefixes = stored(self._prefix_entries().repartition(self._files))
 
     def pairs(self) -> DataFrame:
         """Every link between representatives: `doc_id`, a greater `other_id`, their `overlap` and `jaccard`.
 
         Near copies all link with each other, so this grows with the square of their number. `components` does not.
         """
-        return self._links(_pairs_across(self._prefixes.withColumn("component", F.col("doc_id"))))
+        return self._links(self._pairs_across(self._prefixes.withColumn("component", F.col("doc_id"))))
 
     def components(self) -> DataFrame:
         """Per document: `doc_id`, `n_shingles` and `component_id`, the smallest id that it reaches by links.
@@ -77,9 +83,9 @@ class JaccardJoin:
         Each set is first compared with just one central holder of each of its prefix shingles, which joins a group of
         near copies in linear work. Then every pair is counted that could still join two different components.
         """
-        near = connected_components(self._links(_pairs_with_centres(self._prefixes)).select("doc_id", "other_id"))
+        near = connected_components(self._links(self._pairs_with_centres()).select("doc_id", "other_id"))
         placed = relabelled(self._prefixes.withColumn("component", F.col("doc_id")), "component", near)
-        bridges = self._links(_pairs_across(stored(placed))).select("doc_id", "other_id")
+        bridges = self._links(self._pairs_across(self._stored(placed))).select("doc_id", "other_id")
         far = connected_components(relabelled(relabelled(bridges, "doc_id", near), "other_id", near))
 
         members = self.members.withColumnRenamed("representative", "component_id")
@@ -89,10 +95,19 @@ class JaccardJoin:
         """SQL for `part / whole >= threshold`, in whole numbers."""
         return f"({part}) * {self._threshold.denominator} >= ({whole}) * {self._threshold.numerator}"
 
-    def _suspects(self, docs: DataFrame, width: int) -> DataFrame:
+    def _stored(self, narrow: DataFrame) -> DataFrame:
+        """An aggregate is stored before it is joined back, which lets adaptive execution split that join's hot keys."""
+        return stored(narrow.coalesce(self._files))
+
+    def _members(self, sets: DataFrame) -> DataFrame:
+        same_set = ["n_shingles", "digest_low", "digest_high"]
+        groups = sets.where("n_shingles > 0").groupBy(same_set).agg(*named(first="min(doc_id)", n="count(*)"))
+        members = sets.join(self._stored(groups.where("n > 1")), same_set, "left")
+        return members.selectExpr("doc_id", "n_shingles", "coalesce(first, doc_id) AS representative")
+
+    def _suspects(self, docs: DataFrame, width: int, shingles: int) -> DataFrame:
         """The representatives that are not proved to be without links."""
         share = min(1 - self._threshold + _PROBE_MARGIN, 1)
-        shingles = self.members.agg(F.sum("n_shingles")).first()[0] or 0
         probed = max(math.ceil(shingles * share / _PROBES_PER_FRAGMENT), _MIN_PROBED_FRAGMENTS)
         alone = _shingles_alone(docs, width, probed, math.floor(probed / share))
         sets = self.members.where("doc_id = representative AND n_shingles > 0").join(alone, "doc_id", "left")
@@ -105,7 +120,7 @@ class JaccardJoin:
         `reach` is the size of the largest partner for which that is still enough.
         """
         postings = self._segments.select(F.explode("shingles").alias("shingle"), "doc_id", "size")
-        shared = stored(postings.groupBy("shingle").count().where("count > 1"))
+        shared = self._stored(postings.groupBy("shingle").count().where("count > 1"))
         commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("count"), F.desc("shingle"))
         ranked = postings.join(shared, "shingle").withColumn("rest", F.row_number().over(commonest_first).cast("long"))
         above, below = self._threshold.as_integer_ratio()
@@ -113,11 +128,35 @@ class JaccardJoin:
             "shingle", "doc_id", "size", f"rest * {above + below} DIV {above} - size AS reach"
         )
 
+    def _pairs_with_centres(self) -> DataFrame:
+        """Pair each holder of a shingle with the one that has the smallest share of rarer shingles."""
+        figures = named(centre="max(struct(reach / size, doc_id, size, reach))", n="count(*)")
+        centres = self._stored(self._prefixes.groupBy("shingle").agg(*figures).where("n > 1"))
+        met = self._prefixes.join(centres, "shingle")
+        return met.where("doc_id != centre.doc_id AND size <= centre.reach AND centre.size <= reach").selectExpr(
+            "doc_id", "centre.doc_id AS other_id"
+        )
+
+    def _pairs_across(self, prefixes: DataFrame) -> DataFrame:
+        """All pairs that pass the filters and lie in different `component`s. Pairs within one are never formed."""
+        spans = prefixes.groupBy("shingle").agg(*named(contested="min(component) < max(component)"))
+        contested = self._stored(prefixes.join(self._stored(spans.where("contested")), "shingle", "left_semi"))
+        others = contested.withColumnsRenamed(
+            {"doc_id": "other_id", "size": "other_size", "reach": "other_reach", "component": "other_component"}
+        )
+        limits = named(least_size="min(other_size)", most_reach="max(other_reach)")
+        sides = self._stored(others.groupBy("shingle", "other_component").agg(*limits))
+        probes = contested.join(sides, "shingle").where(
+            "component < other_component AND least_size <= reach AND size <= most_reach"
+        )
+        met = probes.join(others, ["shingle", "other_component"])
+        return met.where("other_size <= reach AND size <= other_reach").select("doc_id", "other_id")
+
     def _links(self, candidates: DataFrame) -> DataFrame:
         """Count the overlap of each candidate pair in each fragment, add up, and keep the pairs that are similar."""
         ordered = candidates.selectExpr("least(doc_id, other_id) AS doc_id", "greatest(doc_id, other_id) AS other_id")
         others = self._segments.toDF("other_id", "other_size", "fragment", "other_shingles")
-        met = ordered.distinct().join(self._segments, "doc_id").join(others, ["other_id", "fragment"])
+        met = self._stored(ordered.distinct()).join(self._segments, "doc_id").join(others, ["other_id", "fragment"])
         partial_overlap = F.size(F.array_intersect("shingles", "other_shingles"))
         summed = met.groupBy("doc_id", "other_id", "size", "other_size").agg(F.sum(partial_overlap).alias("overlap"))
         union = "size + other_size - overlap"
@@ -139,17 +178,13 @@ def _fragment_of(shingles: np.ndarray, fragments: int) -> np.ndarray:
     return (((shingles >> np.uint64(32)) * np.uint64(fragments)) >> np.uint64(32)).astype(np.int32)
 
 
-def _members(docs: DataFrame, width: int) -> DataFrame:
+def _set_digests(docs: DataFrame, width: int) -> DataFrame:
     def describe(part):
         shingles, bounds = shingle_sets(as_words(part["text"]), width)
         digest = (sums(values, bounds).view(np.int64) for values in (shingles, mix(shingles)))
         return part["doc_id"], np.diff(bounds), *digest
 
-    sets = stored(map_slices(docs, describe, "doc_id long, n_shingles long, digest_low long, digest_high long"))
-    same_set = ["n_shingles", "digest_low", "digest_high"]
-    groups = sets.where("n_shingles > 0").groupBy(same_set).agg(F.min("doc_id").alias("first"), F.count("*").alias("n"))
-    members = sets.join(stored(groups.where("n > 1")), same_set, "left")
-    return stored(members.selectExpr("doc_id", "n_shingles", "coalesce(first, doc_id) AS representative"))
+    return map_slices(docs, describe, "doc_id long, n_shingles long, digest_low long, digest_high long")
 
 
 def _segments(docs: DataFrame, width: int, fragments: int) -> DataFrame:
@@ -201,32 +236,5 @@ def _shingles_alone(docs: DataFrame, width: int, probed: int, fragments: int) ->
             yield pa.record_batch(list(tally), names=["doc_id", "alone"])
 
     posted = map_slices(docs, post, "fragment int, single binary, holders binary, shared binary", _PROBE_SLICE_BYTES)
-    partial = posted.repartition("fragment").sortWithinPartitions("fragment").mapInArrow(count, "doc_id long, alone long")
-    return partial.groupBy("doc_id").agg(F.sum("alone").alias("alone"))
-
-
-def _pairs_with_centres(prefixes: DataFrame) -> DataFrame:
-    """Pair each holder of a shingle with the one that has the smallest share of rarer shingles."""
-    centre = F.max(F.struct(F.expr("reach / size"), "doc_id", "size", "reach")).alias("centre")
-    centres = stored(prefixes.groupBy("shingle").agg(centre, F.count("*").alias("n")).where("n > 1"))
-    met = prefixes.join(centres, "shingle")
-    return met.where("doc_id != centre.doc_id AND size <= centre.reach AND centre.size <= reach").selectExpr(
-        "doc_id", "centre.doc_id AS other_id"
-    )
-
-
-def _pairs_across(prefixes: DataFrame) -> DataFrame:
-    """All pairs that pass the filters and lie in different `component`s. Pairs within one are never formed."""
-    spans = prefixes.groupBy("shingle").agg(F.expr("min(component) < max(component) AS contested"))
-    contested = stored(prefixes.join(stored(spans.where("contested")), "shingle", "left_semi"))
-    sides = contested.groupBy("shingle", F.col("component").alias("other_component")).agg(
-        F.min("size").alias("least_size"), F.max("reach").alias("most_reach")
-    )
-    probes = contested.join(stored(sides), "shingle").where(
-        "component < other_component AND least_size <= reach AND size <= most_reach"
-    )
-    others = contested.withColumnsRenamed(
-        {"doc_id": "other_id", "size": "other_size", "reach": "other_reach", "component": "other_component"}
-    )
-    met = probes.join(others, ["shingle", "other_component"])
-    return met.where("other_size <= reach AND size <= other_reach").select("doc_id", "other_id")
+    by_fragment = posted.repartition("fragment").sortWithinPartitions("fragment")
+    return map_batches(by_fragment, count, "doc_id long, alone long").groupBy("doc_id").agg(*named(alone="sum(alone)"))
