@@ -5,7 +5,6 @@ from __future__ import annotations
 import argparse
 import logging
 from collections.abc import Sequence
-from datetime import UTC, datetime
 from importlib import import_module
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,16 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from coppice.config import PRESETS, Environment
 from coppice.errors import JobError, NotFound
 from coppice.jobs.deployment import run_deployment_job
-from coppice.jobs.features import run_feature_job
-from coppice.jobs.retraining import run_retraining
+from coppice.jobs.features import FEATURES, run_feature_job
+from coppice.jobs.outcome_retraining import run_outcome_retraining
+from coppice.jobs.retraining import run_retraining, train_for
 from coppice.jobs.scoring import run_scoring_job
-from coppice.jobs.training import run_training_job
 from coppice.jobs.upserts import run_refresh_job
 from coppice.jobs.validation import run_validation_job
 from coppice.session import build_session
 from coppice.sources.manifests import read_manifest_files
 from coppice.sources.tables import read_environments, read_table, stream_table
 from coppice.sources.warehouse import Warehouse
+from coppice.streaming.changes import start_feature_upserts
+from coppice.streaming.manifests import start_manifest_loading
 from coppice.streaming.scoring import RESPONSES, start_scoring
 
 log = logging.getLogger("coppice")
@@ -30,7 +31,7 @@ log = logging.getLogger("coppice")
 _OPTIONS = {
     "--manifests": {"required": True, "help": "a CSV file, a folder of them or a glob pattern"},
     "--data-dir": {"required": True, "help": "the folder of the input tables"},
-    "--run-id": {"help": "names the run, so that it can be resumed; retrain defaults to today's UTC date"},
+    "--run-id": {"help": "names the run, so that it can be resumed; retrain finds a stopped run by itself"},
     "--version": {"help": "a model version to use instead of the pin, the Champion or the newest"},
     "--every": {"help": "keep running, with a batch every so often, such as '30 seconds'"},
 }
@@ -41,12 +42,22 @@ _JOBS = {
     "train": ("tune a forest on the feature table and register it", ["--run-id"]),
     "validate": ("gate the newest version and make it Champion if it passes", []),
     "retrain": ("features, train and validate in one resumable run", ["--manifests", "--run-id"]),
+    "relearn": ("retrain with requests whose outcomes are known, and deploy on a pass", ["--data-dir", "--run-id"]),
     "deploy": ("point the environment's endpoint at a version", ["--version"]),
     "score": ("replace the predictions table", ["--version"]),
     "refresh": ("merge passenger_changes into features and predictions", ["--data-dir"]),
+    "load": ("append the stream of manifest_lines to the feature table", ["--data-dir", "--every"]),
+    "correct": ("merge the stream of passenger_changes into the feature table", ["--data-dir", "--every"]),
     "serve": ("answer the stream of scoring_requests", ["--data-dir", "--every"]),
 }
 
+# The table that each stream follows, how it starts, and the table that it keeps current.
+_STREAMS = {
+    "load": ("manifest_lines", start_manifest_loading, FEATURES),
+    "correct": ("passenger_changes", start_feature_upserts, FEATURES),
+    "serve": ("scoring_requests", start_scoring, RESPONSES),
+}
+
 
 def main(argv: Sequence[str] | None = None, spark: SparkSession | None = None) -> int:
     """Returns the exit status: 1 if a model failed its gate or something that the job needs does not exist."""
@@ -94,12 +105,14 @@ def _run_job(spark: SparkSession, env: Environment, args: argparse.Namespace) ->
         case "features":
             return run_feature_job(spark, env.schema_name, read_manifest_files(spark, args.manifests))
         case "train":
-            return run_training_job(spark, env.schema_name, env.env_name, env.model_name, env.max_evals, args.run_id)
+            return train_for(spark, env, args.run_id)
         case "validate":
             return run_validation_job(spark, env)
         case "retrain":
-            run_id = args.run_id or datetime.now(UTC).date().isoformat()
-            return run_retraining(spark, env, read_manifest_files(spark, args.manifests), run_id)
+            return run_retraining(spark, env, read_manifest_files(spark, args.manifests), args.run_id)
+        case "relearn":
+            live = (read_table(spark, args.data_dir, table) for table in ("scoring_requests", "request_outcomes"))
+            return run_outcome_retraining(spark, env, *live, run_id=args.run_id)
         case "deploy":
             return run_deployment_job(spark, env, args.version)
         case "score":
@@ -108,9 +121,9 @@ def _run_job(spark: SparkSession, env: Environment, args: argparse.Namespace) ->
             return run_refresh_job(spark, env, read_table(spark, args.data_dir, "passenger_changes"))
         case _:
             warehouse = Warehouse(spark, env.schema_name)
-            requests = stream_table(spark, args.data_dir, "scoring_requests")
-            start_scoring(requests, warehouse, every=args.every).awaitTermination()
-            return warehouse.load_table(RESPONSES)
+            source, start, target = _STREAMS[args.job]
+            start(stream_table(spark, args.data_dir, source), warehouse, every=args.every).awaitTermination()
+            return warehouse.load_table(target)
 
 
 def _report(spark: SparkSession, args: argparse.Namespace) -> None:

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterable
 from dataclasses import dataclass
 from itertools import product
 from typing import NamedTuple
@@ -34,7 +33,10 @@ PRESETS = {
 
 @dataclass(frozen=True)
 class Environment:
-    """One stage of deployment: where its tables go, which model it trains and serves, and how good that must be."""
+    """One stage of deployment: where its tables go, which model it trains and serves, and how good that must be.
+
+    Its training and its validation both hold out `test_size` of the rows, chosen by `seed`.
+    """
 
     env_name: str
     schema_name: str
@@ -43,6 +45,14 @@ class Environment:
     max_evals: int
     criteria: Criteria
     pinned_version: str | None = None
+    experiment_name: str | None = None
+    test_size: float = TEST_SIZE
+    seed: int = SEED
+
+    @property
+    def experiment(self) -> str:
+        """The name that its trials and training runs are recorded under."""
+        return self.experiment_name or f"retraining-{self.env_name}"
 
     @classmethod
     def preset(cls, env_name: str, project: str = "survival") -> Environment:
@@ -59,12 +69,6 @@ class Setting(NamedTuple):
     max_depth: int
     min_samples_split: int
 
-    @classmethod
-    def covering(cls, settings: Iterable[Setting]) -> Setting:
-        """The smallest setting whose forest can be cut back to each of `settings`."""
-        trees, depths, splits = zip(*settings)
-        return cls(max(trees), max(depths), min(splits))
-
 
 SETTING_COLUMNS = "n_estimators int, max_depth int, min_samples_split int"
 DEFAULT_SETTING = Setting(n_estimators=100, max_depth=7, min_samples_split=5)

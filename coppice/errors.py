@@ -15,3 +15,7 @@ class NothingToTrainOn(JobError, ValueError):
 
 class GateFailed(JobError, ValueError):
     """The newest version misses at least one acceptance threshold."""
+
+
+class SignatureMismatch(JobError, ValueError):
+    """A table lacks one of a model's inputs, or has it with a type that the model does not take."""

@@ -9,8 +9,6 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from coppice.config import Setting
-
 # The most nodes that are fetched or broadcast at once: about 250 MB. The search space's largest forest has 307,050.
 MAX_NODES = 5_000_000
 
@@ -86,23 +84,6 @@ class Forest(NamedTuple):
         """Which nodes are not leaves."""
         return self.children[:, 0] != np.arange(len(self.children))
 
-    def cut(self, setting: Setting) -> Forest:
-        """The forest that growth would have left under a tighter setting.
-
-        Trees grow independently and from the top, and depth and node size only decide where growth stops. So dropping
-        later trees, and everything below nodes that are too deep or too small, gives a forest of that setting.
-        """
-        starts = self.starts[: setting.n_estimators + 1]
-        splits = self.splits & (self.depth < setting.max_depth) & (self.weight >= setting.min_samples_split)
-        splits[starts[-1] :] = False
-        kept = np.union1d(starts[:-1], self.children[splits])
-        children = np.where(splits[kept, None], self.children[kept], kept[:, None])
-        return self._replace(
-            starts=np.searchsorted(kept, starts),
-            children=np.searchsorted(kept, children),
-            **{name: getattr(self, name)[kept] for name in ("feature", "threshold", "depth", "weight", "share")},
-        )
-
     def votes(self, inputs: np.ndarray) -> Iterator[np.ndarray]:
         """Tree by tree, the share of class 1 in the leaf that each row of `inputs` falls into."""
         values, children, rows = inputs.T.ravel(), self.children.ravel(), np.arange(len(inputs))

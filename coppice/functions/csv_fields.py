@@ -20,15 +20,18 @@ _WHOLE_NUMBER = r"\A-?[0-9]++\z"
 _DECIMAL = r"\A-?[0-9]++(?:\.[0-9]++)?\z"
 
 
-def read_fields(line: Column, count: int) -> Column:
-    """The line's fields as an array of text, with null for each missing value.
+def split_fields(line: Column) -> Column:
+    """The line's fields as they are written, or null if it leaves a quote open.
 
-    The array is null unless the line has exactly `count` fields and leaves no quote open. Only a quote that starts a
-    field is special: up to its closing quote, commas are text and a doubled quote means one.
+    Only a quote that starts a field is special: up to its closing quote, commas are text and a doubled quote means one.
     """
-    well_shaped = line.rlike(rf"\A(?:{_FIELD},){{{count - 1}}}{_FIELD}\z")
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(well_shaped, F.transform(F.transform(fields, _unquoted), _unless_missing))
+    return F.when(line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z"), fields)
+
+
+def read_fields(line: Column) -> Column:
+    """Like `split_fields`, but without their quotes, and with null for each missing value."""
+    return F.transform(F.transform(split_fields(line), _unquoted), _unless_missing)
 
 
 def is_decimal(column: str) -> Column:

@@ -2,13 +2,24 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import json
+import re
+from collections.abc import Container, Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
 _SEAL = "_seal"
+# Spark's parser refuses numbers of over 1,000 digits and deeper nesting than that. No shorter payload meets its limits.
+_SURELY_PARSED_CHARS = 1000
+_TOKEN = re.compile(
+    r"""[ \t\n\r]*+(?:(?P<text>"(?:[^"\\\x00-\x1f]++|\\["\\/bfnrt]|\\u[0-9a-fA-F]{4})*+")"""
+    r"""|(?P<number>-?(?:0|[1-9][0-9]*+)(?:\.[0-9]++)?(?:[eE][+-]?[0-9]++)?)"""
+    r"""|(?P<word>true|false|null)|(?P<mark>[^ \t\n\r]))"""
+)
 
 
 def parse_sealed(payload: Column, names: Sequence[str]) -> Column:
@@ -27,4 +38,42 @@ def unseal(parsed: Column, payload: Column) -> Column:
 
     The standard leaves the meaning of a repeated name open. Here its last value that is a number or null counts.
     """
-    return F.when(F.get(parsed, 1)[_SEAL] == F.xxhash64(payload), F.get(parsed, 0))
+    return F.when(F.get(parsed, 1)[_SEAL] == F.xxhash64(payload), F.get(parsed, 0).dropFields(_SEAL))
+
+
+def or_outsized(members: Column, payload: Column, names: Sequence[str]) -> Column:
+    """Give a long payload that `unseal` refused a second reading without size limits. Only those reach Python."""
+    kind = pa.struct([(name, pa.float64()) for name in names])
+
+    @F.arrow_udf(f"struct<{', '.join(f'`{name}` double' for name in names)}>")
+    def read_outsized(texts: pa.Array) -> pa.Array:
+        read = pa.array([_top_level_numbers(text, names) for text in texts.drop_null().to_pylist()], kind)
+        absent = texts.is_null().to_numpy(zero_copy_only=False)
+        return read.take(pa.array(np.cumsum(~absent) - 1, mask=absent))
+
+    doubtful = members.isNull() & (F.length(payload) > _SURELY_PARSED_CHARS)
+    return F.coalesce(members, read_outsized(F.when(doubtful, F.make_valid_utf8(payload))))
+
+
+def _top_level_numbers(text: str, names: Container[str]) -> dict[str, float | None] | None:
+    """What `unseal` gives, as a dict. Unlike `json.loads`, this keeps its own stack, so it copes with any depth."""
+    found, closers, name, expected, may_close = {}, [], None, "object", False
+    for match in _TOKEN.finditer(text.rstrip(" \t\n\r")):
+        kind, token = match.lastgroup, match[match.lastgroup]
+        if may_close and closers and token == closers[-1]:
+            closers.pop()
+            expected = ","
+        elif token == "{" and expected in ("object", "value") or token == "[" and expected == "value":
+            closers.append("}" if token == "{" else "]")
+            expected, may_close = "name" if token == "{" else "value", True
+        elif kind == "text" and expected == "name":
+            name, expected, may_close = json.loads(token), ":", False
+        elif kind != "mark" and expected == "value":
+            if len(closers) == 1 and name in names and (kind == "number" or token == "null"):
+                found[name] = float(token) if kind == "number" else None
+            expected, may_close = ",", True
+        elif token == expected and closers:
+            expected, may_close = "name" if token == "," and closers[-1] == "}" else "value", False
+        else:
+            return None
+    return found if expected == "," and not closers else None

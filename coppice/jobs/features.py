@@ -3,19 +3,21 @@
 from __future__ import annotations
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
 from coppice.operators.features import FILLS, build_features, incomplete_rows
 from coppice.operators.profiling import label_correlation, medians, profile
 from coppice.runtime import cached, collect_small, concurrently, local_frame
-from coppice.sources.manifests import good_records, parse_lines, rejected_lines
+from coppice.sources.manifests import good_records, parse_lines, refused_files, rejected_lines
 from coppice.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 RAW = "raw_passengers"
 REJECTS = "rejected_lines"
+REFUSED_FILES = "refused_files"
 FEATURES = "features"
 STATISTICS = "feature_statistics"
 CORRELATIONS = "label_correlations"
@@ -42,18 +44,23 @@ def run_feature_job(spark: SparkSession, schema_name: str, lines: DataFrame) ->
     return features
 
 
-def ingest(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
-    """Replace the raw table with the good records, set the bad lines aside, and return the raw table."""
+def ingest(warehouse: Warehouse, lines: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Replace the raw table with the good records, after the line columns in `keep`, and return it.
+
+    Bad lines are set aside in `rejected_lines`, and files without a usable header are listed in `refused_files`.
+    """
     with cached(parse_lines(lines)) as parsed:
         concurrently(
             warehouse.spark,
             [
-                lambda: warehouse.save_table(RAW, good_records(parsed)),
+                lambda: warehouse.save_table(RAW, good_records(parsed, keep)),
                 lambda: warehouse.save_table(REJECTS, rejected_lines(parsed)),
             ],
         )
     raw = warehouse.load_table(RAW)
-    log.info("Loaded %d records into %s; bad lines are in %s.", raw.count(), warehouse.name(RAW), REJECTS)
+    refused = warehouse.save_table(REFUSED_FILES, refused_files(warehouse.load_table(REJECTS))).count()
+    level = logging.WARNING if refused else logging.INFO
+    log.log(level, "Loaded %d records into %s; %d files were refused.", raw.count(), warehouse.name(RAW), refused)
     return raw
 
 
@@ -67,7 +74,7 @@ def fit_fills(warehouse: Warehouse, raw: DataFrame) -> dict[str, float | None]:
     """Find the median age and fare and save them, so that scoring can fill in the same values as training did."""
     fills = dict.fromkeys(FILLS) | dict(collect_small(medians(raw, list(FILLS))))
     warehouse.save_table(FITTED_FILLS, local_frame(warehouse.spark, fills.items(), "column_name string, fill double"))
-    return fills
+    return load_fills(warehouse)
 
 
 def load_fills(warehouse: Warehouse) -> dict[str, float | None]:

@@ -3,44 +3,61 @@
 from __future__ import annotations
 
 import logging
+import uuid
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.config import Environment
+from coppice.errors import JobError
 from coppice.jobs.features import FEATURES, run_feature_job
 from coppice.jobs.training import TRAINING_RUNS, run_training_job
 from coppice.jobs.validation import REPORT, run_validation_job
+from coppice.sources.folders import Folder
 from coppice.sources.registry import stable_id
 from coppice.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 
-def run_retraining(spark: SparkSession, environment: Environment, lines: DataFrame, run_id: str) -> DataFrame:
+def run_retraining(
+    spark: SparkSession, environment: Environment, lines: DataFrame, run_id: str | None = None
+) -> DataFrame:
     """Retrain and gate the environment's model from manifest lines, writing only to the environment's schema.
 
-    `run_id` names the run, for instance by its date. Each task leaves a mark when it has succeeded, so calling again
-    with the same id resumes at the first unfinished task. A version that misses the thresholds raises `GateFailed`.
+    Each task leaves a mark when it has succeeded. If the last run was stopped, this call resumes it at its first
+    unfinished task. If it ended, well or not, a new run begins. `run_id` names a run to begin or resume instead.
+    A version that misses the thresholds raises `GateFailed`.
     """
-    schema_name, model_name = environment.schema_name, environment.model_name
+    runs = Warehouse(spark, environment.schema_name).folder / "_runs" / str(stable_id(environment.model_name))
+    run_id = run_id or _stopped_run(runs) or uuid.uuid4().hex
+    runs.write_note("latest", run_id)
     tasks = {
-        "features": lambda: run_feature_job(spark, schema_name, lines),
-        "training": lambda: run_training_job(
-            spark, schema_name, f"retraining-{environment.env_name}", model_name, environment.max_evals, run_id
-        ),
+        "features": lambda: run_feature_job(spark, environment.schema_name, lines),
+        "training": lambda: train_for(spark, environment, run_id),
         "validation": lambda: run_validation_job(spark, environment),
     }
-    marks = Warehouse(spark, schema_name).folder / "_finished_tasks" / str(stable_id(model_name, run_id))
-    for name, task in tasks.items():
-        if (marks / name).exists():
-            log.info("Run %s has already finished its %s task.", run_id, name)
-            continue
-        task()
-        (marks / name).create()
+    marks = runs / str(stable_id(run_id))
+    try:
+        for name, task in tasks.items():
+            if (marks / name).exists():
+                log.info("Run %s has already finished its %s task.", run_id, name)
+                continue
+            task()
+            (marks / name).create()
+    except JobError:
+        (marks / "ended").create()
+        raise
+    (marks / "ended").create()
     return retraining_summary(spark, environment)
 
 
+def train_for(spark: SparkSession, env: Environment, run_id: str | None = None) -> DataFrame:
+    """Run the training task with an environment's names, budget and split."""
+    names = env.schema_name, env.experiment, env.model_name
+    return run_training_job(spark, *names, env.max_evals, run_id, env.test_size, env.seed)
+
+
 def retraining_summary(spark: SparkSession, environment: Environment) -> DataFrame:
     """The environment's latest validation report, with the sizes of the feature table and both sides of the split."""
     warehouse = Warehouse(spark, environment.schema_name)
@@ -49,3 +66,8 @@ def retraining_summary(spark: SparkSession, environment: Environment) -> DataFra
     sizes = runs.select("model_version", feature_rows.alias("feature_rows"), "train_rows", "test_rows")
     report = warehouse.load_table(REPORT).drop("env_name")
     return report.join(sizes, "model_version").select(*report.columns, *sizes.columns[1:])
+
+
+def _stopped_run(runs: Folder) -> str | None:
+    latest = runs.read_note("latest") if (runs / "latest").exists() else None
+    return None if latest and (runs / str(stable_id(latest)) / "ended").exists() else latest

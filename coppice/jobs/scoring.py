@@ -13,7 +13,8 @@ from coppice.errors import NotFound
 from coppice.forest import Forest
 from coppice.jobs.deployment import choose_version, pinned_to
 from coppice.jobs.features import FEATURES, report_incomplete
-from coppice.operators.scoring import predictions_table
+from coppice.operators.features import FILLS, build_features, check_signature, is_complete, origin_columns
+from coppice.operators.scoring import predictions_table, routed_probability, with_prediction
 from coppice.runtime import concurrently
 from coppice.sources.registry import ModelStore, Registry, Version
 from coppice.sources.warehouse import Warehouse
@@ -28,8 +29,22 @@ class Model(NamedTuple):
     forest: Forest
 
     def score(self, features: DataFrame) -> DataFrame:
-        """Check `features` against the input signature and score the complete rows, noting the `model_version`."""
-        return predictions_table(self.forest, features).withColumn("model_version", F.lit(self.version.model_version))
+        """Check `features` against the signature and score the complete rows, noting their version and origin."""
+        check_signature(features, self.version.input_names, self.version.input_types)
+        model_version = F.lit(self.version.model_version).alias("model_version")
+        return predictions_table(self.forest, features, [model_version, *origin_columns(features)])
+
+    def features_of(self, raw: DataFrame) -> DataFrame:
+        """The features of raw records, with the fills that this version was trained with."""
+        return build_features(raw, FILLS | dict(self.version.fills), keep=origin_columns(raw))
+
+    def score_records(self, raw: DataFrame) -> DataFrame:
+        """Every raw record's features, whether it `is_complete`, and if so its `prediction` and `probability`."""
+        features = self.features_of(raw)
+        check_signature(features, self.version.input_names, self.version.input_types)
+        marked = features.withColumn("is_complete", is_complete(features, self.version.input_names))
+        probability = routed_probability({0: self.forest}, marked, F.when(F.col("is_complete"), 0))
+        return with_prediction(marked.withColumn("probability", probability))
 
 
 def run_scoring_job(spark: SparkSession, environment: Environment, version: str | None = None) -> DataFrame:

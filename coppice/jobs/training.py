@@ -8,13 +8,12 @@ import uuid
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from coppice.config import METRICS
+from coppice.config import METRICS, SEED, TEST_SIZE, Trial
 from coppice.jobs.features import FEATURES
 from coppice.jobs.scoring import Model, save_predictions
-from coppice.operators.features import INPUT_NAMES
 from coppice.operators.scoring import evaluate
 from coppice.operators.search import best_model, tune
-from coppice.operators.split import holdout
+from coppice.operators.split import Split, holdout
 from coppice.runtime import concurrently
 from coppice.sources.experiments import TrialLog
 from coppice.sources.registry import ModelStore
@@ -23,8 +22,6 @@ from coppice.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 TRAINING_RUNS = "training_runs"
-INPUT_EXAMPLES = "input_examples"
-EXAMPLE_ROWS = 5
 
 
 def run_training_job(
@@ -34,6 +31,8 @@ def run_training_job(
     model_name: str,
     max_evals: int = 10,
     run_id: str | None = None,
+    test_size: float = TEST_SIZE,
+    seed: int = SEED,
 ) -> DataFrame:
     """Train on the schema's saved feature table and return the new predictions table.
 
@@ -43,35 +42,38 @@ def run_training_job(
     run_id = run_id or uuid.uuid4().hex
     warehouse = Warehouse(spark, schema_name)
     features = warehouse.load_table(FEATURES)
-    split = holdout(features)
+    split = holdout(features, test_size, seed)
+
+    trial_log = TrialLog(warehouse, experiment_name, run_id)
+    winner, forest = best_model(tune(split.train, split.test, max_evals=max_evals, log=trial_log, seed=seed))
+    model = Model(ModelStore(warehouse).register(model_name, forest, winner.setting, run_id, split.train), forest)
+    log.info("Registered %s version %s: %s, ROC AUC %s.", model_name, model.version.model_version, *winner[1:])
+    predictions, _ = concurrently(
+        spark,
+        [
+            lambda: save_predictions(warehouse, features, model),
+            lambda: record_run(warehouse, experiment_name, run_id, model, winner, split),
+        ],
+    )
+    return predictions
 
-    search = tune(split.train, split.test, max_evals=max_evals, log=TrialLog(warehouse, experiment_name, run_id))
-    winner, forest = best_model(search)
-    version = ModelStore(warehouse).register(model_name, forest, winner.setting, run_id)
-    log.info("Registered %s version %s: %s, ROC AUC %s.", model_name, version.model_version, *winner[1:])
 
+def record_run(warehouse: Warehouse, experiment_name: str, run_id: str, model: Model, trial: Trial, split: Split) -> None:
+    """Add a version's setting, the sizes of its split and its five test metrics to `training_runs`, once."""
     facts = {
         "experiment_name": experiment_name,
         "run_id": run_id,
-        "model_name": model_name,
-        "model_version": version.model_version,
-        "trial_no": winner.trial_no,
-        **winner.setting._asdict(),
+        "model_name": model.version.model_name,
+        "model_version": model.version.model_version,
+        "trial_no": trial.trial_no,
+        **trial.setting._asdict(),
     }
-    summary = evaluate({version.version_id: forest}, split.test).select(
+    run = warehouse.spark.range(1).select(
+        F.lit(model.version.version_id).alias("version_id"),
         *(F.lit(value).alias(name) for name, value in facts.items()),
         F.lit(split.train_rows).cast("bigint").alias("train_rows"),
-        F.col("row_count").alias("test_rows"),
-        *METRICS,
+        F.lit(split.test_rows).cast("bigint").alias("test_rows"),
     )
-    example = split.train.select(*INPUT_NAMES).limit(EXAMPLE_ROWS)
-    of_version = {"version_id": version.version_id}
-    predictions, *_ = concurrently(
-        spark,
-        [
-            lambda: save_predictions(warehouse, features, Model(version, forest)),
-            lambda: warehouse.save_partition(TRAINING_RUNS, summary, of_version),
-            lambda: warehouse.save_partition(INPUT_EXAMPLES, example, of_version),
-        ],
-    )
-    return predictions
+    measured = evaluate({model.version.version_id: model.forest}, split.test).select("version_id", *METRICS)
+    summary = run.join(measured, "version_id", "left")
+    warehouse.append_once(TRAINING_RUNS, summary, {"version_id": model.version.version_id})

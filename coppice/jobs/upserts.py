@@ -1,4 +1,4 @@
-"""Bring saved features and predictions up to date from corrections, computing only what the corrections touch."""
+"""Bring saved features and predictions up to date from corrections, computing and writing only what those touch."""
 
 from __future__ import annotations
 
@@ -11,10 +11,10 @@ from coppice.config import Environment
 from coppice.jobs.deployment import pinned_to
 from coppice.jobs.features import FEATURES
 from coppice.jobs.scoring import PREDICTIONS, Model, load_model
-from coppice.operators.changes import apply_changes, deciding_changes
+from coppice.operators.changes import CHANGE_ORDER, deciding_changes
 from coppice.runtime import materialize
 from coppice.sources.registry import ModelStore
-from coppice.sources.warehouse import Warehouse
+from coppice.sources.warehouse import Batch, Warehouse
 
 
 def run_refresh_job(spark: SparkSession, environment: Environment, changes: DataFrame) -> DataFrame:
@@ -25,35 +25,50 @@ def run_refresh_job(spark: SparkSession, environment: Environment, changes: Data
     return upsert_predictions(warehouse, changes, model)
 
 
-def upsert_features(warehouse: Warehouse, changes: DataFrame) -> DataFrame:
-    """Merge changes into the saved feature table and return it. Merging the same changes again alters nothing."""
-    return warehouse.save_table(FEATURES, apply_changes(warehouse.load_table(FEATURES), deciding_changes(changes)))
+def upsert_features(warehouse: Warehouse, changes: DataFrame, batch: Batch | None = None) -> DataFrame:
+    """Merge changes into the saved feature table and return it. Corrected rows have a `changed_at` and a `change_id`.
+
+    Merging the same changes again alters nothing, nor do changes that are older than those merged before.
+    """
+    warehouse.merge(FEATURES, deciding_changes(changes), "passenger_id", CHANGE_ORDER, batch)
+    return warehouse.load_table(FEATURES)
 
 
 def upsert_predictions(warehouse: Warehouse, changes: DataFrame, model: Model) -> DataFrame:
     """Merge changes into the saved predictions, which `model` made, and then into the features they were made from.
 
     Only passengers who are new or whose inputs differ are scored; the returned table marks them as `rescored`. The
-    features are replaced last, so a run that is stopped and repeated still sees which inputs have changed.
+    features are merged last, so a run that is stopped and repeated still sees which inputs have changed.
     """
-    features = warehouse.load_table(FEATURES)
-    predictions = warehouse.load_table(PREDICTIONS).withColumn("rescored", F.lit(False))
+    features, predictions = warehouse.load_table(FEATURES), warehouse.load_table(PREDICTIONS)
 
     # Saved, these small tables have a known size, so Spark can broadcast them and leave the large ones unshuffled.
-    deciding = materialize(deciding_changes(changes))
+    deciding = materialize(_newer_than(warehouse.load_changes(FEATURES), deciding_changes(changes)))
     upserts = deciding.where("NOT deleted")
-    relabelled = materialize(_with_same_inputs(features, upserts, model.forest.input_names))
+    same = _with_same_inputs(features, upserts, model.forest.input_names)
+    scores = predictions.select("passenger_id", "prediction", "probability", "model_version")
+    carried_over = materialize(scores.join(materialize(same), "passenger_id"))
+    to_score = upserts.join(carried_over, "passenger_id", "left_anti")
+
+    scored = model.score(to_score).unionByName(carried_over)
+    updates = deciding.select("passenger_id").join(scored, "passenger_id", "left")
+    warehouse.merge(PREDICTIONS, updates.withColumn("deleted", F.col("probability").isNull()), "passenger_id")
+    warehouse.merge(FEATURES, deciding, "passenger_id", CHANGE_ORDER)
+    rescored = to_score.selectExpr("passenger_id", "true AS rescored")
+    return warehouse.load_table(PREDICTIONS).join(rescored, "passenger_id", "left").fillna({"rescored": False})
+
 
-    untouched = predictions.join(deciding, "passenger_id", "left_anti")
-    carried_over = predictions.drop("label").join(relabelled, "passenger_id")
-    rescored = model.score(upserts.join(relabelled, "passenger_id", "left_anti")).withColumn("rescored", F.lit(True))
-    refreshed = warehouse.save_table(PREDICTIONS, untouched.unionByName(carried_over).unionByName(rescored))
-    warehouse.save_table(FEATURES, apply_changes(features, deciding))
-    return refreshed
+def _newer_than(merged: DataFrame | None, deciding: DataFrame) -> DataFrame:
+    """The changes that are not overruled by, or the same as, those that the table has taken already."""
+    if merged is None:
+        return deciding
+    known = "old.passenger_id = new.passenger_id AND (old.changed_at, old.change_id) >= (new.changed_at, new.change_id)"
+    return deciding.alias("new").join(merged.alias("old"), F.expr(known), "left_anti")
 
 
 def _with_same_inputs(features: DataFrame, upserts: DataFrame, input_names: Sequence[str]) -> DataFrame:
-    """Id and new label of the upserts whose score can be kept. An id that was listed twice has no one score to keep."""
+    """Id, new label and change of the upserts whose score can be kept. An id listed twice has no one score to keep."""
     same = " AND ".join(f"old.{name} <=> new.{name}" for name in input_names)
-    compared = features.alias("old").join(upserts.alias("new"), "passenger_id").groupBy("passenger_id", "new.label")
+    met = features.alias("old").join(upserts.alias("new"), "passenger_id")
+    compared = met.groupBy("passenger_id", "new.label", "new.change_id")
     return compared.agg(F.expr(f"count(*) = 1 AND bool_and({same}) AS kept")).where("kept").drop("kept")

@@ -3,18 +3,19 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Collection, Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 
-from coppice.config import Environment
+from coppice.config import SEED, TEST_SIZE, Environment
 from coppice.errors import GateFailed, NotFound
 from coppice.jobs.features import FEATURES
 from coppice.operators.gate import gate_report, thresholds
 from coppice.operators.scoring import evaluate
 from coppice.operators.split import holdout
-from coppice.runtime import collect_small, concurrently, local_frame
-from coppice.sources.registry import ModelStore, Registry
+from coppice.runtime import collect_small, local_frame
+from coppice.sources.registry import ModelStore, Registry, Version
 from coppice.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
@@ -50,14 +51,24 @@ def validate_and_promote(store: ModelStore, features: DataFrame, environments: S
 
 
 def validate(registry: Registry, features: DataFrame, environments: Sequence[Environment]) -> DataFrame:
-    """Five lines per environment on its newest version. One pass over the hold-out serves all environments."""
-    spark = features.sparkSession
-    newest = {registry.latest(environment.model_name) for environment in environments} - {None}
-    forests, split = concurrently(spark, [lambda: registry.forests(newest), lambda: holdout(features)])
+    """Five lines per environment on its newest version. Environments that split alike share a pass over the hold-out."""
+    reports = []
+    for rule in sorted({(env.test_size, env.seed) for env in environments}) or [(TEST_SIZE, SEED)]:
+        alike = [env for env in environments if (env.test_size, env.seed) == rule]
+        newest = {registry.latest(env.model_name) for env in alike} - {None}
+        reports.append(judge(registry, newest, holdout(features, *rule).test, alike))
+    return reduce(DataFrame.union, reports)
+
+
+def judge(
+    registry: Registry, versions: Collection[Version], test: DataFrame, environments: Sequence[Environment]
+) -> DataFrame:
+    """Load the versions, measure them on `test`, and hold each against the environments of its model."""
+    spark, forests = test.sparkSession, registry.forests(versions)
     tested = local_frame(
         spark,
-        [version[:3] for version in newest if version.version_id in forests],
+        [version[:3] for version in versions if version.version_id in forests],
         "version_id bigint, model_name string, model_version string",
     )
-    measured = tested.join(evaluate(forests, split.test), "version_id", "left")
+    measured = tested.join(evaluate(forests, test), "version_id", "left")
     return gate_report(measured.join(thresholds(spark, environments), "model_name"))

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from coppice.operators.features import FEATURE_COLUMNS, build_features
 
+# Of two changes to a passenger, the one that is greater in these columns decides.
+CHANGE_ORDER = ("changed_at", "change_id")
+
 
 def deciding_changes(changes: DataFrame) -> DataFrame:
     """Per passenger, the features of the upsert or delete with the latest `changed_at`, then the highest `change_id`.
@@ -14,11 +17,11 @@ def deciding_changes(changes: DataFrame) -> DataFrame:
     The result also has those two columns and `deleted`. Arrival order and repeats play no role. Each task keeps only
     its own latest change per passenger before the shuffle, so a much-changed passenger overloads none.
     """
-    latest_first = Window.partitionBy("passenger_id").orderBy(F.desc("changed_at"), F.desc("change_id"))
+    latest_first = Window.partitionBy("passenger_id").orderBy(*map(F.desc, CHANGE_ORDER))
     ranked = changes.where(F.col("change_kind").isin("upsert", "delete")).withColumns(
         {"recency": F.row_number().over(latest_first), "deleted": F.col("change_kind") == "delete"}
     )
-    return build_features(ranked.where(F.col("recency") == 1), keep=["changed_at", "change_id", "deleted"])
+    return build_features(ranked.where(F.col("recency") == 1), keep=[*CHANGE_ORDER, "deleted"])
 
 
 def apply_changes(features: DataFrame, deciding: DataFrame) -> DataFrame:

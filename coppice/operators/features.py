@@ -7,6 +7,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from coppice.errors import SignatureMismatch
 from coppice.functions import encoding
 from coppice.functions.sql_text import literal, quoted
 from coppice.operators.reshape import as_doubles
@@ -36,6 +37,9 @@ INPUT_NAMES = (
 )
 # In the feature table the label comes first and the id stands before the four title flags.
 FEATURE_COLUMNS = ("label", *INPUT_NAMES[:-4], "passenger_id", *INPUT_NAMES[-4:])
+# Rows that a stream appended or a correction replaced also say which line or change they came from.
+ORIGIN_COLUMNS = ("line_id", "file_name", "change_id")
+_NUMBER_TYPES = ("tinyint", "smallint", "int", "bigint", "float", "double")
 
 # The fixed rules of the feature table: fills for missing values, age bands, ports, and titles in order of precedence.
 FILLS = {"age": 28.0, "fare": 14.45}
@@ -83,11 +87,19 @@ def build_features(raw: DataFrame, fills: Mapping[str, float | None] = FILLS, ke
     return impute(encoded, fills).selectExpr(*map(quoted, keep), *FEATURE_COLUMNS)
 
 
-def check_signature(df: DataFrame, input_names: Sequence[str]) -> None:
-    """Fail unless `df` has a numeric column for every input."""
-    numeric = {name for name, kind in df.dtypes if kind in ("tinyint", "smallint", "int", "bigint", "float", "double")}
-    if unfit := [name for name in input_names if name not in numeric]:
-        raise ValueError(f"These model inputs are absent or not numeric: {', '.join(unfit)}.")
+def origin_columns(df: DataFrame) -> list[str]:
+    """Those of the `ORIGIN_COLUMNS` that a table has."""
+    return [name for name in ORIGIN_COLUMNS if name in df.columns]
+
+
+def check_signature(df: DataFrame, input_names: Sequence[str], input_types: Sequence[str] = ()) -> None:
+    """Fail unless `df` has a column for every input, of its type or a narrower one. Without types, any number will do."""
+    given, faults = dict(df.dtypes), []
+    for name, kind in zip(input_names, input_types or ["double"] * len(input_names), strict=True):
+        if given.get(name) not in _NUMBER_TYPES[: _NUMBER_TYPES.index(kind) + 1]:
+            faults.append(f"{name} is {given[name]} instead of {kind}" if name in given else f"{name} is absent")
+    if faults:
+        raise SignatureMismatch(f"The table does not fit the model's signature: {'; '.join(faults)}.")
 
 
 def input_array(input_names: Sequence[str] = INPUT_NAMES) -> Column:

@@ -8,21 +8,19 @@ from itertools import groupby, pairwise
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.config import CLASS_METRICS, METRICS
-from coppice.functions.calendar import SECONDS_PER_HOUR, micros_between, utc_date, utc_week
-from coppice.functions.confusion import class_metrics, confusion_counts, row_count
+from coppice.config import METRICS
+from coppice.functions.calendar import utc_date, utc_week
 from coppice.functions.sql_text import named
 from coppice.operators.features import INPUT_NAMES
 from coppice.operators.gate import passes_all
 from coppice.operators.metrics import metrics_report
 from coppice.operators.ordered import is_quantile, running_totals, tally_values
 from coppice.operators.reshape import stack_values, value_at
-from coppice.operators.salting import with_salt
+from coppice.operators.serving import valid_requests
 from coppice.runtime import collect_small, local_frame
 
 DRIFT_BINS = 10
 SMALLEST_SHARE = 0.0001
-OUTCOME_WINDOW_HOURS = 72
 
 # A report as a struct whose maximum is the latest one.
 _REPORT = "struct(reported_at, outcome_id, survived AS label)"
@@ -76,32 +74,10 @@ def weekly_gate(answers: DataFrame, reports: DataFrame, thresholds: DataFrame) -
     )
 
 
-def daily_outcome_metrics(answers: DataFrame, reports: DataFrame) -> DataFrame:
-    """Per endpoint and day, the class metrics of the answers whose outcome was reported within three days.
-
-    `answers` has each request once. Of several timely reports the latest decides. Reports are salted and a request is
-    sent only to the salts it has reports in, so one that is reported very often overloads no task.
-    """
-    salted = with_salt(reports.where("survived IN (0, 1)").distinct(), "outcome_id")
-    times = answers.select("request_id", "requested_at")
-    salted_times = salted.select("request_id", "salt").distinct().join(times, "request_id")
-    in_time = micros_between("requested_at", "reported_at").between(0, OUTCOME_WINDOW_HOURS * SECONDS_PER_HOUR * 10**6)
-    labels = (
-        salted.join(salted_times, ["request_id", "salt"])
-        .where(in_time)
-        .groupBy("request_id")
-        .agg(*named(label=f"max({_REPORT}).label"))
-    )
-    days = (
-        answers.join(labels, "request_id", "left")
-        .groupBy("endpoint_name", utc_date("requested_at").alias("request_date"))
-        .agg(F.count("*").alias("scored_count"), *confusion_counts())
-        .withColumn("labelled_count", row_count())
-    )
-    metrics = {name: F.when(F.col("labelled_count") > 0, metric) for name, metric in class_metrics().items()}
-    return days.withColumns(metrics).select(
-        "endpoint_name", "request_date", "scored_count", "labelled_count", *CLASS_METRICS
-    )
+def labelled_requests(requests: DataFrame, reports: DataFrame) -> DataFrame:
+    """Each request with a valid payload and a known outcome, once: its id, its inputs as sent, and the latest label."""
+    labels = reports.where("survived IN (0, 1)").groupBy("request_id").agg(*named(label=f"max({_REPORT}).label"))
+    return valid_requests(requests.select("request_id", "payload")).distinct().join(labels, "request_id")
 
 
 def _decile_profile(baseline: DataFrame) -> DataFrame:

@@ -50,9 +50,9 @@ def predict(forest: Forest, rows: DataFrame) -> DataFrame:
     return with_prediction(rows.withColumn("probability", score(input_array(forest.input_names))))
 
 
-def predictions_table(forest: Forest, features: DataFrame) -> DataFrame:
-    """Id, label, class and probability of every complete passenger, labelled or not."""
-    return predict(forest, features.where(is_complete(features, forest.input_names))).select(*PREDICTION_COLUMNS)
+def predictions_table(forest: Forest, features: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """Id, label, class and probability of every complete passenger, labelled or not, and then the columns in `keep`."""
+    return predict(forest, features.where(is_complete(features, forest.input_names))).select(*PREDICTION_COLUMNS, *keep)
 
 
 def predict_each(forests: Mapping[int, Forest], rows: DataFrame, key: str) -> DataFrame:
@@ -77,10 +77,15 @@ def all_probabilities(forests: Sequence[Forest], rows: DataFrame) -> Column:
 
 def routed_probability(forests: Mapping[int, Forest], rows: DataFrame, route: Column) -> Column:
     """The probability from the forest whose key is the row's `route`. Rows without a route are not scored."""
+    check_signature(rows, _all_inputs(list(forests.values())))
+    return routed_scorer(rows.sparkSession, forests)(route)
+
+
+def routed_scorer(spark: SparkSession, forests: Mapping[int, Forest]) -> Callable[[Column], Column]:
+    """`routed_probability` as a function of the route, for any number of queries on one broadcast of the forests."""
     keys, names = list(forests), _all_inputs(list(forests.values()))
-    check_signature(rows, names)
     if not forests:
-        return F.lit(None).cast("double")
+        return lambda _: F.lit(None).cast("double")
 
     def compute(forests: Sequence[Forest], forest_no: np.ndarray, inputs: np.ndarray) -> np.ndarray:
         scores = np.full(len(inputs), np.nan)
@@ -89,8 +94,8 @@ def routed_probability(forests: Mapping[int, Forest], rows: DataFrame, route: Co
                 scores[routed] = forest.probability(own_inputs(forest, inputs[routed], names))
         return scores
 
-    score = forest_udf(rows.sparkSession, list(forests.values()), "double", compute)
-    return score(F.array_position(F.lit(keys).cast("array<bigint>"), route), input_array(names))
+    score = forest_udf(spark, list(forests.values()), "double", compute)
+    return lambda route: score(F.array_position(F.lit(keys).cast("array<bigint>"), route), input_array(names))
 
 
 def evaluate(forests: Mapping[int, Forest], labelled: DataFrame, key: str = "version_id") -> DataFrame:

@@ -1,14 +1,14 @@
 """Search for a good forest setting.
 
-All three parts of a setting only say where growth stops. So the trials of a search share one fit that covers them all,
-and each trial's forest, with exactly its own setting, is cut from that (see `Forest.cut`). Thirty trials read the
-training rows no more often than one does.
+Every trial is a fit of its own, node for node what `train_forest` gives for its setting. The trials of a search share
+the assembled training vectors, and several run side by side.
 """
 
 from __future__ import annotations
 
 import math
 import random
+import threading
 from collections.abc import Iterable, Mapping, Sequence
 from fractions import Fraction
 from functools import partial
@@ -20,7 +20,7 @@ from coppice.config import SEARCH_SPACE, SEED, Setting, Trial
 from coppice.forest import Forest
 from coppice.operators.scoring import evaluate
 from coppice.operators.split import SplitOrder
-from coppice.operators.training import grow_forest
+from coppice.operators.training import CONCURRENT_FITS, TrainingVectors, training_vectors
 from coppice.runtime import cached, collect_small, concurrently
 from coppice.sources.experiments import TrialLog
 
@@ -28,15 +28,15 @@ from coppice.sources.experiments import TrialLog
 HALVING_STAGES = ((36, Fraction(1, 9)), (12, Fraction(1, 3)), (4, Fraction(1)))
 
 RANDOM_START = 10
-_TRIALS_PER_WAVE = 5
+_TRIALS_PER_WAVE = 4
 _GOOD_SHARE = 0.25
 
 
 class Search(NamedTuple):
-    """The trials in order, and the forest they were all cut from."""
+    """The trials in order, and the forest of the best one."""
 
     trials: list[Trial]
-    grown: Forest
+    best_forest: Forest
 
 
 def tune(
@@ -49,61 +49,47 @@ def tune(
 ) -> Search:
     """Try `max_evals` different settings drawn at random, each scored by its exact ROC AUC on `holdout`.
 
-    With a `log`, the fit and each finished trial are saved, and a search that was stopped does only what is left.
+    With a `log`, each trial is saved as it finishes, and a search that was stopped does only what is left.
     """
-    settings = dict(enumerate(draw_settings(space, max_evals, seed), start=1))
-    finished = log.trials() if log else []
-    grown = log.saved_forest() if log else None
-    if grown is None:
-        grown = grow_forest(train, settings.values(), seed)
-        if log:
-            log.save_forest(grown)
-
-    def run_trial(trial_no: int, rows: DataFrame) -> Trial:
-        [trial] = score_settings(grown, {trial_no: settings[trial_no]}, rows)
-        if log:
-            log.record(trial)
-        return trial
-
-    waiting = sorted(settings.keys() - {trial.trial_no for trial in finished})
-    with cached(holdout) as rows:
-        finished += concurrently(rows.sparkSession, [partial(run_trial, trial_no, rows) for trial_no in waiting])
-    return Search(sorted(finished), grown)
+    with training_vectors(train) as vectors, cached(holdout):
+        return _Trials(vectors, holdout, log, seed).run(draw_settings(space, max_evals, seed)).result()
 
 
 def tune_adaptively(
-    train: DataFrame, holdout: DataFrame, space: Sequence[Setting] = SEARCH_SPACE, max_evals: int = 30, seed: int = SEED
+    train: DataFrame,
+    holdout: DataFrame,
+    space: Sequence[Setting] = SEARCH_SPACE,
+    max_evals: int = 30,
+    log: TrialLog | None = None,
+    seed: int = SEED,
 ) -> Search:
-    """Start with `RANDOM_START` random trials, then pick each wave of settings from the scores so far."""
+    """Like `tune`, but after `RANDOM_START` random trials each wave of settings is picked from the scores so far."""
     budget = min(max_evals, len(space))
-    grown = grow_forest(train, space, seed)
-    trials: list[Trial] = []
     wave = draw_settings(space, min(RANDOM_START, budget), seed)
-    with cached(holdout) as rows:
+    with training_vectors(train) as vectors, cached(holdout):
+        trials = _Trials(vectors, holdout, log, seed)
         while wave:
-            trials += score_settings(grown, dict(enumerate(wave, start=len(trials) + 1)), rows)
-            wave = most_promising(space, trials)[: min(_TRIALS_PER_WAVE, budget - len(trials))]
-    return Search(trials, grown)
+            finished = trials.run(wave).finished
+            wave = most_promising(space, finished)[: min(_TRIALS_PER_WAVE, budget - len(finished))]
+        return trials.result()
 
 
 def tune_by_halving(train: DataFrame, holdout: DataFrame) -> list[tuple[int, Search]]:
     """Try all settings on a few rows, and ever fewer of the best on ever more. Gives each stage with its row count."""
     order, settings, stages = SplitOrder(train), list(SEARCH_SPACE), []
-    with cached(holdout) as rows:
+    with cached(holdout):
         for entrants, share in HALVING_STAGES:
-            settings = sorted(settings[:entrants])
             part, fit_rows = order.first_share(share)
-            grown = grow_forest(part, settings)
-            trials = score_settings(grown, dict(enumerate(settings, start=1)), rows)
-            stages.append((fit_rows, Search(trials, grown)))
-            settings = [trial.setting for trial in ranked(trials)]
+            with training_vectors(part) as vectors:
+                stage = _Trials(vectors, holdout).run(sorted(settings[:entrants])).result()
+            stages.append((fit_rows, stage))
+            settings = [trial.setting for trial in ranked(stage.trials)]
     return stages
 
 
 def best_model(search: Search) -> tuple[Trial, Forest]:
     """The winning trial and the very forest it was scored with; nothing is fitted again."""
-    winner = ranked(search.trials)[0]
-    return winner, search.grown.cut(winner.setting)
+    return ranked(search.trials)[0], search.best_forest
 
 
 def ranked(trials: Iterable[Trial]) -> list[Trial]:
@@ -132,12 +118,42 @@ def most_promising(space: Sequence[Setting], trials: Sequence[Trial]) -> list[Se
     return sorted((setting for setting in space if setting not in history), key=odds, reverse=True)
 
 
-def score_settings(grown: Forest, settings: Mapping[int, Setting], holdout: DataFrame) -> list[Trial]:
-    """Cut `grown` to each numbered setting and measure all of those forests in one pass over `holdout`."""
-    scores = holdout_auc({trial_no: grown.cut(setting) for trial_no, setting in settings.items()}, holdout)
-    return [Trial(trial_no, setting, scores[trial_no]) for trial_no, setting in settings.items()]
-
-
 def holdout_auc(forests: Mapping[int, Forest], holdout: DataFrame) -> dict[int, float | None]:
     """Each forest's ROC AUC; None unless `holdout` has both classes."""
     return dict.fromkeys(forests) | dict(collect_small(evaluate(forests, holdout, "key").select("key", "roc_auc")))
+
+
+class _Trials:
+    """The trials of one search so far. Of their forests only the leader's is kept."""
+
+    def __init__(self, vectors: TrainingVectors, holdout: DataFrame, log: TrialLog | None = None, seed: int = SEED):
+        self._vectors, self._holdout, self._log, self._seed = vectors, holdout, log, seed
+        self._known = {trial.trial_no: trial for trial in (log.trials() if log else ())}
+        self._leader: dict[Trial, Forest] = {}
+        self._recording = threading.Lock()
+        self.finished: list[Trial] = []
+
+    def run(self, settings: Sequence[Setting]) -> _Trials:
+        """Add one trial per setting. Those that an earlier, stopped run has logged are taken from the log."""
+        numbered = dict(enumerate(settings, start=len(self.finished) + 1))
+        waiting = [partial(self._run_one, *trial) for trial in numbered.items() if trial[0] not in self._known]
+        concurrently(self._holdout.sparkSession, waiting, CONCURRENT_FITS)
+        self.finished += [self._known[trial_no] for trial_no in numbered]
+        return self
+
+    def result(self) -> Search:
+        winner = ranked(self.finished)[0]
+        # A logged winner is fitted again only if a later search in its schema has displaced its saved forest.
+        kept = self._leader.get(winner) or self._log.saved_forest(winner)
+        return Search(self.finished, kept or self._vectors.fit(winner.setting, self._seed))
+
+    def _run_one(self, trial_no: int, setting: Setting) -> None:
+        forest = self._vectors.fit(setting, self._seed)
+        trial = Trial(trial_no, setting, holdout_auc({trial_no: forest}, self._holdout)[trial_no])
+        with self._recording:
+            leads = ranked([trial, *self._known.values()])[0] == trial
+            if self._log:
+                self._log.record(trial, forest if leads else None)
+            self._known[trial_no] = trial
+            if leads:
+                self._leader = {trial: forest}

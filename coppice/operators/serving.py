@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -11,9 +12,9 @@ from coppice.functions import payloads
 from coppice.functions.sql_text import literal, quoted
 from coppice.operators.features import INPUT_NAMES
 from coppice.operators.reshape import computed_once
-from coppice.operators.scoring import routed_probability, with_prediction
+from coppice.operators.scoring import routed_probability, routed_scorer, with_prediction
 from coppice.runtime import collect_small, local_frame
-from coppice.sources.registry import Registry
+from coppice.sources.registry import Registry, Version
 
 RESPONSE_COLUMNS = ("request_id", "endpoint_name", "model_version", "score_status", "prediction", "probability")
 
@@ -28,6 +29,7 @@ def check_payloads(requests: DataFrame, input_names: Sequence[str] = INPUT_NAMES
     faults = ", ".join(f"if(abs({numbers[name]}) < double('Infinity'), NULL, {literal(name)})" for name in numbers)
     parsed = computed_once(requests, {"members": payloads.parse_sealed(payload, input_names)})
     opened = computed_once(parsed, {"members": payloads.unseal(F.col("members"), payload)})
+    opened = computed_once(opened, {"members": payloads.or_outsized(F.col("members"), payload, input_names)})
     checked = computed_once(opened, {"bad_inputs": F.expr(f"if(members IS NULL, NULL, concat_ws(',', {faults}))")})
     problem = "CASE WHEN bad_inputs IS NULL THEN 'not_an_object' WHEN bad_inputs != '' THEN 'bad_inputs' END"
     return checked.selectExpr("* EXCEPT (members)", *numbers.values(), f"{problem} AS problem")
@@ -44,25 +46,47 @@ def invalid_requests(requests: DataFrame) -> DataFrame:
     return invalid.select("request_id", "endpoint_name", "caller_id", "problem", "bad_inputs", "payload").distinct()
 
 
+class Route(NamedTuple):
+    """An endpoint, the version number that it lists, and that version if it is registered."""
+
+    endpoint_name: str
+    model_name: str
+    model_version: str
+    version: Version | None
+
+
+def routes_of(endpoints: DataFrame, registry: Registry) -> list[Route]:
+    listed = sorted(collect_small(endpoints.select("endpoint_name", "model_name", "model_version")))
+    return [Route(*endpoint, registry.find(endpoint.model_name, endpoint.model_version)) for endpoint in listed]
+
+
+class Router:
+    """The forests behind some routes, fetched and broadcast once for any number of tables or batches."""
+
+    def __init__(self, routes: Sequence[Route], registry: Registry):
+        self.routes = routes
+        forests = registry.forests(route.version for route in routes)
+        self._score = routed_scorer(registry.trees.sparkSession, forests)
+        ids = [route.version and route.version.version_id for route in routes]
+        self._table = [(*route[:3], known if known in forests else None) for route, known in zip(routes, ids)]
+
+    def answer(self, requests: DataFrame) -> DataFrame:
+        """See `answer_requests`."""
+        schema = "endpoint_name string, model_name string, model_version string, version_id bigint"
+        routes = F.broadcast(local_frame(requests.sparkSession, self._table, schema))
+        routed = check_payloads(requests).join(routes, "endpoint_name", "left")
+        status = F.expr("if(version_id IS NULL, 'no_model', if(problem IS NULL, 'ok', 'bad_payload'))")
+        probability = self._score(F.expr("if(problem IS NULL, version_id, NULL)"))
+        return with_prediction(routed.withColumns({"score_status": status, "probability": probability}))
+
+
 def answer_requests(requests: DataFrame, endpoints: DataFrame, registry: Registry) -> DataFrame:
     """Score each request with the version that `endpoints` lists for its endpoint.
 
     `score_status` is 'no_model' when there is no such version or its trees are gone, else 'bad_payload' or 'ok'. Only
     'ok' rows have a `prediction` and a `probability`. The routes are broadcast, so a busy endpoint causes no skew.
     """
-    listed = collect_small(endpoints.select("endpoint_name", "model_name", "model_version"))
-    versions = [registry.find(endpoint.model_name, endpoint.model_version) for endpoint in listed]
-    forests = registry.forests(versions)
-    usable_ids = [version.version_id if version and version.version_id in forests else None for version in versions]
-    routes = local_frame(
-        requests.sparkSession,
-        [(*endpoint, version_id) for endpoint, version_id in zip(listed, usable_ids)],
-        "endpoint_name string, model_name string, model_version string, version_id bigint",
-    )
-    routed = check_payloads(requests).join(F.broadcast(routes), "endpoint_name", "left")
-    status = F.expr("if(version_id IS NULL, 'no_model', if(problem IS NULL, 'ok', 'bad_payload'))")
-    probability = routed_probability(forests, routed, F.expr("if(problem IS NULL, version_id, NULL)"))
-    return with_prediction(routed.withColumns({"score_status": status, "probability": probability}))
+    return Router(routes_of(endpoints, registry), registry).answer(requests)
 
 
 def is_answered() -> Column:

@@ -8,21 +8,21 @@ comparison. So the table is never shuffled, and neither row order nor file layou
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
-from collections.abc import Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping
 from dataclasses import dataclass
 from fractions import Fraction
 from os.path import commonprefix
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Row
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.config import SEED, TEST_SIZE
 from coppice.functions.sql_text import listed, literal, quoted
 from coppice.operators.features import usable_rows
 from coppice.operators.ordered import running_totals
-from coppice.runtime import cached, collect_small
+from coppice.runtime import cached, collect_small, materialize
 
 _DIGITS_PER_PASS = 3
 _DIGEST_DIGITS = 32
@@ -67,9 +67,9 @@ def stratified_split(
     return Split(rows, Counter(order.class_sizes) - Counter(places), Counter(places))
 
 
-def holdout(features: DataFrame) -> Split:
+def holdout(features: DataFrame, test_size: float = TEST_SIZE, seed: int = SEED) -> Split:
     """The split of a feature table that training, validation and all reports agree on."""
-    return stratified_split(usable_rows(features))
+    return stratified_split(usable_rows(features), test_size=test_size, seed=seed)
 
 
 def share_places(class_sizes: Mapping[int, int], share: float) -> dict[int, int]:
@@ -117,8 +117,8 @@ class SplitOrder:
         self._full_order = _full_order(df, key, seed)
         prefix = F.substring(self._digest, 1, _DIGITS_PER_PASS).alias("first")
         counted = df.groupBy(F.col(self._label).alias("label"), prefix).agg(F.count("*").alias("rows"))
-        self._ranges = _by_class(counted.withColumn("last", F.col("first")))
-        self.class_sizes = {label: sum(part.rows for part in parts) for label, parts in self._ranges.items()}
+        self._ranges = materialize(counted.withColumn("last", F.col("first")))
+        self.class_sizes = dict(collect_small(self._ranges.groupBy("label").agg(F.sum("rows"))))
 
     def first_share(self, share: Fraction) -> tuple[DataFrame, int]:
         """The first `share` of every class, rounded up per class, and how many rows that makes."""
@@ -128,7 +128,7 @@ class SplitOrder:
     def mark_first(self, quotas: Mapping[int, int]) -> DataFrame:
         """All rows, with `is_first` true on exactly the first `quotas[label]` of each class."""
         order = self._digest
-        cuts = {label: _locate(self._ranges[label], quota) for label, quota in quotas.items() if quota}
+        cuts = _locate(self._ranges, {label: quota for label, quota in quotas.items() if quota})
         cuts = self._narrow(cuts, order, _DIGEST_DIGITS)
         if shared_digests := [cut.prefix for cut in cuts.values() if not cut.is_clean]:
             # A cut runs through rows that share a key. Only those are told apart by their content, which is costly.
@@ -154,12 +154,12 @@ class SplitOrder:
         with cached(ordered.where(F.col("order").startswith(_per_class("label", open_prefixes())))) as near:
             while prefixes := open_prefixes():
                 prefix = _per_class("label", prefixes)
-                ranges = _by_class(
+                ranges = (
                     near.where(F.col("order").startswith(prefix))
                     .groupBy("label", F.left("order", F.length(prefix) + _DIGITS_PER_PASS).alias("prefix"))
                     .agg(F.count("*").alias("rows"), F.min("order").alias("first"), F.max("order").alias("last"))
                 )
-                cuts = cuts | {label: _locate(ranges[label], cuts[label].rank) for label in prefixes}
+                cuts = cuts | _locate(ranges, {label: cuts[label].rank for label in prefixes})
         return cuts
 
     def _divide_copies(self, order: Column, cut: _Cut) -> DataFrame:
@@ -183,22 +183,16 @@ def _full_order(df: DataFrame, key: str, seed: int) -> Column:
     return F.concat(_key_order(key, seed), F.expr(f"md5(to_json(struct({listed(sorted(df.columns))})))"))
 
 
-def _per_class(label: str, texts: Mapping[int, str], otherwise: str | None = None) -> Column:
+def _per_class(label: str, texts: Mapping[int, str | int], otherwise: str | None = None) -> Column:
     cases = " ".join(f"WHEN {literal(value)} THEN {literal(text)}" for value, text in texts.items())
     return F.expr(f"CASE {quoted(label)} {cases} ELSE {literal(otherwise)} END" if texts else literal(otherwise))
 
 
-def _by_class(ranges: DataFrame) -> dict[int, list[Row]]:
-    """Counted ranges of the order, ascending. A pass yields at most 4,096 of them per class."""
-    classes = defaultdict(list)
-    for part in sorted(collect_small(ranges), key=lambda part: part.first):
-        classes[part.label].append(part)
-    return classes
-
-
-def _locate(ranges: Sequence[Row], rank: int) -> _Cut:
-    for part in ranges:
-        if rank <= part.rows:
-            return _Cut(commonprefix([part.first, part.last]), rank, part.rows)
-        rank -= part.rows
-    raise RuntimeError("The table changed while it was being split.")
+def _locate(ranges: DataFrame, ranks: Mapping[int, int]) -> dict[int, _Cut]:
+    """For each class, the counted range that holds the row of its rank. A class has at most 4,096 ranges."""
+    before = F.sum("rows").over(Window.partitionBy("label").orderBy("first")) - F.col("rows")
+    placed = ranges.withColumn("rank", _per_class("label", ranks) - before).where("rank BETWEEN 1 AND rows")
+    cuts = {row.label: _Cut(commonprefix([row.first, row.last]), row.rank, row.rows) for row in collect_small(placed)}
+    if cuts.keys() != ranks.keys():
+        raise RuntimeError("The table changed while it was being split.")
+    return cuts

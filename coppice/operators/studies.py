@@ -16,7 +16,7 @@ from coppice.operators.importance import impurity_importances
 from coppice.operators.scoring import routed_probability, with_prediction
 from coppice.operators.search import holdout_auc
 from coppice.operators.split import Split, SplitOrder, deal_folds
-from coppice.operators.training import BinnedRows, train_forest
+from coppice.operators.training import CONCURRENT_FITS, train_forest
 from coppice.runtime import collect_small, concurrently, local_frame, materialize, spread
 from coppice.sources.registry import tree_rows
 
@@ -31,7 +31,7 @@ def out_of_fold_scores(labelled: DataFrame, folds: int = 5, setting: Setting = D
     if len(dealt) < 2:
         return rows.limit(0).withColumn("probability", F.lit(None).cast("double")).transform(with_prediction)
     fits = [partial(train_forest, rows.where(F.col("fold_no") != fold_no), setting) for fold_no in dealt]
-    forests = dict(zip(dealt, concurrently(rows.sparkSession, fits)))
+    forests = dict(zip(dealt, concurrently(rows.sparkSession, fits, CONCURRENT_FITS)))
     return with_prediction(spread(rows).withColumn("probability", routed_probability(forests, rows, F.col("fold_no"))))
 
 
@@ -46,7 +46,8 @@ def learning_curve(
         forest = train_forest(rows, setting)
         return forest, fit_rows, holdout_auc({percent: forest}, spread(rows))[percent]
 
-    fits = dict(zip(percents, concurrently(spark, [partial(fit, percent) for percent in percents if split.train_rows])))
+    waiting = [partial(fit, percent) for percent in percents if split.train_rows]
+    fits = dict(zip(percents, concurrently(spark, waiting, CONCURRENT_FITS)))
     test_auc = holdout_auc({percent: forest for percent, (forest, _, _) in fits.items()}, spread(split.test))
     return local_frame(
         spark,
@@ -59,10 +60,9 @@ def eliminate_inputs(split: Split, step: int = INPUTS_DROPPED_PER_FIT, setting:
     """Fit, rank the inputs by impurity importance, drop the last `step`, and fit again until none is left."""
     spark = split.rows.sparkSession
     inputs, rankings, forests = list(INPUT_NAMES), {}, {}
-    binned = BinnedRows(split.train) if split.train_rows else None
-    while inputs and binned:
+    while inputs and split.train_rows:
         fit_no = len(forests) + 1
-        forests[fit_no] = binned.fit([setting], inputs)
+        forests[fit_no] = train_forest(split.train, setting, inputs)
         rankings[fit_no] = _ranked_inputs(spark, forests[fit_no])
         kept = {name for name, _ in rankings[fit_no][:-step]}
         inputs = [name for name in inputs if name in kept]

@@ -1,19 +1,13 @@
-"""Fit models with MLlib.
-
-A tree only ever asks on which side of a bin edge an input lies, so rows in the same bins with the same label are
-interchangeable. Training rows are therefore counted into weighted blocks first. All rows contribute, but the table is
-read twice per fit instead of once per tree level, and what MLlib iterates over stops growing once the bins fill up.
-"""
+"""Fit models with MLlib, on all training rows at every size."""
 
 from __future__ import annotations
 
 import math
-from collections.abc import Collection, Mapping, Sequence
-from functools import partial
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import dataclass
 
-import numpy as np
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
-from pyspark.ml.feature import Bucketizer
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -23,17 +17,18 @@ from coppice.errors import NothingToTrainOn
 from coppice.forest import Forest
 from coppice.functions.sql_text import named
 from coppice.operators.features import INPUT_NAMES, input_array
-from coppice.operators.ordered import is_quantile, running_totals, tally_values
-from coppice.operators.reshape import stack_values, value_at
+from coppice.operators.reshape import value_at
 from coppice.operators.scoring import with_prediction
-from coppice.runtime import checkpointed, collect_small, concurrently, scratch_folder
+from coppice.runtime import cached, checkpointed, materialize, scratch_folder
 from coppice.sources.folders import Folder
-from coppice.sources.registry import collect_forests, stable_id
+from coppice.sources.registry import collect_forests
 
 MAX_BINS = 32
-MIN_BLOCKS = 10_000
-_CELLS_PER_TASK = 12_000
-_TREES_PER_FIT = 50
+# Fits that run side by side, and the megabytes of node statistics that one task of a fit may hold.
+CONCURRENT_FITS = 4
+_STATISTICS_MB = 32
+# A task gets the fewer rows as long as that makes no more than so many tasks, and never many more than the greater.
+_FEWEST_ROWS, _ENOUGH_TASKS, _MOST_ROWS = 10_000, 64, 1_000_000
 _TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
 
 # The parts of MLlib's saved tree format that are read back.
@@ -45,76 +40,64 @@ _SAVED_NODES = """
     >"""
 
 
-def train_forest(
-    train: DataFrame, setting: Setting = DEFAULT_SETTING, input_names: Sequence[str] = INPUT_NAMES, seed: int = SEED
-) -> Forest:
-    """Fit a random forest: bootstrap samples, Gini impurity, and the square root of the inputs tried per split.
-
-    The same rows and seed give the same forest, however the rows are laid out.
-    """
-    return BinnedRows(train, input_names).fit([setting], seed=seed)
-
-
-def grow_forest(train: DataFrame, settings: Collection[Setting], seed: int = SEED) -> Forest:
-    """Fit the smallest forest that can be cut back to each of `settings`."""
-    return BinnedRows(train).fit(settings, seed=seed)
-
-
-class BinnedRows:
-    """Training rows counted per label and combination of bins, from which any number of forests can be fitted."""
-
-    def __init__(self, train: DataFrame, input_names: Sequence[str] = INPUT_NAMES):
-        self.edges, self.row_count = bin_edges(train, input_names)
-        if not self.row_count:
-            raise NothingToTrainOn("There are no rows to train on.")
-        self.cells = checkpointed(_with_bins(train, self.edges).groupBy("label", "bins").agg(*named(rows="count(*)")))
+@dataclass(frozen=True)
+class TrainingVectors:
+    """The `label` and `features` of every training row, on which any number of forests can be fitted."""
 
-    def fit(self, settings: Collection[Setting], input_names: Sequence[str] | None = None, seed: int = SEED) -> Forest:
-        """Fit a forest on all inputs or on some. Each tree grows as deep as the deepest setting that includes it."""
-        spark, input_names = self.cells.sparkSession, list(input_names or self.edges)
-        blocks, covering = self.blocks(input_names), Setting.covering(settings)
-        folder = scratch_folder(spark, "fit").discard_at_exit()
+    rows: DataFrame
+    input_names: Sequence[str]
 
-        def fit_group(first: int) -> None:
-            trees = range(first, min(first + _TREES_PER_FIT, covering.n_estimators))
-            depth = max(setting.max_depth for setting in settings if setting.n_estimators > first)
-            _fit_trees(blocks, trees, depth, seed, folder)
+    def fit(self, setting: Setting, seed: int = SEED) -> Forest:
+        """A random forest: a bootstrap of the rows per tree, Gini impurity, the square root of the inputs per split.
 
-        # Trees are independent. Fitted in groups side by side, they give each task fewer statistics to hold and send.
-        concurrently(spark, [partial(fit_group, first) for first in range(0, covering.n_estimators, _TREES_PER_FIT)])
-        # MLlib has no smallest splittable node, so that part of the setting is applied to the grown trees.
-        return _read_forest(spark, folder, {name: self.edges[name] for name in input_names}).cut(covering)
-
-    def blocks(self, input_names: Sequence[str]) -> DataFrame:
-        """What the bootstrap draws from: like rows in blocks whose `weight` is at most 1 in `MIN_BLOCKS` of all rows.
-
-        Up to `MIN_BLOCKS` training rows, each block is a single row. Draws follow row positions, so the blocks are put
-        in an order that depends on nothing but their content.
+        A node splits only if each child gets half of `min_samples_split` rows, rounded up.
         """
-        cells, size = self.cells, math.ceil(self.row_count / MIN_BLOCKS)
-        if list(input_names) != list(self.edges):
-            kept = ", ".join(f"bins[{list(self.edges).index(name)}]" for name in input_names)
-            cells = cells.groupBy("label", *named(bins=f"array({kept})")).agg(*named(rows="sum(rows)"))
-        blocks = (
-            cells.selectExpr("*", f"explode(sequence(0, rows - 1, {size})) AS start")
-            .repartition(1 + math.ceil(cells.count() / _CELLS_PER_TASK), "bins", "start")
-            .sortWithinPartitions("bins", "label", "start")
+        classifier = RandomForestClassifier(
+            numTrees=setting.n_estimators,
+            maxDepth=setting.max_depth,
+            minInstancesPerNode=math.ceil(setting.min_samples_split / 2),
+            impurity="gini",
+            featureSubsetStrategy="sqrt",
+            bootstrap=True,
+            maxBins=MAX_BINS,
+            maxMemoryInMB=_STATISTICS_MB,
+            cacheNodeIds=True,
+            checkpointInterval=-1,
+            seed=seed,
         )
-        features = array_to_vector(F.col("bins").cast("array<double>")).alias("features")
-        return checkpointed(blocks.select("label", features, *named(weight=f"least(rows - start, {size})")))
+        folder = scratch_folder(self.rows.sparkSession, "fit").discard_at_exit() / "model"
+        classifier.fit(self.rows).save(folder.path)
+        return _read_forest(self.rows.sparkSession, folder, self.input_names)
 
 
-def bin_edges(train: DataFrame, input_names: Sequence[str]) -> tuple[dict[str, list[float]], int]:
-    """Per input, the ascending values that a tree may split at; and the number of rows.
+@contextmanager
+def training_vectors(train: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> Iterator[TrainingVectors]:
+    """Assemble the training rows once, and keep them in memory and in shared storage for the length of a `with` block.
 
-    An input with few distinct values keeps them all; any other is cut at its exact quantiles.
+    Bootstrap draws follow row positions, so rows are laid out by nothing but their content. Like rows are counted and
+    dealt out again in even stretches, so that a row which repeats very often overloads no task.
     """
-    tally = tally_values(stack_values(train, input_names), ["position"], "value").withColumn("kinds", F.lit(1))
-    ranked = running_totals(tally, ["position"], "value", ["rows", "kinds"])
-    chosen = ranked.where((F.col("kinds_total") <= MAX_BINS) | is_quantile(MAX_BINS))
-    rows = sorted(collect_small(chosen.select("position", "value", "rows_total")))
-    edges = {name: [row.value for row in rows if row.position == at] for at, name in enumerate(input_names)}
-    return edges, rows[0].rows_total if rows else 0
+    content = ["label", *input_names]
+    counted = materialize(train.groupBy(content).agg(*named(copies="count(*)")))
+    if not (row_count := counted.agg(F.sum("copies")).first()[0]):
+        raise NothingToTrainOn("There are no rows to train on.")
+    tasks = max(min(math.ceil(row_count / _FEWEST_ROWS), _ENOUGH_TASKS), math.ceil(row_count / _MOST_ROWS))
+    stretch = math.ceil(row_count / tasks / 100)
+    stretches = counted.selectExpr("*", f"explode(sequence(0, copies - 1, {stretch})) AS start")
+    laid_out = checkpointed(stretches.repartition(tasks, *content, "start").sortWithinPartitions(*content, "start"))
+    rows = laid_out.selectExpr("*", f"explode(sequence(1, least(copies - start, {stretch})))").select(
+        F.col("label").alias("label", metadata=_TWO_CLASSES), array_to_vector(input_array(input_names)).alias("features")
+    )
+    with cached(rows):
+        yield TrainingVectors(rows, tuple(input_names))
+
+
+def train_forest(
+    train: DataFrame, setting: Setting = DEFAULT_SETTING, input_names: Sequence[str] = INPUT_NAMES, seed: int = SEED
+) -> Forest:
+    """Fit one forest. The same rows and seed give the same forest, however the rows are laid out."""
+    with training_vectors(train, input_names) as vectors:
+        return vectors.fit(setting, seed)
 
 
 def train_logistic(
@@ -133,38 +116,14 @@ def predict_logistic(
     return with_prediction(scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability")))
 
 
-def _with_bins(train: DataFrame, edges: Mapping[str, Sequence[float]]) -> DataFrame:
-    """Add the array `bins`: for each input, the number of its edges that lie below the value."""
-    # A bucket includes its lower end, while a value at a threshold goes left; so buckets start just above the edges.
-    splits = [np.union1d(np.nextafter(values, np.inf), [-np.inf, np.inf]).tolist() for values in edges.values()]
-    buckets = Bucketizer(splitsArray=splits, inputCols=list(edges), outputCols=[f"{name}_bin" for name in edges])
-    return buckets.transform(train).withColumn("bins", input_array(buckets.getOutputCols()).cast("array<tinyint>"))
-
-
-def _fit_trees(blocks: DataFrame, trees: range, max_depth: int, seed: int, folder: Folder) -> None:
-    classifier = RandomForestClassifier(
-        numTrees=len(trees),
-        maxDepth=max_depth,
-        impurity="gini",
-        featureSubsetStrategy="sqrt",
-        bootstrap=True,
-        maxBins=MAX_BINS,
-        weightCol="weight",
-        cacheNodeIds=True,
-        checkpointInterval=-1,
-        seed=stable_id(seed, trees.start) % 2**31,
-    )
-    classifier.fit(blocks.withMetadata("label", _TWO_CLASSES)).save((folder / f"from_{trees.start}").path)
-
-
-def _read_forest(spark: SparkSession, folder: Folder, edges: Mapping[str, Sequence[float]]) -> Forest:
-    """Gather the trees of the models saved in `folder`, and turn their thresholds from bin numbers back into values."""
-    saved = spark.read.schema(_SAVED_NODES).parquet((folder / "*" / "data").path)
+def _read_forest(spark: SparkSession, folder: Folder, input_names: Sequence[str]) -> Forest:
+    """Gather the trees of the model that is saved in `folder`."""
+    saved = spark.read.schema(_SAVED_NODES).parquet((folder / "data").path)
     weight = "nodeData.impurityStats[0] + nodeData.impurityStats[1]"
     nodes = saved.selectExpr(
         "0 AS version_id",
         "treeID AS tree_id",
-        "treeID + int(regexp_extract(_metadata.file_path, '/from_([0-9]+)/data/[^/]*$')) AS tree_no",
+        "treeID AS tree_no",
         "nodeData.id AS position",
         "nullif(nodeData.split.featureIndex, -1) AS feature",
         "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
@@ -173,7 +132,4 @@ def _read_forest(spark: SparkSession, folder: Folder, edges: Mapping[str, Sequen
         f"greatest(bigint({weight}), 1) AS weight",
         f"coalesce(try_divide(nodeData.impurityStats[1], {weight}), 0.5D) AS class1_share",
     )
-    [forest] = collect_forests(nodes.withColumn("feature", value_at(list(edges), "feature")), {0: list(edges)}).values()
-    values = list(edges.values())
-    thresholds = [values[feature][int(bin_no)] for feature, bin_no in zip(forest.feature, forest.threshold)]
-    return forest._replace(threshold=np.array(thresholds))
+    return collect_forests(nodes.withColumn("feature", value_at(input_names, "feature")), {0: input_names})[0]

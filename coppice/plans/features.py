@@ -8,7 +8,7 @@ from coppice.functions.numbers import nan_to_null
 from coppice.jobs.features import FEATURES, fit_fills, report_incomplete
 from coppice.jobs.upserts import upsert_features
 from coppice.operators import profiling, quality
-from coppice.operators.features import assemble, build_features, incomplete_rows
+from coppice.operators.features import FEATURE_COLUMNS, assemble, build_features, incomplete_rows
 from coppice.operators.segments import survival_cube
 from coppice.sources.tables import read_table
 from coppice.sources.warehouse import scratch_warehouse
@@ -82,4 +82,4 @@ def feature_table_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Save the feature table, merge the corrections into it, and return it."""
     warehouse = scratch_warehouse(spark, "upsert")
     warehouse.save_table(FEATURES, passenger_features(spark, data_dir))
-    return upsert_features(warehouse, read_table(spark, data_dir, "passenger_changes"))
+    return upsert_features(warehouse, read_table(spark, data_dir, "passenger_changes")).select(*FEATURE_COLUMNS)

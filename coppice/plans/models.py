@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable, Mapping
 from functools import partial, reduce
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.config import METRICS
+from coppice.forest import Forest
 from coppice.jobs.deployment import ENDPOINTS, deploy
 from coppice.jobs.features import FEATURES
 from coppice.jobs.scoring import PREDICTIONS, Model, load_models, save_predictions
@@ -15,12 +17,12 @@ from coppice.jobs.upserts import upsert_predictions
 from coppice.jobs.validation import validate_and_promote
 from coppice.operators import importance, what_if
 from coppice.operators.features import INPUT_NAMES, assemble, build_features
-from coppice.operators.scoring import PREDICTION_SCHEMA, all_probabilities, evaluate
+from coppice.operators.scoring import PREDICTION_COLUMNS, PREDICTION_SCHEMA, all_probabilities, evaluate
 from coppice.operators.shapley import shapley_values
 from coppice.operators.uncertainty import compare_paired
 from coppice.plans.features import passenger_features
 from coppice.plans.splits import passenger_holdout
-from coppice.runtime import concurrently, local_frame, spread
+from coppice.runtime import concurrently, local_frame, materialize, spread
 from coppice.sources.registry import ModelStore, Registry, Version
 from coppice.sources.tables import read_environments, read_table
 from coppice.sources.warehouse import scratch_warehouse
@@ -45,7 +47,7 @@ def deployment_job(spark: SparkSession, data_dir: str) -> DataFrame:
 def bulk_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write each environment's predictions table with the version it uses, and return them all."""
     models = load_models(Registry.read(spark, data_dir), list(read_environments(spark, data_dir).values()))
-    features = _spread_features(spark, data_dir)
+    features = materialize(_spread_features(spark, data_dir))
 
     def score(env_name: str) -> DataFrame:
         saved = save_predictions(scratch_warehouse(spark, "scoring"), features, models[env_name])
@@ -68,13 +70,14 @@ def predictions_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
             lambda: warehouse.save_table(PREDICTIONS, model.score(_spread_features(spark, data_dir))),
         ],
     )
-    return upsert_predictions(warehouse, read_table(spark, data_dir, "passenger_changes"), model).drop("model_version")
+    refreshed = upsert_predictions(warehouse, read_table(spark, data_dir, "passenger_changes"), model)
+    return refreshed.select(*PREDICTION_COLUMNS, "rescored")
 
 
 def evaluate_stored_versions(spark: SparkSession, data_dir: str) -> DataFrame:
     """Today's hold-out scored by every version that has trees, ranked by ROC AUC within each model."""
     registry = Registry.read(spark, data_dir)
-    measured = evaluate(*_forests_and_test_rows(registry, registry.entries, data_dir))
+    measured = _measure_all_versions(registry, data_dir, evaluate)
     number = F.col("model_version").cast("int")
     best_first = Window.partitionBy("model_name").orderBy(F.desc_nulls_last("roc_auc"), number)
     return measured.join(registry.names(), "version_id").select(
@@ -113,7 +116,7 @@ def champion_vs_challenger(spark: SparkSession, data_dir: str) -> DataFrame:
 def forest_size_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """How hold-out quality grows with the number of trees, to see how many are worth scoring with."""
     registry = Registry.read(spark, data_dir)
-    curve = what_if.size_curve(*_forests_and_test_rows(registry, registry.entries, data_dir))
+    curve = _measure_all_versions(registry, data_dir, what_if.size_curve)
     return curve.join(registry.names(), "version_id").select(
         "model_name", "model_version", "tree_count", "accuracy", "roc_auc", "changed_count"
     )
@@ -163,6 +166,17 @@ def _test_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(passenger_holdout(spark, data_dir).test)
 
 
+def _measure_all_versions(
+    registry: Registry, data_dir: str, measure: Callable[[Mapping[int, Forest], DataFrame], DataFrame]
+) -> DataFrame:
+    """Measure the forests on the hold-out group by group. Each group is finished before the next one is broadcast."""
+    test, measured = _test_rows(registry.trees.sparkSession, data_dir), []
+    for forests in registry.forests_in_groups():
+        measured[-1:] = map(materialize, measured[-1:])
+        measured.append(measure(forests, test))
+    return reduce(DataFrame.union, measured)
+
+
 def _forests_and_test_rows(registry: Registry, versions: list[Version], data_dir: str) -> list:
     spark = registry.trees.sparkSession
     return concurrently(spark, [partial(registry.forests, versions), partial(_test_rows, spark, data_dir)])

@@ -6,7 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.jobs.deployment import ENDPOINTS
 from coppice.jobs.features import FEATURES
-from coppice.operators.scoring import PREDICTION_SCHEMA
+from coppice.jobs.scoring import save_predictions
+from coppice.operators.features import FEATURE_COLUMNS
+from coppice.operators.scoring import PREDICTION_COLUMNS, PREDICTION_SCHEMA
 from coppice.operators.serving import RESPONSE_COLUMNS
 from coppice.plans.features import passenger_features
 from coppice.plans.models import production_model
@@ -21,23 +23,42 @@ def stream_manifest_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """Append the features of manifest lines as they are delivered."""
     warehouse = scratch_warehouse(spark, "deliveries")
     manifests.start_manifest_loading(stream_table(spark, data_dir, "manifest_lines"), warehouse).awaitTermination()
-    return warehouse.load_table(FEATURES).drop("batch_id")
+    return warehouse.load_table(FEATURES)
 
 
 def stream_manifest_scoring(spark: SparkSession, data_dir: str) -> DataFrame:
     """Score the passengers of each delivered manifest with the production model; no rows without one."""
     if not (model := production_model(spark, data_dir)):
-        return local_frame(spark, [], f"{PREDICTION_SCHEMA}, model_version string")
+        return local_frame(spark, [], f"{PREDICTION_SCHEMA}, model_version string, line_id bigint, file_name string")
     warehouse, lines = scratch_warehouse(spark, "arrivals"), stream_table(spark, data_dir, "manifest_lines")
     manifests.start_manifest_scoring(lines, warehouse, model).awaitTermination()
-    return warehouse.load_table(manifests.ARRIVAL_PREDICTIONS).drop("batch_id")
+    return warehouse.load_table(manifests.ARRIVAL_PREDICTIONS)
 
 
 def stream_feature_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     """Keep the feature table current from the stream of corrections."""
     warehouse, corrections = scratch_warehouse(spark, "corrections"), stream_table(spark, data_dir, "passenger_changes")
-    changes.start_feature_upserts(corrections, warehouse, passenger_features(spark, data_dir)).awaitTermination()
-    return warehouse.load_table(changes.CURRENT_FEATURES)
+    warehouse.save_table(FEATURES, passenger_features(spark, data_dir))
+    changes.start_feature_upserts(corrections, warehouse).awaitTermination()
+    return warehouse.load_table(FEATURES).selectExpr(*FEATURE_COLUMNS, "change_id AS last_change_id")
+
+
+def shared_feature_table_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build one feature table, stream manifests and then corrections into it, and score it with the production model.
+
+    Each prediction says whether its row came from the 'base' table, a 'manifest' line or a 'change', and from which.
+    """
+    if not (model := production_model(spark, data_dir)):
+        return local_frame(spark, [], f"origin string, origin_id bigint, {PREDICTION_SCHEMA}")
+    warehouse = scratch_warehouse(spark, "shared")
+    warehouse.save_table(FEATURES, passenger_features(spark, data_dir))
+    manifests.start_manifest_loading(stream_table(spark, data_dir, "manifest_lines"), warehouse).awaitTermination()
+    changes.start_feature_upserts(stream_table(spark, data_dir, "passenger_changes"), warehouse).awaitTermination()
+    return save_predictions(warehouse, warehouse.load_table(FEATURES), model).selectExpr(
+        "nvl2(change_id, 'change', nvl2(line_id, 'manifest', 'base')) AS origin",
+        "coalesce(change_id, line_id, passenger_id) AS origin_id",
+        *PREDICTION_COLUMNS,
+    )
 
 
 def stream_scoring_job(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,13 +12,30 @@ STREAM_MANIFEST_SCORING = f"""
 WITH {RECORD_VIEWS}, {REGISTRY_VIEWS},
 wanted AS (
     SELECT *, [{INPUTS}]::DOUBLE[] AS inputs, {PRODUCTION_VERSION}
-    FROM ({features_of("records", "line_id,")}) WHERE {IS_COMPLETE}
+    FROM ({features_of("records", "line_id, file_name,")}) WHERE {IS_COMPLETE}
 )
-SELECT passenger_id, label, prediction, probability, model_version
-FROM ({scores_of("wanted", "line_id, passenger_id, label")}) JOIN versions USING (version_id)"""
+SELECT passenger_id, label, prediction, probability, model_version, line_id, file_name
+FROM ({scores_of("wanted", "line_id, file_name, passenger_id, label")}) JOIN versions USING (version_id)"""
 
 STREAM_FEATURE_UPSERT = f"WITH {CORRECTED_VIEWS} SELECT * EXCLUDE (last_change_id), last_change_id FROM corrected"
 
+SHARED_FEATURE_TABLE_JOB = f"""
+WITH {RECORD_VIEWS}, {REGISTRY_VIEWS},
+deciding AS (
+    FROM passenger_changes WHERE change_kind IN ('upsert', 'delete')
+    QUALIFY row_number() OVER (PARTITION BY passenger_id ORDER BY changed_at DESC, change_id DESC) = 1
+),
+upserts AS (FROM deciding WHERE change_kind = 'upsert'),
+loaded AS (
+    {features_of("passengers", "'base' AS origin, passenger_id AS origin_id,")}
+    UNION ALL {features_of("records", "'manifest', line_id,")}
+),
+shared AS (
+    FROM loaded ANTI JOIN deciding USING (passenger_id) UNION ALL {features_of("upserts", "'change', change_id,")}
+),
+wanted AS (SELECT *, [{INPUTS}]::DOUBLE[] AS inputs, {PRODUCTION_VERSION} FROM shared WHERE {IS_COMPLETE})
+SELECT * EXCLUDE (version_id) FROM ({scores_of("wanted", "origin, origin_id, passenger_id, label")})"""
+
 STREAM_SCORING_JOB = f"""
 WITH {ANSWER_VIEWS}
 SELECT request_id, endpoint_name, model_version, score_status, prediction, probability FROM responses"""

@@ -10,8 +10,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from coppice.config import DEFAULT_SETTING, METRICS, SEED, SETTING_COLUMNS, Environment
 from coppice.errors import GateFailed, NothingToTrainOn
+from coppice.jobs.deployment import ENDPOINTS
 from coppice.jobs.features import FEATURES
+from coppice.jobs.outcome_retraining import run_outcome_retraining
+from coppice.jobs.packaging import run_packaging_job
 from coppice.jobs.retraining import retraining_summary, run_retraining
+from coppice.jobs.scoring import Model
 from coppice.jobs.training import run_training_job
 from coppice.operators import search, studies, training
 from coppice.operators.features import INPUT_NAMES, usable_rows
@@ -23,13 +27,17 @@ from coppice.plans.manifests import delivered_lines
 from coppice.plans.splits import passenger_holdout
 from coppice.runtime import collect_small, local_frame, spread
 from coppice.sources.experiments import TrialLog
-from coppice.sources.registry import ModelStore
-from coppice.sources.tables import read_environments
+from coppice.sources.manifests import good_records, parse_lines
+from coppice.sources.registry import VERSIONS, ModelStore
+from coppice.sources.tables import read_environments, read_table
 from coppice.sources.warehouse import scratch_schema, scratch_warehouse
 
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "survival_forest"
+_VERDICT_COLUMNS = (
+    "metric string, model_version string, metric_value double, threshold double, passed boolean, promoted boolean"
+)
 
 
 def training_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -53,11 +61,41 @@ def daily_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
             return retraining_summary(spark, environment)
         except NothingToTrainOn as failure:
             log.warning("%s", failure)
-    schema = (
-        "metric string, model_version string, metric_value double, threshold double, passed boolean, promoted boolean, "
-        "feature_rows bigint, train_rows bigint, test_rows bigint"
+    return local_frame(spark, [], f"{_VERDICT_COLUMNS}, feature_rows bigint, train_rows bigint, test_rows bigint")
+
+
+def outcome_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Retrain the model of 'prod' with labelled live requests, in copies of the registry and the endpoint table."""
+    if production := read_environments(spark, data_dir).get("prod"):
+        warehouse = scratch_warehouse(spark, "relearning")
+        warehouse.save_table(FEATURES, passenger_features(spark, data_dir))
+        for table in (VERSIONS, ENDPOINTS):
+            warehouse.save_table(table, read_table(spark, data_dir, table))
+        requests, reports = (read_table(spark, data_dir, table) for table in ("scoring_requests", "request_outcomes"))
+        try:
+            environment = replace(production, schema_name=warehouse.schema_name)
+            return run_outcome_retraining(spark, environment, spread(requests), reports)
+        except NothingToTrainOn as failure:
+            log.warning("%s", failure)
+    return local_frame(spark, [], f"{_VERDICT_COLUMNS}, served_version string, train_rows bigint, test_rows bigint")
+
+
+def packaged_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Register a forest with its fitted fills, and score the delivered manifests from that saved version alone."""
+    nothing = local_frame(
+        spark,
+        [],
+        "line_id bigint, passenger_id bigint, label int, age double, fare double, is_complete boolean, "
+        "prediction int, probability double",
     )
-    return local_frame(spark, [], schema)
+    warehouse = scratch_warehouse(spark, "package")
+    try:
+        version = run_packaging_job(spark, warehouse.schema_name, MODEL_NAME, read_table(spark, data_dir, "passengers"))
+    except NothingToTrainOn:
+        return nothing
+    model = Model(version, ModelStore(warehouse).registry().forests([version])[version.version_id])
+    records = good_records(parse_lines(delivered_lines(spark, data_dir)), keep=["line_id"])
+    return model.score_records(records).select(nothing.columns)
 
 
 def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -66,7 +104,8 @@ def train_forest(spark: SparkSession, data_dir: str) -> DataFrame:
     if not split.train_rows:
         return local_frame(spark, [], PREDICTION_SCHEMA)
     store = ModelStore(scratch_warehouse(spark, "forest"))
-    version = store.register(MODEL_NAME, training.train_forest(split.train), DEFAULT_SETTING, uuid.uuid4().hex)
+    forest = training.train_forest(split.train)
+    version = store.register(MODEL_NAME, forest, DEFAULT_SETTING, uuid.uuid4().hex, split.train)
     return predictions_table(store.registry().forests([version])[version.version_id], spread(split.test))
 
 
@@ -79,7 +118,7 @@ def forest_search(spark: SparkSession, data_dir: str) -> DataFrame:
     warehouse, run_id = scratch_warehouse(spark, "search"), uuid.uuid4().hex
     result = search.tune(split.train, split.test, log=TrialLog(warehouse, "survival", run_id))
     winner, forest = search.best_model(result)
-    ModelStore(warehouse).register(MODEL_NAME, forest, winner.setting, run_id)
+    ModelStore(warehouse).register(MODEL_NAME, forest, winner.setting, run_id, split.train)
     sizes = (split.train_rows, split.test_rows)
     rows = [(trial.trial_no, *trial.setting, *sizes, trial.roc_auc, trial == winner) for trial in result.trials]
     return local_frame(spark, rows, schema)
@@ -95,7 +134,7 @@ def nested_holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
     inner = stratified_split(outer.train, seed=SEED + 1)
     if not inner.train_rows:
         return local_frame(spark, [], schema)
-    result = search.tune(inner.train, spread(inner.test))
+    result = search.tune(inner.train, inner.test)
     winner, forest = search.best_model(result)
     test_auc = search.holdout_auc({winner.trial_no: forest}, spread(outer.test))
     sizes = (inner.train_rows, inner.test_rows, outer.test_rows)
@@ -113,9 +152,11 @@ def adaptive_search(spark: SparkSession, data_dir: str) -> DataFrame:
     if not split.train_rows:
         return local_frame(spark, [], schema)
     production = read_environments(spark, data_dir).get("prod") or Environment.preset("prod")
-    result = search.tune_adaptively(split.train, spread(split.test), max_evals=production.max_evals)
+    warehouse, run_id = scratch_warehouse(spark, "search"), uuid.uuid4().hex
+    trial_log = TrialLog(warehouse, production.experiment, run_id)
+    result = search.tune_adaptively(split.train, split.test, max_evals=production.max_evals, log=trial_log)
     winner, forest = search.best_model(result)
-    ModelStore(scratch_warehouse(spark, "search")).register(MODEL_NAME, forest, winner.setting, uuid.uuid4().hex)
+    ModelStore(warehouse).register(MODEL_NAME, forest, winner.setting, run_id, split.train)
     rows = [
         (
             trial.trial_no,
@@ -136,9 +177,10 @@ def halving_search(spark: SparkSession, data_dir: str) -> DataFrame:
     split = passenger_holdout(spark, data_dir)
     if not split.train_rows:
         return local_frame(spark, [], schema)
-    stages = search.tune_by_halving(split.train, spread(split.test))
+    stages = search.tune_by_halving(split.train, split.test)
     winner, forest = search.best_model(stages[-1][1])
-    ModelStore(scratch_warehouse(spark, "search")).register(MODEL_NAME, forest, winner.setting, uuid.uuid4().hex)
+    store = ModelStore(scratch_warehouse(spark, "search"))
+    store.register(MODEL_NAME, forest, winner.setting, uuid.uuid4().hex, split.train)
     rows = [
         (stage_no, rank, *trial.setting, fit_rows, trial.roc_auc)
         for stage_no, (fit_rows, stage) in enumerate(stages, start=1)

@@ -90,9 +90,10 @@ def broadcast_if_small(df: DataFrame, max_rows: int = SMALL_ROWS) -> DataFrame:
     Up to `max_rows` it is broadcast. A larger one is saved and joined by shuffle, where adaptive execution splits
     the skewed partitions.
     """
-    rows = df.limit(max_rows + 1).toArrow()
-    if rows.num_rows > max_rows:
-        return materialize(df)
+    with cached(df):
+        rows = df.limit(max_rows + 1).toArrow()
+        if rows.num_rows > max_rows:
+            return materialize(df)
     return F.broadcast(df.sparkSession.createDataFrame(rows, df.schema))
 
 
@@ -117,8 +118,8 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan if scan.rdd.getNumPartitions() > cores / 2 else scan.repartition(cores)
 
 
-def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]]) -> list[T]:
+def concurrently(spark: SparkSession, actions: Iterable[Callable[[], T]], at_once: int = CONCURRENT_ACTIONS) -> list[T]:
     """Run independent Spark actions side by side, in the caller's job group, and return their results in order."""
-    with ThreadPoolExecutor(CONCURRENT_ACTIONS) as pool:
+    with ThreadPoolExecutor(at_once) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]

@@ -12,21 +12,25 @@ from coppice.sources.registry import load_forests, stable_id, tree_rows
 from coppice.sources.warehouse import Warehouse
 
 TRIALS = "trials"
-SEARCH_FOREST = "search_forest"
+LEADING_FOREST = "leading_forest"
 
 
 class TrialLog:
-    """One run of one experiment in a schema's `trials` table. The schema also keeps the fit of its latest search."""
+    """One run of one experiment in a schema's `trials` table. The schema also keeps the latest search's best forest."""
 
     def __init__(self, warehouse: Warehouse, experiment_name: str, run_id: str):
         self._warehouse = warehouse
         self._names = (experiment_name, run_id)
         self.search_id = stable_id(experiment_name, run_id)
 
-    def record(self, trial: Trial) -> None:
-        schema = f"experiment_name string, run_id string, {SETTING_COLUMNS}, roc_auc double"
-        row = local_frame(self._warehouse.spark, [(*self._names, *trial.setting, trial.roc_auc)], schema)
-        self._warehouse.save_partition(TRIALS, row, {"search_id": self.search_id, "trial_no": trial.trial_no})
+    def record(self, trial: Trial, leading_forest: Forest | None = None) -> None:
+        """Note a finished trial. Give its forest if it is the best so far."""
+        spark = self._warehouse.spark
+        if leading_forest:
+            self._warehouse.save_table(LEADING_FOREST, tree_rows(spark, leading_forest, self._forest_id(trial)))
+        schema = f"experiment_name string, run_id string, search_id bigint, trial_no int, {SETTING_COLUMNS}"
+        row = (*self._names, self.search_id, trial.trial_no, *trial.setting, trial.roc_auc)
+        self._warehouse.append(TRIALS, local_frame(spark, [row], f"{schema}, roc_auc double"))
 
     def trials(self) -> list[Trial]:
         """The trials of this run that have finished."""
@@ -36,12 +40,12 @@ class TrialLog:
         rows = collect_small(own.select("trial_no", "roc_auc", *Setting._fields))
         return sorted(Trial(row.trial_no, Setting(*row[2:]), row.roc_auc) for row in rows)
 
-    def save_forest(self, forest: Forest) -> None:
-        self._warehouse.save_table(SEARCH_FOREST, tree_rows(self._warehouse.spark, forest, self.search_id))
-
-    def saved_forest(self) -> Forest | None:
-        """This run's fit, if it got that far."""
-        if not self._warehouse.has_table(SEARCH_FOREST):
+    def saved_forest(self, trial: Trial) -> Forest | None:
+        """The trial's forest, if it is the one that the schema keeps."""
+        if not self._warehouse.has_table(LEADING_FOREST):
             return None
-        saved = self._warehouse.load_table(SEARCH_FOREST)
-        return load_forests(saved, {self.search_id: INPUT_NAMES}).get(self.search_id)
+        saved, forest_id = self._warehouse.load_table(LEADING_FOREST), self._forest_id(trial)
+        return load_forests(saved, {forest_id: INPUT_NAMES}).get(forest_id)
+
+    def _forest_id(self, trial: Trial) -> int:
+        return stable_id(self.search_id, trial.trial_no)

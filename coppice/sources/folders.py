@@ -36,15 +36,30 @@ class Folder:
         file_system, path = (self / pattern)._resolve()
         return [status.getPath().getName() for status in file_system.globStatus(path) or ()]
 
+    def size(self) -> int:
+        """The bytes of all files inside."""
+        file_system, path = self._resolve()
+        return file_system.getContentSummary(path).getLength()
+
+    def move_to(self, other: Folder) -> None:
+        """Rename the folder. If `other` exists already, what it holds stays as it is."""
+        file_system, path = self._resolve()
+        file_system.rename(path, other._resolve()[1])
+
     def write_note(self, name: str, text: str) -> None:
         file_system, path = (self / name)._resolve()
         with closing(file_system.create(path)) as file:
-            file.writeUTF(text)
+            file.write(text.encode())
 
     def read_note(self, name: str) -> str:
         file_system, path = (self / name)._resolve()
         with closing(file_system.open(path)) as file:
-            return file.readUTF()
+            return file.readAllBytes().decode()
+
+    def discard(self) -> None:
+        """Remove a folder that this application made."""
+        file_system, path = self._resolve()
+        file_system.delete(path, True)
 
     def discard_at_exit(self) -> Folder:
         """Have a scratch folder that this application made removed when the application ends."""

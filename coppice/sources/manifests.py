@@ -8,55 +8,81 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from coppice.functions import csv_fields
-from coppice.functions.sql_text import named, quoted
+from coppice.functions.sql_text import literal, named, quoted
 from coppice.operators.reshape import computed_once, value_at
 from coppice.runtime import broadcast_if_small, materialize
+from coppice.sources.folders import Folder
 from coppice.sources.tables import PASSENGER_TYPES
 
 LINE_COLUMNS = ("line_id", "file_name", "line_no", "line_text")
-_MAX_BROADCAST_BLOCKS = 1_000_000
+LINE_ORIGIN = LINE_COLUMNS[:2]
+# What a manifest's header calls the columns of `PASSENGER_TYPES`.
+HEADER = tuple("PassengerId Survived Pclass Name Sex Age SibSp Parch Ticket Fare Cabin Embarked".split())
+_MAX_BROADCAST_BLOCKS = 100_000
 
 
-def read_manifest_files(spark: SparkSession, path: str) -> DataFrame:
-    """CSV files under `path` as numbered lines, in the shape of the `manifest_lines` table.
+def read_manifest_files(spark: SparkSession, path: str, header: Sequence[str] = HEADER) -> DataFrame:
+    """CSV files under `path` as numbered lines, in the shape of the `manifest_lines` table, with their file's layout.
+
+    `field_count` is the number of fields in the file's first line, and `positions` says where each name of `header`
+    stands in it, from 1. It is null unless each is there exactly once. `file_name` is the path below the folder.
 
     Large files are read in blocks by many tasks. A line's number is its place in its block plus the lines of the blocks
     before, so no file passes through a single task. The lines are saved first, because the size of the blocks depends
     on how many executors there are at the time.
     """
+    folder = f"{Folder(spark, path).uri()}/"
+    whole_path = "url_decode(replace(_metadata.file_path, '+', '%2B'))"
+    below, alone = f"substring({whole_path}, {len(folder) + 1})", f"substring_index({whole_path}, '/', -1)"
     lines = materialize(
-        spark.read.text(path).selectExpr(
+        spark.read.text(path, lineSep="\n", recursiveFileLookup=True).selectExpr(
             "monotonically_increasing_id() AS line_id",
             "_metadata.file_path",
-            "url_decode(replace(_metadata.file_name, '+', '%2B')) AS file_name",
+            f"if(startswith({whole_path}, {literal(folder)}), {below}, {alone}) AS file_name",
             "_metadata.file_block_start AS block",
-            "value AS line_text",
+            "if(endswith(value, '\\r'), left(value, length(value) - 1), value) AS line_text",
             "_metadata.file_modification_time AS delivered_at",
         )
     )
-    blocks = lines.groupBy("file_path", "block").agg(F.count("*").alias("lines"), F.max("line_id").alias("last_id"))
-    last_line_no = F.sum("lines").over(Window.partitionBy("file_path").orderBy("block"))
-    shifts = blocks.select("file_path", "block", (last_line_no - F.col("last_id")).alias("shift"))
+    blocks = lines.groupBy("file_path", "block").agg(
+        *named(lines="count(*)", last_id="max(line_id)", first_line="min_by(line_text, line_id)")
+    )
+    in_file = Window.partitionBy("file_path").orderBy("block")
+    layouts = blocks.select(
+        "file_path",
+        "block",
+        (F.sum("lines").over(in_file) - F.col("last_id")).alias("shift"),
+        F.first("first_line").over(in_file).alias("names"),
+    ).withColumn("names", csv_fields.read_fields(F.col("names")))
+    wanted = f"array({', '.join(map(literal, header))})"
+    each_once = f"forall({wanted}, name -> size(filter(names, given -> given = name)) = 1)"
+    layouts = layouts.selectExpr(
+        "* EXCEPT (names)",
+        "size(names) AS field_count",
+        f"if({each_once}, transform({wanted}, name -> int(array_position(names, name))), NULL) AS positions",
+    )
     return (
-        lines.join(broadcast_if_small(shifts, _MAX_BROADCAST_BLOCKS), ["file_path", "block"])
+        lines.join(broadcast_if_small(layouts, _MAX_BROADCAST_BLOCKS), ["file_path", "block"])
         .withColumn("line_no", (F.col("line_id") + F.col("shift")).cast("int"))
-        .select(*LINE_COLUMNS, "delivered_at")
+        .select(*LINE_COLUMNS, "delivered_at", "field_count", "positions")
     )
 
 
 def parse_lines(lines: DataFrame, schema: Mapping[str, str] = PASSENGER_TYPES) -> DataFrame:
     """Every record line with its typed columns and, if it cannot be loaded, the `reason`.
 
-    `schema` declares the fields in order as 'bigint', 'double' or 'string'; the first is the record's id. Each file's
-    header and empty lines are skipped. The reason is the first that applies of 'bad_shape' (wrong number of fields or
-    an open quote), 'bad_number' and 'missing_id'.
+    `schema` declares the columns as 'bigint', 'double' or 'string'; the first is the record's id. Lines from
+    `read_manifest_files` are read by their file's header, and others in that order. Headers and empty lines are skipped.
+    The reason is the first that applies of 'bad_header' (the file lacks a usable one), 'bad_shape' (wrong number of
+    fields or an open quote), 'bad_number' and 'missing_id'.
     """
     texts = {name: f"texts[{position}]" for position, name in enumerate(schema)}
     numbers = {name: csv_fields.as_number(name, kind) for name, kind in schema.items() if kind != "string"}
     records = computed_once(_field_texts(lines, len(schema)).select("*", *named(**texts)), numbers)
     unreadable = (f"{texts[name]} IS NOT NULL AND {quoted(name)} IS NULL" for name in numbers)
     reason = f"""
-        CASE WHEN texts IS NULL THEN 'bad_shape'
+        CASE WHEN positions IS NULL THEN 'bad_header'
+            WHEN texts IS NULL THEN 'bad_shape'
             WHEN {" OR ".join(["false", *unreadable])} THEN 'bad_number'
             WHEN texts[0] IS NULL THEN 'missing_id'
         END"""
@@ -73,9 +99,20 @@ def rejected_lines(parsed: DataFrame) -> DataFrame:
     return parsed.where("reason IS NOT NULL").select("line_id", "file_name", "line_no", "reason", "line_text")
 
 
-def ingest_csv(spark: SparkSession, path: str, schema: Mapping[str, str] = PASSENGER_TYPES) -> DataFrame:
-    """The good records of the CSV files under `path`, each of which starts with a header."""
-    return good_records(parse_lines(read_manifest_files(spark, path), schema))
+def refused_files(rejects: DataFrame) -> DataFrame:
+    """From the rejected lines, each file without a usable header, with its `first_line`."""
+    return rejects.where("reason = 'bad_header' AND line_no = 1").selectExpr("file_name", "line_text AS first_line")
+
+
+def ingest_csv(
+    spark: SparkSession, path: str, schema: Mapping[str, str] | None = None, header: Sequence[str] | None = None
+) -> DataFrame:
+    """The good records of the CSV files under `path`, by default manifests. Their columns may come in any order.
+
+    `header` has the names that the files use for the columns of `schema`, if those are not the same.
+    """
+    lines = read_manifest_files(spark, path, header or list(schema or HEADER))
+    return good_records(parse_lines(lines, schema or PASSENGER_TYPES))
 
 
 def infer_types(lines: DataFrame) -> DataFrame:
@@ -102,7 +139,13 @@ def infer_types(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field_texts(lines: DataFrame, field_count: int) -> DataFrame:
-    """Record lines with the array `texts` of their unquoted fields, which is null for a line of the wrong shape."""
-    records = lines.where("line_no != 1 AND line_text != ''")
-    return computed_once(records, {"texts": csv_fields.read_fields(F.col("line_text"), field_count)})
+def _field_texts(lines: DataFrame, columns: int) -> DataFrame:
+    """Record lines with the array `texts` of their columns, unquoted. It is null for a line of the wrong shape."""
+    chosen = ", ".join(f"try_element_at(texts, positions[{column}])" for column in range(columns))
+    texts = f"if(size(texts) = field_count AND positions IS NOT NULL, array({chosen}), NULL)"
+    if "positions" not in lines.columns:
+        lines = lines.selectExpr("*", f"sequence(1, {columns}) AS positions")
+        texts = f"if(size(texts) = {columns}, texts, NULL)"
+    records = lines.where("if(line_no = 1, positions IS NULL, line_text != '')")
+    split = computed_once(records, {"texts": csv_fields.read_fields(F.col("line_text"))})
+    return split.withColumn("texts", F.expr(texts))

@@ -7,7 +7,7 @@ job needs are fetched, each time behind a size check.
 from __future__ import annotations
 
 import hashlib
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import cached_property
 from typing import NamedTuple
 
@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from coppice.config import Setting
 from coppice.forest import MAX_NODES, Forest
+from coppice.operators.features import FILLS
 from coppice.runtime import collect_small, concurrently, fetch_small, local_frame
 from coppice.sources.tables import SCHEMAS, read_table
 from coppice.sources.warehouse import Warehouse
@@ -25,14 +26,25 @@ from coppice.sources.warehouse import Warehouse
 CHAMPION = "Champion"
 VERSIONS = "model_versions"
 TREES = "forest_trees"
+INPUT_EXAMPLES = "input_examples"
+EXAMPLE_ROWS = 5
+OUTPUT_TYPE = "struct<prediction:int,probability:double>"
+# What a version that is registered here has besides the columns of any version table.
+_PACKAGE_COLUMNS = (
+    "signature array<struct<name string, position int, type string>>, output_type string, fills map<string, double>"
+)
 
 
 class Version(NamedTuple):
+    """A registered model. One that was saved without types takes any numbers, and one without fills the fixed ones."""
+
     version_id: int
     model_name: str
     model_version: str
     is_champion: bool
     input_names: tuple[str, ...]
+    input_types: tuple[str, ...] = ()
+    fills: tuple[tuple[str, float], ...] = ()
 
 
 class Choice(NamedTuple):
@@ -56,9 +68,16 @@ class Registry:
     @cached_property
     def entries(self) -> list[Version]:
         """All versions, in numeric order: '10' comes after '9'."""
-        columns = ["version_id", "model_name", "model_version", "aliases", "input_names"]
-        rows = collect_small(self.versions.select(columns))
-        versions = [Version(*row[:3], CHAMPION in (row.aliases or ()), tuple(row.input_names)) for row in rows]
+        versions = (
+            Version(
+                *(row[name] for name in Version._fields[:3]),
+                is_champion=CHAMPION in (row["aliases"] or ()),
+                input_names=tuple(row["input_names"]),
+                input_types=tuple(entry["type"] for entry in row.get("signature") or ()),
+                fills=tuple(row.get("fills") or ()),
+            )
+            for row in fetch_small(self.versions.drop("created_at")).to_pylist()
+        )
         return sorted(versions, key=lambda version: (int(version.model_version), version.version_id))
 
     def names(self) -> DataFrame:
@@ -90,6 +109,18 @@ class Registry:
         """The forests of those versions that still have their trees, by `version_id`."""
         return load_forests(self.trees, {version.version_id: version.input_names for version in versions if version})
 
+    def forests_in_groups(self) -> Iterator[dict[int, Forest]]:
+        """All saved forests, as many at a time as may be broadcast together. There is at least one group."""
+        sizes = dict(collect_small(self.trees.groupBy("version_id").agg(F.sum(F.size("nodes")))))
+        group, nodes = [], 0
+        for version in (version for version in self.entries if version.version_id in sizes):
+            if group and nodes + sizes[version.version_id] > MAX_NODES:
+                yield self.forests(group)
+                group, nodes = [], 0
+            group.append(version)
+            nodes += sizes[version.version_id]
+        yield self.forests(group)
+
 
 class ModelStore:
     """A registry in a job's own schema, which that job may add versions to and move aliases in."""
@@ -102,7 +133,7 @@ class ModelStore:
         concurrently(
             self.warehouse.spark,
             [
-                lambda: self.warehouse.save_partition(TREES, registry.trees, {"added_with": 0}),
+                lambda: self.warehouse.save_table(TREES, registry.trees),
                 lambda: self.warehouse.save_table(VERSIONS, registry.versions),
             ],
         )
@@ -110,13 +141,22 @@ class ModelStore:
 
     def registry(self) -> Registry:
         """The store as it is now."""
-        return Registry(self._table(VERSIONS), self._table(TREES).drop("added_with"))
-
-    def register(self, model_name: str, forest: Forest, setting: Setting, run_id: str) -> Version:
-        """Save a forest, its setting and its input signature as the model's next version.
-
-        A run registers once: a second call with the same `run_id` returns the version of the first. The trees are
-        written before the version that refers to them, so a stop in between registers nothing.
+        return Registry(self._table(VERSIONS), self._table(TREES))
+
+    def register(
+        self,
+        model_name: str,
+        forest: Forest,
+        setting: Setting,
+        run_id: str,
+        train: DataFrame | None = None,
+        fills: Mapping[str, float] = FILLS,
+    ) -> Version:
+        """Save a forest as the model's next version, with its setting and the `fills` that its features were built with.
+
+        The rows in `train` give the signature its types, and five of them are saved as an input example.
+        A run registers once: a second call with the same `run_id` returns the version of the first. All else is written
+        before the version that refers to it, so a stop in between registers nothing.
         """
         spark, registry = self.warehouse.spark, self.registry()
         version_id = stable_id(model_name, run_id)
@@ -125,13 +165,17 @@ class ModelStore:
         latest = registry.latest(model_name)
         number = str(int(latest.model_version) + 1 if latest else 1)
 
-        self.warehouse.save_partition(TREES, tree_rows(spark, forest, version_id), {"added_with": version_id})
-        entry = local_frame(
-            spark, [(version_id, model_name, number, [], forest.input_names, *setting, None)], SCHEMAS[VERSIONS]
-        )
-        stamped = entry.withColumn("created_at", F.current_timestamp())
-        self.warehouse.save_table(VERSIONS, registry.versions.unionByName(stamped))
-        return Version(version_id, model_name, number, False, forest.input_names)
+        signature, of_version = [], {"version_id": version_id}
+        if train is not None:
+            inputs = train.select(*forest.input_names)
+            signature = [(name, position, kind) for position, (name, kind) in enumerate(inputs.dtypes)]
+            example = inputs.limit(EXAMPLE_ROWS).select(F.to_json(F.struct("*")).alias("payload"))
+            self.warehouse.append_once(INPUT_EXAMPLES, example, of_version)
+        self.warehouse.append_once(TREES, tree_rows(spark, forest, version_id), of_version)
+        entry = (version_id, model_name, number, [], forest.input_names, *setting, None, signature, OUTPUT_TYPE, fills)
+        row = local_frame(spark, [entry], f"{SCHEMAS[VERSIONS]}, {_PACKAGE_COLUMNS}")
+        self.warehouse.append(VERSIONS, row.withColumn("created_at", F.current_timestamp()))
+        return self.registry().find(model_name, number)
 
     def promote(self, versions: Iterable[Version]) -> None:
         """Make each version the only Champion of its model. Other aliases stay where they are."""

@@ -57,6 +57,7 @@ SCHEMAS = {
     ),
     "forest_trees": f"tree_id bigint, version_id bigint, tree_no int, nodes array<struct<{NODE_COLUMNS}>>",
 }
+OPTIONAL_SETTINGS = {"experiment_name": "string", "test_size": "double", "seed": "bigint"}
 
 
 def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -72,8 +73,10 @@ def stream_table(spark: SparkSession, data_dir: str, table: str, files_per_batch
 
 
 def read_environments(spark: SparkSession, data_dir: str) -> dict[str, Environment]:
-    """The configured environments by name, in name order."""
-    rows = sorted(collect_small(read_table(spark, data_dir, "environments")), key=lambda row: row.env_name)
+    """The configured environments by name, in name order. The columns of `OPTIONAL_SETTINGS` may be absent or null."""
+    schema = ", ".join([SCHEMAS["environments"], *map(" ".join, OPTIONAL_SETTINGS.items())])
+    table = spark.read.schema(schema).parquet(f"{data_dir}/environments.parquet")
+    rows = sorted(collect_small(table), key=lambda row: row.env_name)
     return {
         row.env_name: Environment(
             env_name=row.env_name,
@@ -83,6 +86,7 @@ def read_environments(spark: SparkSession, data_dir: str) -> dict[str, Environme
             max_evals=row.max_evals,
             criteria=Criteria(*(row[f"min_{metric}"] for metric in METRICS)),
             pinned_version=row.pinned_version,
+            **{name: row[name] for name in OPTIONAL_SETTINGS if row[name] is not None},
         )
         for row in rows
     }

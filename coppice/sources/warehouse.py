@@ -1,19 +1,39 @@
-"""Saved Parquet tables in one catalog schema, written so that a stopped job can simply be run again."""
+"""Saved Parquet tables in one catalog schema, which batch jobs, streams and separate applications can share."""
 
 from __future__ import annotations
 
-import json
+import math
 import threading
-from collections.abc import Mapping, Sequence
+import uuid
+from collections import defaultdict
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import replace
+from typing import NamedTuple
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import StructType
+from pyspark.sql import functions as F
 
 from coppice.errors import NotFound
 from coppice.functions.sql_text import listed, literal, quoted
 from coppice.runtime import local_frame, scratch_folder
 from coppice.sources.folders import Folder
+from coppice.sources.snapshots import Part, Snapshot, SnapshotLog
+
+# So many small parts of one level are joined into one, so a row is rewritten once per sixteenfold growth at most.
+FAN_IN = 16
+# Changes are worked into the rows once they amount to this share of them, and to this many bytes.
+SETTLE_SHARE, SETTLE_BYTES = 0.1, 64 << 20
+_SMALL_PART_BYTES, _FILE_BYTES = 4 << 30, 128 << 20
+_CHANGE_COLUMNS = {"deleted": "boolean", "merge_no": "bigint"}
+_PUBLISHING = threading.Lock()
+
+
+class Batch(NamedTuple):
+    """A micro-batch. A table takes each one once, however often it is replayed."""
+
+    stream: str
+    number: int
 
 
 def scratch_schema(spark: SparkSession, purpose: str) -> str:
@@ -31,15 +51,17 @@ def scratch_warehouse(spark: SparkSession, purpose: str) -> Warehouse:
 class Warehouse:
     """The tables of one schema (`schema` or `catalog.schema`), which is created if it is absent.
 
-    A table is either replaced whole with `save_table` or grown with `save_partition`. Its folder is enough to find it
-    again, so jobs can also be restarted on a session catalog that forgets everything between runs.
+    A table can be replaced, appended to and merged into, in any order. Each write goes to a new folder and counts only
+    when it is complete, so a stop at any moment leaves the old or the new table whole. Every call looks the table up in
+    storage; the catalog is merely kept in step for those who query it by SQL.
     """
 
     def __init__(self, spark: SparkSession, schema_name: str):
         self.spark = spark
         self.schema_name = schema_name
-        self._creating = threading.Lock()
         self._schema = ".".join(map(quoted, schema_name.split(".")))
+        self._logs: dict[str, SnapshotLog] = {}
+        self._in_catalog: dict[str, int] = {}
         spark.sql(f"CREATE SCHEMA IF NOT EXISTS {self._schema}")
         self.folder = Folder(spark, unquote(spark.catalog.getDatabase(self._schema).locationUri))
 
@@ -47,101 +69,183 @@ class Warehouse:
         """The table's full name, quoted for SQL."""
         return f"{self._schema}.{quoted(table)}"
 
+    def log(self, table: str) -> SnapshotLog:
+        return self._logs.setdefault(table, SnapshotLog(self.folder / table))
+
     def has_table(self, table: str) -> bool:
-        return self.spark.catalog.tableExists(self.name(table)) or self._reattach(table)
+        return self.log(table).latest().number > 0 or self.spark.catalog.tableExists(self.name(table))
 
     def load_table(self, table: str) -> DataFrame:
-        """Scan a saved table by name."""
-        if not self.has_table(table):
+        """Scan a table as it is now. Later writes do not affect the result."""
+        if (snapshot := self.log(table).latest()).number:
+            with _PUBLISHING:
+                self._enter_in_catalog(table, snapshot)
+            return self._rows(table, snapshot)
+        if not self.spark.catalog.tableExists(self.name(table)):
             raise NotFound(f"There is no table {self.name(table)}.")
-        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def load_or_empty(self, table: str, schema: str) -> DataFrame:
         """Scan a saved table, or no rows of `schema` if it has not been saved yet."""
         return self.load_table(table) if self.has_table(table) else local_frame(self.spark, [], schema)
 
-    def save_table(self, table: str, rows: DataFrame) -> DataFrame:
-        """Replace a table with `rows`, which may be computed from the table itself, and return it as read back.
+    def load_changes(self, table: str) -> DataFrame | None:
+        """For each key, the winning change of all that were merged since the table was last replaced, if any were."""
+        snapshot = self.log(table).latest()
+        return snapshot.key and self._winners(table, snapshot).drop("merge_no")
 
-        Writes alternate between two folders, and the table is pointed at the new one only when that is complete. So
-        a stop at any moment leaves the old or the new table whole.
-        """
-        generation = self._generation(table) + 1
-        rows.write.mode("overwrite").parquet(self._slot(table, generation).path)
-        (self._slot(table, generation) / "_generation" / str(generation)).create()
-        self._point(table, rows.schema, generation)
-        return self.spark.table(self.name(table))
+    def save_table(self, table: str, rows: DataFrame, batch: Batch | None = None) -> DataFrame:
+        """Replace a table with `rows`, which may be computed from the table itself, and return it as read back."""
+
+        def replaced(before: Snapshot, part: Part) -> Snapshot:
+            return Snapshot(columns=dict(rows.dtypes), parts=[part], batches=before.batches)
+
+        return self._rows(table, self._save(table, rows, batch, replaced))
+
+    def append(self, table: str, rows: DataFrame, batch: Batch | None = None) -> None:
+        """Add rows to a table, creating it if need be. Columns that only some rows have are null in the others."""
+        self._tidy(table, self._save(table, rows, batch, lambda before, part: _grown(before, rows, part)))
 
-    def save_partition(
-        self, table: str, rows: DataFrame, partition: Mapping[str, int], split_by: str | None = None
+    def append_once(self, table: str, rows: DataFrame, ids: Mapping[str, int]) -> None:
+        """Add rows with these id columns, unless the table has rows with the same ids. So a retry adds nothing."""
+        same = " AND ".join(f"{quoted(name)} = {number}" for name, number in ids.items())
+        if not self.has_table(table) or self.load_table(table).where(same).isEmpty():
+            self.append(table, rows.withColumns({name: F.lit(number).cast("bigint") for name, number in ids.items()}))
+
+    def merge(
+        self, table: str, changes: DataFrame, key: str, order: Sequence[str] = (), batch: Batch | None = None
     ) -> None:
-        """Add `rows` to a table as the numbered partition, such as one micro-batch or one trial.
+        """Let each key's winning change replace all rows with that key, or remove them if it is marked `deleted`.
 
-        Readers see the partition once it is complete. Saving it again replaces it, which makes retries harmless.
-        `split_by` names a date or number column that divides the partition further.
+        The greatest `order` wins, among this and all earlier merges, and then the latest merge. Only the changes are
+        written. Readers apply them, until there are enough to be worth a rewrite of the table.
         """
-        splits = [split_by] if split_by else []
-        with self._creating:
-            if not self.has_table(table):
-                columns = ", ".join([_columns(rows.schema), *(f"{quoted(key)} bigint" for key in partition)])
-                definition = f"({columns}) USING parquet PARTITIONED BY ({listed([*partition, *splits])})"
-                (self.folder / table).write_note("_definition", definition)
-                self._create(table, definition, self.folder / table)
-
-        keys = [f"{key}={number}" for key, number in partition.items()]
-        folder = self.folder / table / "/".join(keys)
-        rows.write.option("partitionOverwriteMode", "static").parquet(folder.path, "overwrite", splits)
-        written = [[*keys, part] for part in folder.names(f"{split_by}=*")] if split_by else [keys]
-        if written:
-            self.spark.sql(f"ALTER TABLE {self.name(table)} ADD IF NOT EXISTS {' '.join(map(_partition, written))}")
-
-    def save_view(self, view: str, query: str) -> None:
-        self.spark.sql(f"CREATE OR REPLACE VIEW {self.name(view)} AS {query}")
-
-    def _generation(self, table: str) -> int:
-        """The number of the write that readers see: the one the catalog points at, else the last that was completed."""
-        if not self.spark.catalog.tableExists(self.name(table)):
-            return max(map(int, (self.folder / table).names("slot_*/_generation/*")), default=0)
-        [(description,)] = self.spark.sql(f"DESCRIBE EXTENDED {self.name(table)} AS JSON").collect()
-        slot = json.loads(description).get("location", "").rpartition("/")[2]
-        if marks := (self.folder / table).names(f"{slot}/_generation/*"):
-            return int(marks[0])
-        raise ValueError(f"{self.name(table)} was not made by save_table, so it is left alone.")
-
-    def _slot(self, table: str, generation: int) -> Folder:
-        return self.folder / table / f"slot_{generation % 2}"
-
-    def _create(self, table: str, definition: str, folder: Folder) -> None:
-        self.spark.sql(f"CREATE TABLE {self.name(table)} {definition} LOCATION {literal(folder.path)}")
-
-    def _point(self, table: str, schema: StructType, generation: int) -> None:
-        name, folder = self.name(table), self._slot(table, generation)
-        if self.spark.catalog.tableExists(name):
-            if _columns(self.spark.table(name).schema) == _columns(schema):
-                self.spark.sql(f"ALTER TABLE {name} SET LOCATION {literal(folder.path)}")
-                return
-            self.spark.sql(f"DROP TABLE {name}")
-        self._create(table, f"({_columns(schema)}) USING parquet", folder)
-
-    def _reattach(self, table: str) -> bool:
-        """Enter a table that an earlier application saved into the catalog; False if there is none."""
-        folder = self.folder / table
-        if generation := self._generation(table):
-            self._point(table, self.spark.read.parquet(self._slot(table, generation).path).schema, generation)
-            return True
-        if (folder / "_definition").exists():
-            self._create(table, folder.read_note("_definition"), folder)
-            self.spark.catalog.recoverPartitions(self.name(table))
-            return True
-        return False
-
-
-def _columns(schema: StructType) -> str:
-    return ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
-
-
-def _partition(folder_names: Sequence[str]) -> str:
-    """The SQL clause for the partition that lies in nested `key=value` folders."""
-    pairs = (name.split("=") for name in folder_names)
-    return f"PARTITION ({', '.join(f'{quoted(key)} = {literal(value)}' for key, value in pairs)})"
+
+        def merged(before: Snapshot, part: Part) -> Snapshot:
+            grown = _grown(before, changes.drop("deleted"), replace(part, holds_changes=True))
+            return replace(grown, key=key, order=list(order))
+
+        numbered = changes.withColumn("merge_no", F.lit(self.log(table).latest().number).cast("bigint"))
+        self._tidy(table, self._save(table, numbered, batch, merged))
+
+    def _save(
+        self, table: str, rows: DataFrame, batch: Batch | None, change: Callable[[Snapshot, Part], Snapshot]
+    ) -> Snapshot:
+        snapshot = self.log(table).latest()
+        with _PUBLISHING:
+            if not snapshot.number and table not in self._in_catalog and self.spark.catalog.tableExists(self.name(table)):
+                raise ValueError(f"{self.name(table)} was not made by a Warehouse, so it is left alone.")
+        if batch and snapshot.batches.get(batch.stream, -1) >= batch.number:
+            # A stream's state is stored only if its batch is computed, so that is done even for a replay.
+            rows.write.format("noop").mode("append").save()
+            return snapshot
+        part, taken = self._write(table, rows), dict([batch] if batch else [])
+        return self._publish(table, lambda before: change(replace(before, batches=before.batches | taken), part), [part])
+
+    def _write(self, table: str, rows: DataFrame, **kind) -> Part:
+        folder = self.folder / table / (name := f"part_{uuid.uuid4().hex[:16]}")
+        rows.write.parquet(folder.path)
+        return Part(name, folder.size(), **kind)
+
+    def _publish(self, table: str, change: Callable[[Snapshot], Snapshot], written: Sequence[Part]) -> Snapshot:
+        with _PUBLISHING:
+            snapshot = self.log(table).publish(change, written)
+            self._enter_in_catalog(table, snapshot)
+        return snapshot
+
+    def _tidy(self, table: str, snapshot: Snapshot) -> None:
+        """Keep reading cheap: work many changes into the rows, and join small parts."""
+        rows = [part for part in snapshot.parts if not part.holds_changes]
+        pending = sum(part.size for part in snapshot.parts if part.holds_changes and not part.settled)
+        if pending > max(SETTLE_SHARE * sum(part.size for part in rows), SETTLE_BYTES):
+            winners = self._write(table, self._winners(table, snapshot), holds_changes=True, settled=True)
+            kept = self._write(table, self._untouched(table, snapshot), settled=True)
+            snapshot = self._exchange(table, snapshot.parts, [kept, winners])
+        while group := _crowded_level(snapshot):
+            joined = self._scan(table, snapshot, group).coalesce(math.ceil(sum(p.size for p in group) / _FILE_BYTES))
+            part = self._write(table, joined, holds_changes=group[0].holds_changes, level=group[0].level + 1)
+            snapshot = self._exchange(table, group, [part])
+
+    def _exchange(self, table: str, old: Sequence[Part], new: Sequence[Part]) -> Snapshot:
+        """Put parts in place of others with the same content, unless another writer has removed any of those."""
+
+        def exchanged(before: Snapshot) -> Snapshot:
+            others = [part for part in before.parts if part not in old]
+            return replace(before, parts=[*others, *new]) if set(old) <= set(before.parts) else before
+
+        return self._publish(table, exchanged, new)
+
+    def _scan(self, table: str, snapshot: Snapshot, parts: Sequence[Part]) -> DataFrame:
+        paths, columns = [(self.folder / table / part.name).path for part in parts], _stored_columns(snapshot)
+        return self.spark.read.schema(columns).parquet(*paths) if paths else local_frame(self.spark, [], columns)
+
+    def _rows(self, table: str, snapshot: Snapshot) -> DataFrame:
+        if not snapshot.key:
+            return self._scan(table, snapshot, snapshot.parts)
+        current = self._untouched(table, snapshot).unionByName(self._winners(table, snapshot).where("NOT deleted"))
+        return current.select(*map(quoted, snapshot.columns))
+
+    def _untouched(self, table: str, snapshot: Snapshot) -> DataFrame:
+        """The rows that no change replaces. The settled bulk is compared with the few unsettled changes alone."""
+
+        def scan(holds_changes: bool, *settled: bool) -> DataFrame:
+            chosen = [part for part in snapshot.parts if part.holds_changes == holds_changes and part.settled in settled]
+            return self._scan(table, snapshot, chosen)
+
+        bulk = scan(False, True).join(scan(True, False), snapshot.key, "left_anti")
+        return bulk.unionByName(scan(False, False).join(scan(True, False, True), snapshot.key, "left_anti"))
+
+    def _winners(self, table: str, snapshot: Snapshot) -> DataFrame:
+        changes = self._scan(table, snapshot, [part for part in snapshot.parts if part.holds_changes])
+        return changes.withColumn("recency", F.expr(_recency(snapshot))).where("recency = 1").drop("recency")
+
+    def _enter_in_catalog(self, table: str, snapshot: Snapshot) -> None:
+        """Point an external table at the parts. With changes, that is `<table>_parts`, and the table a view on it."""
+        name, catalog = self.name(table), self.spark.catalog
+        exists = catalog.tableExists(name)
+        if exists and self._in_catalog.get(table, 0) >= snapshot.number:
+            return
+        if exists and (is_view := catalog.getTable(name).tableType == "VIEW") != bool(snapshot.key):
+            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
+
+        files = self.name(f"{table}_parts") if snapshot.key else name
+        names = ",".join(part.name for part in snapshot.parts)
+        location = self.folder / table / (names if len(snapshot.parts) == 1 else f"{{{names}}}")
+        self.spark.sql(f"DROP TABLE IF EXISTS {files}")
+        self.spark.sql(
+            f"CREATE TABLE {files} ({_stored_columns(snapshot)}) USING parquet LOCATION {literal(location.path)}"
+        )
+        if snapshot.key:
+            self.spark.sql(f"""
+                CREATE OR REPLACE VIEW {name} AS
+                WITH changes AS (SELECT *, {_recency(snapshot)} AS recency FROM {files} WHERE merge_no IS NOT NULL)
+                SELECT {listed(snapshot.columns)} FROM {files} ANTI JOIN changes USING ({quoted(snapshot.key)})
+                WHERE merge_no IS NULL
+                UNION ALL
+                SELECT {listed(snapshot.columns)} FROM changes WHERE recency = 1 AND NOT deleted
+            """)
+        self._in_catalog[table] = snapshot.number
+
+
+def _grown(before: Snapshot, rows: DataFrame, part: Part) -> Snapshot:
+    if unlike := [name for name, kind in rows.dtypes if before.columns.get(name, kind) != kind]:
+        raise ValueError(f"These columns have another type in the table: {', '.join(unlike)}.")
+    return replace(before, columns=before.columns | dict(rows.dtypes), parts=[*before.parts, part])
+
+
+def _crowded_level(snapshot: Snapshot) -> list[Part] | None:
+    levels = defaultdict(list)
+    for part in snapshot.parts:
+        if part.size < _SMALL_PART_BYTES and not part.settled:
+            levels[part.holds_changes, part.level].append(part)
+    return next((parts for parts in levels.values() if len(parts) >= FAN_IN), None)
+
+
+def _stored_columns(snapshot: Snapshot) -> str:
+    columns = snapshot.columns | (_CHANGE_COLUMNS if snapshot.key else {})
+    return ", ".join(f"{quoted(name)} {kind}" for name, kind in columns.items())
+
+
+def _recency(snapshot: Snapshot) -> str:
+    latest_first = ", ".join(f"{quoted(name)} DESC" for name in [*snapshot.order, "merge_no"])
+    return f"row_number() OVER (PARTITION BY {quoted(snapshot.key)} ORDER BY {latest_first})"

@@ -1,92 +1,22 @@
-"""Keep a feature table current from corrections that arrive late, twice and out of order.
-
-Rewriting a large table for every micro-batch would cost far more than the batch. So a batch is appended to a small
-table of recent changes, which the view `current_features` merges with the large one, and the large one is rewritten
-only once those changes amount to a tenth of it. Rows remember the change they came from and deletes leave a marker
-row, so the latest change wins whenever it arrives.
-"""
+"""Keep the feature table current from corrections that arrive late, twice and out of order."""
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from coppice.operators.changes import deciding_changes
-from coppice.operators.features import FEATURE_COLUMNS
-from coppice.runtime import collect_small, local_frame
-from coppice.sources.warehouse import Warehouse
+from coppice.jobs.upserts import upsert_features
+from coppice.sources.warehouse import Batch, Warehouse
 from coppice.streaming.common import start
 
-CURRENT_FEATURES = "current_features"
-MERGED = "merged_features"
-RECENT = "recent_changes"
-LAST_MERGE = "last_merge"
-MERGE_SHARE = 0.1
-
-_NEVER_CHANGED = ("timestamp(NULL) AS changed_at", "bigint(NULL) AS change_id", "false AS deleted")
-_LAST_MERGE_SCHEMA = "batch_id bigint, row_count bigint"
-
-
-def start_feature_upserts(
-    changes: DataFrame,
-    warehouse: Warehouse,
-    features: DataFrame,
-    merge_share: float = MERGE_SHARE,
-    every: str | None = None,
-) -> StreamingQuery:
-    """Merge changes into `current_features`, which starts out as `features` the first time the stream runs."""
-    if not warehouse.has_table(LAST_MERGE):
-        merged = warehouse.save_table(MERGED, features.selectExpr(*_NEVER_CHANGED, *FEATURE_COLUMNS))
-        warehouse.save_partition(RECENT, merged.limit(0), {"batch_id": -1})
-        _note_merge(warehouse, merged, -1)
-    [(merged_through, merged_rows)] = collect_small(warehouse.load_table(LAST_MERGE))
-    _publish(warehouse, merged_through)
-
-    def save_batch(batch: DataFrame, batch_id: int) -> None:
-        nonlocal merged_through, merged_rows
-        warehouse.save_partition(RECENT, deciding_changes(batch), {"batch_id": batch_id})
-        if warehouse.load_table(RECENT).where(F.col("batch_id") > merged_through).count() > merge_share * merged_rows:
-            merged = warehouse.save_table(MERGED, warehouse.spark.sql(_latest_rows(warehouse, merged_through)))
-            merged_through, merged_rows = batch_id, _note_merge(warehouse, merged, batch_id)
-            _publish(warehouse, merged_through)
 
-    return start(changes, warehouse, CURRENT_FEATURES, save_batch, every)
+def start_feature_upserts(changes: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
+    """Merge each batch into `features`, the table that training and scoring read, writing only the batch itself.
 
+    The table remembers each passenger's deciding change, deletes included, so the latest wins whenever it arrives.
+    """
 
-def _note_merge(warehouse: Warehouse, merged: DataFrame, batch_id: int) -> int:
-    row_count = merged.count()
-    warehouse.save_table(LAST_MERGE, local_frame(warehouse.spark, [(batch_id, row_count)], _LAST_MERGE_SCHEMA))
-    return row_count
-
-
-def _publish(warehouse: Warehouse, merged_through: int) -> None:
-    columns = ", ".join([*FEATURE_COLUMNS, "change_id AS last_change_id"])
-    rows = _latest_rows(warehouse, merged_through)
-    warehouse.save_view(CURRENT_FEATURES, f"SELECT {columns} FROM ({rows}) WHERE NOT deleted")
-
+    def save_batch(rows: DataFrame, batch: Batch) -> None:
+        upsert_features(warehouse, rows, batch)
 
-def _latest_rows(warehouse: Warehouse, merged_through: int) -> str:
-    """SQL for each passenger's latest row or delete marker. A change that is in both tables counts once."""
-    for table in (MERGED, RECENT):
-        warehouse.load_table(table)
-    supersedes = (
-        "(merged.changed_at IS NULL OR (recent.changed_at, recent.change_id) > (merged.changed_at, merged.change_id))"
-    )
-    return f"""
-        WITH recent AS (
-            SELECT * EXCEPT (batch_id, recency)
-            FROM (
-                SELECT *,
-                    row_number() OVER (PARTITION BY passenger_id ORDER BY changed_at DESC, change_id DESC) AS recency
-                FROM {warehouse.name(RECENT)}
-                WHERE batch_id > {merged_through}
-            )
-            WHERE recency = 1
-        )
-        SELECT merged.* FROM {warehouse.name(MERGED)} AS merged
-        ANTI JOIN recent ON recent.passenger_id = merged.passenger_id AND {supersedes}
-        UNION ALL
-        SELECT recent.* FROM recent
-        ANTI JOIN {warehouse.name(MERGED)} AS merged ON recent.passenger_id = merged.passenger_id AND NOT {supersedes}
-    """
+    return start(changes, warehouse, "feature_upserts", save_batch, every)

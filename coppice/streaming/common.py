@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from coppice.operators.reshape import upsert
 from coppice.runtime import cached
-from coppice.sources.warehouse import Warehouse
+from coppice.sources.warehouse import Batch, Warehouse
 
 # No stream drops late rows, so state is never evicted. It therefore lives on disk, and only its changes are uploaded.
 _STATE_DEFAULTS = {
@@ -27,16 +27,16 @@ def start(
     stream: DataFrame,
     warehouse: Warehouse,
     name: str,
-    save_batch: Callable[[DataFrame, int], None],
+    save_batch: Callable[[DataFrame, Batch], None],
     every: str | None = None,
     output_mode: str = "append",
 ) -> StreamingQuery:
     """Hand each micro-batch to `save_batch`, keeping progress under `name` in the warehouse's folder.
 
-    A batch that was under way at a stop is handed over again with the same id and rows, so saving must be repeatable.
+    A batch that was under way at a stop is handed over again with the same number and rows, so saving must bear that.
     """
     writer = (
-        stream.writeStream.foreachBatch(save_batch)
+        stream.writeStream.foreachBatch(lambda rows, number: save_batch(rows, Batch(name, number)))
         .outputMode(output_mode)
         .option("checkpointLocation", (warehouse.folder / "_checkpoints" / name).path)
     )
@@ -60,6 +60,11 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
     Spark's streaming deduplication sends every copy of a key to one task. Thinning each Arrow batch first keeps a
     flood of copies from reaching the shuffle.
     """
+    return thinned(stream, keys).dropDuplicates(list(keys))
+
+
+def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Drop the repeats of a key within each Arrow batch, which takes no shuffle and no state."""
     keys = list(keys)
 
     def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -68,7 +73,7 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
             firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
             yield batch.take(firsts["row_min"].combine_chunks())
 
-    return stream.mapInArrow(thin, stream.schema).dropDuplicates(keys)
+    return stream.mapInArrow(thin, stream.schema)
 
 
 def keep_current(
@@ -76,7 +81,7 @@ def keep_current(
 ) -> StreamingQuery:
     """Save a streaming aggregate as a table. Each batch brings the new totals of the groups it touched."""
 
-    def save_batch(updates: DataFrame, _: int) -> None:
+    def save_batch(updates: DataFrame, _: Batch) -> None:
         save_summary(warehouse, table, updates, keys)
 
     return start(summary, warehouse, table, save_batch, every, output_mode="update")

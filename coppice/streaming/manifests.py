@@ -11,26 +11,24 @@ from coppice.jobs.features import FEATURES, RAW, REJECTS
 from coppice.jobs.scoring import Model
 from coppice.operators.features import build_features
 from coppice.runtime import cached, concurrently, spread
-from coppice.sources.manifests import good_records, parse_lines, rejected_lines
-from coppice.sources.warehouse import Warehouse
+from coppice.sources.manifests import LINE_ORIGIN, good_records, parse_lines, rejected_lines
+from coppice.sources.warehouse import Batch, Warehouse
 from coppice.streaming.common import start
 
 ARRIVAL_PREDICTIONS = "arrival_predictions"
 
 
 def start_manifest_loading(lines: DataFrame, warehouse: Warehouse, every: str | None = None) -> StreamingQuery:
-    """Append each good record to the raw and feature tables, with its `line_id` and `file_name`.
+    """Append each good record, with its `line_id` and `file_name`, to the raw and feature tables of the batch jobs.
 
     Bad lines are appended to the table of rejects.
     """
 
-    def save_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(parse_lines(spread(batch))) as parsed:
-            origin = ("line_id", "file_name")
-            raw = good_records(parsed, keep=origin)
-            additions = {RAW: raw, FEATURES: build_features(raw, keep=origin), REJECTS: rejected_lines(parsed)}
-            save = partial(warehouse.save_partition, partition={"batch_id": batch_id})
-            concurrently(warehouse.spark, [partial(save, table, rows) for table, rows in additions.items()])
+    def save_batch(rows: DataFrame, batch: Batch) -> None:
+        with cached(parse_lines(spread(rows))) as parsed:
+            raw = good_records(parsed, keep=LINE_ORIGIN)
+            additions = {RAW: raw, FEATURES: build_features(raw, keep=LINE_ORIGIN), REJECTS: rejected_lines(parsed)}
+            concurrently(warehouse.spark, [partial(warehouse.append, *added, batch) for added in additions.items()])
 
     return start(lines, warehouse, "manifest_loading", save_batch, every)
 
@@ -38,10 +36,10 @@ def start_manifest_loading(lines: DataFrame, warehouse: Warehouse, every: str |
 def start_manifest_scoring(
     lines: DataFrame, warehouse: Warehouse, model: Model, every: str | None = None
 ) -> StreamingQuery:
-    """Score each delivered record that is complete at once, instead of waiting for the next bulk run."""
+    """Score each complete record at once, under its `line_id`, instead of waiting for the next bulk run."""
 
-    def save_batch(batch: DataFrame, batch_id: int) -> None:
-        features = build_features(good_records(parse_lines(spread(batch))))
-        warehouse.save_partition(ARRIVAL_PREDICTIONS, model.score(features), {"batch_id": batch_id})
+    def save_batch(rows: DataFrame, batch: Batch) -> None:
+        warehouse.append(ARRIVAL_PREDICTIONS, rows, batch)
 
-    return start(lines, warehouse, ARRIVAL_PREDICTIONS, save_batch, every)
+    predictions = model.score(model.features_of(good_records(parse_lines(lines), keep=LINE_ORIGIN)))
+    return start(predictions, warehouse, ARRIVAL_PREDICTIONS, save_batch, every)

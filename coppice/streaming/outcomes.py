@@ -1,30 +1,39 @@
 """Daily class metrics from two streams: scored requests, and outcomes reported up to three days later.
 
 Either side may come arbitrarily late, and a later report overrules an earlier one, which a join of two streams could
-not take back. So both sides are saved by day, and each batch recomputes just the days that its rows can belong to.
+not take back. So each request's answer and deciding report are kept as keyed state. A batch touches only the state of
+its own requests, and yields signed corrections to the daily confusion counts. No earlier row is ever read again.
 """
 
 from __future__ import annotations
 
-from datetime import timedelta
+import json
+from collections import Counter
+from collections.abc import Iterator
 
+import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from coppice.functions.calendar import utc_date
-from coppice.operators.monitoring import OUTCOME_WINDOW_HOURS, daily_outcome_metrics
+from coppice.config import CLASS_METRICS
+from coppice.functions.calendar import SECONDS_PER_DAY, SECONDS_PER_HOUR
+from coppice.functions.confusion import CONFUSION, class_metrics, row_count
 from coppice.operators.serving import answer_requests, is_answered
-from coppice.runtime import cached, collect_small
 from coppice.sources.registry import Registry
-from coppice.sources.warehouse import Warehouse
-from coppice.streaming.common import first_arrivals, save_summary, start
+from coppice.sources.warehouse import Batch, Warehouse
+from coppice.streaming.common import start, thinned
 
 OUTCOME_METRICS = "daily_outcome_metrics"
-EVENTS = "answers_and_reports"
+OUTCOME_COUNTS = "daily_outcome_counts"
+OUTCOME_WINDOW_HOURS = 72
 
-_ANSWER_COLUMNS = ("request_id", "endpoint_name", "requested_at", "prediction")
-_REPORT_DELAYS = [timedelta(days=days) for days in range(OUTCOME_WINDOW_HOURS // 24 + 1)]
+# Requests with ids that differ only in so many low bits share a row of state, which spares calls into Python.
+_NEIGHBOUR_BITS = 8
+_DAY = ("endpoint_name", "request_date")
+_CELLS = {(1, 1): "tp", (0, 1): "fp", (1, 0): "fn", (0, 0): "tn"}
+_COUNTS = ("unlabelled", *CONFUSION)
 
 
 def start_outcome_metrics(
@@ -35,27 +44,68 @@ def start_outcome_metrics(
     registry: Registry,
     every: str | None = None,
 ) -> StreamingQuery:
-    """Keep `daily_outcome_metrics` current. Rows that wait for their partner are saved, so a stop loses none."""
-    new_requests = first_arrivals(requests.drop("caller_id", "received_at"), ["request_id"])
-    answers = answer_requests(new_requests, endpoints, registry).where(is_answered()).select(*_ANSWER_COLUMNS)
-    events = answers.unionByName(reports, allowMissingColumns=True).withColumns(
-        {"is_report": F.col("reported_at").isNotNull(), "day": utc_date(F.coalesce("requested_at", "reported_at"))}
+    """Keep `daily_outcome_metrics` current. Rows that wait for their partner are in the state, so a stop loses none."""
+    answers = answer_requests(requests, endpoints, registry).where(is_answered())
+    events = answers.selectExpr(
+        "request_id", "endpoint_name", "unix_micros(requested_at) AS at", "0L AS outcome_id", "prediction AS class"
+    ).union(
+        reports.where("survived IN (0, 1)").selectExpr(
+            "request_id", "string(NULL)", "unix_micros(reported_at)", "outcome_id", "int(survived)"
+        )
+    )
+    neighbours = thinned(events, events.columns).withColumn("near", F.shiftright("request_id", _NEIGHBOUR_BITS))
+    corrections = neighbours.groupBy("near").applyInPandasWithState(
+        _corrections,
+        "endpoint_name string, day int, cell string, amount bigint",
+        "requests string",
+        "update",
+        GroupStateTimeout.NoTimeout,
     )
 
-    def save_batch(batch: DataFrame, batch_id: int) -> None:
-        with cached(batch):
-            arrived = collect_small(batch.select("is_report", "day").distinct())
-            by_day = batch.repartitionByRange("day", "request_id", "outcome_id")
-            warehouse.save_partition(EVENTS, by_day, {"batch_id": batch_id}, split_by="day")
-        request_days = {day for _, day in arrived}
-        request_days |= {day - delay for is_report, day in arrived if is_report for delay in _REPORT_DELAYS}
-        report_days = {day + delay for day in request_days for delay in _REPORT_DELAYS}
-
-        saved = warehouse.load_table(EVENTS)
-        metrics = daily_outcome_metrics(
-            saved.where(~F.col("is_report") & F.col("day").isin(request_days)).select(*_ANSWER_COLUMNS),
-            saved.where(F.col("is_report") & F.col("day").isin(report_days)).select(reports.columns),
-        )
-        save_summary(warehouse, OUTCOME_METRICS, metrics, ["endpoint_name", "request_date"])
+    def save_batch(rows: DataFrame, batch: Batch) -> None:
+        amounts = (f"if(cell = '{cell}', amount, 0) AS {cell}" for cell in _COUNTS)
+        counts = rows.selectExpr("endpoint_name", "date_from_unix_date(day) AS request_date", *amounts)
+        if warehouse.has_table(OUTCOME_COUNTS):
+            counts = counts.unionByName(warehouse.load_table(OUTCOME_COUNTS))
+        totals = counts.groupBy(*_DAY).agg(*(F.sum(cell).alias(cell) for cell in _COUNTS))
+        warehouse.save_table(OUTCOME_METRICS, _metrics(warehouse.save_table(OUTCOME_COUNTS, totals, batch)))
+
+    return start(corrections, warehouse, OUTCOME_METRICS, save_batch, every, output_mode="update")
+
+
+def _corrections(_: tuple, events: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+    """Move each touched request from the cell that it was counted in to the one it belongs in now.
+
+    A request's state is its answer and its reports. They are all kept until the answer tells which are timely, and from
+    then on only the deciding one is.
+    """
+    known, moves = json.loads(state.get[0]) if state.exists else {}, Counter()
+    for chunk in events:
+        columns = (chunk[name].tolist() for name in ("request_id", "endpoint_name", "at", "outcome_id", "class"))
+        for request_id, endpoint_name, at, outcome_id, given_class in zip(*columns):
+            answer, reports = known.get(str(request_id), (None, []))
+            if answer:
+                moves[_cell(answer, reports)] -= 1
+            if isinstance(endpoint_name, str):
+                answer = endpoint_name, at, given_class
+            else:
+                reports.append([at, outcome_id, given_class])
+            if answer:
+                latest = answer[1] + OUTCOME_WINDOW_HOURS * SECONDS_PER_HOUR * 10**6
+                reports = sorted(report for report in reports if answer[1] <= report[0] <= latest)[-1:]
+                moves[_cell(answer, reports)] += 1
+            known[str(request_id)] = answer, reports
+    state.update((json.dumps(known),))
+    if rows := [(*cell, amount) for cell, amount in moves.items() if amount]:
+        yield pd.DataFrame(rows, columns=["endpoint_name", "day", "cell", "amount"])
+
+
+def _cell(answer: tuple[str, int, int], reports: list[list[int]]) -> tuple[str, int, str]:
+    endpoint_name, at, prediction = answer
+    return endpoint_name, at // (SECONDS_PER_DAY * 10**6), _CELLS[reports[0][2], prediction] if reports else "unlabelled"
+
 
-    return start(events, warehouse, OUTCOME_METRICS, save_batch, every)
+def _metrics(counts: DataFrame) -> DataFrame:
+    sized = counts.withColumns({"scored_count": row_count() + F.col("unlabelled"), "labelled_count": row_count()})
+    metrics = {name: F.when(row_count() > 0, metric) for name, metric in class_metrics().items()}
+    return sized.withColumns(metrics).select(*_DAY, "scored_count", "labelled_count", *CLASS_METRICS)

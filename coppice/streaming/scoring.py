@@ -9,15 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.config import Environment
-from coppice.jobs.deployment import ENDPOINTS, deploy, load_endpoints
-from coppice.operators.serving import RESPONSE_COLUMNS, answer_requests, is_answered
+from coppice.jobs.deployment import deploy, load_endpoints
+from coppice.operators.serving import RESPONSE_COLUMNS, Router, is_answered, routes_of
 from coppice.sources.registry import ModelStore, Registry
-from coppice.sources.tables import SCHEMAS
-from coppice.sources.warehouse import Warehouse
+from coppice.sources.warehouse import Batch, Warehouse
 from coppice.streaming.common import first_arrivals, start
 
 RESPONSES = "responses"
-BATCH_ENDPOINTS = "endpoints_of_latest_batch"
 
 
 def start_scoring(
@@ -25,14 +23,10 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer requests into the table `responses`, where refused ones keep their payload in `refused_payload`.
 
-    The warehouse's endpoint table and the `registry`, by default the warehouse's own, are read anew for each batch.
-    So a deployment takes effect with the next batch, while the stream keeps running.
+    The warehouse's endpoint table and the `registry`, by default the warehouse's own, are looked at for each batch. So a
+    deployment from any application takes effect with the next batch. Trees are fetched only when a route has changed.
     """
-    registry = registry or ModelStore(warehouse).registry
-
-    def save_batch(batch: DataFrame, batch_id: int) -> None:
-        _answer(batch, batch_id, warehouse, registry())
-
+    save_batch = _Responder(warehouse, registry or ModelStore(warehouse).registry)
     return start(_new_requests(requests), warehouse, RESPONSES, save_batch, every)
 
 
@@ -48,11 +42,12 @@ def start_scoring_with_deployment(
 
     Every earlier batch is answered by the old versions and every later one by the new, also across a stop.
     """
+    respond = _Responder(warehouse, lambda: registry)
 
-    def save_batch(batch: DataFrame, batch_id: int) -> None:
-        if batch_id == before_batch:
+    def save_batch(rows: DataFrame, batch: Batch) -> None:
+        if batch.number == before_batch:
             deploy(warehouse, registry, environments)
-        _answer(batch, batch_id, warehouse, registry)
+        respond(rows, batch)
 
     return start(_new_requests(requests), warehouse, RESPONSES, save_batch, every)
 
@@ -61,16 +56,22 @@ def _new_requests(requests: DataFrame) -> DataFrame:
     return first_arrivals(requests.select("request_id", "endpoint_name", "payload"), ["request_id"])
 
 
-def _answer(batch: DataFrame, batch_id: int, warehouse: Warehouse, registry: Registry) -> None:
-    answers = answer_requests(batch, _endpoints_for(warehouse, batch_id), registry)
-    refused = F.when(~is_answered(), F.col("payload")).alias("refused_payload")
-    warehouse.save_partition(RESPONSES, answers.select(*RESPONSE_COLUMNS, refused), {"batch_id": batch_id})
-
-
-def _endpoints_for(warehouse: Warehouse, batch_id: int) -> DataFrame:
-    """The endpoints as they were when the batch was first tried, so that a retry after a deployment answers alike."""
-    pinned = warehouse.load_or_empty(BATCH_ENDPOINTS, f"{SCHEMAS[ENDPOINTS]}, batch_id bigint")
-    if not pinned.where(F.col("batch_id") == batch_id).isEmpty():
-        return pinned
-    current = load_endpoints(warehouse).withColumn("batch_id", F.lit(batch_id).cast("bigint"))
-    return warehouse.save_table(BATCH_ENDPOINTS, current)
+class _Responder:
+    """Saves the answers to a batch. Once they are saved, a replay of the batch after a deployment cannot alter them."""
+
+    def __init__(self, warehouse: Warehouse, registry: Callable[[], Registry]):
+        self._warehouse, self._registry = warehouse, registry
+        self._router: Router | None = None
+
+    def __call__(self, requests: DataFrame, batch: Batch) -> None:
+        endpoints = load_endpoints(self._warehouse)
+        registry = self._registry()
+        routes = routes_of(endpoints, registry)
+        if not self._router or self._router.routes != routes:
+            self._router = Router(routes, registry)
+        answers = self._router.answer(requests).select(
+            *RESPONSE_COLUMNS,
+            F.when(~is_answered(), F.col("payload")).alias("refused_payload"),
+            F.lit(batch.number).cast("bigint").alias("batch_id"),
+        )
+        self._warehouse.append(RESPONSES, answers, batch)

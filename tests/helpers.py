@@ -73,6 +73,11 @@ def column(df, name):
     return [row[0] for row in df.select(name).collect()]
 
 
+def stop(*_):
+    """Stands in for a step at which a job is interrupted."""
+    raise InterruptedError
+
+
 def forget_catalog(warehouse):
     """Drop the catalog's entries but not the files, as a restart does to a session catalog."""
     for table in warehouse.spark.catalog.listTables(warehouse.schema_name):

@@ -1,4 +1,4 @@
-"""Scoring, cutting and explaining forests, against walking their trees node by node."""
+"""Scoring and explaining forests, against walking their trees node by node."""
 
 import math
 import random
@@ -7,13 +7,13 @@ from itertools import combinations
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.config import Setting
 from coppice.operators import scoring
 from coppice.operators.features import INPUT_NAMES, assemble, usable_rows
 from coppice.operators.importance import permutation_importances
 from coppice.operators.shapley import shapley_values
 from coppice.plans import models
 from coppice.plans.features import passenger_features
+from coppice.sources import registry
 from tests.awkward_tables import random_tree
 from tests.helpers import assert_same_rows, forest_from, walk_forest
 
@@ -68,21 +68,14 @@ def test_oversized_and_mismatched_forests_are_refused(complete, monkeypatch):
         scoring.predict(forest_from(random_trees(5, 4)), complete)
 
 
-@pytest.mark.parametrize("setting", [Setting(3, 2, 2), Setting(8, 9, 120), Setting(20, 9, 2), Setting(2, 3, 2000)])
-def test_cutting_stops_each_tree_where_growth_would_have(complete, setting):
-    trees = random_trees(8, 6)
-
-    def stopped_early(nodes, inputs):
-        node = nodes[0]
-        for _ in range(setting.max_depth):
-            if "feature" in node and node["weight"] >= setting.min_samples_split:
-                node = nodes[node["left_pos" if inputs[node["feature"]] <= node["threshold"] else "right_pos"]]
-        return node["class1_share"]
-
-    kept, cut = trees[: setting.n_estimators], forest_from(trees).cut(setting).to_nodes().to_pylist()
-    for row in scoring.predict(forest_from(trees).cut(setting), complete).collect():
-        expected = sum(stopped_early(nodes, row) for nodes in kept) / len(kept)
-        assert row.probability == walk_forest(cut, inputs_of(row)) == expected
+@pytest.mark.parametrize("query", [models.evaluate_stored_versions, models.forest_size_curve])
+def test_a_registry_too_large_for_one_broadcast_is_measured_in_groups(spark, awkward_dir, monkeypatch, query):
+    expected, saved = query(spark, awkward_dir).toArrow(), registry.Registry.read(spark, awkward_dir)
+    largest = max(len(forest.share) for forest in saved.forests(saved.entries).values())
+    for module in (registry, scoring):
+        monkeypatch.setattr(module, "MAX_NODES", largest)
+    assert len(list(saved.forests_in_groups())) > 1
+    assert_same_rows(query(spark, awkward_dir), expected)
 
 
 @pytest.mark.parametrize("depth", [0, 3, 11])

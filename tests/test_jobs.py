@@ -1,28 +1,34 @@
 """The jobs as a team would run them: one after another, from the command line, and again after a stop."""
 
+import json
+import math
+import statistics
 from dataclasses import replace
 from itertools import groupby
 
 import pytest
 
 from coppice import cli
-from coppice.config import METRICS, Criteria, Environment
-from coppice.errors import GateFailed, NotFound
+from coppice.config import METRICS, Criteria, Environment, Setting
+from coppice.errors import GateFailed, NotFound, SignatureMismatch
 from coppice.jobs import retraining, training
 from coppice.jobs.deployment import ENDPOINTS, run_deployment_job
 from coppice.jobs.features import CORRELATIONS, FEATURES, INCOMPLETE, RAW, REJECTS, STATISTICS, run_feature_job
-from coppice.jobs.scoring import PREDICTIONS, run_scoring_job, score_with_saved_model
+from coppice.jobs.outcome_retraining import run_outcome_retraining
+from coppice.jobs.packaging import run_packaging_job
+from coppice.jobs.scoring import PREDICTIONS, load_model, run_scoring_job, score_with_saved_model
 from coppice.jobs.upserts import run_refresh_job, upsert_features
 from coppice.jobs.validation import REPORT, run_validation_job
 from coppice.operators.features import INPUT_NAMES, build_features
+from coppice.operators.split import holdout
 from coppice.plans.features import passenger_features
 from coppice.sources.experiments import TRIALS
-from coppice.sources.registry import ModelStore, Registry
+from coppice.sources.registry import INPUT_EXAMPLES, VERSIONS, ModelStore, Registry
 from coppice.sources.tables import read_table, stream_table
 from coppice.sources.warehouse import Warehouse
 from coppice.streaming.scoring import RESPONSES
 from tests.awkward_tables import START
-from tests.helpers import assert_same_rows, column, forget_catalog, table_of
+from tests.helpers import assert_same_rows, column, forget_catalog, stop, table_of
 
 
 @pytest.fixture
@@ -37,10 +43,6 @@ def environment(warehouse):
     return Environment("trial", warehouse.schema_name, "first", "main", 2, Criteria(0.0, 0.0, 0.0, 0.0, 0.0))
 
 
-def stop(*_):
-    raise InterruptedError
-
-
 def test_the_feature_job_accounts_for_every_line_and_can_be_repeated(spark, warehouse, awkward_dir):
     lines = read_table(spark, awkward_dir, "manifest_lines")
     first = run_feature_job(spark, warehouse.schema_name, lines).toArrow()
@@ -127,6 +129,8 @@ def test_a_refresh_scores_only_changed_inputs_with_the_same_version(spark, wareh
     assert_same_rows(refreshed.drop("rescored"), run_scoring_job(spark, environment, "10"))
     merged_once = warehouse.load_table(FEATURES).toArrow()
     assert_same_rows(upsert_features(warehouse, changes), merged_once)
+    overruled = table_of(spark, "passenger_changes", [change | {"change_id": 0, "passenger_id": key} for key in (3, 5)])
+    assert_same_rows(run_refresh_job(spark, environment, overruled).drop("rescored"), refreshed.drop("rescored"))
 
 
 def test_a_stopped_retraining_resumes_and_registers_one_version(spark, warehouse, environment, small_dir, monkeypatch):
@@ -134,18 +138,61 @@ def test_a_stopped_retraining_resumes_and_registers_one_version(spark, warehouse
     for module, step in ((training, "save_predictions"), (retraining, "run_validation_job")):
         with monkeypatch.context() as patch, pytest.raises(InterruptedError):
             patch.setattr(module, step, stop)
-            retraining.run_retraining(spark, environment, lines, "monday")
+            retraining.run_retraining(spark, environment, lines)
         monkeypatch.setattr(retraining, "run_feature_job", lambda *_: pytest.fail("The features were built again."))
         forget_catalog(warehouse)
         assert ModelStore(warehouse).registry().champion("first") is None
 
     monkeypatch.setattr(retraining, "run_training_job", lambda *_: pytest.fail("The model was trained again."))
-    summary = retraining.run_retraining(spark, environment, lines, "monday").collect()
+    summary = retraining.run_retraining(spark, environment, lines).collect()
     [version], [run] = ModelStore(warehouse).registry().entries, warehouse.load_table(training.TRAINING_RUNS).collect()
     assert (version.model_version, version.is_champion, version.input_names) == ("1", True, INPUT_NAMES)
     assert {line.metric: line.metric_value for line in summary} == {metric: run[metric] for metric in METRICS}
     assert run.roc_auc == max(column(warehouse.load_table(TRIALS), "roc_auc"))
-    assert (warehouse.load_table(TRIALS).count(), warehouse.load_table(training.INPUT_EXAMPLES).count()) == (2, 5)
+    assert (warehouse.load_table(TRIALS).count(), warehouse.load_table(INPUT_EXAMPLES).count()) == (2, 5)
+
+
+def test_a_retraining_after_one_that_ended_loads_the_new_manifests(spark, warehouse, environment, small_dir):
+    lines = read_table(spark, small_dir, "manifest_lines")
+    own_split = replace(environment, max_evals=1, test_size=0.5, seed=7, experiment_name="halves")
+    with pytest.raises(GateFailed):
+        retraining.run_retraining(spark, replace(own_split, criteria=Criteria(1, 1, 1, 1, 1)), lines.where("line_id % 2 = 0"))
+    line = retraining.run_retraining(spark, own_split, lines).where("metric = 'roc_auc'").first()
+    first, second = warehouse.load_table(training.TRAINING_RUNS).sort("model_version").collect()
+    assert (line.model_version, line.promoted, line.metric_value) == ("2", True, second.roc_auc)
+    assert second.experiment_name == "halves" and first.train_rows < second.train_rows <= second.test_rows
+
+
+def test_learning_from_outcomes_deploys_only_on_a_pass(spark, warehouse, store, environment, awkward_dir):
+    live = [read_table(spark, awkward_dir, table) for table in ("scoring_requests", "request_outcomes")]
+    run_deployment_job(spark, environment)
+    for criteria, version, served in ((Criteria(1, 1, 1, 1, 1), "11", "9"), (environment.criteria, "12", "12")):
+        lines = run_outcome_retraining(spark, replace(environment, criteria=criteria), *live, Setting(3, 3, 2)).collect()
+        assert {(line.model_version, line.served_version, line.promoted) for line in lines} == {
+            (version, served, version == served)
+        }
+        assert store.registry().champion("first").model_version == served
+    run = warehouse.load_table(training.TRAINING_RUNS).where("model_version = '12'").first()
+    assert {line.metric: line.metric_value for line in lines} == {metric: run[metric] for metric in METRICS}
+
+
+def test_a_packaged_version_carries_its_types_and_fills(spark, warehouse, environment, small_dir):
+    raw = read_table(spark, small_dir, "passengers").selectExpr("* EXCEPT (fare)", "double('NaN') AS fare")
+    run_packaging_job(spark, warehouse.schema_name, "first", raw, Setting(3, 3, 2))
+    trained_on = raw.join(holdout(build_features(raw)).train, "passenger_id", "left_semi")
+    age = statistics.median(age for age in column(trained_on, "age") if age is not None and math.isfinite(age))
+
+    model, saved = load_model(ModelStore(warehouse).registry(), environment), warehouse.load_table(VERSIONS).first()
+    assert saved.fills == {"age": age, "fare": 14.45} and "probability:double" in saved.output_type
+    assert saved.signature[:3] == [("pclass", 0, "int"), ("sex_male", 1, "int"), ("age", 2, "double")]
+    assert [tuple(json.loads(text)) for text in column(warehouse.load_table(INPUT_EXAMPLES), "payload")] == [INPUT_NAMES] * 5
+
+    records = table_of(spark, "passengers", [{"passenger_id": 1, "pclass": 1, "sibsp": 0, "parch": 0}, {"passenger_id": 2}])
+    scored = [(row.age, row.is_complete, row.probability is None) for row in model.score_records(records).collect()]
+    assert scored == [(age, True, False), (age, False, True)]
+    features = model.features_of(records)
+    with pytest.raises(SignatureMismatch, match="pclass is double instead of int; age is absent"):
+        model.score(features.withColumn("pclass", features.pclass / 2).drop("age"))
 
 
 def test_the_command_line_goes_from_csv_files_to_answered_requests(spark, medium_dir, tmp_path):
@@ -155,7 +202,8 @@ def test_the_command_line_goes_from_csv_files_to_answered_requests(spark, medium
 
     assert cli.main(["validate", "dev"], spark) == 1
     assert cli.main(["retrain", "dev", "--manifests", str(tmp_path)], spark) == 0
-    for job in (["deploy"], ["score"], ["refresh", "--data-dir", medium_dir], ["serve", "--data-dir", medium_dir]):
+    on_tables = ([job, "--data-dir", medium_dir] for job in ("refresh", "serve", "load", "correct"))
+    for job in (["deploy"], ["score"], *on_tables):
         assert cli.main([*job, "dev"], spark) == 0
 
     dev = Warehouse(spark, Environment.preset("dev").schema_name)

@@ -8,6 +8,7 @@ import re
 
 import pytest
 
+from coppice.jobs.features import REFUSED_FILES, REJECTS, ingest
 from coppice.operators.features import INPUT_NAMES
 from coppice.operators.serving import check_payloads
 from coppice.sources.manifests import good_records, ingest_csv, parse_lines, read_manifest_files
@@ -102,6 +103,8 @@ def test_payloads_are_read_as_python_reads_them(spark, ansi):
         good[:-1] + ',"note":"' + "x" * 200_000 + '"}',
     ]
     texts = [awkward_tables.payload(rng) for _ in range(2000)] + tricks + [good[:end] for end in range(0, 300, 7)]
+    texts += [good[:-1] + extra for extra in (',"a":[1,]}', ",}", ',"a":[{}, []]}', ',"a":01}', ',"a":{"b"}}', "}}")]
+    texts += [text.replace("{", '{"huge":' + "9" * 1200 + ",", 1) for text in texts if text]
     session = spark.newSession()
     session.conf.set("spark.sql.ansi.enabled", ansi)
     for row in check_payloads(table_of(session, "scoring_requests", [{"payload": text} for text in texts])).collect():
@@ -109,6 +112,34 @@ def test_payloads_are_read_as_python_reads_them(spark, ansi):
         assert (row.problem, found) == read_payload(row.payload), row.payload
 
 
+def test_payloads_have_no_size_limits(spark):
+    extras = [f'"n":{"1" * 1200}', f'"{"n" * 60_000}":1', f'"n":{"[" * 50_000}{"]" * 50_000}', f'"age":1.{"0" * 1200}']
+    texts = [json.dumps(dict.fromkeys(INPUT_NAMES, 1))[:-1] + f",{extra}}}" for extra in extras]
+    rows = check_payloads(table_of(spark, "scoring_requests", [{"payload": text} for text in texts])).collect()
+    assert [(row.problem, row.age) for row in rows] == [(None, 1.0)] * 4
+
+
+def test_columns_go_by_header_name_and_files_without_one_are_refused(spark, warehouse, tmp_path):
+    names, values = awkward_tables.HEADER.split(","), ["1", "0", "3", '"Roe, Mr. A"', "male", "2", "0", "1", "t", "7", "", "S"]
+    files = {
+        "plain.csv": [names, values],
+        "later/turned.csv": [["Note", *(f'"{name}"' for name in names[::-1])], ["x", *values[::-1]], values],
+        "bare.csv": [values, values],
+        "twice.csv": [[*names, "Age"]],
+        "miscased.csv": [[name.lower() for name in names]],
+    }
+    (tmp_path / "later").mkdir()
+    for name, rows in files.items():
+        (tmp_path / name).write_text("".join(",".join(row) + "\n" for row in rows))
+
+    raw = ingest(warehouse, read_manifest_files(spark, str(tmp_path)), keep=["file_name"])
+    record = (1, 0, 3, "Roe, Mr. A", "male", 2.0, 0, 1, "t", 7.0, None, "S")
+    assert sorted(raw.collect()) == [("later/turned.csv", *record), ("plain.csv", *record)]
+    refused = {name: ",".join(files[name][0]) for name in ("bare.csv", "twice.csv", "miscased.csv")}
+    assert dict(warehouse.load_table(REFUSED_FILES).collect()) == refused
+    assert dict(warehouse.load_table(REJECTS).groupBy("reason").count().collect()) == {"bad_header": 4, "bad_shape": 1}
+
+
 def test_of_a_repeated_member_the_last_number_counts(spark):
     text = json.dumps(dict.fromkeys(INPUT_NAMES, 1))[:-1] + ',"age":7,"age":"x"}'
     row = check_payloads(table_of(spark, "scoring_requests", [{"payload": text}])).first()
@@ -117,5 +148,5 @@ def test_of_a_repeated_member_the_last_number_counts(spark):
 
 def test_files_can_be_read_by_another_schema(spark, tmp_path):
     (tmp_path / "ports.csv").write_text('Code,Fee\nC,1.5\n"Q, north",NA\nS,free\n,2\n')
-    rows = ingest_csv(spark, str(tmp_path), {"code": "string", "harbour fee": "double"}).collect()
+    rows = ingest_csv(spark, str(tmp_path), {"code": "string", "harbour fee": "double"}, ["Code", "Fee"]).collect()
     assert sorted(rows) == [("C", 1.5), ("Q, north", None)]

@@ -65,7 +65,7 @@ def test_archive_filters_reach_the_scan(large, small_dir, plan_of):
 )
 def test_rows_are_scored_once(large, small_dir, plan_of, query, passes):
     plan = plan_of(query(large, small_dir))
-    assert plan.count("ArrowEvalPython") == passes and "BatchEvalPython" not in plan
+    assert plan.count("apply_forests(") == passes and "BatchEvalPython" not in plan
 
 
 def test_text_is_parsed_once(large, small_dir, plan_of):

@@ -57,6 +57,11 @@ def test_a_key_that_most_rows_share_is_cut_exactly_and_repeatably(spark, kinds):
     assert test == Counter(map(tuple, second.test.collect()))
 
 
+def test_many_classes_are_split_like_two(spark):
+    split = stratified_split(spark.range(600_000).selectExpr("id AS passenger_id", "int(id % 30) AS label"))
+    assert column(split.test.groupBy("label").count(), "count") == [4000] * 30
+
+
 def test_shares_are_nested(spark):
     rows = [(key, int(key % 3 == 0), 0.0) for key in range(1001)]
     order = SplitOrder(local_frame(spark, rows, SCHEMA))

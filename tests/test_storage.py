@@ -1,6 +1,7 @@
 """Saved tables and models: atomic replacement, repeatable writes, and finding them again."""
 
 import random
+from dataclasses import replace
 
 import pytest
 from pyspark.errors import PySparkException
@@ -9,10 +10,14 @@ from pyspark.sql import functions as F
 from coppice import runtime
 from coppice.config import Setting
 from coppice.errors import NotFound
+from coppice.runtime import local_frame
+from coppice.sources import snapshots
+from coppice.sources import warehouse as storage
+from coppice.sources.folders import Folder
 from coppice.sources.registry import VERSIONS, ModelStore, Registry
-from coppice.sources.warehouse import Warehouse
+from coppice.sources.warehouse import Batch, Warehouse
 from tests.awkward_tables import random_tree
-from tests.helpers import column, forest_from, forget_catalog
+from tests.helpers import column, forest_from, forget_catalog, stop
 
 SETTING = Setting(3, 3, 2)
 
@@ -59,25 +64,70 @@ def test_a_failed_write_leaves_the_old_table_whole(spark, warehouse):
 
 def test_a_stop_before_the_switch_does_not_endanger_the_table_in_use(spark, warehouse, monkeypatch):
     warehouse.save_table("numbers", spark.range(3))
-    with monkeypatch.context() as stop:
-        stop.setattr(Warehouse, "_point", lambda *_: None)
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Folder, "move_to", stop)
         warehouse.save_table("numbers", spark.range(9))
     assert ids(warehouse.save_table("numbers", warehouse.load_table("numbers").where("id > 0"))) == [1, 2]
 
 
-def test_saving_a_partition_again_replaces_only_it(spark, warehouse):
-    def save(batch_id, *bounds):
-        rows = spark.range(*bounds).selectExpr("int(id % 2) AS parity", "id")
-        warehouse.save_partition("log", rows, {"batch_id": batch_id}, split_by="parity")
+def test_a_reader_survives_later_saves(spark, warehouse):
+    readers = [warehouse.save_table("numbers", spark.range(size)) for size in range(1, 5)]
+    assert [len(ids(reader)) for reader in readers] == [1, 2, 3, 4]
 
-    save(0, 0)
-    forget_catalog(warehouse)
-    save(1, 0, 4)
-    save(2, 10, 14)
-    save(2, 20, 21)
-    assert ids(warehouse.load_table("log")) == [0, 1, 2, 3, 20]
+
+def test_a_writer_expires_only_what_it_made_itself(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(snapshots, "KEEP_SECONDS", 0)
+    earlier = Warehouse(spark, warehouse.schema_name).save_table("numbers", spark.range(1))
+    readers = [warehouse.save_table("numbers", spark.range(size)) for size in range(2, 7)]
+    assert len(warehouse.log("numbers").unused_folders()) == 2
+    assert [len(ids(reader)) for reader in (earlier, *readers[-2:])] == [1, 5, 6]
+
+
+def test_a_writer_that_loses_a_race_keeps_the_winners_rows(spark, warehouse, monkeypatch):
+    warehouse.append("numbers", spark.range(1))
+    rival, move_to = Warehouse(spark, warehouse.schema_name).log("numbers"), Folder.move_to
+
+    def overtaken(draft, final):
+        monkeypatch.setattr(Folder, "move_to", move_to)
+        spark.range(1, 2).write.parquet((rival.folder / "part_rival").path)
+        rival.publish(lambda before: replace(before, parts=[*before.parts, snapshots.Part("part_rival", 1)]), [])
+        move_to(draft, final)
+
+    monkeypatch.setattr(Folder, "move_to", overtaken)
+    warehouse.append("numbers", spark.range(2, 3))
+    assert ids(warehouse.load_table("numbers")) == [0, 1, 2]
+
+
+def test_batches_are_taken_once_and_their_folders_joined(spark, warehouse, monkeypatch):
+    monkeypatch.setattr(storage, "FAN_IN", 3)
+    for number in [*range(10), 9]:
+        warehouse.append("log", spark.range(number, number + 1), Batch("numbers", number))
+    warehouse.append("log", spark.range(10, 11).withColumn("note", F.lit("new")), Batch("notes", 0))
+    assert sorted(part.level for part in warehouse.log("log").latest().parts) == [0, 0, 2]
     forget_catalog(warehouse)
-    assert ids(warehouse.load_table("log").where("parity = 0")) == [0, 2, 20]
+    expected = [*((number, None) for number in range(10)), (10, "new")]
+    assert sorted(warehouse.load_table("log").collect()) == sorted(spark.table(warehouse.name("log")).collect()) == expected
+    with pytest.raises(ValueError, match="another type"):
+        warehouse.append("log", spark.range(1).selectExpr("string(id) AS id"))
+
+
+@pytest.mark.parametrize("settles", [False, True])
+def test_the_greatest_change_wins_and_small_merges_leave_the_rows_alone(spark, warehouse, monkeypatch, settles):
+    def merge(*rows):
+        warehouse.merge("notes", local_frame(spark, rows, "id bigint, at int, deleted boolean"), "id", ["at"])
+
+    if settles:
+        monkeypatch.setattr(storage, "SETTLE_BYTES", 0)
+    files = set(warehouse.save_table("notes", spark.range(4)).inputFiles())
+    merge((1, 5, False), (2, 5, True), (7, 5, False))
+    merge((1, 6, False), (2, 4, False), (7, 4, True))
+    warehouse.append("notes", spark.range(2, 9, 3))
+    expected = [(0, None), (1, 6), (3, None), (5, None), (7, 5), (8, None)]
+    assert sorted(warehouse.load_table("notes").collect()) == expected
+    assert sorted(spark.table(warehouse.name("notes")).collect()) == expected
+    assert files.isdisjoint(warehouse.load_table("notes").inputFiles()) == settles
+    warehouse.save_table("notes", spark.range(3))
+    assert ids(spark.table(warehouse.name("notes"))) == [0, 1, 2]
 
 
 def test_versions_count_up_once_per_run_and_come_back_unchanged(warehouse):

@@ -1,16 +1,25 @@
 """Streams give the batch result whatever the arrival order, the batch borders and the stops in between."""
 
 import random
+import subprocess
+import sys
+from dataclasses import replace
+from datetime import timedelta
 from pathlib import Path
 
 import pytest
 
+from coppice.config import Environment
 from coppice.jobs.deployment import ENDPOINTS, deploy
-from coppice.jobs.features import FEATURES, RAW, REJECTS
+from coppice.jobs.features import FEATURES, RAW, REJECTS, run_feature_job
+from coppice.jobs.scoring import run_scoring_job
+from coppice.operators.changes import apply_changes, deciding_changes
 from coppice.operators.serving import RESPONSE_COLUMNS, answer_requests
 from coppice.plans import manifests_sql, streams_sql
 from coppice.plans.features import passenger_features
-from coppice.sources.registry import Registry
+from coppice.plans.models import production_model
+from coppice.sources import warehouse as storage
+from coppice.sources.registry import ModelStore, Registry
 from coppice.sources.tables import read_environments, read_table, stream_table
 from coppice.streaming import changes, manifests, monitors, outcomes, scoring
 from tests import awkward_tables
@@ -94,18 +103,27 @@ def test_every_request_is_answered_once(warehouse, awkward_dir, requests, endpoi
         assert row.refused_payload == (None if row.score_status == "ok" else sent[row.request_id])
 
 
-def test_a_deployment_takes_effect_in_a_running_stream(spark, warehouse, awkward_dir, requests, endpoints, registry):
+def test_a_deployment_from_another_process_takes_effect_in_a_running_stream(
+    spark, warehouse, awkward_dir, requests, endpoints, registry, monkeypatch
+):
     warehouse.save_table(ENDPOINTS, endpoints)
-    environments = read_environments(spark, awkward_dir).values()
+    fetches, forests = [], registry.forests
+    monkeypatch.setattr(registry, "forests", lambda versions: fetches.append(versions) or forests(versions))
     query = scoring.start_scoring(requests.stream("scoring_requests"), warehouse, lambda: registry, every="1 second")
     try:
         for delivery in range(DELIVERIES):
             requests.deliver()
             query.processAllAvailable()
             if delivery == 0:
-                deploy(warehouse, registry, environments)
+                command = [sys.executable, "-m", "tests.deploy_elsewhere", warehouse.folder.path, awkward_dir]
+                subprocess.run(command, check=True, timeout=600, cwd=Path(__file__).parent.parent)
     finally:
         query.stop()
+    assert len(fetches) == 2
+
+    deployed = warehouse.load_table(ENDPOINTS).collect()
+    deploy(warehouse, registry, [replace(Environment.preset("dev"), model_name="first")])
+    assert set(deployed) != set(endpoints.collect()) and set(deployed) < set(warehouse.load_table(ENDPOINTS).collect())
 
     responses, asked = warehouse.load_table(scoring.RESPONSES), read_table(spark, awkward_dir, "scoring_requests")
     assert sorted(column(responses, "request_id")) == sorted(set(column(asked, "request_id")))
@@ -155,16 +173,37 @@ def test_manifest_lines_are_loaded_once(spark, warehouse, awkward_dir, tmp_path)
         assert_same_rows(warehouse.load_table(table).select(expected.column_names), expected)
 
 
-@pytest.mark.parametrize(("merge_share", "last_merged_batch"), [(0.0, 2), (0.15, 1), (9.0, -1)])
-def test_the_latest_change_wins_whenever_it_arrives(
-    spark, warehouse, awkward_dir, tmp_path, merge_share, last_merged_batch
-):
-    inbox, features = Inbox(spark, tmp_path, "passenger_changes"), passenger_features(spark, awkward_dir)
+def test_delivered_records_are_scored_once_under_their_line(spark, warehouse, awkward_dir, tmp_path):
+    inbox, model = Inbox(spark, tmp_path, "manifest_lines"), production_model(spark, awkward_dir)
+    lines = inbox.stream("manifest_lines")
+    run_with_stops(inbox, warehouse, lambda: manifests.start_manifest_scoring(lines, warehouse, model))
+    expected = run_sql(streams_sql.STREAM_MANIFEST_SCORING, awkward_dir)
+    assert_same_rows(warehouse.load_table(manifests.ARRIVAL_PREDICTIONS), expected)
+
+
+@pytest.mark.parametrize("settle_bytes", [0, 1 << 30])
+def test_the_latest_change_wins_whenever_it_arrives(spark, warehouse, awkward_dir, tmp_path, monkeypatch, settle_bytes):
+    monkeypatch.setattr(storage, "SETTLE_BYTES", settle_bytes)
+    warehouse.save_table(FEATURES, passenger_features(spark, awkward_dir))
+    inbox = Inbox(spark, tmp_path, "passenger_changes")
     stream = inbox.stream("passenger_changes")
-    run_with_stops(inbox, warehouse, lambda: changes.start_feature_upserts(stream, warehouse, features, merge_share))
-    expected = run_sql(streams_sql.STREAM_FEATURE_UPSERT, awkward_dir)
-    assert_same_rows(warehouse.load_table(changes.CURRENT_FEATURES), expected)
-    assert column(warehouse.load_table(changes.LAST_MERGE), "batch_id") == [last_merged_batch]
+    run_with_stops(inbox, warehouse, lambda: changes.start_feature_upserts(stream, warehouse))
+    features = warehouse.load_table(FEATURES).drop("changed_at").withColumnRenamed("change_id", "last_change_id")
+    assert_same_rows(features, run_sql(streams_sql.STREAM_FEATURE_UPSERT, awkward_dir))
+
+
+def test_the_scoring_job_sees_what_the_feature_job_and_both_streams_wrote(spark, warehouse, awkward_dir, registry):
+    environment = replace(read_environments(spark, awkward_dir)["prod"], schema_name=warehouse.schema_name)
+    ModelStore(warehouse).copy_from(registry)
+    built = run_feature_job(spark, warehouse.schema_name, read_table(spark, awkward_dir, "manifest_lines"))
+    manifests.start_manifest_loading(stream_table(spark, awkward_dir, "manifest_lines"), warehouse).awaitTermination()
+    changes.start_feature_upserts(stream_table(spark, awkward_dir, "passenger_changes"), warehouse).awaitTermination()
+
+    corrected = apply_changes(built.union(built), deciding_changes(read_table(spark, awkward_dir, "passenger_changes")))
+    expected = production_model(spark, awkward_dir).score(corrected)
+    predictions = run_scoring_job(spark, environment)
+    assert_same_rows(predictions.select(expected.columns), expected)
+    assert all(predictions.selectExpr("count(line_id)", "count(change_id)").first())
 
 
 @pytest.mark.parametrize(
@@ -195,6 +234,27 @@ def test_outcomes_meet_their_requests_in_any_order(warehouse, awkward_dir, reque
     assert_same_rows(warehouse.load_table(outcomes.OUTCOME_METRICS), expected)
 
 
+def test_a_late_report_touches_only_its_own_request(spark, warehouse, requests, endpoints, registry):
+    def run():
+        streams = requests.stream("scoring_requests"), requests.stream("request_outcomes")
+        query = outcomes.start_outcome_metrics(*streams, warehouse, endpoints, registry)
+        query.awaitTermination()
+        return query.recentProgress[0], sum(column(warehouse.load_table(outcomes.OUTCOME_METRICS), "labelled_count"))
+
+    requests.rows["request_outcomes"] = []
+    requests.deliver()
+    assert run()[1] == 0
+    asked = read_table(spark, str(requests.folder), "scoring_requests")
+    [request] = answer_requests(asked, endpoints, registry).where("score_status = 'ok'").limit(1).toArrow().to_pylist()
+    report = request | {"outcome_id": 1, "survived": 1, "reported_at": request["requested_at"] + timedelta(hours=72)}
+    requests.rows = {"request_outcomes": [report] * DELIVERIES}
+    requests.deliver()
+
+    progress, labelled = run()
+    assert (progress.numInputRows, progress.stateOperators[0].numRowsUpdated, labelled) == (1, 1, 1)
+    assert sorted(warehouse.folder.names("[a-z]*")) == [outcomes.OUTCOME_COUNTS, outcomes.OUTCOME_METRICS]
+
+
 def test_state_is_kept_on_disk_without_changing_the_session(spark, warehouse, requests):
     requests.deliver()
     before = spark.conf.getAll

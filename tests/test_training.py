@@ -8,12 +8,16 @@ from coppice.config import SEARCH_SPACE, Setting, Trial
 from coppice.errors import NothingToTrainOn
 from coppice.operators import search
 from coppice.operators.features import INPUT_NAMES, assemble
-from coppice.operators.scoring import predict
-from coppice.operators.training import MAX_BINS, BinnedRows, grow_forest, train_forest
+from coppice.operators.scoring import predict, predictions_table
+from coppice.operators.training import TrainingVectors, train_forest, training_vectors
 from coppice.plans import training
+from coppice.plans.features import passenger_features
+from coppice.plans.manifests_sql import RECORD_VIEWS
+from coppice.plans.serving_sql import REQUEST_VIEWS
 from coppice.plans.splits import passenger_holdout
 from coppice.sources.experiments import TrialLog
-from tests.helpers import column, forget_catalog, pairwise_auc
+from coppice.sources.registry import ModelStore
+from tests.helpers import assert_same_rows, column, forget_catalog, pairwise_auc, run_sql
 
 SMALL_SPACE = [Setting(trees, depth, split) for trees in (2, 4) for depth in (1, 3) for split in (2, 200)]
 
@@ -23,6 +27,24 @@ def split(spark, small_dir):
     return passenger_holdout(spark, small_dir)
 
 
+@pytest.fixture(scope="module")
+def medium_split(spark, medium_dir):
+    return passenger_holdout(spark, medium_dir)
+
+
+@pytest.fixture
+def fits(monkeypatch):
+    """The setting and the forest of every fit that the test makes."""
+    made, fit = [], TrainingVectors.fit
+
+    def watched(vectors, setting, seed):
+        made.append((setting, forest := fit(vectors, setting, seed)))
+        return forest
+
+    monkeypatch.setattr(TrainingVectors, "fit", watched)
+    return made
+
+
 def auc_of(rows):
     return pairwise_auc([row.label for row in rows], [row.probability for row in rows])
 
@@ -49,26 +71,25 @@ def test_a_forest_keeps_its_setting_and_ignores_the_layout(split):
     assert train_forest(split.train.repartition(5), Setting(30, 4, 60)).to_nodes() == forest.to_nodes()
 
 
-def test_one_fit_serves_several_settings_as_well_as_their_own_fits(split):
-    settings = [Setting(20, 6, 2), Setting(70, 3, 10)]
-    grown = grow_forest(split.train, settings)
-    depths = np.maximum.reduceat(grown.depth, grown.starts[:-1])
-    assert (len(depths), depths[:20].max(), depths[50:].max()) == (70, 6, 3)
-    for setting in settings:
-        cut, own = grown.cut(setting), train_forest(split.train, setting)
-        assert (cut.tree_count, cut.depth.max()) == (own.tree_count, own.depth.max()) == setting[:2]
-        cut_auc, own_auc = (auc_of(predict(forest, split.test).collect()) for forest in (cut, own))
-        assert cut_auc == pytest.approx(own_auc, abs=0.02)
+def test_a_trial_is_the_forest_of_its_own_fit_node_for_node(split, fits):
+    result = search.tune(split.train, split.test, SMALL_SPACE, 3)
+    searched = dict(fits)
+    assert len(fits) == len(searched) == 3
+    for trial in result.trials:
+        own = train_forest(split.train, trial.setting)
+        assert searched[trial.setting].to_nodes() == own.to_nodes()
+        assert trial.roc_auc == auc_of(predict(own, split.test).collect())
 
 
-def test_blocks_account_for_every_row_of_a_table_with_a_hot_row(split):
-    hot_id = split.train.first().passenger_id
-    copies = F.when(F.col("passenger_id") == hot_id, 20_000).otherwise(50)
-    binned = BinnedRows(split.train.withColumn("copy", F.explode(F.sequence(F.lit(1), copies))))
-    weights = column(binned.blocks(INPUT_NAMES), "weight")
-    assert sum(weights) == binned.row_count == 50 * (split.train_rows - 1) + 20_000
-    assert max(weights) == 6 and max(map(len, binned.edges.values())) <= MAX_BINS
-    assert auc_of(predict(binned.fit([Setting(20, 5, 2)]), split.test).collect()) > 0.8
+def test_the_bootstrap_draws_single_rows_of_a_large_table_with_a_hot_row(split):
+    copies = F.when(F.col("passenger_id") == split.train.first().passenger_id, 20_000).otherwise(50)
+    rows = split.train.withColumn("copy", F.explode(F.sequence(F.lit(1), copies)))
+    size, share = rows.agg(F.count("*"), F.avg("label")).first()
+    with training_vectors(rows) as vectors:
+        tasks = column(vectors.rows.groupBy(F.spark_partition_id()).count(), "count")
+        forest = vectors.fit(Setting(200, 1, 2))
+    assert sum(tasks) == size > 50_000 and max(tasks) < 1.3 * size / len(tasks)
+    assert forest.share[forest.starts[:-1]].std() == pytest.approx((share * (1 - share) / size) ** 0.5, rel=0.2)
 
 
 def test_one_class_gives_a_constant_and_no_rows_an_error(split):
@@ -79,32 +100,27 @@ def test_one_class_gives_a_constant_and_no_rows_an_error(split):
         train_forest(split.train.limit(0))
 
 
-def test_a_stopped_search_runs_only_what_is_left(split, warehouse, monkeypatch):
+@pytest.mark.parametrize("tune", [search.tune, search.tune_adaptively])
+def test_a_stopped_search_runs_only_what_is_left(split, warehouse, monkeypatch, fits, tune):
     class StoppingLog(TrialLog):
-        def record(self, trial):
+        def record(self, trial, leading_forest):
             if trial.trial_no > 3:
                 raise InterruptedError
-            super().record(trial)
+            super().record(trial, leading_forest)
 
+    monkeypatch.setattr(search, "RANDOM_START", 2)
     with pytest.raises(InterruptedError):
-        search.tune(split.train, split.test, SMALL_SPACE, 5, StoppingLog(warehouse, "experiment", "run"))
+        tune(split.train, split.test, SMALL_SPACE, 5, StoppingLog(warehouse, "experiment", "run"))
     forget_catalog(warehouse)
+    fits.clear()
 
-    scored, score_settings = [], search.score_settings
-
-    def watched(grown, settings, rows):
-        scored.extend(settings)
-        return score_settings(grown, settings, rows)
-
-    monkeypatch.setattr(search, "score_settings", watched)
-    monkeypatch.setattr(search, "grow_forest", lambda *_: pytest.fail("The forest was fitted again."))
     log = TrialLog(warehouse, "experiment", "run")
-    result = search.tune(split.train, split.test, SMALL_SPACE, 5, log)
-    assert sorted(scored) == [4, 5]
+    result, again = (tune(split.train, split.test, SMALL_SPACE, 5, log) for _ in range(2))
+    assert sorted(setting for setting, _ in fits) == sorted(trial.setting for trial in result.trials[3:])
     assert result.trials == log.trials() and TrialLog(warehouse, "experiment", "another run").trials() == []
-    assert [trial.setting for trial in result.trials] == search.draw_settings(SMALL_SPACE, 5)
+    assert len({trial.setting for trial in result.trials}) == 5
 
-    winner, forest = search.best_model(result)
+    winner, forest = search.best_model(again)
     assert winner.roc_auc == max(trial.roc_auc for trial in result.trials)
     assert winner.roc_auc == auc_of(predict(forest, split.test).collect())
 
@@ -124,31 +140,33 @@ def test_proposals_follow_what_scored_well():
         assert proposed[0].max_depth == best_depth and set(proposed) == set(SEARCH_SPACE) - set(tried)
 
 
-def test_ten_different_settings_are_tried_and_the_best_is_marked(spark, small_dir, split):
-    rows = training.forest_search(spark, small_dir).collect()
+def test_ten_different_settings_are_tried_and_the_best_is_marked(spark, medium_dir, medium_split, fits):
+    rows, split = training.forest_search(spark, medium_dir).collect(), medium_split
+    assert sorted(setting for setting, _ in fits) == sorted(map(setting_of, rows))
     assert [(row.trial_no, setting_of(row)) for row in rows] == [*enumerate(search.draw_settings(SEARCH_SPACE, 10), 1)]
     assert {(row.train_rows, row.test_rows) for row in rows} == {(split.train_rows, split.test_rows)}
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.roc_auc)]
-    assert min(row.roc_auc for row in rows) >= 0.8
+    assert min(row.roc_auc for row in rows) >= 0.8 and max(row.roc_auc for row in rows) >= 0.85
 
 
-def test_a_nested_search_measures_only_its_winner_on_the_holdout(spark, small_dir, split):
-    rows = training.nested_holdout_search(spark, small_dir).collect()
+def test_a_nested_search_measures_only_its_winner_on_the_holdout(spark, medium_dir, medium_split):
+    rows, split = training.nested_holdout_search(spark, medium_dir).collect(), medium_split
     [winner] = [row for row in rows if row.is_best or row.test_auc is not None]
-    assert winner == max(rows, key=lambda row: row.selection_auc) and winner.test_auc >= 0.8
+    assert winner == max(rows, key=lambda row: row.selection_auc) and winner.test_auc >= 0.85
     assert winner.selection_rows == -(-split.train_rows // 5) == split.train_rows - winner.fit_rows
 
 
-def test_an_adaptive_search_spends_the_production_budget(spark, small_dir):
+def test_an_adaptive_search_spends_the_production_budget(spark, small_dir, fits):
     rows = training.adaptive_search(spark, small_dir).collect()
-    assert len(set(map(setting_of, rows))) == 30
+    assert len(set(map(setting_of, rows))) == len(fits) == 30
     assert [row.chosen_by for row in rows] == ["random"] * 10 + ["earlier_scores"] * 20
     assert [row.best_so_far for row in rows] == list(np.maximum.accumulate([row.roc_auc for row in rows]))
 
 
-def test_halving_keeps_the_leaders_of_each_stage(spark, small_dir, split):
-    rows = training.halving_search(spark, small_dir).collect()
+def test_halving_keeps_the_leaders_of_each_stage(spark, medium_dir, medium_split, fits):
+    rows, split = training.halving_search(spark, medium_dir).collect(), medium_split
     stages = [[row for row in rows if row.round_no == stage_no] for stage_no in (1, 2, 3)]
+    assert len(fits) == 52 and stages[2][0].roc_auc >= 0.85
     class_sizes = column(split.train.groupBy("label").count(), "count")
     for stage, entrants, part in zip(stages, (36, 12, 4), (9, 3, 1)):
         assert [row.round_rank for row in stage] == list(range(1, entrants + 1))
@@ -158,6 +176,45 @@ def test_halving_keeps_the_leaders_of_each_stage(spark, small_dir, split):
         assert set(map(setting_of, later)) == set(map(setting_of, earlier[: len(later)]))
 
 
+def test_the_training_job_scores_everyone_with_what_it_registered(
+    spark, medium_dir, medium_split, warehouse, monkeypatch
+):
+    fitted_on, vectors = [], search.training_vectors
+    monkeypatch.setattr(search, "training_vectors", lambda rows: fitted_on.append(rows) or vectors(rows))
+    monkeypatch.setattr(training, "scratch_warehouse", lambda *_: warehouse)
+    predictions, registry = training.training_job(spark, medium_dir), ModelStore(warehouse).registry()
+
+    [forest], [train] = registry.forests(registry.entries).values(), fitted_on
+    assert_same_rows(predictions, predictions_table(forest, passenger_features(spark, medium_dir)))
+    held_out = set(column(medium_split.test, "passenger_id"))
+    assert train.count() == medium_split.train_rows and held_out.isdisjoint(column(train, "passenger_id"))
+    assert auc_of([row for row in predictions.collect() if row.passenger_id in held_out]) >= 0.85
+
+
+def test_the_daily_retraining_promotes_a_first_version(spark, medium_dir, fits):
+    lines = {line.metric: line for line in training.daily_retrain_job(spark, medium_dir).collect()}
+    records = run_sql(f"WITH {RECORD_VIEWS} FROM records", medium_dir).num_rows
+    assert {(line.model_version, line.promoted, line.feature_rows) for line in lines.values()} == {("1", True, records)}
+    assert len(lines) == 5 and len(fits) == 10 and lines["roc_auc"].metric_value >= 0.85
+
+
+def test_learning_from_outcomes_holds_out_a_fifth_of_the_labelled_requests(spark, medium_dir, medium_split):
+    lines = {line.metric: line for line in training.outcome_retrain_job(spark, medium_dir).collect()}
+    labelled = "request_id IN (SELECT request_id FROM request_outcomes WHERE survived IN (0, 1))"
+    examples = run_sql(f"WITH {REQUEST_VIEWS} SELECT 1 FROM requests WHERE is_valid AND {labelled}", medium_dir).num_rows
+    held_out = -(-examples // 5)
+    assert {line[-2:] for line in lines.values()} == {(medium_split.train_rows + examples - held_out, held_out)}
+    assert lines["roc_auc"].metric_value >= 0.84 and lines["accuracy"].metric_value >= 0.75
+
+
+def test_a_packaged_model_scores_every_delivered_record(spark, medium_dir):
+    rows = training.packaged_model_job(spark, medium_dir).collect()
+    records = run_sql(f"WITH {RECORD_VIEWS} FROM records", medium_dir)
+    assert sorted(row.line_id for row in rows) == sorted(records["line_id"].to_pylist())
+    assert all(row.is_complete == (row.probability is not None) == (row.prediction is not None) for row in rows)
+    assert auc_of([row for row in rows if row.is_complete]) >= 0.85
+
+
 def test_cross_validation_scores_everyone_once(spark, small_dir, split):
     rows = training.cross_validated_forest(spark, small_dir).collect()
     assert sorted(row.passenger_id for row in rows) == sorted(column(split.rows, "passenger_id"))
@@ -212,6 +269,8 @@ def test_the_linear_baseline_is_the_minimiser_that_newton_finds(spark, small_dir
     [
         training.training_job,
         training.daily_retrain_job,
+        training.outcome_retrain_job,
+        training.packaged_model_job,
         training.train_forest,
         training.forest_search,
         training.nested_holdout_search,
