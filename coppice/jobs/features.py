@@ -79,4 +79,4 @@ def fit_fills(warehouse: Warehouse, raw: DataFrame) -> dict[str, float | None]:
 
 def load_fills(warehouse: Warehouse) -> dict[str, float | None]:
     """The fills that `fit_fills` saved, in the form that `build_features` takes."""
-    return dict(collect_small(warehouse.load_table(FITTED_FILLS)))
+    return dict(sorted(collect_small(warehouse.load_table(FITTED_FILLS))))

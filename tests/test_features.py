@@ -64,7 +64,7 @@ def test_incomplete_rows_are_reported_not_filled(spark):
 
 def test_assembling_checks_the_signature(spark):
     features = build_features(table_of(spark, "passengers", []))
-    with pytest.raises(ValueError, match="age, fare"):
+    with pytest.raises(ValueError, match="age is absent; fare is string"):
         assemble(features.drop("age").withColumn("fare", features.fare.cast("string")))
 
 
@@ -113,4 +113,4 @@ def test_presets_get_stricter_towards_production():
     assert (dev.max_evals, staging.max_evals, prod.max_evals) == (10, 20, 30)
     assert all(low < middle < high for low, middle, high in zip(dev.criteria, staging.criteria, prod.criteria))
     assert len({env.schema_name for env in (dev, staging, prod)}) == 3
-    assert len(set(SEARCH_SPACE)) == 36 and Setting.covering(SEARCH_SPACE) == (150, 10, 2)
+    assert len(set(SEARCH_SPACE)) == 36 and max(SEARCH_SPACE) == Setting(150, 10, 10)
