@@ -28,6 +28,7 @@ BLOCK_BYTES = 32 << 20
 # One copy of a shard answers at most this many blocks. Beyond that, tables with uneven shards are replicated.
 BLOCKS_PER_COPY = 1 << 14
 _MIN_SHARDS = 512
+_MAX_TASKS = 1 << 16
 _KEYS_PER_ROW = 2048
 _KEYS_IN_MEMORY = 1 << 21
 
@@ -59,7 +60,7 @@ class Blocks:
     def of(cls, docs: DataFrame) -> Blocks:
         count = cores(docs) * max(math.ceil(text_bytes(docs) / BLOCK_BYTES / cores(docs)), 1)
         block = F.pmod(F.xxhash64("doc_id"), F.lit(count)).cast("int")
-        return cls(docs.select("doc_id", "text", block.alias("block")).repartitionById(count, "block"), count)
+        return cls(docs.select("doc_id", "text", block.alias("block")).transform(_by_block, "block", count), count)
 
 
 @dataclass(frozen=True)
@@ -120,7 +121,7 @@ class CountTable:
                     parts[-1] += [sums(amount[at], bounds) for amount in amounts]
             return pa.table([docs["doc_id"], *np.hstack(parts)], schema=schema)
 
-        answers = self._answers(blocks, responder).repartitionById(blocks.count, "asker")
+        answers = _by_block(self._answers(blocks, responder), "asker", blocks.count)
         return blocks.docs.groupBy("block").cogroup(answers.groupBy("asker")).applyInArrow(add_up, columns)
 
     def _answers(self, blocks: Blocks, responder: Callable[[np.ndarray, np.ndarray], Responder]) -> DataFrame:
@@ -164,6 +165,11 @@ def look_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray) -> np.ndar
     return values[..., at] * (keys[at] == wanted)
 
 
+def _by_block(rows: DataFrame, name: str, blocks: int) -> DataFrame:
+    """Deal blocks to tasks in turn, which is more even than hashing. A task works on its blocks one after another."""
+    return rows.repartitionById(min(blocks, _MAX_TASKS), name)
+
+
 def _gathered(rows: DataFrame, key: str) -> DataFrame:
     return rows.repartition(key).sortWithinPartitions(key)
 
