@@ -88,6 +88,7 @@ def train_toxicity(
     labels: DataFrame | None = None,
     voters: Sequence[Voter] = DEFAULT_VOTERS,
     max_terms: int = 20_000,
+    max_labels: int = 300_000,
     id_col: str = "doc_id",
     text_col: str = "text",
     label_col: str = "toxic",
@@ -95,6 +96,8 @@ def train_toxicity(
     """Learn from all of `docs`, without sampling. The induced lexicons and the classifier have at most `max_terms`.
 
     `labels` has `id_col` and `label_col`. Values other than 0 and 1 are ignored, and an id that has both counts as 1.
+    Of more than `max_labels` labels, a sample of that size by a hash of the id is used. So the labels can always go to
+    the documents, which are never shuffled.
     """
     if len(voters) + _INDUCED_LEXICONS * (labels is not None) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters can be modelled, {_INDUCED_LEXICONS} induced ones included.")
@@ -102,8 +105,7 @@ def train_toxicity(
     if labels is None:
         corpus = corpus.select("text", F.lit(UNKNOWN).alias("label"))
     else:
-        known = labels.select(column(id_col).alias("doc_id"), column(label_col).try_cast("int").alias("label"))
-        known = known.where("label IN (0, 1)").groupBy("doc_id").agg(F.max("label").alias("label"))
+        known = _known_labels(labels.select(column(id_col), column(label_col).try_cast("int")), max_labels)
         corpus = corpus.join(join_side(known), "doc_id", "left").select("text", "label").fillna({"label": UNKNOWN})
         voters = [*voters, *_induced_lexicons(corpus.where(F.col("label") != UNKNOWN), voters, max_terms)]
 
@@ -117,6 +119,12 @@ def train_toxicity(
     return ToxicityModel(terms, *_fit_classifier(corpus, belief, terms), panel.voters, label_model)
 
 
+def _known_labels(labels: DataFrame, max_labels: int) -> DataFrame:
+    sound = labels.toDF("doc_id", "label").where("label IN (0, 1)")
+    sample = sound.where(F.pmod(F.xxhash64("doc_id"), F.lit(max(sound.count(), 1))) < max_labels)
+    return sample.groupBy("doc_id").agg(F.max("label").alias("label"))
+
+
 def _induced_lexicons(labelled: DataFrame, voters: Sequence[Voter], max_terms: int) -> list[Lexicon]:
     """The terms that mark toxic labels and that no voter has yet, dealt out in turn to several lexicons.
 
@@ -181,7 +189,7 @@ def _telling_terms(corpus: DataFrame, belief: Belief, max_terms: int) -> dict[st
     totals = stored(totals.where("docs > 1 AND term != ''"))
     tested, docs, toxic = totals.agg(F.count("*"), F.sum("docs"), F.sum("toxic")).first()
     if not toxic or toxic >= docs:
-        return []
+        return {}
     share, base = F.least(F.col("toxic") / F.col("docs"), F.lit(1 - 1e-12)), toxic / docs
     divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
     leaning = totals.where(share > max(base, 0.5)).withColumn("evidence", F.col("families") / share * divergence)

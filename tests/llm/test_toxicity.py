@@ -70,7 +70,8 @@ def test_labels_teach_new_terms_but_copies_do_not_vouch_for_each_other(spark):
     texts = {n: f"{prose(n, 30)} {'grimble' if n % 8 == 0 else ''}" for n in range(400)}
     texts |= {n: "an innocent bystander meets grimble today" for n in range(400, 430)}
     labels = [(n, int("grimble" in text)) for n, text in texts.items() if n % 3] + [(1, None), (None, 1), (2, 7)]
-    model = train_toxicity(docs_of(spark, texts), local_frame(spark, labels * 2, "doc_id long, toxic int"))
+    labelled = local_frame(spark, labels * 2, "doc_id long, toxic int")
+    model = train_toxicity(docs_of(spark, texts), labelled, max_labels=400)
     marked, bystander = scores(spark, model, ["such a grimble", "an innocent bystander"])
     assert bystander < 0.1 and marked > 0.9
 
