@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Callable
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -42,6 +43,11 @@ _FURNITURE_WORDS = frozenset(
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo share sidebar social "
     "sponsor sponsored subscribe widget".split()
 )
+# Class names that tell what an element has, or how it is filed, and not what it is; and an article's own header.
+_NO_CLAIM = re.compile(
+    r"(?<![\w-])(?:(?:has|no|is|tag|category)|(?:post|entry|article|story)(?=[-_]+header))[-_]\S*"
+    r"|with(?:out)?[-_]\S*|(?<![a-z])[a-z]+[-_](?:open|closed|enabled)\b"
+)
 
 _ATTRIBUTES = r"""(?:[^>=]+|=\s*"[^"]*"|=\s*'[^']*'|=)*+"""
 _MARKUP = re.compile(
@@ -51,7 +57,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
-_LETTERS, _DIGITS = re.compile("[a-z]+"), re.compile("[0-9]+")
+_LETTERS, _SERIAL = re.compile("[a-z]+"), re.compile("(?<=[-_])[0-9]+|[0-9]{4,}")
 
 
 class Element:
@@ -95,6 +101,14 @@ class Page:
             element.parent.chars += element.chars
             element.parent.link_chars += element.link_chars
 
+    def branches(self, begins: Callable[[Element], bool]) -> set[Element]:
+        """The elements of which `begins` holds, and all inside them."""
+        chosen = set()
+        for element in self.elements:
+            if element.parent in chosen or begins(element):
+                chosen.add(element)
+        return chosen
+
     def _text(self, text: str) -> None:
         chars = len(text.strip())
         if chars or self.lines[-1]:
@@ -154,14 +168,14 @@ def tidy(stretches: list[str]) -> str:
 
 
 def _described(tag: str, attributes: str) -> tuple[str, str | None]:
-    """An element's label, in which numbers do not count, and the part that its markup claims for it."""
+    """An element's label, in which serial numbers do not count, and the part that its markup claims for it."""
     part = _PART_BY_TAG_OR_ROLE.get(tag)
     if not attributes or tag == "a" and attributes.count("=") == 1:
         return "prose" if tag in _PROSE else tag, part
 
     given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{given.get('class', '')} {'' if tag in _PROSE else given.get('id', '')}".strip()
-    words = _LETTERS.findall(names)
+    words = _LETTERS.findall(_NO_CLAIM.sub("", names))
     part = _PART_BY_TAG_OR_ROLE.get(given.get("role"), part)
     if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
         part = FURNITURE
@@ -171,4 +185,4 @@ def _described(tag: str, attributes: str) -> tuple[str, str | None]:
         part = FURNITURE
     elif given.get("itemprop") == "articlebody":
         part = ARTICLE
-    return f"{tag} {_DIGITS.sub('0', names)}" if names else "prose" if tag in _PROSE else tag, part
+    return f"{tag} {_SERIAL.sub('0', names)}" if names else "prose" if tag in _PROSE else tag, part

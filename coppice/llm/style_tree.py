@@ -7,9 +7,8 @@ where they differ carries content. Both are measured by entropy, to the base of
 - *content*: one less the mean entropy of how each of its phrases spreads over the pages.
 
 These are combined from the leaves up into a composite importance, and the branches of low importance are cut from each
-page. Entropy cannot see through reader comments, rotating adverts or a host with a single page. So a page's own markup
-weighs in: what it declares to be navigation, comments and the like has no importance, nor has what lies outside a
-declared article, while the bulk of that article is kept even if a host repeats it.
+page. Entropy cannot see through reader comments, rotating adverts or a host with a single page. So the tree's verdict is
+then weighed against what a page says about itself (see `markup`).
 
 Only counts are shuffled to build the tree, combined in each task first, so a host may hold any share of the pages.
 """
@@ -21,20 +20,21 @@ from collections import Counter, defaultdict
 from collections.abc import Container, Iterator
 from dataclasses import dataclass
 from itertools import groupby
-from operator import attrgetter, itemgetter
+from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.llm.batches import map_rows
-from coppice.llm.dom import ARTICLE, ASIDE, FURNITURE, MAIN, Element, Page, fingerprint, tidy
+from coppice.llm.dom import Page, fingerprint, tidy
 from coppice.llm.frames import column, join_side, stored, text_of
+from coppice.llm.markup import weighed_by_markup
 
 # The weight of what lies below a node shrinks by this factor with each style that the node has.
 ATTENUATION = 0.9
 _MAX_LINK_SHARE = 0.8
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
-# In a phrase of up to this length, such as a date line or a counter, numbers do not make it a different phrase.
+# In a worded phrase of up to this length, such as a date line or a counter, other numbers do not make another phrase.
 _SHORT_PHRASE = 80
 _NUMBER = re.compile("[0-9]+")
 
@@ -132,7 +132,8 @@ def _observations(pages: Iterator[tuple]) -> Iterator[tuple]:
         phrases = Counter((element.key, text.strip()) for line in page.lines for element, text in line)
         for (node, phrase), times in phrases.items():
             if phrase:
-                feature = fingerprint(_NUMBER.sub("0", phrase) if len(phrase) <= _SHORT_PHRASE else phrase)
+                is_form = len(phrase) <= _SHORT_PHRASE and any(map(str.isalpha, phrase))
+                feature = fingerprint(_NUMBER.sub("0", phrase) if is_form else phrase)
                 yield host, node, feature, None, None, times, times * len(phrase)
 
 
@@ -178,74 +179,8 @@ def _composed(rows: Iterator[tuple]) -> Iterator[tuple]:
 
 
 def _main_text(page: Page, noisy: Container[int], use_markup: bool) -> str:
-    worthless, protected = _read_markup(page) if use_markup else ((), ())
-    removed = set()
-    for element in page.elements:
-        if (element.key in noisy or element.parent in removed) and element not in protected:
-            removed.add(element)
-    removed.update(worthless)
+    removed = page.branches(lambda element: element.key in noisy)
+    if use_markup:
+        removed = weighed_by_markup(page, removed)
     lines = (tidy([text for element, text in line if element not in removed]) for line in page.lines)
     return "\n".join(filter(None, lines))
-
-
-def _read_markup(page: Page) -> tuple[set[Element], set[Element]]:
-    """The elements that by their markup are not the article, and those that hold most of a declared article."""
-    articles = _declared_articles(page)
-    around = {page.elements[0]}
-    for element in articles or _bulk(page):
-        while element not in around:
-            around.add(element)
-            element = element.parent
-
-    worthless, article_of = set(), {article: article for article in articles}
-    for element in page.elements:
-        if article := article_of.get(element.parent):
-            article_of[element] = article
-        if element in around:
-            continue
-        own_heading = article and "header" in element.label and element.part == FURNITURE
-        furniture = element.part in (ASIDE, FURNITURE) and not own_heading
-        all_links = element.link_chars > _MAX_LINK_SHARE * element.chars and element.label != "prose" and not article
-        if furniture or all_links or element.parent in worthless:
-            worthless.add(element)
-    if articles:
-        worthless.update(element for element in page.elements if element not in article_of)
-
-    protected = set(around) if articles else set()
-    for element, article in article_of.items():
-        if 2 * element.chars > article.chars or element.label == "prose" and element.parent in protected:
-            protected.add(element)
-    return worthless, protected
-
-
-def _outside_asides(page: Page) -> list[Element]:
-    aside = set()
-    for element in page.elements:
-        if element.part == ASIDE or element.parent in aside:
-            aside.add(element)
-    return [element for element in page.elements if element not in aside]
-
-
-def _declared_articles(page: Page) -> list[Element]:
-    """The article that has the page's title, else the longest, with its like siblings. Failing that, the main part."""
-    elements = _outside_asides(page)
-    titled = set()
-    for element in reversed(elements):
-        if element.tag == "h1" or element in titled:
-            titled.add(element.parent)
-    for part in (ARTICLE, MAIN):
-        if marked := [element for element in elements if element.part == part]:
-            best = max(marked, key=lambda element: (element in titled, element.chars))
-            return [element for element in marked if element.parent is best.parent and element.label == best.label]
-    return []
-
-
-def _bulk(page: Page) -> list[Element]:
-    """The innermost element that has the title and most of the text, so that furniture around it is just a wrapper."""
-    titles = [element for element in _outside_asides(page) if element.tag == "h1"]
-    if not titles:
-        return []
-    element = max(titles, key=attrgetter("parent.chars"))
-    while 2 * element.chars < page.elements[0].chars:
-        element = element.parent
-    return [element]

@@ -23,6 +23,8 @@ LONE_PAGES = {
     "<p>out</p><article><header><h1>T</h1></header><p>in</p><aside>a</aside><div id=comments><article>c": "T\nin",
     "<form><div class='with-sidebar'><div><h1>T</h1><p>a long body</p></div><div class=sidebar>s": "T\na long body",
     "<main><h1>T</h1><p>body</p><section class=comments><article>a much longer comment</article>": "T\nbody",
+    "<article class='post has-comments tag-social'><p>kept": "kept",
+    "<div class=x1>Buy</div><div class=x2><div class=post-header><h1>T</h1></div><p>long body</div>Nice": "T\nlong body",
     "<nav>only a menu</nav><article></article>": "",
     "<svg/><p>after</p><script>never closed <p>x": "after",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a " * 20_000: "deep",
@@ -75,9 +77,9 @@ def test_importance_is_entropy_to_the_base_of_the_pages(spark):
 def test_a_saved_tree_cleans_new_pages_and_copies_keep_their_text(spark):
     tree = site_style_tree(pages_of(spark, [(n, "http://a.org/", unmarked_page(n)) for n in range(8)]))
     assert extract_main_text(pages_of(spark, [(9, "http://a.org", unmarked_page(9, ["New"]))]), tree).first().text == "New"
-    copies = [(n, "http://b.org", f"<div>{prose(n, 9)}</div><article><div><p>Same text") for n in range(5)]
-    copies += [(n, "http://c.org", "<div>Same text</div>") for n in range(5)]
-    assert {row.text for row in extract_main_text(pages_of(spark, copies)).collect()} == {"Same text"}
+    copies = [(n, "http://b.org", f"<div>{prose(n, 9)}</div><article><div><p>Same text</div><ul><li>1") for n in range(5)]
+    copies += [(n, "http://c.org", "<div>Same text</div>1") for n in range(5)]
+    assert {row.text for row in extract_main_text(pages_of(spark, copies)).collect()} == {"Same text\n1"}
 
 
 def test_odd_pages_and_rows(spark):
