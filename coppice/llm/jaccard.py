@@ -138,19 +138,23 @@ class JaccardJoin:
         )
 
     def _pairs_across(self, prefixes: DataFrame) -> DataFrame:
-        """All pairs that pass the filters and lie in different `component`s. Pairs within one are never formed."""
-        spans = prefixes.groupBy("shingle").agg(*named(contested="min(component) < max(component)"))
-        contested = self._stored(prefixes.join(self._stored(spans.where("contested")), "shingle", "left_semi"))
-        others = contested.withColumnsRenamed(
+        """All pairs that pass the filters and lie in different `component`s. Pairs within one are never formed.
+
+        The smaller set of a pair must reach its own size, which only its earliest entries do. Those are summed up per
+        component, and an entry meets the members of a component only if that summary lets it.
+        """
+        spans = prefixes.groupBy("shingle").agg(*named(open="min(component) < max(component) AND any(reach >= size)"))
+        contested = self._stored(prefixes.join(self._stored(spans.where("open")), "shingle", "left_semi"))
+        others = contested.where("reach >= size").withColumnsRenamed(
             {"doc_id": "other_id", "size": "other_size", "reach": "other_reach", "component": "other_component"}
         )
         limits = named(least_size="min(other_size)", most_reach="max(other_reach)")
         sides = self._stored(others.groupBy("shingle", "other_component").agg(*limits))
         probes = contested.join(sides, "shingle").where(
-            "component < other_component AND least_size <= reach AND size <= most_reach"
+            "component != other_component AND least_size <= least(size, reach) AND size <= most_reach"
         )
-        met = probes.join(others, ["shingle", "other_component"])
-        return met.where("other_size <= reach AND size <= other_reach").select("doc_id", "other_id")
+        met = probes.join(others, ["shingle", "other_component"]).where("other_size <= reach AND size <= other_reach")
+        return met.where("(other_size, other_id) < (size, doc_id)").select("doc_id", "other_id")
 
     def _links(self, candidates: DataFrame) -> DataFrame:
         """Count the overlap of each candidate pair in each fragment, add up, and keep the pairs that are similar."""
