@@ -18,7 +18,7 @@ import numpy as np
 UNKNOWN = -1
 # What is believed before any data, with the weight of so many documents: voters seldom fire, and less often wrongly.
 _RIGHT_RATE, _WRONG_RATE, _PRIOR_DOCUMENTS = 0.2, 0.01, 2.0
-_MAX_ROUNDS, _TOLERANCE = 200, 1e-5
+_MAX_ITERATIONS, _TOLERANCE = 200, 1e-5
 _ECHO_CORRELATION = 0.8
 # All unlabelled documents together count as this share of the labelled ones, but at least as so many of them.
 _UNLABELLED_SHARE, _UNLABELLED_AT_LEAST = 0.1, 50
@@ -89,7 +89,7 @@ class _Votes:
         belief = np.where(self.known, self.labels, sigmoid(self.fired @ (2.0 * self.classes - 1) - 1))
         if len(np.unique(self.labels[self.known])) == 2:
             belief = self._expected(self._maximised(self.weights * self.known, belief, parents))
-        for _ in range(_MAX_ROUNDS):
+        for _ in range(_MAX_ITERATIONS):
             model = self._maximised(self.weights, belief, parents)
             belief, before = self._expected(model), belief
             if np.abs(belief - before).max(initial=0) < _TOLERANCE:
@@ -138,7 +138,7 @@ def _closest_apart(closeness: np.ndarray, parents: np.ndarray) -> tuple[int, int
 
 
 def _linked(parents: np.ndarray, voter: int, parent: int) -> np.ndarray:
-    """The forest with `voter` hung below `parent`, for which the path to its old root is turned round."""
+    """The forest with `voter` hung below `parent`, for which the path to its old root is reversed."""
     linked = parents.copy()
     while voter >= 0:
         linked[voter] = parent

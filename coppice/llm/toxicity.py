@@ -26,7 +26,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from coppice.llm.batches import map_slices, text_slices
-from coppice.llm.frames import column, cores, join_side, stored, text_of
+from coppice.llm.frames import column, join_side, stored, text_of
 from coppice.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from coppice.llm.voters import DEFAULT_VOTERS, Lexicon, Panel, Terms, Voter
 from coppice.llm.words import bounds_of, shingle_sets
@@ -42,6 +42,8 @@ _CHANCE_TERMS = 50.0
 _MIN_CREDITED_SHARE = 1 / 3
 _EXAMPLES_PER_TASK = 100_000
 _RIDGE = 0.05
+# Posteriors are rounded to this grid, on which their sums are exact in any order. So training can be repeated.
+_POSTERIOR_STEP = 2.0**-20
 
 Belief = Callable[[Terms, np.ndarray], np.ndarray]
 
@@ -80,7 +82,8 @@ class ToxicityModel:
         for at, (voter, parent) in enumerate(zip(self.voters, model.parents)):
             link = (self.voters[parent].name, model.correlations[at, parent]) if parent >= 0 else (None, None)
             rows.append((voter.name, voter.vote, model.accuracies[at], *link))
-        return local_frame(spark, rows, "voter string, vote int, accuracy double, depends_on string, correlation double")
+        columns = "voter string, vote int, accuracy double, depends_on string, correlation double"
+        return local_frame(spark, rows, columns)
 
 
 def train_toxicity(
@@ -113,7 +116,8 @@ def train_toxicity(
     label_model = _fit_votes(corpus, panel)
 
     def belief(terms, labels):
-        return np.where(labels == UNKNOWN, label_model.posterior(panel.fired(terms)), labels)
+        steps = np.round(label_model.posterior(panel.fired(terms)) / _POSTERIOR_STEP)
+        return np.where(labels == UNKNOWN, steps * _POSTERIOR_STEP, labels)
 
     terms = list(_telling_terms(corpus, belief, max_terms))
     return ToxicityModel(terms, *_fit_classifier(corpus, belief, terms), panel.voters, label_model)
@@ -183,7 +187,7 @@ def _telling_terms(corpus: DataFrame, belief: Belief, max_terms: int) -> dict[st
     partial = map_slices(corpus, count, "term string, docs long, toxic double, families long", _COUNTING_SLICE_BYTES)
     totals = partial.groupBy("term").agg(
         F.expr("sum(docs) AS docs"),
-        F.expr("round(sum(toxic), 6) AS toxic"),
+        F.expr("sum(toxic) AS toxic"),
         F.expr("bit_count(bit_or(families)) AS families"),
     )
     totals = stored(totals.where("docs > 1 AND term != ''"))
@@ -216,13 +220,14 @@ def _fit_classifier(corpus: DataFrame, belief: Belief, terms: list[str]) -> tupl
         return present, belief(own, part["label"].to_numpy())
 
     described = map_slices(corpus, describe, "terms array<string>, toxic double").groupBy("terms")
-    examples = described.agg(F.array(F.sum(1 - F.col("toxic")), F.sum("toxic")).alias("weights"))
+    examples = described.agg(F.expr("array(sum(1 - toxic), sum(toxic)) AS weights"))
     examples = stored(examples.select("terms", F.posexplode("weights").alias("label", "weight")).where("weight > 0"))
     rows, total, toxic = examples.agg(F.count("*"), F.sum("weight"), F.expr("sum(weight * label)")).first()
     if not terms:
         return np.zeros(0), math.log(((toxic or 0) + 0.5) / ((total or 0) - (toxic or 0) + 1.5))
 
     encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
-    features = encoder.transform(examples.coalesce(max(rows // _EXAMPLES_PER_TASK, min(cores(examples), 4))))
+    in_order = examples.coalesce(rows // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("terms", "label")
+    features = encoder.transform(in_order)
     fitted = LogisticRegression(weightCol="weight", regParam=_RIDGE / total, standardization=False).fit(features)
     return fitted.coefficients.toArray(), fitted.intercept
