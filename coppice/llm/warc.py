@@ -1,9 +1,9 @@
 """WARC 1.1 archives (ISO 28500), written from pages and read as a table of payload chunks.
 
 A record may be far larger than a task's memory or a Spark row. So the reader never holds one: it streams the payload as
-rows of (`record_id`, `chunk_no`, `data`), each with the length and SHA-1 of the payload so far. The last row of a record
-thereby describes and verifies the whole, and the chunks of one record can be worked on by many tasks. The writer
-likewise digests and compresses chunk by chunk, straight from the Arrow batch, without assembling the record.
+rows of (`record_id`, `chunk_no`, `data`), each with the length and SHA-1 of the payload so far. A record's last row
+thereby describes and verifies the whole, and the chunks of one record can be worked on by many tasks. The writers,
+from pages and from such a table, likewise digest and compress chunk by chunk, without assembling the record.
 """
 
 from __future__ import annotations
@@ -16,12 +16,14 @@ import math
 import string
 import uuid
 import zlib
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from datetime import UTC, datetime
-from itertools import chain, count
+from itertools import chain, count, groupby
+from operator import itemgetter
 from typing import BinaryIO
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -37,12 +39,13 @@ _RECORD_COLUMNS = (
     "page_id long, refers_to string, http_status int"
 )
 CHUNK_COLUMNS = (
-    f"{_RECORD_COLUMNS}, chunk_no long, data binary, bytes_through long, digest_through string, is_last boolean, "
-    "digest_ok boolean"
+    f"{_RECORD_COLUMNS}, header binary, chunk_no long, data binary, bytes_through long, digest_through string, "
+    "is_last boolean, digest_ok boolean"
 )
 # The extension field that carries a page's id.
 PAGE_ID_FIELD = "WARC-Page-ID"
 _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
+_DATE_FORMAT = "%Y-%m-%dT%H:%M:%SZ"
 _GZIP_MAGIC = b"\x1f\x8b"
 _MAX_HEADER_BYTES = 1 << 20
 _BYTES_PER_TASK = 128 << 20
@@ -65,7 +68,7 @@ def write_archives(
     Rows without an id are left out, rows that share one are one page with the greatest of their payloads, and no pages
     give no archives. A `_SUCCESS` file marks the end.
     """
-    uri, stamp = new_folder(pages.sparkSession, path), (date or datetime.now(UTC)).astimezone(UTC).strftime("%FT%TZ")
+    stamp = (date or datetime.now(UTC)).astimezone(UTC).strftime(_DATE_FORMAT)
     page_id = column(id_col).cast("long")
     rows = pages.select(
         page_id.alias("page_id"),
@@ -74,35 +77,46 @@ def write_archives(
     )
     rows = one_row_per_id(rows.toDF("page_id", "url", "payload"), "page_id", "payload")
     planned = rows.join(join_side(_revisits(rows, min_revisit_bytes)), "page_id", "left")
-    columns = "file string, records long"
-    schema = arrow_schema(columns)
 
-    def write(batches):
-        batches = filter(len, batches)
-        if (first := next(batches, None)) is None:
-            return
-        name, records = f"part-{TaskContext.get().partitionId():06d}.warc.gz", 0
-        with publishing(f"{uri}/{name}") as file:
-            _write_member(file, _info_record(name, stamp), compression_level)
-            for batch in chain([first], batches):
-                described = rows_of([batch.select(["page_id", "url", "original_id", "original_url"])])
-                for page, payload in zip(described, batch["payload"]):
-                    _write_member(file, _page_record(*page, memoryview(payload.as_buffer()), stamp), compression_level)
-                records += len(batch)
-        yield from batches_of([(name, records)], schema)
-
-    written = stored(map_batches(planned, write, columns))
-    Folder(pages.sparkSession, uri).write_note("_SUCCESS", "")
-    return written
+    def records(batches):
+        for batch in batches:
+            described = rows_of([batch.select(["page_id", "url", "original_id", "original_url"])])
+            for page, payload in zip(described, batch["payload"]):
+                yield _page_record(*page, memoryview(payload.as_buffer()), stamp)
+
+    return _write_files(planned, records, path, compression_level)
+
+
+def write_chunks(chunks: DataFrame, path: str, compression_level: int = 3) -> DataFrame:
+    """Write the records of a chunk table, such as a filtered one, byte for byte to new files like `write_archives`.
+
+    Records of any size stream through. One whose chunks are not all there, or do not give their digest, is an error.
+    """
+
+    def parts(rows):
+        digest = hashlib.sha1()
+        for file, record_no, header, data, last_digest in rows:
+            digest.update(data)
+            yield from (header or b"", data)
+        if _base32(digest) != last_digest:
+            raise ValueError(f"Chunks of record {record_no} of {file} are missing or altered.")
+        yield b"\r\n\r\n"
+
+    def records(batches):
+        return (parts(rows) for _, rows in groupby(rows_of(batches), itemgetter(0, 1)))
+
+    in_order = chunks.repartition("file", "record_no").sortWithinPartitions("file", "record_no", "chunk_no")
+    needed = in_order.selectExpr("file", "record_no", "header", "data", "if(is_last, digest_through, NULL) AS digest")
+    return _write_files(needed, records, path, compression_level)
 
 
 def read_chunks(spark: SparkSession, path: str, chunk_bytes: int = CHUNK_BYTES) -> DataFrame:
     """The payloads of all `.warc` and `.warc.gz` files under `path`, in chunks of at most `chunk_bytes`.
 
     Every row has its record's main header fields, `chunk_no` from 0, `data`, and `bytes_through` and `digest_through`
-    (base32 SHA-1) of the payload up to there. HTTP headers are not payload. A record without payload has one empty
-    chunk. On the row that `is_last`, `digest_ok` says whether a declared SHA-1 of the payload holds; it is null if the
-    record declares none or is a revisit. A cut or malformed file is an error that names it.
+    (base32 SHA-1) of the payload up to there. Chunk 0 also has the WARC and HTTP `header` as it was written. A record
+    without payload has one empty chunk. On the row that `is_last`, `digest_ok` says whether a declared SHA-1 of the
+    payload holds; it is null if the record declares none or is a revisit. A cut or malformed file is an error.
     """
     if chunk_bytes < 1:
         raise ValueError("Chunks must hold at least one byte.")
@@ -148,22 +162,22 @@ def stream_chunks(stream: BinaryIO, chunk_bytes: int = CHUNK_BYTES) -> Iterator[
             pass
         if not version:
             return
-        fields, _ = _read_fields(stream, _MAX_HEADER_BYTES)
+        fields, header = _read_fields(stream, _MAX_HEADER_BYTES)
         if not version.startswith(b"WARC/") or not fields.get("content-length", "").isdecimal():
             raise ValueError(f"record {record_no} has no version or length")
         left, kind, status = int(fields["content-length"]), fields.get("warc-type"), None
         if fields.get("content-type", "").startswith("application/http"):
-            first_line = stream.readline(min(left, _MAX_HEADER_BYTES))
-            left -= len(first_line) + _read_fields(stream, min(left - len(first_line), _MAX_HEADER_BYTES))[1]
-            code = first_line.partition(b" ")[2][:3]
-            status = int(code) if first_line.startswith(b"HTTP/") and code.isdigit() else None
+            _, http = _read_fields(stream, min(left, _MAX_HEADER_BYTES))
+            header, left, code = header + http, left - len(http), http.partition(b" ")[2][:3]
+            status = int(code) if http.startswith(b"HTTP/") and code.isdigit() else None
 
         page_id = fields.get(PAGE_ID_FIELD.lower())
         record = record_no, fields.get("warc-record-id"), kind, fields.get("warc-target-uri"), fields.get("warc-date")
         record += int(page_id) if page_id else None, fields.get("warc-refers-to"), status
         algorithm, _, declared = fields.get("warc-payload-digest", "").upper().partition(":")
         declared = declared if algorithm == "SHA1" and kind != "revisit" else None
-        yield from (record + chunk for chunk in _payload_chunks(stream, left, chunk_bytes, declared))
+        for chunk in _payload_chunks(stream, left, chunk_bytes, declared):
+            yield *record, None if chunk[0] else version + header, *chunk
 
 
 def _payload_chunks(stream: BinaryIO, size: int, chunk_bytes: int, declared: str | None) -> Iterator[tuple]:
@@ -179,11 +193,11 @@ def _payload_chunks(stream: BinaryIO, size: int, chunk_bytes: int, declared: str
         yield chunk_no, data, through, so_far, through == size, verdict
 
 
-def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
-    """Header lines up to the empty one, by lower-case name, and the bytes that they took."""
-    fields, name, used = {}, "", 0
-    while line := stream.readline(limit - used):
-        used += len(line)
+def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], bytes]:
+    """Header lines up to the empty one: by lower-case name, and as they are written."""
+    fields, name, written = {}, "", bytearray()
+    while line := stream.readline(limit - len(written)):
+        written += line
         text = line.decode(errors="replace")
         if text.isspace():
             break
@@ -193,7 +207,29 @@ def _read_fields(stream: BinaryIO, limit: int) -> tuple[dict[str, str], int]:
             name, _, value = text.partition(":")
             name = name.strip().lower()
             fields[name] = value.strip()
-    return fields, used
+    return fields, bytes(written)
+
+
+def _write_files(
+    rows: DataFrame, records: Callable[[Iterator[pa.RecordBatch]], Iterator[Iterable[bytes]]], path: str, level: int
+) -> DataFrame:
+    """Each task writes the records that it makes of its rows, each given in parts, to one file of its own."""
+    uri, columns = new_folder(rows.sparkSession, path), "file string, records long"
+    schema, stamp = arrow_schema(columns), datetime.now(UTC).strftime(_DATE_FORMAT)
+
+    def write(batches):
+        own = records(batches)
+        if (first := next(own, None)) is None:
+            return
+        name = f"part-{TaskContext.get().partitionId():06d}.warc.gz"
+        with publishing(f"{uri}/{name}") as file:
+            for number, record in enumerate(chain([_info_record(name, stamp), first], own)):
+                _write_member(file, record, level)
+        yield from batches_of([(name, number)], schema)
+
+    written = stored(map_batches(rows, write, columns))
+    Folder(rows.sparkSession, uri).write_note("_SUCCESS", "")
+    return written
 
 
 def _revisits(pages: DataFrame, min_bytes: int) -> DataFrame:

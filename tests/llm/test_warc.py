@@ -12,7 +12,7 @@ from pyspark.errors import PythonException
 
 from coppice.llm import frames
 from coppice.llm.queries import archived_pages
-from coppice.llm.warc import read_chunks, resolve_records, stream_chunks, write_archives
+from coppice.llm.warc import read_chunks, resolve_records, stream_chunks, write_archives, write_chunks
 from coppice.runtime import local_frame
 from tests.llm.helpers import LONG_TEXT, by_id, table_rows, with_clashing_columns
 
@@ -58,7 +58,8 @@ def test_chunks_spell_the_payload_and_carry_its_digest_so_far(spark, tmp_path):
     folder = tmp_path / "a 100% odd name"
     written = write_archives(pages_of(spark, PAGES[6:]), str(folder), date=datetime(2025, 6, 1, tzinfo=UTC))
     assert sum(row.records for row in written.collect()) == 2
-    assert all(gzip.decompress((folder / row.file).read_bytes()).startswith(b"WARC/1.1\r\n") for row in written.collect())
+    for row in written.collect():
+        assert gzip.decompress((folder / row.file).read_bytes()).startswith(b"WARC/1.1\r\n")
     chunks = read_chunks(spark, str(folder), 10_000).where("http_status = 200").sort("page_id", "chunk_no").collect()
     for (_, own), (_, url, html) in zip(groupby(chunks, lambda chunk: chunk.record_id), PAGES[6:8], strict=True):
         so_far = b""
@@ -80,9 +81,22 @@ def test_a_huge_record_is_read_in_little_memory(tmp_path):
 
 
 def test_foreign_records_and_wrong_digests(spark, tmp_path):
-    declared = [f"warc-payload-digest:\r\n sha1:{digest}\r\n" for digest in (hashlib.sha1(b"x").hexdigest(), sha1(b"y"))]
+    digests = hashlib.sha1(b"x").hexdigest(), sha1(b"y")
+    declared = [f"warc-payload-digest:\r\n sha1:{digest}\r\n" for digest in digests]
     (tmp_path / "plain.warc").write_bytes(b"".join(resource(b"x", extra) for extra in [*declared, ""]))
-    assert [row.digest_ok for row in read_chunks(spark, str(tmp_path)).sort("record_no").collect()] == [True, False, None]
+    chunks = read_chunks(spark, str(tmp_path)).sort("record_no").collect()
+    assert [chunk.digest_ok for chunk in chunks] == [True, False, None]
+
+
+def test_a_filtered_chunk_table_is_written_back_byte_for_byte(spark, tmp_path):
+    records = [resource(b"dropped"), resource(LONG_TEXT.encode(), "X-Note: kept\r\n"), resource(b"")]
+    (tmp_path / "plain.warc").write_bytes(b"".join(records))
+    chunks = read_chunks(spark, str(tmp_path / "plain.warc"), 1000).where("record_no > 0")
+    write_chunks(chunks.repartition(5), str(tmp_path / "kept"))
+    written = b"".join(gzip.decompress(path.read_bytes()) for path in (tmp_path / "kept").glob("*.warc.gz"))
+    assert [written.count(record) for record in records] == [0, 1, 1]
+    with pytest.raises(PythonException, match="record 1 .* missing or altered"):
+        write_chunks(chunks.where("chunk_no != 7"), str(tmp_path / "holed"))
 
 
 def test_a_cut_file_is_an_error(spark, tmp_path):
@@ -103,5 +117,6 @@ def test_the_query_reports_every_page(spark, small_dir):
     for page in sorted(table_rows(small_dir, "pages"), key=lambda page: page["page_id"]):
         payload, key = (page["html"] or "").encode(), page["page_id"]
         original = first.setdefault(payload, key)
-        expected.append((key, len(payload), sha1(payload), *(("response", None) if original == key else ("revisit", original))))
+        kind = ("response", None) if original == key else ("revisit", original)
+        expected.append((key, len(payload), sha1(payload), *kind))
     assert sorted(archived_pages(spark, small_dir).collect()) == expected
