@@ -44,7 +44,7 @@ def _declared_articles(elements: list[Element]) -> set[Element]:
 
 
 def _titled_bulk(page: Page, removed: set[Element]) -> set[Element]:
-    """The innermost element with a title and most of the text that is left, with its like siblings, or the whole page."""
+    """The innermost element with a title and most of the remaining text, with its like siblings, or the page."""
     left = Counter()
     for line in page.lines:
         for element, text in line:

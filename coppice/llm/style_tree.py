@@ -7,8 +7,8 @@ where they differ carries content. Both are measured by entropy, to the base of
 - *content*: one less the mean entropy of how each of its phrases spreads over the pages.
 
 These are combined from the leaves up into a composite importance, and the branches of low importance are cut from each
-page. Entropy cannot see through reader comments, rotating adverts or a host with a single page. So the tree's verdict is
-then weighed against what a page says about itself (see `markup`).
+page. Entropy cannot see through reader comments, rotating adverts or a host with a single page. So the tree's verdict
+is then weighed against what a page says about itself (see `markup`).
 
 Only counts are shuffled to build the tree, combined in each task first, so a host may hold any share of the pages.
 """

@@ -92,7 +92,7 @@ class TokenFiles:
         self.manifest = spark.read.parquet(f"{self.uri}/manifest")
 
     def documents(self) -> DataFrame:
-        """Per document: `doc_id`, `start` in the whole stream, `n_tokens`, and `ids` as little-endian 32-bit numbers."""
+        """Per document: `doc_id`, `start` in the stream, `n_tokens`, and `ids` as little-endian 32-bit numbers."""
         uri, columns = self.uri, "doc_id long, start long, n_tokens long, ids binary"
         schema = arrow_schema(columns)
 

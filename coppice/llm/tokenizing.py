@@ -18,7 +18,7 @@ from tokenizers import Tokenizer
 
 from coppice.llm.batches import map_batches, slices, text_slices
 from coppice.llm.frames import ROW_BYTES, text_bytes
-from coppice.llm.words import as_bytes, bounds_of, starts_run
+from coppice.llm.words import as_bytes, starts_run
 from coppice.runtime import fetch_small
 
 PART_BYTES = 128 << 20

@@ -10,7 +10,8 @@ from coppice.llm.chat import CHATML, INSTRUCT, Template, expand_replies
 from coppice.runtime import local_frame
 from tests.llm.helpers import LONG_TEXT, with_clashing_columns
 
-TRICKY = st.lists(st.sampled_from([*INSTRUCT.marks, *CHATML.marks, "<", "[", "\\", "/s>", "INST]", "a", "\n"])).map("".join)
+BITS = [*INSTRUCT.marks, *CHATML.marks, "<", "[", "\\", "/s>", "INST]", "a", "\n"]
+TRICKY = st.lists(st.sampled_from(BITS)).map("".join)
 
 
 def turns_of(spark, rows):
@@ -46,7 +47,8 @@ def test_each_reply_is_one_example_with_all_before_it(spark):
 
 def test_odd_rows(spark):
     rows = [(1, None, "user", "late"), (1, 0, "user", "b"), (1, 0, "user", "a"), (1, 0, None, None)]
-    rows += [(1, 1, "assistant", LONG_TEXT)] * 2 + [(2, 0, "tool", "x"), (3, 0, "assistant", None), (None, 0, "user", "")]
+    rows += [(1, 1, "assistant", LONG_TEXT)] * 2
+    rows += [(2, 0, "tool", "x"), (3, 0, "assistant", None), (None, 0, "user", "")]
     turns = with_clashing_columns(turns_of(spark, rows))
     examples = sorted(expand_replies(turns, keep_unanswered=True).collect())
     masks = [(row.conv_id, row.n_turns, row.loss_end - row.loss_start) for row in examples]

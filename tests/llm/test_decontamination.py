@@ -44,7 +44,8 @@ def test_exactly_the_matches_within_budget_are_found(spark, monkeypatch, percent
         for _ in range(chance.randint(0, len(words) // 2)):
             at = chance.randrange(len(words) + 1)
             words[at : at + chance.randint(0, 1)] = chance.choices("axy", k=chance.randint(0, 1))
-        docs.append(chance.choices("abx", k=chance.choice([0, 9])) + words + chance.choices("abx", k=chance.randrange(3)))
+        before, after = (chance.choices("abx", k=chance.choice([0, 2, 9])) for _ in range(2))
+        docs.append(before + words + after)
 
     ends = ((d, i, *plain_closest_end(item, doc)) for d, doc in enumerate(docs) for i, item in enumerate(items))
     expected = [(d, far, i, len(items[i]), end) for d, i, far, end in ends if 100 * far <= percent * len(items[i])]

@@ -37,7 +37,8 @@ def test_the_queue_finds_the_least_cost(steps):
     positions, penalties = [0, *accumulate(gap for gap, _ in steps)], [0, *(penalty for _, penalty in steps)]
     least = {0: 0}
     for position, penalty in zip(positions[1:], penalties[1:]):
-        least[position] = penalty + min(cost + 10 - (position - at) for at, cost in least.items() if position - at <= 10)
+        costs = (cost + 10 - (position - at) for at, cost in least.items() if position - at <= 10)
+        least[position] = penalty + min(costs)
     cuts = best_cuts(positions, penalties, 10)
     assert (cuts[0], cuts[-1]) == (0, positions[-1]) and all(0 < b - a <= 10 for a, b in pairwise(cuts))
     assert sum(10 - (b - a) + penalties[positions.index(b)] for a, b in pairwise(cuts)) == least[positions[-1]]
@@ -59,7 +60,8 @@ def test_odd_rows_are_packed_whole_and_padded(odd_docs, tokenize):
     tokens = {doc_id: tokenize(text) for doc_id, text in sorted(ODD_TEXTS.items())}
     assert_packed(pieces.collect(), tokens, 100)
 
-    sequences = [(row.n_tokens, np.frombuffer(row.ids, "<u4")) for row in sorted(padded_sequences(pieces, 100, 7).collect())]
+    padded = sorted(padded_sequences(pieces, 100, 7).collect())
+    sequences = [(row.n_tokens, np.frombuffer(row.ids, "<u4")) for row in padded]
     assert all(len(ids) == 100 and (ids[used:] == 7).all() for used, ids in sequences)
     assert [token for used, ids in sequences for token in ids[:used]] == [t for own in tokens.values() for t in own]
 

@@ -24,7 +24,7 @@ LONE_PAGES = {
     "<form><div class='with-sidebar'><div><h1>T</h1><p>a long body</p></div><div class=sidebar>s": "T\na long body",
     "<main><h1>T</h1><p>body</p><section class=comments><article>a much longer comment</article>": "T\nbody",
     "<article class='post has-comments tag-social'><p>kept": "kept",
-    "<div class=x1>Buy</div><div class=x2><div class=post-header><h1>T</h1></div><p>long body</div>Nice": "T\nlong body",
+    "<div class=x1>Buy</div><div class=x2><div class=post-header><h1>T</h1></div><p>its body</div>Nice": "T\nits body",
     "<nav>only a menu</nav><article></article>": "",
     "<svg/><p>after</p><script>never closed <p>x": "after",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a " * 20_000: "deep",
@@ -65,8 +65,8 @@ def test_the_tree_alone_removes_each_hosts_own_template(spark, monkeypatch):
 
 def test_importance_is_entropy_to_the_base_of_the_pages(spark):
     def page(n):
-        inner = "<p>same</p>" if n < 6 else "<ul>same</ul>"
-        return f"<div id=fixed>same</div><div id=own>{prose(n, 9)}</div><div id=two>{'ab'[n % 2]}</div><div id=x>{inner}"
+        inner, letter = "<p>same</p>" if n < 6 else "<ul>same</ul>", "ab"[n % 2]
+        return f"<div id=fixed>same</div><div id=own>{prose(n, 9)}</div><div id=two>{letter}</div><div id=x>{inner}"
 
     nodes = by_id(site_style_tree(pages_of(spark, [(n, "http://a.org", page(n)) for n in range(8)])), "label")
     assert [nodes[f"div {name}"].content for name in ("fixed", "own", "two")] == pytest.approx([0, 1, 1 / 3])
@@ -76,8 +76,10 @@ def test_importance_is_entropy_to_the_base_of_the_pages(spark):
 
 def test_a_saved_tree_cleans_new_pages_and_copies_keep_their_text(spark):
     tree = site_style_tree(pages_of(spark, [(n, "http://a.org/", unmarked_page(n)) for n in range(8)]))
-    assert extract_main_text(pages_of(spark, [(9, "http://a.org", unmarked_page(9, ["New"]))]), tree).first().text == "New"
-    copies = [(n, "http://b.org", f"<div>{prose(n, 9)}</div><article><div><p>Same text</div><ul><li>1") for n in range(5)]
+    later = pages_of(spark, [(9, "http://a.org", unmarked_page(9, ["New"]))])
+    assert extract_main_text(later, tree).first().text == "New"
+    article = "<article><div><p>Same text</div><ul><li>1"
+    copies = [(n, "http://b.org", f"<div>{prose(n, 9)}</div>{article}") for n in range(5)]
     copies += [(n, "http://c.org", "<div>Same text</div>1") for n in range(5)]
     assert {row.text for row in extract_main_text(pages_of(spark, copies)).collect()} == {"Same text\n1"}
 

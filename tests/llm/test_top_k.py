@@ -1,7 +1,6 @@
 """The threshold algorithm against scoring every pair."""
 
 import math
-from itertools import zip_longest
 
 import numpy as np
 import pytest
@@ -17,7 +16,7 @@ from tests.llm.helpers import corpus_sql, with_clashing_columns
 def plain_top_k(asked, vectors, k):
     rows = []
     for query_id in asked:
-        products = {key: sum(a * b for a, b in zip_longest(vectors[query_id], v, fillvalue=0)) for key, v in vectors.items()}
+        products = {key: sum(a * b for a, b in zip(vectors[query_id], other)) for key, other in vectors.items()}
         best = sorted((-score, key) for key, score in products.items() if key != query_id)[:k]
         rows += [(query_id, rank, key, -score) for rank, (score, key) in enumerate(best, 1)]
     return sorted(rows)

@@ -54,7 +54,7 @@ def unlabelled_model(spark):
 
 
 def test_the_classifier_learns_a_term_that_no_voter_knows(spark, unlabelled_model):
-    known, learned, clean = scores(spark, unlabelled_model, ["Stupid, IDIOT scum!", "zorblat zorblat", prose("new", 40)])
+    known, learned, clean = scores(spark, unlabelled_model, ["Stupid, IDIOT scum!", "a zorblat", prose("new", 40)])
     assert known > 0.9 and clean < 0.05 and learned > 10 * clean
     assert by_id(unlabelled_model.voter_report(spark), "voter")["insults"].accuracy > 0.9
 
