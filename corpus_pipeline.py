@@ -1,4 +1,4 @@
-"""From raw documents to packed training sequences: drop the toxic, the near duplicates and the benchmark leaks, then pack.
+"""From raw documents to training sequences: drop toxic texts, near duplicates and benchmark leaks, then pack.
 
 Each stage takes `(spark, docs, sf_dir)` and works on all that the one before it kept. `sf_dir` is the folder with the
 `documents`, `labels` and `benchmark` tables. The three filters hand every column of `docs` through unchanged. Null and
