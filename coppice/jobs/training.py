@@ -58,7 +58,9 @@ def run_training_job(
     return predictions
 
 
-def record_run(warehouse: Warehouse, experiment_name: str, run_id: str, model: Model, trial: Trial, split: Split) -> None:
+def record_run(
+    warehouse: Warehouse, experiment_name: str, run_id: str, model: Model, trial: Trial, split: Split
+) -> None:
     """Add a version's setting, the sizes of its split and its five test metrics to `training_runs`, once."""
     facts = {
         "experiment_name": experiment_name,

@@ -51,7 +51,7 @@ def validate_and_promote(store: ModelStore, features: DataFrame, environments: S
 
 
 def validate(registry: Registry, features: DataFrame, environments: Sequence[Environment]) -> DataFrame:
-    """Five lines per environment on its newest version. Environments that split alike share a pass over the hold-out."""
+    """Five lines per environment on its newest version. Environments that split alike share one pass."""
     reports = []
     for rule in sorted({(env.test_size, env.seed) for env in environments}) or [(TEST_SIZE, SEED)]:
         alike = [env for env in environments if (env.test_size, env.seed) == rule]

@@ -93,7 +93,7 @@ def origin_columns(df: DataFrame) -> list[str]:
 
 
 def check_signature(df: DataFrame, input_names: Sequence[str], input_types: Sequence[str] = ()) -> None:
-    """Fail unless `df` has a column for every input, of its type or a narrower one. Without types, any number will do."""
+    """Fail unless `df` has every input, with its type or a narrower one. Without types, any number will do."""
     given, faults = dict(df.dtypes), []
     for name, kind in zip(input_names, input_types or ["double"] * len(input_names), strict=True):
         if given.get(name) not in _NUMBER_TYPES[: _NUMBER_TYPES.index(kind) + 1]:

@@ -86,7 +86,8 @@ def training_vectors(train: DataFrame, input_names: Sequence[str] = INPUT_NAMES)
     stretches = counted.selectExpr("*", f"explode(sequence(0, copies - 1, {stretch})) AS start")
     laid_out = checkpointed(stretches.repartition(tasks, *content, "start").sortWithinPartitions(*content, "start"))
     rows = laid_out.selectExpr("*", f"explode(sequence(1, least(copies - start, {stretch})))").select(
-        F.col("label").alias("label", metadata=_TWO_CLASSES), array_to_vector(input_array(input_names)).alias("features")
+        F.col("label").alias("label", metadata=_TWO_CLASSES),
+        array_to_vector(input_array(input_names)).alias("features"),
     )
     with cached(rows):
         yield TrainingVectors(rows, tuple(input_names))

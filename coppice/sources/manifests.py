@@ -72,7 +72,7 @@ def parse_lines(lines: DataFrame, schema: Mapping[str, str] = PASSENGER_TYPES) -
     """Every record line with its typed columns and, if it cannot be loaded, the `reason`.
 
     `schema` declares the columns as 'bigint', 'double' or 'string'; the first is the record's id. Lines from
-    `read_manifest_files` are read by their file's header, and others in that order. Headers and empty lines are skipped.
+    `read_manifest_files` go by their file's header, and others by that order. Headers and empty lines are skipped.
     The reason is the first that applies of 'bad_header' (the file lacks a usable one), 'bad_shape' (wrong number of
     fields or an open quote), 'bad_number' and 'missing_id'.
     """

@@ -152,7 +152,7 @@ class ModelStore:
         train: DataFrame | None = None,
         fills: Mapping[str, float] = FILLS,
     ) -> Version:
-        """Save a forest as the model's next version, with its setting and the `fills` that its features were built with.
+        """Save a forest as the model's next version, with its setting and the `fills` of its features.
 
         The rows in `train` give the signature its types, and five of them are saved as an input example.
         A run registers once: a second call with the same `run_id` returns the version of the first. All else is written

@@ -26,6 +26,7 @@ FAN_IN = 16
 SETTLE_SHARE, SETTLE_BYTES = 0.1, 64 << 20
 _SMALL_PART_BYTES, _FILE_BYTES = 4 << 30, 128 << 20
 _CHANGE_COLUMNS = {"deleted": "boolean", "merge_no": "bigint"}
+_COMMENT = "Kept in step with its snapshots by coppice."
 _PUBLISHING = threading.Lock()
 
 
@@ -132,15 +133,15 @@ class Warehouse:
         self, table: str, rows: DataFrame, batch: Batch | None, change: Callable[[Snapshot, Part], Snapshot]
     ) -> Snapshot:
         snapshot = self.log(table).latest()
-        with _PUBLISHING:
-            if not snapshot.number and table not in self._in_catalog and self.spark.catalog.tableExists(self.name(table)):
-                raise ValueError(f"{self.name(table)} was not made by a Warehouse, so it is left alone.")
+        if not snapshot.number:
+            with _PUBLISHING:
+                self._own_entry(self.name(table))
         if batch and snapshot.batches.get(batch.stream, -1) >= batch.number:
             # A stream's state is stored only if its batch is computed, so that is done even for a replay.
             rows.write.format("noop").mode("append").save()
             return snapshot
         part, taken = self._write(table, rows), dict([batch] if batch else [])
-        return self._publish(table, lambda before: change(replace(before, batches=before.batches | taken), part), [part])
+        return self._publish(table, lambda last: change(replace(last, batches=last.batches | taken), part), [part])
 
     def _write(self, table: str, rows: DataFrame, **kind) -> Part:
         folder = self.folder / table / (name := f"part_{uuid.uuid4().hex[:16]}")
@@ -189,8 +190,8 @@ class Warehouse:
         """The rows that no change replaces. The settled bulk is compared with the few unsettled changes alone."""
 
         def scan(holds_changes: bool, *settled: bool) -> DataFrame:
-            chosen = [part for part in snapshot.parts if part.holds_changes == holds_changes and part.settled in settled]
-            return self._scan(table, snapshot, chosen)
+            of_kind = (part for part in snapshot.parts if part.holds_changes == holds_changes)
+            return self._scan(table, snapshot, [part for part in of_kind if part.settled in settled])
 
         bulk = scan(False, True).join(scan(True, False), snapshot.key, "left_anti")
         return bulk.unionByName(scan(False, False).join(scan(True, False, True), snapshot.key, "left_anti"))
@@ -199,25 +200,34 @@ class Warehouse:
         changes = self._scan(table, snapshot, [part for part in snapshot.parts if part.holds_changes])
         return changes.withColumn("recency", F.expr(_recency(snapshot))).where("recency = 1").drop("recency")
 
+    def _own_entry(self, name: str) -> str | None:
+        """'TABLE' or 'VIEW' if the catalog has this name. It is an error if anyone else put it there."""
+        if not self.spark.catalog.tableExists(name):
+            return None
+        entry = self.spark.catalog.getTable(name)
+        if entry.description != _COMMENT:
+            raise ValueError(f"{name} was not made by a Warehouse, so it is left alone.")
+        return "VIEW" if entry.tableType == "VIEW" else "TABLE"
+
     def _enter_in_catalog(self, table: str, snapshot: Snapshot) -> None:
         """Point an external table at the parts. With changes, that is `<table>_parts`, and the table a view on it."""
-        name, catalog = self.name(table), self.spark.catalog
-        exists = catalog.tableExists(name)
-        if exists and self._in_catalog.get(table, 0) >= snapshot.number:
+        name = self.name(table)
+        if self._in_catalog.get(table, 0) >= snapshot.number and self.spark.catalog.tableExists(name):
             return
-        if exists and (is_view := catalog.getTable(name).tableType == "VIEW") != bool(snapshot.key):
-            self.spark.sql(f"DROP {'VIEW' if is_view else 'TABLE'} {name}")
-
         files = self.name(f"{table}_parts") if snapshot.key else name
+        for outdated in {name, files}:
+            if kind := self._own_entry(outdated):
+                self.spark.sql(f"DROP {kind} {outdated}")
+
         names = ",".join(part.name for part in snapshot.parts)
         location = self.folder / table / (names if len(snapshot.parts) == 1 else f"{{{names}}}")
-        self.spark.sql(f"DROP TABLE IF EXISTS {files}")
-        self.spark.sql(
-            f"CREATE TABLE {files} ({_stored_columns(snapshot)}) USING parquet LOCATION {literal(location.path)}"
-        )
+        self.spark.sql(f"""
+            CREATE TABLE {files} ({_stored_columns(snapshot)}) USING parquet
+            LOCATION {literal(location.path)} COMMENT {literal(_COMMENT)}
+        """)
         if snapshot.key:
             self.spark.sql(f"""
-                CREATE OR REPLACE VIEW {name} AS
+                CREATE OR REPLACE VIEW {name} COMMENT {literal(_COMMENT)} AS
                 WITH changes AS (SELECT *, {_recency(snapshot)} AS recency FROM {files} WHERE merge_no IS NOT NULL)
                 SELECT {listed(snapshot.columns)} FROM {files} ANTI JOIN changes USING ({quoted(snapshot.key)})
                 WHERE merge_no IS NULL

@@ -2,11 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from coppice.operators.reshape import upsert
@@ -64,16 +65,16 @@ def first_arrivals(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def thinned(stream: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Drop the repeats of a key within each Arrow batch, which takes no shuffle and no state."""
-    keys = list(keys)
+    """Drop the repeats of a key within each Arrow batch, without shuffle or state. Only the keys leave the JVM."""
 
-    def thin(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbered = pa.table(batch.select(keys)).append_column("row", pa.array(np.arange(batch.num_rows)))
-            firsts = numbered.group_by(keys, use_threads=False).aggregate([("row", "min")])
-            yield batch.take(firsts["row_min"].combine_chunks())
+    @F.arrow_udf("boolean")
+    def is_first(rows: pa.Array) -> pa.Array:
+        table, first = pa.Table.from_struct_array(rows), np.zeros(len(rows), bool)
+        numbered = table.append_column("row", pa.array(np.arange(len(rows))))
+        first[numbered.group_by(table.column_names, use_threads=False).aggregate([("row", "min")])["row_min"]] = True
+        return pa.array(first)
 
-    return stream.mapInArrow(thin, stream.schema)
+    return stream.where(is_first.asNondeterministic()(F.struct(*keys)))
 
 
 def keep_current(

@@ -102,7 +102,8 @@ def _corrections(_: tuple, events: Iterator[pd.DataFrame], state: GroupState) ->
 
 def _cell(answer: tuple[str, int, int], reports: list[list[int]]) -> tuple[str, int, str]:
     endpoint_name, at, prediction = answer
-    return endpoint_name, at // (SECONDS_PER_DAY * 10**6), _CELLS[reports[0][2], prediction] if reports else "unlabelled"
+    cell = _CELLS[reports[0][2], prediction] if reports else "unlabelled"
+    return endpoint_name, at // (SECONDS_PER_DAY * 10**6), cell
 
 
 def _metrics(counts: DataFrame) -> DataFrame:

@@ -23,7 +23,7 @@ def start_scoring(
 ) -> StreamingQuery:
     """Answer requests into the table `responses`, where refused ones keep their payload in `refused_payload`.
 
-    The warehouse's endpoint table and the `registry`, by default the warehouse's own, are looked at for each batch. So a
+    The warehouse's endpoint table and the `registry`, by default the warehouse's own, are read for each batch. So a
     deployment from any application takes effect with the next batch. Trees are fetched only when a route has changed.
     """
     save_batch = _Responder(warehouse, registry or ModelStore(warehouse).registry)

@@ -30,6 +30,8 @@ from coppice.streaming.scoring import RESPONSES
 from tests.awkward_tables import START
 from tests.helpers import assert_same_rows, column, forget_catalog, stop, table_of
 
+PERFECT, TINY = Criteria(1.0, 1.0, 1.0, 1.0, 1.0), Setting(3, 3, 2)
+
 
 @pytest.fixture
 def store(spark, warehouse, awkward_dir):
@@ -156,7 +158,7 @@ def test_a_retraining_after_one_that_ended_loads_the_new_manifests(spark, wareho
     lines = read_table(spark, small_dir, "manifest_lines")
     own_split = replace(environment, max_evals=1, test_size=0.5, seed=7, experiment_name="halves")
     with pytest.raises(GateFailed):
-        retraining.run_retraining(spark, replace(own_split, criteria=Criteria(1, 1, 1, 1, 1)), lines.where("line_id % 2 = 0"))
+        retraining.run_retraining(spark, replace(own_split, criteria=PERFECT), lines.where("line_id % 2 = 0"))
     line = retraining.run_retraining(spark, own_split, lines).where("metric = 'roc_auc'").first()
     first, second = warehouse.load_table(training.TRAINING_RUNS).sort("model_version").collect()
     assert (line.model_version, line.promoted, line.metric_value) == ("2", True, second.roc_auc)
@@ -166,8 +168,8 @@ def test_a_retraining_after_one_that_ended_loads_the_new_manifests(spark, wareho
 def test_learning_from_outcomes_deploys_only_on_a_pass(spark, warehouse, store, environment, awkward_dir):
     live = [read_table(spark, awkward_dir, table) for table in ("scoring_requests", "request_outcomes")]
     run_deployment_job(spark, environment)
-    for criteria, version, served in ((Criteria(1, 1, 1, 1, 1), "11", "9"), (environment.criteria, "12", "12")):
-        lines = run_outcome_retraining(spark, replace(environment, criteria=criteria), *live, Setting(3, 3, 2)).collect()
+    for criteria, version, served in ((PERFECT, "11", "9"), (environment.criteria, "12", "12")):
+        lines = run_outcome_retraining(spark, replace(environment, criteria=criteria), *live, TINY).collect()
         assert {(line.model_version, line.served_version, line.promoted) for line in lines} == {
             (version, served, version == served)
         }
@@ -178,16 +180,18 @@ def test_learning_from_outcomes_deploys_only_on_a_pass(spark, warehouse, store,
 
 def test_a_packaged_version_carries_its_types_and_fills(spark, warehouse, environment, small_dir):
     raw = read_table(spark, small_dir, "passengers").selectExpr("* EXCEPT (fare)", "double('NaN') AS fare")
-    run_packaging_job(spark, warehouse.schema_name, "first", raw, Setting(3, 3, 2))
+    run_packaging_job(spark, warehouse.schema_name, "first", raw, TINY)
     trained_on = raw.join(holdout(build_features(raw)).train, "passenger_id", "left_semi")
     age = statistics.median(age for age in column(trained_on, "age") if age is not None and math.isfinite(age))
 
     model, saved = load_model(ModelStore(warehouse).registry(), environment), warehouse.load_table(VERSIONS).first()
     assert saved.fills == {"age": age, "fare": 14.45} and "probability:double" in saved.output_type
     assert saved.signature[:3] == [("pclass", 0, "int"), ("sex_male", 1, "int"), ("age", 2, "double")]
-    assert [tuple(json.loads(text)) for text in column(warehouse.load_table(INPUT_EXAMPLES), "payload")] == [INPUT_NAMES] * 5
+    examples = column(warehouse.load_table(INPUT_EXAMPLES), "payload")
+    assert [tuple(json.loads(text)) for text in examples] == [INPUT_NAMES] * 5
 
-    records = table_of(spark, "passengers", [{"passenger_id": 1, "pclass": 1, "sibsp": 0, "parch": 0}, {"passenger_id": 2}])
+    complete = {"passenger_id": 1, "pclass": 1, "sibsp": 0, "parch": 0}
+    records = table_of(spark, "passengers", [complete, {"passenger_id": 2}])
     scored = [(row.age, row.is_complete, row.probability is None) for row in model.score_records(records).collect()]
     assert scored == [(age, True, False), (age, False, True)]
     features = model.features_of(records)

@@ -120,7 +120,8 @@ def test_payloads_have_no_size_limits(spark):
 
 
 def test_columns_go_by_header_name_and_files_without_one_are_refused(spark, warehouse, tmp_path):
-    names, values = awkward_tables.HEADER.split(","), ["1", "0", "3", '"Roe, Mr. A"', "male", "2", "0", "1", "t", "7", "", "S"]
+    names = awkward_tables.HEADER.split(",")
+    values = ["1", "0", "3", '"Roe, Mr. A"', "male", "2", "0", "1", "t", "7", "", "S"]
     files = {
         "plain.csv": [names, values],
         "later/turned.csv": [["Note", *(f'"{name}"' for name in names[::-1])], ["x", *values[::-1]], values],

@@ -106,7 +106,8 @@ def test_batches_are_taken_once_and_their_folders_joined(spark, warehouse, monke
     assert sorted(part.level for part in warehouse.log("log").latest().parts) == [0, 0, 2]
     forget_catalog(warehouse)
     expected = [*((number, None) for number in range(10)), (10, "new")]
-    assert sorted(warehouse.load_table("log").collect()) == sorted(spark.table(warehouse.name("log")).collect()) == expected
+    assert sorted(warehouse.load_table("log").collect()) == expected
+    assert sorted(spark.table(warehouse.name("log")).collect()) == expected
     with pytest.raises(ValueError, match="another type"):
         warehouse.append("log", spark.range(1).selectExpr("string(id) AS id"))
 
