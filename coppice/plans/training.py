@@ -35,7 +35,7 @@ from coppice.sources.warehouse import scratch_schema, scratch_warehouse
 log = logging.getLogger(__name__)
 
 MODEL_NAME = "survival_forest"
-_VERDICT_COLUMNS = (
+_GATE_COLUMNS = (
     "metric string, model_version string, metric_value double, threshold double, passed boolean, promoted boolean"
 )
 
@@ -61,7 +61,7 @@ def daily_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
             return retraining_summary(spark, environment)
         except NothingToTrainOn as failure:
             log.warning("%s", failure)
-    return local_frame(spark, [], f"{_VERDICT_COLUMNS}, feature_rows bigint, train_rows bigint, test_rows bigint")
+    return local_frame(spark, [], f"{_GATE_COLUMNS}, feature_rows bigint, train_rows bigint, test_rows bigint")
 
 
 def outcome_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +77,7 @@ def outcome_retrain_job(spark: SparkSession, data_dir: str) -> DataFrame:
             return run_outcome_retraining(spark, environment, spread(requests), reports)
         except NothingToTrainOn as failure:
             log.warning("%s", failure)
-    return local_frame(spark, [], f"{_VERDICT_COLUMNS}, served_version string, train_rows bigint, test_rows bigint")
+    return local_frame(spark, [], f"{_GATE_COLUMNS}, served_version string, train_rows bigint, test_rows bigint")
 
 
 def packaged_model_job(spark: SparkSession, data_dir: str) -> DataFrame:
