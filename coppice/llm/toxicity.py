@@ -4,8 +4,8 @@
    built-in English rules over to other languages and to a corpus's own slang.
 2. All voters read all documents. From the counts of their vote patterns, a label model estimates how accurate and how
    correlated they are, and gives each document a posterior probability of being toxic.
-3. A logistic regression on the presence of terms is fitted to those posteriors. It also learns terms that no voter
-   knows, and is all that scoring needs.
+3. A logistic regression is fitted to those posteriors. It sees which telling terms a text has, how many and how
+   densely. It also learns terms that no voter knows, and is all that scoring needs.
 
 Only the text is ever an input of a score, and it is read whole. A null text is empty, and scores the base rate of texts
 without any telling term. Every row is scored on its own, so repeated rows get equal scores and null ids do no harm.
@@ -28,13 +28,14 @@ from pyspark.sql import functions as F
 from coppice.llm.batches import map_slices, text_slices
 from coppice.llm.frames import column, join_side, stored, text_of
 from coppice.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
-from coppice.llm.voters import DEFAULT_VOTERS, Lexicon, Panel, Terms, Voter
+from coppice.llm.voters import DEFAULT_VOTERS, Lexicon, Panel, Terms, Voter, distinct_pairs
 from coppice.llm.words import bounds_of, shingle_sets
 from coppice.runtime import collect_small, fetch_small, local_frame
 
 # The label model is fitted on one row per pattern of votes, so this bounds what is collected.
 MAX_VOTERS = 20
-_INDUCED_LEXICONS = 6
+_DEALT_LEXICONS = 6
+_INDUCED_LEXICONS = _DEALT_LEXICONS + 1
 _COUNTING_SLICE_BYTES = 8 << 20
 _FAMILY_SHINGLE_WORDS = 5
 # A term is kept only if chance alone would give fewer than this many terms with as clear a record.
@@ -44,13 +45,16 @@ _EXAMPLES_PER_TASK = 100_000
 _RIDGE = 0.05
 # Posteriors are rounded to this grid, on which their sums are exact in any order. So training can be repeated.
 _POSTERIOR_STEP = 2.0**-20
+# Features of all telling terms together: at least so many hits in a text, and at least one in so many of its words.
+_HIT_STEPS, _DENSITY_STEPS = (1, 2, 4, 8), (1024, 256, 64, 16)
+POOLED_FEATURES = (*(f"{hits} or more hits" for hits in _HIT_STEPS), *(f"a hit in {n} words" for n in _DENSITY_STEPS))
 
 Belief = Callable[[Terms, np.ndarray], np.ndarray]
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier (`terms`, `weights`, `intercept`), and the voters and label model that taught it."""
+    """The classifier, with `weights` for its `terms` and then for `POOLED_FEATURES`, and the voters that taught it."""
 
     terms: Sequence[str]
     weights: np.ndarray
@@ -66,8 +70,8 @@ class ToxicityModel:
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = [np.zeros(0)]
             for part in text_slices(texts):
-                text, term = Terms(part).found(vocabulary)
-                margins.append(intercept + np.bincount(text, weights[term], len(part)))
+                text, feature = _features(Terms(part), vocabulary)
+                margins.append(intercept + np.bincount(text, weights[feature], len(part)))
             return pa.array(sigmoid(np.concatenate(margins)))
 
         return toxicity(text_of(text_col))
@@ -132,14 +136,16 @@ def _known_labels(labels: DataFrame, max_labels: int) -> DataFrame:
 def _induced_lexicons(labelled: DataFrame, voters: Sequence[Voter], max_terms: int) -> list[Lexicon]:
     """The terms that mark toxic labels and that no voter has yet, dealt out in turn to several lexicons.
 
-    Dealt out, they can confirm one another, which is what the label model learns from.
+    Dealt out, they can confirm one another, which is what the label model learns from. A last lexicon has all marking
+    terms and asks for two hits, which tells repeated abuse from a stray word.
     """
     listed = {term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms}
     evidence = _telling_terms(labelled, lambda _, labels: labels, max_terms)
-    needed = _not_explained_away(labelled.where("label = 1"), evidence) - listed
-    terms = [term for term in evidence if term in needed]
-    hands = (terms[first::_INDUCED_LEXICONS] for first in range(_INDUCED_LEXICONS))
-    return [Lexicon(f"induced_{number}", hand) for number, hand in enumerate(hands, 1) if hand]
+    needed = _not_explained_away(labelled.where("label = 1"), evidence)
+    terms = [term for term in evidence if term in needed and term not in listed]
+    hands = (terms[first::_DEALT_LEXICONS] for first in range(_DEALT_LEXICONS))
+    dealt = [Lexicon(f"induced_{number}", hand) for number, hand in enumerate(hands, 1)]
+    return [lexicon for lexicon in (*dealt, Lexicon("repeated_abuse", sorted(needed), min_hits=2)) if lexicon.terms]
 
 
 def _not_explained_away(toxic: DataFrame, evidence: dict[str, float]) -> set[str]:
@@ -209,14 +215,25 @@ def _family_bits(terms: Terms, chosen: np.ndarray) -> np.ndarray:
     return bits.view(np.int64)
 
 
+def _features(terms: Terms, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text and a feature that it has, by its place in `vocabulary` followed by `POOLED_FEATURES`.
+
+    Through the pooled ones, a term that is too rare to earn a weight of its own profits from what the others teach.
+    """
+    text, term = terms.hits(vocabulary)
+    hits, words = np.bincount(text, minlength=len(terms.texts))[:, None], np.maximum(terms.lengths(), 1)[:, None]
+    pooled_text, pooled = np.nonzero(np.hstack([hits >= _HIT_STEPS, hits * _DENSITY_STEPS >= words]))
+    return distinct_pairs(np.concatenate([text, pooled_text]), np.concatenate([term, len(vocabulary) + pooled]))
+
+
 def _fit_classifier(corpus: DataFrame, belief: Belief, terms: list[str]) -> tuple[np.ndarray, float]:
-    """Documents with the same telling terms are one example, which enters as toxic and as clean by their posteriors."""
-    vocabulary = pa.array(terms, pa.string())
+    """Documents with the same features are one example, which enters as toxic and as clean by their posteriors."""
+    vocabulary, names = pa.array(terms, pa.string()), pa.array([*terms, *POOLED_FEATURES])
 
     def describe(part):
         own = Terms(part["text"])
-        text, term = own.found(vocabulary)
-        present = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(part))), vocabulary.take(term))
+        text, feature = _features(own, vocabulary)
+        present = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(part))), names.take(feature))
         return present, belief(own, part["label"].to_numpy())
 
     described = map_slices(corpus, describe, "terms array<string>, toxic double").groupBy("terms")
@@ -224,9 +241,9 @@ def _fit_classifier(corpus: DataFrame, belief: Belief, terms: list[str]) -> tupl
     examples = stored(examples.select("terms", F.posexplode("weights").alias("label", "weight")).where("weight > 0"))
     rows, total, toxic = examples.agg(F.count("*"), F.sum("weight"), F.expr("sum(weight * label)")).first()
     if not terms:
-        return np.zeros(0), math.log(((toxic or 0) + 0.5) / ((total or 0) - (toxic or 0) + 1.5))
+        return np.zeros(len(names)), math.log(((toxic or 0) + 0.5) / ((total or 0) - (toxic or 0) + 1.5))
 
-    encoder = CountVectorizerModel.from_vocabulary(terms, inputCol="terms", outputCol="features")
+    encoder = CountVectorizerModel.from_vocabulary(names.to_pylist(), inputCol="terms", outputCol="features")
     in_order = examples.coalesce(rows // _EXAMPLES_PER_TASK + 1).sortWithinPartitions("terms", "label")
     features = encoder.transform(in_order)
     fitted = LogisticRegression(weightCol="weight", regParam=_RIDGE / total, standardization=False).fit(features)

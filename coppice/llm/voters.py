@@ -14,11 +14,12 @@ from coppice.llm.words import as_terms, owners, starts_run
 
 @dataclass(frozen=True)
 class Lexicon:
-    """Fires on a text that has one of these terms: case-folded words without punctuation."""
+    """Fires on a text in which these terms, case-folded words without punctuation, occur `min_hits` times in all."""
 
     name: str
     terms: Sequence[str]
     vote: int = 1
+    min_hits: int = 1
 
 
 @dataclass(frozen=True)
@@ -55,15 +56,23 @@ class Terms:
         split = pc.ascii_split_whitespace(pa.array(self.spaced, pa.binary()).view(pa.string()))
         self.values, self.owners = split.values, owners(split.offsets.to_numpy())
 
+    def lengths(self) -> np.ndarray:
+        """The number of terms in each text."""
+        return np.bincount(self.owners[pc.binary_length(self.values).to_numpy() > 0], minlength=len(self.texts))
+
+    def hits(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+        """The text and the place in `vocabulary` of every occurrence of one of its terms."""
+        places = pc.index_in(self.values, vocabulary).fill_null(-1).to_numpy()
+        return self.owners[places >= 0], places[places >= 0]
+
     def found(self, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The distinct pairs of a text and the place in `vocabulary` of a term that it has."""
-        places = pc.index_in(self.values, vocabulary).fill_null(-1).to_numpy()
-        return _distinct_pairs(self.owners[places >= 0], places[places >= 0])
+        return distinct_pairs(*self.hits(vocabulary))
 
     def all(self) -> tuple[pa.Array, np.ndarray, np.ndarray]:
         """The vocabulary of these texts, and the pairs that `found` would give for it."""
         encoded = self.values.dictionary_encode()
-        return encoded.dictionary, *_distinct_pairs(self.owners, encoded.indices.to_numpy())
+        return encoded.dictionary, *distinct_pairs(self.owners, encoded.indices.to_numpy())
 
 
 class Panel:
@@ -74,21 +83,22 @@ class Panel:
         lexicons = [{term.casefold() for term in voter.terms} if isinstance(voter, Lexicon) else () for voter in voters]
         terms = sorted(set().union(*lexicons))
         self._terms = pa.array(terms, pa.string())
-        self._listed = np.array([[term in lexicon for lexicon in lexicons] for term in terms], bool)
+        self._listed = np.array([[term in lexicon for term in terms] for lexicon in lexicons], bool)
 
     def fired(self, terms: Terms) -> np.ndarray:
         """A boolean matrix of texts by voters."""
         fired = np.zeros((len(terms.texts), len(self.voters)), bool)
-        text, term = terms.found(self._terms)
-        if len(text):
-            np.logical_or.at(fired, text, self._listed[term])
+        text, term = terms.hits(self._terms)
         for at, voter in enumerate(self.voters):
-            if isinstance(voter, Pattern):
+            if isinstance(voter, Lexicon):
+                fired[:, at] = np.bincount(text[self._listed[at, term]], minlength=len(fired)) >= voter.min_hits
+            else:
                 fired[:, at] = pc.match_substring_regex(terms.texts, voter.expression).to_numpy(zero_copy_only=False)
         return fired
 
 
-def _distinct_pairs(texts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+def distinct_pairs(texts: np.ndarray, places: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Each pair once, by text and then by place."""
     pairs = np.sort(texts << 32 | places)
     pairs = pairs[starts_run(pairs)]
     return pairs >> 32, pairs & 0xFFFFFFFF

@@ -3,11 +3,13 @@
 import random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from coppice.llm.label_model import UNKNOWN, fit_label_model
 from coppice.llm.queries import toxicity_scores
 from coppice.llm.toxicity import train_toxicity
+from coppice.llm.voters import Lexicon, Panel, Terms
 from coppice.runtime import local_frame
 from tests.helpers import pairwise_auc
 from tests.llm.helpers import LONG_TEXT, ODD_ROWS, by_id, docs_of, prose, table_rows
@@ -76,6 +78,22 @@ def test_labels_teach_new_terms_but_copies_do_not_vouch_for_each_other(spark):
     assert bystander < 0.1 and marked > 0.9
 
 
+def test_a_lexicon_counts_every_occurrence_of_its_terms():
+    terms = Terms(pa.array(["Grimble!", " grimble, grimble", "grimble and snarf", "", None]))
+    panel = Panel([Lexicon("any", ["grimble"]), Lexicon("two", ["grimble", "snarf"], min_hits=2), Lexicon("none", [])])
+    assert panel.fired(terms).T.tolist() == [[1, 1, 1, 0, 0], [0, 1, 1, 0, 0], [0] * 5]
+    assert terms.lengths().tolist() == [1, 2, 3, 0, 0]
+    assert not Panel([Lexicon("none", [])]).fired(terms).any()
+
+
+def test_labels_teach_the_difference_between_a_stray_word_and_repeated_abuse(spark):
+    hits = {n: 4 if n % 8 == 0 else int(n % 24 == 1) for n in range(800)}
+    docs = docs_of(spark, {n: prose(n, 80) + " grimble" * times for n, times in hits.items()})
+    labels = local_frame(spark, [(n, int(times > 1)) for n, times in hits.items() if n % 5], "doc_id long, toxic int")
+    stray, repeated = scores(spark, train_toxicity(docs, labels), [prose("new", 80) + " grimble" * n for n in (1, 4)])
+    assert stray < 0.25 and repeated > 0.9
+
+
 def test_training_on_odd_rows_or_none_rejects_nothing(spark, odd_docs, no_docs):
     for docs in (odd_docs, no_docs):
         model = train_toxicity(docs, local_frame(spark, [(5, 0), (9, None)], "doc_id long, toxic int"))
