@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from coppice.llm.batches import map_slices
 from coppice.llm.counts import Blocks, CountTable, look_up
 from coppice.llm.frames import documents, shipped
-from coppice.llm.words import as_bytes, bounds_of, eight_bytes_at
+from coppice.llm.words import as_bytes, bounds_of, eight_bytes_at, owners, starts_run
 from coppice.runtime import fetch_small
 from coppice.sources.folders import Folder
 
@@ -40,6 +40,7 @@ ESCAPES = {"A": (0.0, 0.0, 1.0), "C": (0.0, 1.0, 0.0), "D": (0.5, 0.5, 0.0)}
 # The trie is cut into subtries at this depth. What lies above has at most 256 ** 3 entries, and is broadcast.
 _STEM_BYTES = 3
 _STRETCH = 1 << 21
+_ADAPTIVE_SLICE_BYTES = 1 << 16
 
 
 @dataclass(frozen=True)
@@ -103,16 +104,12 @@ class _Level:
 
     def bits(self, grams: np.ndarray, escape: str) -> np.ndarray:
         """The code length of each gram's byte after its context."""
-        discount, per_kind, fixed = ESCAPES[escape]
         probability, pending = np.ones(len(grams)), np.arange(len(grams))
         level, barred_count, barred_kinds = self, 0, 0
         while level and len(pending):
             total, kinds, in_parent = look_up(level.contexts, level.nodes, _lowest(grams, level.depth))
             count = look_up(level.grams, level.counts, grams)
-            offered = kinds - barred_kinds
-            escape_weight = np.where(offered > 0, per_kind * offered + fixed, 1.0)
-            mass = total - barred_count - discount * offered + escape_weight
-            probability[pending] *= np.where(count > 0, count - discount, escape_weight) / mass
+            probability[pending] *= _chance(count, total - barred_count, kinds - barred_kinds, escape)
 
             missed = count == 0
             pending, grams = pending[missed], grams[missed] >> np.uint64(8)
@@ -185,38 +182,78 @@ def adaptive_code_lengths(
 ) -> DataFrame:
     """`doc_id`, `n_symbols` and `bits` when each document starts from an empty trie and learns as it is read.
 
-    This needs no training and no shuffle, but walks the trie byte by byte, so it is far slower than `PpmModel.score`.
+    This needs no training and no shuffle. A task's memory follows the length of its longest document.
     """
     _check_escape(escape)
     reader = ByteGrams(order, by_words)
 
     def code(part):
         texts = reader.spelled(part["text"])
-        return part["doc_id"], [len(text) for text in texts], [_adaptive_bits(text, order, escape) for text in texts]
+        return part["doc_id"], [len(text) for text in texts], _adaptive_bits(texts, order, escape)
 
-    return map_slices(documents(docs, id_col, text_col), code, "doc_id long, n_symbols long, bits double")
+    columns = "doc_id long, n_symbols long, bits double"
+    return map_slices(documents(docs, id_col, text_col), code, columns, _ADAPTIVE_SLICE_BYTES)
 
 
-def _adaptive_bits(text: bytes, order: int, escape: str) -> float:
+class _Groups:
+    """Events in text order, grouped by their text and a key. `earlier` counts the events before each in its group."""
+
+    def __init__(self, texts: np.ndarray, keys: np.ndarray):
+        self._order = np.argsort(keys, kind="stable")
+        places = np.arange(len(keys))
+        starts = np.maximum.accumulate(places * (starts_run(keys[self._order]) | starts_run(texts[self._order])))
+        self._timeline = starts << 32 | self._order
+        self._place = np.empty_like(places)
+        self._place[self._order] = places
+        self.earlier = (places - starts)[self._place]
+
+    def earlier_among(self, marked: np.ndarray) -> np.ndarray:
+        """Like `earlier`, counting only the marked events."""
+        before = bounds_of(marked[self._order])
+        return before[self._place] - before[self._place - self.earlier]
+
+    def size_at(self, members: np.ndarray, moments: np.ndarray) -> np.ndarray:
+        """How many events of each member's group come before the event that is its moment."""
+        starts = self._place[members] - self.earlier[members]
+        return np.searchsorted(self._timeline, starts << 32 | moments) - starts
+
+    def predecessors(self) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+        """For each distance from 1: the events that have another so far before them in their group, and that one."""
+        events, distance = self._order, 1
+        while len(events := events[self.earlier[events] >= distance]):
+            yield events, self._order[self._place[events] - distance]
+            distance += 1
+
+
+def _adaptive_bits(texts: list[bytes], order: int, escape: str) -> np.ndarray:
+    """Code all bytes at once, level by level. What a node holds when a byte meets it are the earlier visits to it.
+
+    Only the bytes that are new to their node go on to its parent. So at the parent, the earlier arrivals from the same
+    child are exactly the bytes to exclude, and there are fewer than 256 of them.
+    """
+    grams = _lowest(np.concatenate([eight_bytes_at(END * order + text)[: len(text)] for text in texts]), order + 1)
+    text, bits = owners(bounds_of([len(text) for text in texts])), np.zeros(len(texts))
+    child = None
+    for depth in range(order, -1, -1):
+        same_byte, same_node = _Groups(text, grams), _Groups(text, _lowest(grams, depth))
+        new = same_byte.earlier == 0
+        total, kinds = same_node.earlier, same_node.earlier_among(new)
+        offered = kinds
+        if child is not None:
+            same_child = _Groups(text, child)
+            offered = kinds - same_child.earlier
+            for events, excluded in same_child.predecessors():
+                total[events] -= same_byte.size_at(excluded, events)
+        bits -= np.bincount(text, np.log2(_chance(same_byte.earlier, total, offered, escape)), len(texts))
+        text, child, grams = text[new], _lowest(grams[new], depth), grams[new] >> np.uint64(8)
+    return bits + np.bincount(text, np.log2(ALPHABET - kinds[new]), len(texts))
+
+
+def _chance(count: np.ndarray, total: np.ndarray, offered: np.ndarray, escape: str) -> np.ndarray:
+    """The probability of a byte, or at `count` 0 of the escape, among `offered` distinct bytes seen `total` times."""
     discount, per_kind, fixed = ESCAPES[escape]
-    trie: dict[bytes, dict[int, int]] = {}
-    padded, bits = END * order + text, 0.0
-    for at, byte in enumerate(text):
-        probability, barred = 1.0, ()
-        for start in range(at, at + order + 1):
-            node = trie.setdefault(padded[start : at + order], {})
-            count = node.get(byte, 0)
-            if offered := [seen for other, seen in node.items() if other == byte or other not in barred]:
-                escape_weight = per_kind * len(offered) + fixed
-                mass = sum(offered) - discount * len(offered) + escape_weight
-                probability *= (count - discount if count else escape_weight) / mass
-            node[byte], barred = count + 1, node
-            if count:
-                break
-        else:
-            probability /= ALPHABET - (len(barred) - 1)
-        bits -= math.log2(probability)
-    return bits
+    escape_weight = np.where(offered > 0, per_kind * offered + fixed, 1.0)
+    return np.where(count > 0, count - discount, escape_weight) / (total - discount * offered + escape_weight)
 
 
 def _lowest(values: np.ndarray, count: int) -> np.ndarray:

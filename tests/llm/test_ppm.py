@@ -84,11 +84,12 @@ def test_scores_survive_small_blocks_replicated_shards_and_a_reload(spark, odd_d
     assert {key: row.bits for key, row in scores.items()} == pytest.approx({k: row.bits for k, row in expected.items()})
 
 
-@pytest.mark.parametrize("escape", ["A", "D"])
-def test_adaptive_code_lengths(odd_docs, escape):
-    scores = by_id(adaptive_code_lengths(odd_docs, 2, escape))
+@pytest.mark.parametrize("order, escape", [(1, "C"), (2, "A"), (2, "D"), (5, "D"), (7, "C")])
+def test_adaptive_code_lengths(odd_docs, order, escape):
+    scores = by_id(adaptive_code_lengths(odd_docs, order, escape))
     for doc_id, text in ODD_TEXTS.items():
-        assert scores[doc_id].bits == pytest.approx(PlainPpm(2, escape).bits(text.encode(), adaptive=True), rel=1e-9)
+        expected = PlainPpm(order, escape).bits(text.encode(), adaptive=True)
+        assert scores[doc_id].bits == pytest.approx(expected, rel=1e-9)
 
 
 def test_without_training_a_byte_costs_eight_bits(spark, no_docs):
