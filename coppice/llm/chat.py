@@ -111,9 +111,9 @@ def expand_replies(
     def expand(sorted_turns):
         for (conv_id, lane, lanes), own in groupby(sorted_turns, itemgetter(0, 1, 2)):
             targets = _targets((row[3:] for row in own), template, train_on_closing, keep_unanswered)
-            for number, (rendered, *mask_and_end) in enumerate(targets):
+            for number, (rendered, n_turns, *mask_and_end) in enumerate(targets):
                 if number % lanes == lane:
-                    yield conv_id, number, len(rendered), template.begin + "".join(rendered), *mask_and_end
+                    yield conv_id, number, n_turns, template.begin + "".join(rendered[:n_turns]), *mask_and_end
 
     texts = (F.make_valid_utf8(name) for name in ("role", "text"))
     return map_rows(in_order.select("conv_id", "lane", "lanes", *texts), expand, EXAMPLE_COLUMNS)
@@ -121,8 +121,11 @@ def expand_replies(
 
 def _targets(
     turns: Iterator[tuple[str, str]], template: Template, train_on_closing: bool, keep_unanswered: bool
-) -> Iterator[tuple[list[str], int, int, bool]]:
-    """After each reply: the turns rendered so far, the loss mask, and whether no example follows."""
+) -> Iterator[tuple[list[str], int, int, int, bool]]:
+    """Per reply: the turns rendered so far, how many of them it takes, the loss mask, and whether no example follows.
+
+    The list is shared, so an example that belongs to another lane costs nothing.
+    """
     rendered, length, waiting = [], len(template.begin), None
     for role, text in turns:
         opening, escaped, closing = template.render(role, text)
@@ -130,11 +133,11 @@ def _targets(
         start, length = length + len(opening), length + len(rendered[-1])
         if role == ASSISTANT:
             if waiting:
-                yield rendered[: waiting[0]], *waiting[1:], False
+                yield rendered, *waiting, False
             waiting = len(rendered), start, length if train_on_closing else start + len(escaped)
 
     unanswered = keep_unanswered and (not waiting or waiting[0] < len(rendered))
     if waiting:
-        yield rendered[: waiting[0]], *waiting[1:], not unanswered
+        yield rendered, *waiting, not unanswered
     if unanswered:
-        yield rendered, length, length, True
+        yield rendered, len(rendered), length, length, True
