@@ -9,7 +9,7 @@ import posixpath
 import re
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 from urllib.parse import quote
 
 import pyarrow as pa
@@ -29,11 +29,19 @@ def new_folder(spark: SparkSession, path: str) -> str:
 
 @contextmanager
 def publishing(uri: str) -> Iterator[pa.NativeFile]:
-    """Write a file under a hidden name and give it its own when it is whole, so that task attempts never mix."""
+    """Write a file under a hidden name and give it its own when it is whole, so that task attempts never mix.
+
+    An attempt that fails removes its hidden file.
+    """
     file_system, path = _resolve(uri)
     attempt = posixpath.join(posixpath.dirname(path), f"_attempt-{uuid.uuid4().hex}")
-    with file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
-        yield stream
+    try:
+        with file_system.open_output_stream(attempt, compression=None, buffer_size=1 << 20) as stream:
+            yield stream
+    except BaseException:
+        with suppress(OSError):
+            file_system.delete_file(attempt)
+        raise
     file_system.move(attempt, path)
 
 
