@@ -6,6 +6,7 @@ import re
 from collections import Counter
 from collections.abc import Callable
 from html import unescape
+from itertools import pairwise
 
 from xxhash import xxh3_64_intdigest
 
@@ -37,7 +38,7 @@ _PART_BY_TAG_OR_ROLE = {
     **dict.fromkeys("header form menu search button select video audio banner menubar alert".split(), FURNITURE),
 }
 # Words that class names and ids commonly use for those parts.
-_ASIDE_WORDS = frozenset("comment comments disqus replies related recommended teaser".split())
+_ASIDE_WORDS = frozenset("comment commentlist comments disqus replies related recommended teaser".split())
 _FURNITURE_WORDS = frozenset(
     "ad ads advert adverts advertisement banner breadcrumb breadcrumbs consent cookie cookies copyright footer gdpr "
     "header masthead menu modal nav navbar navigation newsletter notice pagination popup promo share sidebar social "
@@ -57,6 +58,7 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden")
+_CAMEL_HUMP = re.compile("(?<=[a-z])(?=[A-Z])")
 _LETTERS, _SERIAL = re.compile("[a-z]+"), re.compile("(?<=[-_])[0-9]+|[0-9]{4,}")
 
 
@@ -125,7 +127,7 @@ class Page:
             return
         if tag in _LINE_BREAKS:
             return self._break_line()
-        label, part = _described(tag, attributes.lower())
+        label, part = _described(tag, attributes)
         if tag in _BLOCKS:
             self._break_line()
             while self._current.tag in _IMPLIED_ENDS.get(tag, ("p",)):
@@ -167,22 +169,29 @@ def tidy(stretches: list[str]) -> str:
     return " ".join("".join(map(unescape, stretches)).split())
 
 
+def _claimed_words(names: str) -> list[str]:
+    """The words by which class names say what an element is, and each two in a row as one, as in `side-bar`."""
+    words = _LETTERS.findall(_NO_CLAIM.sub("", names))
+    return [*words, *map("".join, pairwise(words))]
+
+
 def _described(tag: str, attributes: str) -> tuple[str, str | None]:
     """An element's label, in which serial numbers do not count, and the part that its markup claims for it."""
     part = _PART_BY_TAG_OR_ROLE.get(tag)
     if not attributes or tag == "a" and attributes.count("=") == 1:
         return "prose" if tag in _PROSE else tag, part
 
-    given = {name: value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
+    given = {name.lower(): value.strip("\"'") for name, value in _ATTRIBUTE.findall(attributes)}
     names = f"{given.get('class', '')} {'' if tag in _PROSE else given.get('id', '')}".strip()
-    words = _LETTERS.findall(_NO_CLAIM.sub("", names))
-    part = _PART_BY_TAG_OR_ROLE.get(given.get("role"), part)
-    if "hidden" in given or _INVISIBLE.search(given.get("style", "")):
+    names = _CAMEL_HUMP.sub("-", names).lower()
+    words = _claimed_words(names)
+    part = _PART_BY_TAG_OR_ROLE.get(given.get("role", "").lower(), part)
+    if "hidden" in given or _INVISIBLE.search(given.get("style", "").lower()):
         part = FURNITURE
     elif tag in _BLOCKS and part != MAIN and not _ASIDE_WORDS.isdisjoint(words):
         part = ASIDE
     elif not part and not _FURNITURE_WORDS.isdisjoint(words):
         part = FURNITURE
-    elif given.get("itemprop") == "articlebody":
+    elif given.get("itemprop", "").lower() == "articlebody":
         part = ARTICLE
     return f"{tag} {_SERIAL.sub('0', names)}" if names else "prose" if tag in _PROSE else tag, part

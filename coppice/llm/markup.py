@@ -2,14 +2,23 @@
 
 from __future__ import annotations
 
+import re
 from collections import Counter
 from collections.abc import Iterable
+from itertools import pairwise
 
-from coppice.llm.dom import ARTICLE, ASIDE, FURNITURE, MAIN, Element, Page
+from coppice.llm.dom import ARTICLE, ASIDE, FURNITURE, MAIN, Element, Page, tidy
 
 _MAX_LINK_SHARE = 0.8
 # Elements that only group others. Any other without a class or id is part of the running text, like a list or a table.
 _BOXES = ("div", "section")
+_SUBHEADINGS = ("h2", "h3", "h4", "h5", "h6")
+# Headings that open a comment thread or a list of teasers. A bare "Comments" may be a section of the article itself.
+_ASIDE_HEADING = re.compile(
+    r"(\d+|readers?'?) (comments?|replies|responses?)|comments ?\(\d+\)|(leave|post) a (comment|reply)"
+    r"|related (articles|posts|stories)|you (may|might) also like",
+    re.IGNORECASE,
+)
 
 
 def weighed_by_markup(page: Page, template: set[Element]) -> set[Element]:
@@ -18,7 +27,8 @@ def weighed_by_markup(page: Page, template: set[Element]) -> set[Element]:
     To those are added what the page declares to be navigation, adverts, comments and the like, boxes of links, and what
     lies outside its article. The running text of a declared article is kept even if the host repeats it.
     """
-    asides = page.branches(lambda element: element.part == ASIDE)
+    announced = _announced_asides(page)
+    asides = page.branches(lambda element: element.part == ASIDE or element in announced)
     declared = _declared_articles([element for element in page.elements if element not in asides])
     articles = declared or _titled_bulk(page, template | asides)
     inside, around = page.branches(articles.__contains__), _with_ancestors(articles)
@@ -34,6 +44,20 @@ def weighed_by_markup(page: Page, template: set[Element]) -> set[Element]:
     return template - _running_text(page, declared) | asides | page.branches(is_furniture) | outside
 
 
+def _announced_asides(page: Page) -> set[Element]:
+    """The boxes that open with the heading of a comment thread or of teasers, unless they hold the title or article."""
+    headings = {
+        line[0][0]
+        for line in page.lines
+        if line and line[0][0].tag in _SUBHEADINGS and _ASIDE_HEADING.fullmatch(tidy([text for _, text in line]))
+    }
+    if not headings:
+        return set()
+    boxes = {box for box, first in pairwise(page.elements) if first in headings and first.parent is box}
+    central = (element for element in page.elements if element.tag == "h1" or element.part in (ARTICLE, MAIN))
+    return {box for box in boxes if box.tag in _BOXES} - _with_ancestors(central)
+
+
 def _declared_articles(elements: list[Element]) -> set[Element]:
     """The article that has the page's title, else the longest, with its like siblings. Failing that, the main part."""
     titled = _with_ancestors(element for element in elements if element.tag == "h1")

@@ -32,7 +32,6 @@ from coppice.llm.markup import weighed_by_markup
 
 # The weight of what lies below a node shrinks by this factor with each style that the node has.
 ATTENUATION = 0.9
-_MAX_LINK_SHARE = 0.8
 _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # In a worded phrase of up to this length, such as a date line or a counter, other numbers do not make another phrase.
 _SHORT_PHRASE = 80

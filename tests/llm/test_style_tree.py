@@ -25,6 +25,10 @@ LONE_PAGES = {
     "<main><h1>T</h1><p>body</p><section class=comments><article>a much longer comment</article>": "T\nbody",
     "<article class='post has-comments tag-social'><p>kept": "kept",
     "<div class=x1>Buy</div><div class=x2><div class=post-header><h1>T</h1></div><p>its body</div>Nice": "T\nits body",
+    "<div class=hasSideBar>body<div class=SideBar>s</div><div ID=cookieNotice>c</div><ol id=commentList>c": "body",
+    "<div><h1>T</h1><p>body</div><div><h3>2 Comments</h3><p>a remark that is longer than the article": "T\nbody",
+    "<article><h1>T</h1><div><h2>Comments</h2>use #</div><div><h2>Leave a reply</h2>x": "T\nComments\nuse #",
+    "<div><h4>3 comments</h4><div><h1>T</h1><p>the body of the article": "T\nthe body of the article",
     "<nav>only a menu</nav><article></article>": "",
     "<svg/><p>after</p><script>never closed <p>x": "after",
     "<div>" * 20_000 + "deep" + "</span>" * 20_000 + "<a " * 20_000: "deep",
