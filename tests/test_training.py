@@ -215,26 +215,27 @@ def test_a_packaged_model_scores_every_delivered_record(spark, medium_dir):
     assert auc_of([row for row in rows if row.is_complete]) >= 0.85
 
 
-def test_cross_validation_scores_everyone_once(spark, small_dir, split):
-    rows = training.cross_validated_forest(spark, small_dir).collect()
+def test_cross_validation_scores_everyone_once(spark, medium_dir, medium_split):
+    rows, split = training.cross_validated_forest(spark, medium_dir).collect(), medium_split
     assert sorted(row.passenger_id for row in rows) == sorted(column(split.rows, "passenger_id"))
-    assert all(auc_of([row for row in rows if row.fold_no == fold_no]) >= 0.8 for fold_no in range(1, 6))
+    assert all(auc_of([row for row in rows if row.fold_no == fold_no]) >= 0.85 for fold_no in range(1, 6))
 
 
 def test_cross_validation_cannot_learn_random_labels(spark, awkward_dir):
     assert auc_of(training.cross_validated_forest(spark, awkward_dir).collect()) < 0.6
 
 
-def test_the_learning_curve_grows_to_the_whole_training_side(spark, small_dir, split):
-    rows = training.learning_curve(spark, small_dir).collect()
+def test_the_learning_curve_grows_to_the_whole_training_side(spark, medium_dir, medium_split):
+    rows, split = training.learning_curve(spark, medium_dir).collect(), medium_split
     class_sizes = column(split.train.groupBy("label").count(), "count")
     sizes = [(percent, sum(-(-size * percent // 100) for size in class_sizes)) for percent in (5, 10, 25, 50, 100)]
     assert [row[:2] for row in rows] == sizes
-    assert all(row.test_rows == split.test_rows and row.fit_auc > row.test_auc > 0.7 for row in rows)
+    assert all(row.test_rows == split.test_rows and row.fit_auc > row.test_auc >= 0.8 for row in rows)
+    assert rows[-1].test_auc >= 0.85
 
 
-def test_elimination_drops_the_four_weakest_inputs_each_time(spark, small_dir):
-    rows = training.input_elimination(spark, small_dir).collect()
+def test_elimination_drops_the_four_weakest_inputs_each_time(spark, medium_dir):
+    rows = training.input_elimination(spark, medium_dir).collect()
     expected = set(INPUT_NAMES)
     for fit_no in range(1, 6):
         ranking = [row for row in rows if row.round_no == fit_no]
@@ -242,7 +243,7 @@ def test_elimination_drops_the_four_weakest_inputs_each_time(spark, small_dir):
         assert ranking == sorted(ranking, key=lambda row: (-row.importance, row.input_name))
         assert sum(row.importance for row in ranking) == pytest.approx(1) and ranking[0].test_auc > 0.75
         expected = {row.input_name for row in ranking[:-4]}
-    assert len(rows) == 60
+    assert len(rows) == 60 and all(row.test_auc >= 0.85 for row in rows if row.round_no <= 2)
 
 
 def test_the_linear_baseline_is_the_minimiser_that_newton_finds(spark, small_dir, split):
