@@ -5,6 +5,9 @@ an *escape* and tries the next shorter one, with the bytes that the longer one o
 context all remaining bytes are equally likely. A shorter context counts a byte only when it was new to the longer one
 (update exclusion), which makes the trained model independent of the order of the documents.
 
+A context seen once or twice says little, and the classic escape estimates (`"A"`, `"C"`, `"D"`) trust it too much. So
+by default (`"I"`) the bytes of a pretrained node also *inherit* weight from the shorter context (after Shkarin, 2002).
+
 A document's code length is the sum over its bytes and an end mark. Text unlike the training corpus takes many bits per
 byte under the pretrained model, and repetitive text takes few under the adaptive one.
 
@@ -18,7 +21,7 @@ import json
 import math
 from collections.abc import Iterator
 from dataclasses import asdict, dataclass
-from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -35,12 +38,31 @@ from coppice.sources.folders import Folder
 ALPHABET = 256
 # No UTF-8 text holds this byte. It ends a document, and stands for what lies before its start.
 END = b"\xff"
-# The classic escape estimates, as (taken off each byte's count, escape weight per distinct byte, fixed escape weight).
-ESCAPES = {"A": (0.0, 0.0, 1.0), "C": (0.0, 1.0, 0.0), "D": (0.5, 0.5, 0.0)}
 # The trie is cut into subtries at this depth. What lies above has at most 256 ** 3 entries, and is broadcast.
 _STEM_BYTES = 3
 _STRETCH = 1 << 21
 _ADAPTIVE_SLICE_BYTES = 1 << 16
+_BYTE = np.uint64(8)
+
+
+class Escape(NamedTuple):
+    """What is taken off each byte's count, and what the escape weighs for each distinct byte and for the node itself.
+
+    If it `inherits`, that weight is dealt out as the shorter context would predict. The node's own bytes get their
+    parts, and the escape keeps those of all other bytes.
+    """
+
+    discount: float
+    per_kind: float
+    fixed: float
+    inherits: bool = False
+
+    def weight(self, kinds: np.ndarray) -> np.ndarray:
+        return self.per_kind * kinds + self.fixed
+
+
+CLASSIC_ESCAPES = {"A": Escape(0.0, 0.0, 1.0), "C": Escape(0.0, 1.0, 0.0), "D": Escape(0.5, 0.5, 0.0)}
+ESCAPES = CLASSIC_ESCAPES | {"I": Escape(0.75, 0.75, 1.0, inherits=True)}
 
 
 @dataclass(frozen=True)
@@ -85,35 +107,45 @@ class _Level:
     """All nodes of the context trie at one depth, as sorted arrays.
 
     A node's bytes are always among its parent's, so what an escape from it excludes is known in advance: `nodes` holds
-    for each context its total count, its number of distinct bytes, and the parent's count of those bytes.
+    for each context the weight of its bytes, that of its escape, its number of bytes, and their weight in the parent.
     """
 
-    def __init__(self, grams: np.ndarray, counts: np.ndarray, parent: _Level | None):
-        self.grams, self.counts, self.parent = grams, counts, parent
+    def __init__(self, grams: np.ndarray, counts: np.ndarray, escape: Escape, parent: _Level | None):
+        self.grams, self.escape, self.parent = grams, escape, parent
         self.depth = parent.depth + 1 if parent else 0
         self.contexts, node = np.unique(_lowest(grams, self.depth), return_inverse=True)
-        in_parent = look_up(parent.grams, parent.counts, grams >> np.uint64(8)) if parent else np.zeros_like(counts)
-        self.nodes = np.stack([np.bincount(node, weights) for weights in (counts, None, in_parent)])
+        in_parent = look_up(parent.grams, parent.weights, grams >> _BYTE) if parent else np.ones(len(grams))
+        kinds, barred = np.bincount(node), np.bincount(node, in_parent)
+        self.weights, leaving = counts - escape.discount, escape.weight(kinds)
+        if escape.inherits:
+            above, leaving_above = parent.nodes_of(self.contexts >> _BYTE)[:2] if parent else (ALPHABET, 0)
+            rate = leaving / (above + leaving_above)
+            self.weights, leaving = self.weights + rate[node] * in_parent, rate * (above - barred + leaving_above)
+        self.nodes = np.stack([np.bincount(node, self.weights), leaving, kinds, barred])
 
     @classmethod
-    def grow(cls, grams: np.ndarray, counts: np.ndarray, depth: int, top: _Level | None = None) -> _Level:
+    def grow(cls, grams: np.ndarray, counts: np.ndarray, depth: int, escape: Escape, top: _Level | None) -> _Level:
         """The level of these grams with all levels above it, down from `top` if that is given."""
         if depth == (top.depth + 1 if top else 0):
-            return cls(grams, counts, top)
-        return cls(grams, counts, cls.grow(*_shortened(grams), depth - 1, top))
+            return cls(grams, counts, escape, top)
+        return cls(grams, counts, escape, cls.grow(*_shortened(grams), depth - 1, escape, top))
+
+    def nodes_of(self, contexts: np.ndarray) -> np.ndarray:
+        return look_up(self.contexts, self.nodes, contexts)
 
-    def bits(self, grams: np.ndarray, escape: str) -> np.ndarray:
+    def bits(self, grams: np.ndarray) -> np.ndarray:
         """The code length of each gram's byte after its context."""
         probability, pending = np.ones(len(grams)), np.arange(len(grams))
-        level, barred_count, barred_kinds = self, 0, 0
+        level, barred_weight, barred_kinds = self, 0, 0
         while level and len(pending):
-            total, kinds, in_parent = look_up(level.contexts, level.nodes, _lowest(grams, level.depth))
-            count = look_up(level.grams, level.counts, grams)
-            probability[pending] *= _chance(count, total - barred_count, kinds - barred_kinds, escape)
-
-            missed = count == 0
-            pending, grams = pending[missed], grams[missed] >> np.uint64(8)
-            level, barred_count, barred_kinds = level.parent, in_parent[missed], kinds[missed]
+            total, leaving, kinds, in_parent = level.nodes_of(_lowest(grams, level.depth))
+            weight, offered = look_up(level.grams, level.weights, grams), kinds - barred_kinds
+            leaving = leaving if self.escape.inherits else self.escape.weight(offered)
+            probability[pending] *= _chance(weight, total - barred_weight, offered, leaving)
+
+            missed = weight == 0
+            pending, grams = pending[missed], grams[missed] >> _BYTE
+            level, barred_weight, barred_kinds = level.parent, in_parent[missed], kinds[missed]
         probability[pending] /= ALPHABET - barred_kinds
         return -np.log2(probability)
 
@@ -124,18 +156,17 @@ class PpmModel:
 
     counts: CountTable
 
-    def score(self, docs: DataFrame, escape: str = "D", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
+    def score(self, docs: DataFrame, escape: str = "I", id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
         """Per document: `doc_id`, `n_symbols` (its bytes and the end mark) and their code length in `bits`."""
         return self.score_blocks(Blocks.of(documents(docs, id_col, text_col)), escape)
 
-    def score_blocks(self, blocks: Blocks, escape: str = "D") -> DataFrame:
+    def score_blocks(self, blocks: Blocks, escape: str = "I") -> DataFrame:
         """Like `score`, for documents that are dealt into blocks already."""
-        _check_escape(escape)
-        order = self.counts.reader.order
-        top = shipped(blocks.docs.sparkSession, self._top())
+        order, estimate = self.counts.reader.order, _chosen(escape, ESCAPES)
+        top = shipped(blocks.docs.sparkSession, self._top(estimate))
 
         def responder(grams, counts):
-            return partial(_Level.grow(grams, counts, order, top.value).bits, escape=escape)
+            return _Level.grow(grams, counts, order, estimate, top.value).bits
 
         scores = self.counts.score(blocks, responder, {"n_symbols": np.ones_like, "bits": np.asarray})
         return scores.withColumn("n_symbols", F.col("n_symbols").cast("long"))
@@ -151,7 +182,7 @@ class PpmModel:
         shape = json.loads(Folder(spark, path).read_note("_shape"))
         return cls(CountTable(spark.read.parquet(path), ByteGrams(shape["order"], shape["by_words"]), shape["shards"]))
 
-    def _top(self) -> _Level:
+    def _top(self, escape: Escape) -> _Level:
         """The levels above the subtries."""
         order, stem_bytes = self.counts.reader.order, self.counts.reader.stem_bytes
 
@@ -162,7 +193,8 @@ class PpmModel:
         shares = self.counts.map_shards(above_stems, "gram long, count long")
         top = fetch_small(shares.groupBy("gram").agg(F.sum("count").alias("count")), ALPHABET**stem_bytes)
         top = top.sort_by("gram")
-        return _Level.grow(top["gram"].to_numpy().astype(np.uint64), top["count"].to_numpy(), stem_bytes - 1)
+        grams, counts = top["gram"].to_numpy().astype(np.uint64), top["count"].to_numpy()
+        return _Level.grow(grams, counts, stem_bytes - 1, escape, None)
 
 
 def train_ppm(
@@ -182,14 +214,14 @@ def adaptive_code_lengths(
 ) -> DataFrame:
     """`doc_id`, `n_symbols` and `bits` when each document starts from an empty trie and learns as it is read.
 
-    This needs no training and no shuffle. A task's memory follows the length of its longest document.
+    This needs no training and no shuffle, and takes one of the classic escape estimates. A task's memory follows the
+    length of its longest document.
     """
-    _check_escape(escape)
-    reader = ByteGrams(order, by_words)
+    reader, estimate = ByteGrams(order, by_words), _chosen(escape, CLASSIC_ESCAPES)
 
     def code(part):
         texts = reader.spelled(part["text"])
-        return part["doc_id"], [len(text) for text in texts], _adaptive_bits(texts, order, escape)
+        return part["doc_id"], [len(text) for text in texts], _adaptive_bits(texts, order, estimate)
 
     columns = "doc_id long, n_symbols long, bits double"
     return map_slices(documents(docs, id_col, text_col), code, columns, _ADAPTIVE_SLICE_BYTES)
@@ -225,7 +257,7 @@ class _Groups:
             distance += 1
 
 
-def _adaptive_bits(texts: list[bytes], order: int, escape: str) -> np.ndarray:
+def _adaptive_bits(texts: list[bytes], order: int, escape: Escape) -> np.ndarray:
     """Code all bytes at once, level by level. What a node holds when a byte meets it are the earlier visits to it.
 
     Only the bytes that are new to their node go on to its parent. So at the parent, the earlier arrivals from the same
@@ -244,16 +276,19 @@ def _adaptive_bits(texts: list[bytes], order: int, escape: str) -> np.ndarray:
             offered = kinds - same_child.earlier
             for events, excluded in same_child.predecessors():
                 total[events] -= same_byte.size_at(excluded, events)
-        bits -= np.bincount(text, np.log2(_chance(same_byte.earlier, total, offered, escape)), len(texts))
-        text, child, grams = text[new], _lowest(grams[new], depth), grams[new] >> np.uint64(8)
+        weight, total = same_byte.earlier - escape.discount * ~new, total - escape.discount * offered
+        bits -= np.bincount(text, np.log2(_chance(weight, total, offered, escape.weight(offered))), len(texts))
+        text, child, grams = text[new], _lowest(grams[new], depth), grams[new] >> _BYTE
     return bits + np.bincount(text, np.log2(ALPHABET - kinds[new]), len(texts))
 
 
-def _chance(count: np.ndarray, total: np.ndarray, offered: np.ndarray, escape: str) -> np.ndarray:
-    """The probability of a byte, or at `count` 0 of the escape, among `offered` distinct bytes seen `total` times."""
-    discount, per_kind, fixed = ESCAPES[escape]
-    escape_weight = np.where(offered > 0, per_kind * offered + fixed, 1.0)
-    return np.where(count > 0, count - discount, escape_weight) / (total - discount * offered + escape_weight)
+def _chance(weight: np.ndarray, total: np.ndarray, offered: np.ndarray, leaving: np.ndarray) -> np.ndarray:
+    """The probability of a byte, or at `weight` 0 of the escape, among `offered` bytes that weigh `total` together.
+
+    A node with nothing to offer is left for free.
+    """
+    leaving = np.where(offered > 0, leaving, 1.0)
+    return np.where(weight > 0, weight, leaving) / (total + leaving)
 
 
 def _lowest(values: np.ndarray, count: int) -> np.ndarray:
@@ -266,6 +301,7 @@ def _shortened(grams: np.ndarray, by: int = 1) -> tuple[np.ndarray, np.ndarray]:
     return np.unique(grams >> np.uint64(8 * by), return_counts=True)
 
 
-def _check_escape(escape: str) -> None:
-    if escape not in ESCAPES:
-        raise ValueError(f"The escape method must be one of {', '.join(ESCAPES)}.")
+def _chosen(name: str, escapes: dict[str, Escape]) -> Escape:
+    if name not in escapes:
+        raise ValueError(f"The escape method must be one of {', '.join(escapes)}.")
+    return escapes[name]

@@ -8,7 +8,7 @@ import pytest
 
 from coppice.llm import counts, ppm
 from coppice.llm.ppm import PpmModel, adaptive_code_lengths, train_ppm
-from coppice.llm.queries import language_model_scores
+from coppice.llm.queries import in_fold, language_model_scores, read_corpus_table
 from tests.llm.helpers import ODD_TEXTS, by_id, docs_of, prose, table_texts, words_of
 
 
@@ -32,7 +32,17 @@ class PlainPpm:
                 self.learn(*step)
         return self
 
+    def blended(self, context, byte):
+        """Inheritance, escapes and exclusion must together come to this mixture of all orders."""
+        chance = 1 / 256
+        for start in range(self.order, -1, -1):
+            if seen := self.trie[context[start:]]:
+                chance = (max(seen[byte] - 0.75, 0) + (0.75 * len(seen) + 1) * chance) / (seen.total() + 1)
+        return chance
+
     def probability(self, context, byte):
+        if self.escape == "I":
+            return self.blended(context, byte)
         chance, excluded = 1.0, set()
         for start in range(self.order + 1):
             seen = {other: n for other, n in self.trie[context[start:]].items() if other not in excluded}
@@ -58,12 +68,13 @@ class PlainPpm:
         return total
 
 
-def test_the_plain_model_is_a_distribution():
-    model = PlainPpm(2).train([b"abracadabra"])
+@pytest.mark.parametrize("escape", ppm.ESCAPES)
+def test_the_plain_model_is_a_distribution(escape):
+    model = PlainPpm(2, escape).train([b"abracadabra"])
     assert sum(model.probability(b"ra", byte) for byte in range(256)) == pytest.approx(1)
 
 
-@pytest.mark.parametrize("order, escape", [(1, "A"), (3, "C"), (7, "D")])
+@pytest.mark.parametrize("order, escape", [(1, "A"), (3, "C"), (7, "D"), (1, "I"), (7, "I")])
 def test_pretrained_code_lengths_of_odd_rows(spark, odd_docs, order, escape):
     training = {number: prose(number, 80) for number in range(20)} | {20: "", 21: "Ünï 漢"}
     plain = PlainPpm(order, escape).train(text.encode() for text in training.values())
@@ -92,6 +103,18 @@ def test_adaptive_code_lengths(odd_docs, order, escape):
         assert scores[doc_id].bits == pytest.approx(expected, rel=1e-9)
 
 
+def test_unknown_escape_methods_are_refused(no_docs):
+    with pytest.raises(ValueError, match="one of A, C, D."):
+        adaptive_code_lengths(no_docs, escape="I")
+
+
+def test_inheritance_shortens_the_code_of_held_out_documents(spark, medium_dir):
+    docs = read_corpus_table(spark, medium_dir, "documents")
+    model, held_out = train_ppm(docs.where(~in_fold(2))), docs.where(in_fold(2))
+    classic, inherited = (sum(row.bits for row in model.score(held_out, escape).collect()) for escape in "DI")
+    assert inherited < 0.99 * classic
+
+
 def test_without_training_a_byte_costs_eight_bits(spark, no_docs):
     model = train_ppm(no_docs)
     assert model.score(docs_of(spark, [(1, "abc")])).collect() == [(1, 4, 32.0)]
@@ -104,7 +127,7 @@ def test_the_query_gives_both_models_scores(spark, small_dir):
     spelled = {doc_id: "".join(f"{word} " for word in own[:-1]).encode() for doc_id, own in tokens.items()}
     training = [doc_id for doc_id in texts if zlib.crc32(str(doc_id).encode()) % 5 != 1]
     seen = Counter(token for doc_id in training for token in tokens[doc_id])
-    plain, mass = PlainPpm(5).train(map(spelled.get, training)), seen.total() + 0.5 * (len(seen) + 1)
+    plain, mass = PlainPpm(5, "I").train(map(spelled.get, training)), seen.total() + 0.5 * (len(seen) + 1)
 
     assert rows.keys() == texts.keys()
     for doc_id, row in rows.items():
