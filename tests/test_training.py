@@ -156,9 +156,9 @@ def test_a_nested_search_measures_only_its_winner_on_the_holdout(spark, medium_d
     assert winner.selection_rows == -(-split.train_rows // 5) == split.train_rows - winner.fit_rows
 
 
-def test_an_adaptive_search_spends_the_production_budget(spark, small_dir, fits):
-    rows = training.adaptive_search(spark, small_dir).collect()
-    assert len(set(map(setting_of, rows))) == len(fits) == 30
+def test_an_adaptive_search_spends_the_production_budget(spark, medium_dir, fits):
+    rows = training.adaptive_search(spark, medium_dir).collect()
+    assert len(set(map(setting_of, rows))) == len(fits) == 30 and rows[-1].best_so_far >= 0.85
     assert [row.chosen_by for row in rows] == ["random"] * 10 + ["earlier_scores"] * 20
     assert [row.best_so_far for row in rows] == list(np.maximum.accumulate([row.roc_auc for row in rows]))
 
