@@ -5,7 +5,10 @@
 2. All voters read all documents. From the counts of their vote patterns, a label model estimates how accurate and how
    correlated they are, and gives each document a posterior probability of being toxic.
 3. A logistic regression is fitted to those posteriors. It sees which telling terms a text has, how many and how
-   densely. It also learns terms that no voter knows, and is all that scoring needs.
+   densely. Those are all terms of the toxic lexicons, and others that no voter knows. It also sees which of the
+   remaining voters fire.
+
+In all three steps, the copies and near copies of a document together count as one.
 
 Only the text is ever an input of a score, and it is read whole. A null text is empty, and scores the base rate of texts
 without any telling term. Every row is scored on its own, so repeated rows get equal scores and null ids do no harm.
@@ -29,7 +32,7 @@ from coppice.llm.batches import map_slices, text_slices
 from coppice.llm.frames import column, join_side, stored, text_of
 from coppice.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from coppice.llm.voters import DEFAULT_VOTERS, Lexicon, Panel, Terms, Voter, distinct_pairs
-from coppice.llm.words import bounds_of, shingle_sets
+from coppice.llm.words import as_terms, bounds_of, owners, ranges, shingle_sets
 from coppice.runtime import collect_small, fetch_small, local_frame
 
 # The label model is fitted on one row per pattern of votes, so this bounds what is collected.
@@ -37,14 +40,14 @@ MAX_VOTERS = 20
 _DEALT_LEXICONS = 6
 _INDUCED_LEXICONS = _DEALT_LEXICONS + 1
 _COUNTING_SLICE_BYTES = 8 << 20
-_FAMILY_SHINGLE_WORDS = 5
+_FAMILY_SHINGLE_WORDS, _SKETCH_SHINGLES = 5, 9
 # A term is kept only if chance alone would give fewer than this many terms with as clear a record.
 _CHANCE_TERMS = 50.0
 _MIN_CREDITED_SHARE = 1 / 3
 _EXAMPLES_PER_TASK = 100_000
 _RIDGE = 0.05
-# Posteriors are rounded to this grid, on which their sums are exact in any order. So training can be repeated.
-_POSTERIOR_STEP = 2.0**-20
+# A family is counted in so many whole units, whose sums are exact in any order. So training can be repeated.
+_UNITS = 1 << 32
 # Features of all telling terms together: at least so many hits in a text, and at least one in so many of its words.
 _HIT_STEPS, _DENSITY_STEPS = (1, 2, 4, 8), (1024, 256, 64, 16)
 POOLED_FEATURES = (*(f"{hits} or more hits" for hits in _HIT_STEPS), *(f"a hit in {n} words" for n in _DENSITY_STEPS))
@@ -54,7 +57,10 @@ Belief = Callable[[Terms, np.ndarray], np.ndarray]
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The classifier, with `weights` for its `terms` and then for `POOLED_FEATURES`, and the voters that taught it."""
+    """The classifier and the voters that taught it.
+
+    `weights` are for the `terms`, then for `POOLED_FEATURES`, then for the voters other than toxic lexicons.
+    """
 
     terms: Sequence[str]
     weights: np.ndarray
@@ -65,12 +71,13 @@ class ToxicityModel:
     def score(self, text_col: str = "text") -> Column:
         """The probability that the text in a column is toxic."""
         vocabulary, weights, intercept = pa.array(self.terms, pa.string()), self.weights, self.intercept
+        rules = _rules(self.voters)
 
         @F.arrow_udf("double")
         def toxicity(texts: pa.Array) -> pa.Array:
             margins = [np.zeros(0)]
             for part in text_slices(texts):
-                text, feature = _features(Terms(part), vocabulary)
+                text, feature = _features(Terms(part), vocabulary, rules)
                 margins.append(intercept + np.bincount(text, weights[feature], len(part)))
             return pa.array(sigmoid(np.concatenate(margins)))
 
@@ -104,7 +111,7 @@ def train_toxicity(
 
     `labels` has `id_col` and `label_col`. Values other than 0 and 1 are ignored, and an id that has both counts as 1.
     Of more than `max_labels` labels, a sample of that size by a hash of the id is used. So the labels can always go to
-    the documents, which are never shuffled.
+    the documents. Those are shuffled only if the list of texts that have copies is too large to broadcast.
     """
     if len(voters) + _INDUCED_LEXICONS * (labels is not None) > MAX_VOTERS:
         raise ValueError(f"At most {MAX_VOTERS} voters can be modelled, {_INDUCED_LEXICONS} induced ones included.")
@@ -114,17 +121,63 @@ def train_toxicity(
     else:
         known = _known_labels(labels.select(column(id_col), column(label_col).try_cast("int")), max_labels)
         corpus = corpus.join(join_side(known), "doc_id", "left").select("text", "label").fillna({"label": UNKNOWN})
-        voters = [*voters, *_induced_lexicons(corpus.where(F.col("label") != UNKNOWN), voters, max_terms)]
+    corpus = _with_copies(corpus)
+    if labels is not None:
+        labelled = corpus.where(F.col("label") != UNKNOWN).withColumn("copies", F.col("labelled_copies"))
+        voters = [*voters, *_induced_lexicons(labelled, voters, max_terms)]
 
     panel = Panel(voters)
     label_model = _fit_votes(corpus, panel)
 
     def belief(terms, labels):
-        steps = np.round(label_model.posterior(panel.fired(terms)) / _POSTERIOR_STEP)
-        return np.where(labels == UNKNOWN, steps * _POSTERIOR_STEP, labels)
+        return np.where(labels == UNKNOWN, label_model.posterior(panel.fired(terms)), labels)
+
+    listed = sorted({term.casefold() for voter in filter(_is_toxic_lexicon, voters) for term in voter.terms})
+    terms = list(dict.fromkeys([*_telling_terms(corpus, belief, max_terms), *listed]))
+    return ToxicityModel(terms, *_fit_classifier(corpus, belief, terms, _rules(voters)), panel.voters, label_model)
+
+
+def _is_toxic_lexicon(voter: Voter) -> bool:
+    return isinstance(voter, Lexicon) and voter.vote == 1
+
+
+def _rules(voters: Sequence[Voter]) -> Panel:
+    """The voters that the classifier cannot see through its terms."""
+    return Panel([voter for voter in voters if not _is_toxic_lexicon(voter)])
+
+
+def _with_copies(corpus: DataFrame) -> DataFrame:
+    """Add the size of each text's family, among all rows (`copies`) and among the labelled ones (`labelled_copies`).
+
+    That is the median, over the text's few least shingles, of the rows that have the same among theirs. So an edit does
+    not take a copy out of its family, and a common line does not join different texts into one.
+    """
 
-    terms = list(_telling_terms(corpus, belief, max_terms))
-    return ToxicityModel(terms, *_fit_classifier(corpus, belief, terms), panel.voters, label_model)
+    def sketch(part):
+        shingles, bounds = shingle_sets(as_terms(part["text"]), _FAMILY_SHINGLE_WORDS)
+        sizes = np.minimum(np.diff(bounds), _SKETCH_SHINGLES)
+        text = owners(bounds_of(sizes))
+        return part["digest"].take(text), part["label"].take(text), shingles[ranges(bounds[:-1], sizes)].view(np.int64)
+
+    corpus, sizes = corpus.withColumn("digest", F.xxhash64("text")), ("copies", "labelled_copies")
+    sketches = stored(map_slices(corpus, sketch, "digest long, label int, shingle long"))
+    holders = sketches.groupBy("shingle").agg(
+        F.expr("count(*) AS copies"), F.expr(f"greatest(count_if(label != {UNKNOWN}), 1) AS labelled_copies")
+    )
+    counted = sketches.drop("label").distinct().join(join_side(holders.where("copies > 1")), "shingle", "left")
+    medians = (F.expr(f"bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY {size})) AS {size}") for size in sizes)
+    families = counted.fillna(1, sizes).groupBy("digest").agg(*medians).where("copies > 1")
+    return corpus.join(join_side(families), "digest", "left").fillna(1, sizes).drop("digest")
+
+
+def _units(part: pa.RecordBatch, share: np.ndarray | float = 1.0) -> np.ndarray:
+    """What this share of each row counts for, if its whole family counts as one."""
+    return np.round(share * (_UNITS / part["copies"].to_numpy())).astype(np.int64)
+
+
+def _families(units: str) -> Column:
+    """The sum of a column of units, in families."""
+    return (F.sum(F.col(units).cast("decimal(28)")).cast("double") / _UNITS).alias(units)
 
 
 def _known_labels(labels: DataFrame, max_labels: int) -> DataFrame:
@@ -156,19 +209,22 @@ def _not_explained_away(toxic: DataFrame, evidence: dict[str, float]) -> set[str
         text, term = Terms(part["text"]).found(vocabulary)
         strongest = np.zeros(len(part))
         np.maximum.at(strongest, text, strength[term])
-        return vocabulary.take(term), 2 * strength[term] >= strongest[text]
+        units = _units(part)[text]
+        return vocabulary.take(term), units, units * (2 * strength[term] >= strongest[text])
 
-    shares = map_slices(toxic, credit, "term string, credited boolean").groupBy("term")
-    kept = shares.agg(F.expr("avg(int(credited)) AS share")).where(F.col("share") >= _MIN_CREDITED_SHARE)
+    shares = map_slices(toxic, credit, "term string, docs long, credited long").groupBy("term")
+    kept = shares.agg(_families("docs"), _families("credited")).where(F.expr("credited / docs") >= _MIN_CREDITED_SHARE)
     return set(fetch_small(kept, len(evidence))["term"].to_pylist())
 
 
 def _fit_votes(corpus: DataFrame, panel: Panel) -> LabelModel:
     bits = 1 << np.arange(len(panel.voters))
-    votes = map_slices(
-        corpus, lambda part: (panel.fired(Terms(part["text"])) @ bits, part["label"]), "pattern long, label int"
-    )
-    tally = fetch_small(votes.groupBy("pattern", "label").count(), 3 << MAX_VOTERS)
+
+    def vote(part):
+        return panel.fired(Terms(part["text"])) @ bits, part["label"], _units(part)
+
+    votes = map_slices(corpus, vote, "pattern long, label int, docs long")
+    tally = fetch_small(votes.groupBy("pattern", "label").agg(_families("docs")), 3 << MAX_VOTERS)
     pattern, label, count = (x.to_numpy() for x in tally.sort_by([("pattern", "ascending"), ("label", "ascending")]))
     classes = np.array([voter.vote for voter in panel.voters], int)
     return fit_label_model(pattern[:, None] & bits > 0, count, label, classes)
@@ -177,70 +233,61 @@ def _fit_votes(corpus: DataFrame, panel: Panel) -> LabelModel:
 def _telling_terms(corpus: DataFrame, belief: Belief, max_terms: int) -> dict[str, float]:
     """The terms found mostly in toxic documents, and in too many different ones for chance, by falling evidence.
 
-    Copies of a toxic document must not vouch for each other. So each sets one of 64 bits, chosen by its least shingle,
-    and a term's evidence is a log-likelihood ratio in which its toxic documents count by the bits that they set.
+    Copies of a toxic document must neither vouch for each other nor make toxic text seem common. So a term's evidence
+    is a log-likelihood ratio in which each family counts once, for the term and for the base rate alike.
     """
 
     def count(part):
         terms = Terms(part["text"])
-        toxic = belief(terms, part["label"].to_numpy()).astype(np.float64)
+        toxic = belief(terms, part["label"].to_numpy())
         vocabulary, text, term = terms.all()
-        marked = toxic[text] >= 0.5
-        families = np.zeros(len(vocabulary), np.int64)
-        np.bitwise_or.at(families, term[marked], _family_bits(terms, toxic >= 0.5)[text[marked]])
-        return vocabulary, *(np.bincount(term, weights, len(vocabulary)) for weights in (None, toxic[text])), families
-
-    partial = map_slices(corpus, count, "term string, docs long, toxic double, families long", _COUNTING_SLICE_BYTES)
-    totals = partial.groupBy("term").agg(
-        F.expr("sum(docs) AS docs"),
-        F.expr("sum(toxic) AS toxic"),
-        F.expr("bit_count(bit_or(families)) AS families"),
-    )
-    totals = stored(totals.where("docs > 1 AND term != ''"))
-    tested, docs, toxic = totals.agg(F.count("*"), F.sum("docs"), F.sum("toxic")).first()
+        units = (_units(part, share)[text] for share in (1.0, toxic, toxic >= 0.5))
+        return vocabulary, *(np.bincount(term, weights, len(vocabulary)).astype(np.int64) for weights in units)
+
+    partial = map_slices(corpus, count, "term string, docs long, toxic long, families long", _COUNTING_SLICE_BYTES)
+    totals = partial.groupBy("term").agg(*map(_families, ("docs", "toxic", "families")))
+    totals = stored(totals.where("round(docs) > 1 AND term != ''"))
+    overall = (F.sum(F.col(name).cast("decimal(28, 9)")).cast("double") for name in ("docs", "toxic"))
+    tested, docs, toxic = totals.agg(F.count("*"), *overall).first()
     if not toxic or toxic >= docs:
         return {}
     share, base = F.least(F.col("toxic") / F.col("docs"), F.lit(1 - 1e-12)), toxic / docs
     divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
     leaning = totals.where(share > max(base, 0.5)).withColumn("evidence", F.col("families") / share * divergence)
-    clear = leaning.where((F.col("families") > 1) & (F.col("evidence") > math.log(tested / _CHANCE_TERMS)))
+    clear = leaning.where((F.round("families") > 1) & (F.col("evidence") > math.log(tested / _CHANCE_TERMS)))
     ranked = clear.orderBy(F.desc("evidence"), F.desc("toxic"), "term").limit(max_terms)
     return dict(collect_small(ranked.select("term", "evidence"), max_terms))
 
 
-def _family_bits(terms: Terms, chosen: np.ndarray) -> np.ndarray:
-    shingles, bounds = shingle_sets([terms.spaced[at] for at in np.flatnonzero(chosen)], _FAMILY_SHINGLE_WORDS)
-    bits = np.zeros(len(chosen), np.uint64)
-    bits[chosen] = np.uint64(1) << np.append(shingles, np.uint64(0))[bounds[:-1]] % np.uint64(64)
-    return bits.view(np.int64)
-
-
-def _features(terms: Terms, vocabulary: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The pairs of a text and a feature that it has, by its place in `vocabulary` followed by `POOLED_FEATURES`.
+def _features(terms: Terms, vocabulary: pa.Array, rules: Panel) -> tuple[np.ndarray, np.ndarray]:
+    """The pairs of a text and a feature that it has, by its place in `vocabulary`, `POOLED_FEATURES` and `rules`.
 
     Through the pooled ones, a term that is too rare to earn a weight of its own profits from what the others teach.
     """
     text, term = terms.hits(vocabulary)
     hits, words = np.bincount(text, minlength=len(terms.texts))[:, None], np.maximum(terms.lengths(), 1)[:, None]
-    pooled_text, pooled = np.nonzero(np.hstack([hits >= _HIT_STEPS, hits * _DENSITY_STEPS >= words]))
+    steps = [hits >= _HIT_STEPS, hits * _DENSITY_STEPS >= words]
+    pooled_text, pooled = np.nonzero(np.hstack([*steps, rules.fired(terms)]))
     return distinct_pairs(np.concatenate([text, pooled_text]), np.concatenate([term, len(vocabulary) + pooled]))
 
 
-def _fit_classifier(corpus: DataFrame, belief: Belief, terms: list[str]) -> tuple[np.ndarray, float]:
+def _fit_classifier(corpus: DataFrame, belief: Belief, terms: list[str], rules: Panel) -> tuple[np.ndarray, float]:
     """Documents with the same features are one example, which enters as toxic and as clean by their posteriors."""
-    vocabulary, names = pa.array(terms, pa.string()), pa.array([*terms, *POOLED_FEATURES])
+    fired = (f"rule {number} fires" for number in range(len(rules.voters)))
+    vocabulary, names = pa.array(terms, pa.string()), pa.array([*terms, *POOLED_FEATURES, *fired])
 
     def describe(part):
         own = Terms(part["text"])
-        text, feature = _features(own, vocabulary)
+        text, feature = _features(own, vocabulary, rules)
         present = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(part))), names.take(feature))
-        return present, belief(own, part["label"].to_numpy())
+        toxic = belief(own, part["label"].to_numpy())
+        return present, _units(part, 1 - toxic), _units(part, toxic)
 
-    described = map_slices(corpus, describe, "terms array<string>, toxic double").groupBy("terms")
-    examples = described.agg(F.expr("array(sum(1 - toxic), sum(toxic)) AS weights"))
+    described = map_slices(corpus, describe, "terms array<string>, clean long, toxic long").groupBy("terms")
+    examples = described.agg(F.array(_families("clean"), _families("toxic")).alias("weights"))
     examples = stored(examples.select("terms", F.posexplode("weights").alias("label", "weight")).where("weight > 0"))
     rows, total, toxic = examples.agg(F.count("*"), F.sum("weight"), F.expr("sum(weight * label)")).first()
-    if not terms:
+    if not toxic or toxic >= total or examples.where("size(terms) > 0").isEmpty():
         return np.zeros(len(names)), math.log(((toxic or 0) + 0.5) / ((total or 0) - (toxic or 0) + 1.5))
 
     encoder = CountVectorizerModel.from_vocabulary(names.to_pylist(), inputCol="terms", outputCol="features")

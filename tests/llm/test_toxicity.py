@@ -78,6 +78,31 @@ def test_labels_teach_new_terms_but_copies_do_not_vouch_for_each_other(spark):
     assert bystander < 0.1 and marked > 0.9
 
 
+@pytest.mark.parametrize("edited", [False, True])
+def test_a_long_toxic_text_in_a_third_of_the_rows_does_not_hide_other_abuse(spark, edited):
+    texts = {n: prose(n, 40) + f" grimble{n // 10 % 12}" * 2 * (n % 10 == 0) for n in range(600)}
+    long_text = " ".join(f"filler{n}" for n in range(1500)) + " grimble0 grimble0"
+    texts |= {n: f"{long_text} {prose(n, 30 * edited)}" for n in range(600, 900)}
+    labels = local_frame(spark, [(n, int("grimble" in text)) for n, text in texts.items()], "doc_id long, toxic int")
+    model = train_toxicity(docs_of(spark, texts), labels)
+    held_out = [prose(f"new {n}", 40) + f" grimble{n}" * 2 for n in range(12)]
+    clean, bystander, *toxic = scores(spark, model, [prose("new", 40), "filler1 filler2", *held_out])
+    assert sum(score >= 0.5 for score in toxic) == 12
+    assert clean < 0.1 and bystander < 0.1
+
+
+def test_rare_lexicon_terms_count_as_hits(spark, unlabelled_model):
+    unseen, clean = scores(spark, unlabelled_model, [f"{prose('new', 40)} moron vermin wanker", prose("new", 40)])
+    assert unseen > 0.5 > clean
+
+
+def test_a_pattern_voter_reaches_the_classifier(spark):
+    texts = {n: f"{prose(n, 30)} {'drop dead' if n % 8 == 0 else 'dead drop'}" for n in range(240)}
+    labels = local_frame(spark, [(n, int(n % 8 == 0)) for n in texts], "doc_id long, toxic int")
+    threat, harmless = scores(spark, train_toxicity(docs_of(spark, texts), labels), ["drop dead", "dead drop"])
+    assert threat > 0.9 and harmless < 0.1
+
+
 def test_a_lexicon_counts_every_occurrence_of_its_terms():
     terms = Terms(pa.array(["Grimble!", " grimble, grimble", "grimble and snarf", "", None]))
     panel = Panel([Lexicon("any", ["grimble"]), Lexicon("two", ["grimble", "snarf"], min_hits=2), Lexicon("none", [])])
