@@ -10,17 +10,15 @@ These are combined from the leaves up into a composite importance, and the branc
 page. Entropy cannot see through reader comments, rotating adverts or a host with a single page. So the tree's verdict
 is then weighed against what a page says about itself (see `markup`).
 
-Only counts are shuffled to build the tree, combined in each task first, so a host may hold any share of the pages.
+Only counts are shuffled to build the tree, combined in each task first, and no task holds a host's whole tree. So a
+host may have any share of the pages, and any number of templates.
 """
 
 from __future__ import annotations
 
 import re
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Container, Iterator
-from dataclasses import dataclass
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -36,16 +34,16 @@ _HOST = r"^(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#:]+)"
 # In a worded phrase of up to this length, such as a date line or a counter, other numbers do not make another phrase.
 _SHORT_PHRASE = 80
 _NUMBER = re.compile("[0-9]+")
+# Up to so many noisy nodes travel with each page of their host. On a host with more, each page asks for its own.
+LISTED_NODES = 1000
 
 
-def site_style_tree(
-    pages: DataFrame, min_pages: int = 3, min_share: float = 0.01, url_col: str = "url", html_col: str = "html"
-) -> DataFrame:
+def site_style_tree(pages: DataFrame, min_pages: int = 3, url_col: str = "url", html_col: str = "html") -> DataFrame:
     """One row per `host` and `node`: `parent`, `label`, `pages`, `presentation`, `content`, `importance` and `peak`.
 
     `peak` is the highest importance in the node's branch, as a share of the highest on the host. A place is a node if
-    at least `min_pages` and `min_share` of the host's pages have it; text in rarer places counts as the page's own. So
-    a tree has at most `1 / min_share` times the elements of an average page. Pages without a host are in no tree.
+    at least `min_pages` of the host's pages have it, however large the host; text in rarer places counts as the page's
+    own. Pages without a host are in no tree.
     """
     hosted = _pages(pages, url_col, html_col).where("host IS NOT NULL").select("host", "html")
     seen = map_rows(
@@ -65,20 +63,12 @@ def site_style_tree(
         F.expr(f"coalesce(sum(chars) {phrase}, 0) AS own_chars"),
         F.expr(f"sum(chars * (ln(times) - spread / times)) {phrase} AS phrase_entropy"),
     )
-    places = stored(places.where(F.col("pages") >= max(min_pages, 2)))
-    hosts = places.where("parent IS NULL").selectExpr("host", "pages AS host_pages")
-    nodes = places.join(hosts, "host").where(F.col("pages") >= min_share * F.col("host_pages"))
-    nodes = nodes.selectExpr(
+    nodes = places.where(F.col("pages") >= max(min_pages, 2)).selectExpr(
         *("host", "node", "parent", "label", "pages", "styles", "branch_chars", "own_chars"),
         "greatest(round(1 - sameness / (pages * ln(pages)), 9), 0) AS presentation",
         "greatest(round(1 - try_divide(phrase_entropy, own_chars * ln(pages)), 9), 0) AS content",
     )
-    return map_rows(
-        nodes.repartition("host").sortWithinPartitions("host", "node"),
-        _composed,
-        "host string, node long, parent long, label string, pages long, "
-        "presentation double, content double, importance double, peak double",
-    )
+    return _composed(stored(nodes))
 
 
 def extract_main_text(
@@ -99,8 +89,8 @@ def extract_main_text(
     Broken markup is mended, and pages of any size or depth are read whole. A page without a host has its markup alone.
     """
     tree = site_style_tree(pages, url_col=url_col, html_col=html_col) if tree is None else tree
-    noise = tree.where(F.col("peak") < threshold).groupBy("host").agg(F.collect_list("node").alias("noisy"))
-    judged = _pages(pages, url_col, html_col, column(id_col).alias("page_id")).join(join_side(noise), "host", "left")
+    noise = stored(tree.where(F.col("peak") < threshold).select("host", "node"))
+    judged = _with_noisy_nodes(_pages(pages, url_col, html_col, column(id_col).alias("page_id")), noise)
 
     def clean(rows):
         for page_id, url, html, noisy in rows:
@@ -136,45 +126,69 @@ def _observations(pages: Iterator[tuple]) -> Iterator[tuple]:
                 yield host, node, feature, None, None, times, times * len(phrase)
 
 
-@dataclass
-class _Node:
-    key: int
-    parent: int | None
-    label: str
-    pages: int
-    styles: int
-    branch_chars: int
-    own_chars: int
-    presentation: float
-    content: float
-    importance: float = 0.0
-    peak: float = 0.0
-
-    def compose(self, children: list[_Node]) -> None:
-        """Average what lies below by its amount of text, and blend that with the node's presentation."""
-        rare_chars = self.branch_chars - self.own_chars - sum(child.branch_chars for child in children)
-        weighed = sum(child.importance * child.branch_chars for child in children)
-        below = (self.content * self.own_chars + weighed + rare_chars) / self.branch_chars
-        weight = ATTENUATION**self.styles if self.own_chars < self.branch_chars else 1.0
-        self.importance = (1 - weight) * self.presentation + weight * below
-        self.peak = max(self.importance, self.content, *(child.peak for child in children))
-
-
-def _composed(rows: Iterator[tuple]) -> Iterator[tuple]:
-    for host, own in groupby(rows, itemgetter(0)):
-        children = defaultdict(list)
-        for row in own:
-            node = _Node(*row[1:])
-            children[node.parent].append(node)
-        nodes = list(children[None])
-        for node in nodes:
-            nodes += children[node.key]
-        for node in reversed(nodes):
-            node.compose(children[node.key])
-        for node in nodes:
-            peak = round(node.peak / nodes[0].peak, 9) if nodes[0].peak else 1.0
-            measures = node.presentation, node.content, node.importance, peak
-            yield host, node.key, node.parent, node.label, node.pages, *measures
+def _composed(nodes: DataFrame) -> DataFrame:
+    """Carry importance, and then its peak, from the leaves to the roots.
+
+    In each step a node hands what it has gathered to an ancestor twice as far up as in the step before. So the number
+    of steps is the logarithm of the depth.
+    """
+    key, state, jumps = ["host", "node"], stored(_own_importance(nodes)), []
+    while not (rising := state.where("ancestor IS NOT NULL")).isEmpty():
+        jumps.append(rising.select(*key, "ancestor"))
+        handed = rising.selectExpr("host", "ancestor AS node", "share * importance AS gain")
+        gains = handed.groupBy(*key).agg(F.expr("sum(gain) AS gain"))
+        further = rising.selectExpr("host", "node AS ancestor", "ancestor AS next", "weight * share AS factor")
+        joined = state.join(gains, key, "left").join(further, ["host", "ancestor"], "left")
+        gathered = "importance + weight * coalesce(gain, 0) AS importance"
+        state = stored(joined.selectExpr(*key, "next AS ancestor", "share * factor AS share", "weight", gathered))
+
+    measured = nodes.join(state.select(*key, "importance"), key)
+    peaks = measured.selectExpr(*key, "greatest(importance, content) AS peak")
+    for jump in jumps:
+        reached = peaks.join(jump, key, "left").selectExpr("host", "explode(array(node, ancestor)) AS node", "peak")
+        peaks = reached.where("node IS NOT NULL").groupBy(*key).agg(F.expr("max(peak) AS peak"))
+    tree = stored(measured.join(peaks, key))
+    return tree.join(tree.where("parent IS NULL").selectExpr("host", "peak AS highest"), "host").selectExpr(
+        *("host", "node", "parent", "label", "pages", "presentation", "content"),
+        "round(importance, 9) AS importance",
+        "coalesce(round(try_divide(peak, highest), 9), 1) AS peak",
+    )
+
+
+def _own_importance(nodes: DataFrame) -> DataFrame:
+    """Each node's `importance` without its children's, and its `share` of the text of its parent, the first `ancestor`.
+
+    What lies below a node is averaged by its amount of text, and blended by `weight` with the node's presentation.
+    """
+    children = nodes.groupBy("host", F.col("parent").alias("node")).agg(F.expr("sum(branch_chars) AS child_chars"))
+    parents = nodes.selectExpr("host", "node AS parent", "branch_chars AS parent_chars")
+    linked = nodes.join(children, ["host", "node"], "left").join(parents, ["host", "parent"], "left")
+    rare_chars = "(branch_chars - own_chars - coalesce(child_chars, 0))"
+    weight = F.when(F.expr("own_chars < branch_chars"), F.pow(ATTENUATION, "styles")).otherwise(1.0)
+    return linked.withColumn("weight", weight).selectExpr(
+        *("host", "node", "parent AS ancestor", "branch_chars / parent_chars AS share", "weight"),
+        f"(1 - weight) * presentation + weight * (content * own_chars + {rare_chars}) / branch_chars AS importance",
+    )
+
+
+def _with_noisy_nodes(pages: DataFrame, noise: DataFrame) -> DataFrame:
+    """Add `noisy`, a list with all nodes of `noise` that a page has. Its length does not grow with the host."""
+    crowded = noise.groupBy("host").count().where(F.col("count") > LISTED_NODES).select("host")
+    by_host = noise.join(crowded, "host", "left_anti").groupBy("host").agg(F.collect_list("node").alias("noisy"))
+    listed = pages.join(join_side(by_host), "host", "left")
+    if crowded.isEmpty():
+        return listed
+
+    def places(rows):
+        for host, digest, html in rows:
+            yield from ((host, digest, key) for key in {element.key for element in _parsed(html).elements})
+
+    digest = F.unhex(F.sha2("html", 256)).alias("digest")
+    asking = pages.join(join_side(crowded), "host", "left_semi").select("host", digest, "html")
+    found = map_rows(asking, places, "host string, digest binary, node long").join(join_side(noise), ["host", "node"])
+    by_page = found.groupBy("host", "digest").agg(F.collect_set("node").alias("asked"))
+    answered = listed.select("*", digest).join(join_side(by_page), ["host", "digest"], "left")
+    return answered.withColumn("noisy", F.coalesce("noisy", "asked"))
 
 
 def _main_text(page: Page, noisy: Container[int], use_markup: bool) -> str:

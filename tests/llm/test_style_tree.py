@@ -6,7 +6,7 @@ import re
 
 import pytest
 
-from coppice.llm import frames
+from coppice.llm import frames, style_tree
 from coppice.llm.queries import main_texts
 from coppice.llm.style_tree import extract_main_text, site_style_tree
 from coppice.runtime import local_frame
@@ -67,6 +67,33 @@ def test_the_tree_alone_removes_each_hosts_own_template(spark, monkeypatch):
         assert {key: row.text for key, row in texts.items()} == expected
 
 
+def test_a_template_on_few_pages_of_a_large_host_is_removed(spark):
+    rows = [(n, "http://a.org", unmarked_page(n)) for n in range(12)]
+    rows += [(n, "http://a.org", f"<section>{prose(n, 30)}</section><center>Footer</center>") for n in range(12, 1212)]
+    texts = by_id(extract_main_text(pages_of(spark, rows)), "page_id")
+    assert sum(texts[n].text == "\n".join(article_lines(n)) for n in range(12)) == 12
+    assert all(texts[n].text == prose(n, 30) for n in range(12, 1212))
+
+
+def test_pages_of_a_host_with_many_templates_ask_for_their_own_nodes(spark, monkeypatch):
+    monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    numbers = range(3 * style_tree.LISTED_NODES + 3)
+    rows = [(n, "http://a.org", f"<p>{prose(n, 30)}</p><div class=q{n // 3:x}>Our motto</div>") for n in numbers]
+    rows += [rows[0], *((-n, "http://b.org", f"<p>{prose(-n, 30)}</p><div>Our motto</div>") for n in range(1, 5))]
+    found = extract_main_text(pages_of(spark, rows), use_markup=False).select("page_id", "text").collect()
+    assert sorted(found) == sorted((n, prose(n, 30)) for n, _, _ in rows)
+
+
+def test_importance_and_peaks_reach_the_root_of_a_deep_tree(spark):
+    boxes = "".join(f"<div id=q{depth}>same" for depth in range(10))
+    rows = [(n, "http://a.org", f"{boxes}<p>{letter * 4}") for n, letter in enumerate("abc")]
+    nodes, expected = by_id(site_style_tree(pages_of(spark, rows)), "label"), 1.0
+    for below, depth in enumerate(reversed(range(10)), 1):
+        expected *= 0.9 * below / (below + 1)
+        assert nodes[f"div q{depth}"].importance == pytest.approx(expected)
+    assert {node.peak for node in nodes.values()} == {1}
+
+
 def test_importance_is_entropy_to_the_base_of_the_pages(spark):
     def page(n):
         inner, letter = "<p>same</p>" if n < 6 else "<ul>same</ul>", "ab"[n % 2]
