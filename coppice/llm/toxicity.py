@@ -33,7 +33,7 @@ from coppice.llm.frames import column, join_side, stored, text_of
 from coppice.llm.label_model import UNKNOWN, LabelModel, fit_label_model, sigmoid
 from coppice.llm.voters import DEFAULT_VOTERS, Lexicon, Panel, Terms, Voter, distinct_pairs
 from coppice.llm.words import as_terms, bounds_of, owners, ranges, shingle_sets
-from coppice.runtime import collect_small, fetch_small, local_frame
+from coppice.runtime import fetch_small, local_frame
 
 # The label model is fitted on one row per pattern of votes, so this bounds what is collected.
 MAX_VOTERS = 20
@@ -107,7 +107,10 @@ def train_toxicity(
     text_col: str = "text",
     label_col: str = "toxic",
 ) -> ToxicityModel:
-    """Learn from all of `docs`, without sampling. The induced lexicons and the classifier have at most `max_terms`.
+    """Learn from all of `docs`, without sampling.
+
+    Every telling term is kept and counts in the pooled features. The first `max_terms`, by falling evidence, also get a
+    weight of their own.
 
     `labels` has `id_col` and `label_col`. Values other than 0 and 1 are ignored, and an id that has both counts as 1.
     Of more than `max_labels` labels, a sample of that size by a hash of the id is used. So the labels can always go to
@@ -124,7 +127,7 @@ def train_toxicity(
     corpus = _with_copies(corpus)
     if labels is not None:
         labelled = corpus.where(F.col("label") != UNKNOWN).withColumn("copies", F.col("labelled_copies"))
-        voters = [*voters, *_induced_lexicons(labelled, voters, max_terms)]
+        voters = [*voters, *_induced_lexicons(labelled, voters)]
 
     panel = Panel(voters)
     label_model = _fit_votes(corpus, panel)
@@ -133,8 +136,9 @@ def train_toxicity(
         return np.where(labels == UNKNOWN, label_model.posterior(panel.fired(terms)), labels)
 
     listed = sorted({term.casefold() for voter in filter(_is_toxic_lexicon, voters) for term in voter.terms})
-    terms = list(dict.fromkeys([*_telling_terms(corpus, belief, max_terms), *listed]))
-    return ToxicityModel(terms, *_fit_classifier(corpus, belief, terms, _rules(voters)), panel.voters, label_model)
+    terms = list(dict.fromkeys([*_telling_terms(corpus, belief), *listed]))
+    weights, intercept = _fit_classifier(corpus, belief, terms, _rules(voters), max_terms)
+    return ToxicityModel(terms, weights, intercept, panel.voters, label_model)
 
 
 def _is_toxic_lexicon(voter: Voter) -> bool:
@@ -186,14 +190,14 @@ def _known_labels(labels: DataFrame, max_labels: int) -> DataFrame:
     return sample.groupBy("doc_id").agg(F.max("label").alias("label"))
 
 
-def _induced_lexicons(labelled: DataFrame, voters: Sequence[Voter], max_terms: int) -> list[Lexicon]:
+def _induced_lexicons(labelled: DataFrame, voters: Sequence[Voter]) -> list[Lexicon]:
     """The terms that mark toxic labels and that no voter has yet, dealt out in turn to several lexicons.
 
     Dealt out, they can confirm one another, which is what the label model learns from. A last lexicon has all marking
     terms and asks for two hits, which tells repeated abuse from a stray word.
     """
     listed = {term for voter in voters if isinstance(voter, Lexicon) for term in voter.terms}
-    evidence = _telling_terms(labelled, lambda _, labels: labels, max_terms)
+    evidence = _telling_terms(labelled, lambda _, labels: labels)
     needed = _not_explained_away(labelled.where("label = 1"), evidence)
     terms = [term for term in evidence if term in needed and term not in listed]
     hands = (terms[first::_DEALT_LEXICONS] for first in range(_DEALT_LEXICONS))
@@ -230,7 +234,7 @@ def _fit_votes(corpus: DataFrame, panel: Panel) -> LabelModel:
     return fit_label_model(pattern[:, None] & bits > 0, count, label, classes)
 
 
-def _telling_terms(corpus: DataFrame, belief: Belief, max_terms: int) -> dict[str, float]:
+def _telling_terms(corpus: DataFrame, belief: Belief) -> dict[str, float]:
     """The terms found mostly in toxic documents, and in too many different ones for chance, by falling evidence.
 
     Copies of a toxic document must neither vouch for each other nor make toxic text seem common. So a term's evidence
@@ -255,8 +259,9 @@ def _telling_terms(corpus: DataFrame, belief: Belief, max_terms: int) -> dict[st
     divergence = share * F.log(share / base) + (1 - share) * F.log((1 - share) / (1 - base))
     leaning = totals.where(share > max(base, 0.5)).withColumn("evidence", F.col("families") / share * divergence)
     clear = leaning.where((F.round("families") > 1) & (F.col("evidence") > math.log(tested / _CHANCE_TERMS)))
-    ranked = clear.orderBy(F.desc("evidence"), F.desc("toxic"), "term").limit(max_terms)
-    return dict(collect_small(ranked.select("term", "evidence"), max_terms))
+    found = fetch_small(clear.select("term", "evidence", "toxic"), tested)
+    ranked = found.sort_by([("evidence", "descending"), ("toxic", "descending"), ("term", "ascending")])
+    return dict(zip(ranked["term"].to_pylist(), ranked["evidence"].to_pylist()))
 
 
 def _features(terms: Terms, vocabulary: pa.Array, rules: Panel) -> tuple[np.ndarray, np.ndarray]:
@@ -271,7 +276,9 @@ def _features(terms: Terms, vocabulary: pa.Array, rules: Panel) -> tuple[np.ndar
     return distinct_pairs(np.concatenate([text, pooled_text]), np.concatenate([term, len(vocabulary) + pooled]))
 
 
-def _fit_classifier(corpus: DataFrame, belief: Belief, terms: list[str], rules: Panel) -> tuple[np.ndarray, float]:
+def _fit_classifier(
+    corpus: DataFrame, belief: Belief, terms: list[str], rules: Panel, max_terms: int
+) -> tuple[np.ndarray, float]:
     """Documents with the same features are one example, which enters as toxic and as clean by their posteriors."""
     fired = (f"rule {number} fires" for number in range(len(rules.voters)))
     vocabulary, names = pa.array(terms, pa.string()), pa.array([*terms, *POOLED_FEATURES, *fired])
@@ -279,6 +286,8 @@ def _fit_classifier(corpus: DataFrame, belief: Belief, terms: list[str], rules:
     def describe(part):
         own = Terms(part["text"])
         text, feature = _features(own, vocabulary, rules)
+        weighed = (feature < max_terms) | (feature >= len(vocabulary))
+        text, feature = text[weighed], feature[weighed]
         present = pa.ListArray.from_arrays(bounds_of(np.bincount(text, minlength=len(part))), names.take(feature))
         toxic = belief(own, part["label"].to_numpy())
         return present, _units(part, 1 - toxic), _units(part, toxic)

@@ -103,6 +103,14 @@ def test_a_pattern_voter_reaches_the_classifier(spark):
     assert threat > 0.9 and harmless < 0.1
 
 
+def test_terms_without_a_weight_of_their_own_still_mark_a_text(spark):
+    texts = {n: prose(n, 40) + f" grimble{n // 8 % 6}" * (n % 8 == 0) for n in range(480)}
+    labels = local_frame(spark, [(n, int(n % 8 == 0)) for n in texts], "doc_id long, toxic int")
+    model = train_toxicity(docs_of(spark, texts), labels, max_terms=2)
+    clean, *toxic = scores(spark, model, [prose("new", 40), *(f"{prose('new', 40)} grimble{n}" for n in range(6))])
+    assert sum(score > 0.9 for score in toxic) == 6 and clean < 0.1
+
+
 def test_a_lexicon_counts_every_occurrence_of_its_terms():
     terms = Terms(pa.array(["Grimble!", " grimble, grimble", "grimble and snarf", "", None]))
     panel = Panel([Lexicon("any", ["grimble"]), Lexicon("two", ["grimble", "snarf"], min_hits=2), Lexicon("none", [])])
