@@ -86,7 +86,10 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
     """For every fiftieth embedding, the five others with the highest inner product, in steps of 1/256."""
-    steps = "transform(embedding, x -> if(abs(double(x)) < 1e15, floor(256 * double(x)), NULL)) AS embedding"
+    steps = """transform(embedding, x -> CASE
+        WHEN double(x) >= -pow(2, 55) AND double(x) < pow(2, 55) THEN floor(256 * double(x))
+        WHEN abs(double(x)) < double('inf') THEN raise_error('In steps of 1/256, an embedding does not fit a long.')
+    END) AS embedding"""
     vectors = read_corpus_table(spark, data_dir, "embeddings").selectExpr("vec_id", steps)
     return top_k(vectors.where("vec_id % 50 = 0"), vectors, k=5)
 

@@ -11,6 +11,8 @@ pays where a few dimensions dominate. On dense, evenly spread vectors nearly all
 from __future__ import annotations
 
 import math
+from fractions import Fraction
+from itertools import product
 
 import numpy as np
 import pyarrow as pa
@@ -26,8 +28,8 @@ SHARD_VALUES = 1 << 21
 # Queries that go down the lists together, sharing the sorted reads and one matrix product per step.
 _QUERIES_AT_ONCE = 32
 _FIRST_DEPTH = 8
-# By the Cauchy-Schwarz inequality, vectors with squared lengths below these have products that fit their type.
-_MAX_SQUARED_LENGTH = {"long": 2.0**62, "double": 1e300}
+# By the Cauchy-Schwarz inequality, no sum overflows while the product of two vectors' lengths is below these.
+_SAFE_PRODUCT = {"long": 2.0**62, "double": 1e300}
 
 
 class SortedLists:
@@ -84,8 +86,8 @@ def top_k(
 
     Scores are exact whole numbers if both frames hold whole numbers, else doubles. Ties go to the smaller id. Shorter
     vectors, empty ones included, are filled up with zeros. A row takes no part if its id, its vector or a component is
-    null, a component is not finite, or it is so long that a product could overflow. Rows that share an id count as the
-    greatest of their vectors. If either frame is empty, so is the result.
+    null, or a component is not finite. It is an error if a score of the result does not fit its type. Rows that share
+    an id count as the greatest of their vectors. If either frame is empty, so is the result.
     """
     if k < 1:
         raise ValueError("k must be positive.")
@@ -94,34 +96,38 @@ def top_k(
     queries, vectors = (_usable(df, id_col, vector_col, kind) for df in (queries, vectors))
     blocks = _parts(queries, k)
     shards = max(_parts(vectors, k), math.ceil(cores(vectors) / blocks))
-    columns = f"query_id long, vec_id long, score {kind}"
-    schema = arrow_schema(columns)
+    columns = f"query_id long, vec_id long, score {kind}, excess int"
+    schema, safe = arrow_schema(columns), _SAFE_PRODUCT[kind]
 
     def search(block: pa.Table, shard: pa.Table) -> pa.Table:
         if not len(block) or not len(shard):
             return schema.empty_table()
         shard = shard.sort_by("id")
         width = max(pc.max(pc.list_value_length(table["vector"])).as_py() for table in (block, shard))
-        lists, asked = SortedLists(_matrix(shard, width)), _matrix(block, width)
-        groups = np.array_split(asked, math.ceil(len(asked) / _QUERIES_AT_ONCE))
-        rows, scores, _ = zip(*(lists.search(group, k + skip_own_id) for group in groups))
-        rows, scores = np.vstack(rows), np.vstack(scores)
-        askers = np.repeat(block["id"].to_numpy(), rows.shape[1])
-        return pa.table([askers, shard["id"].take(rows.ravel()), scores.ravel()], schema=schema)
+        sides, tables = (_by_length(table, width, safe) for table in (block, shard)), []
+        for (askers, asked, reach), (ids, matrix, length) in product(*sides):
+            best = _best_by_threshold if reach * length < safe else _best_without_overflow
+            rows, scores, excess = best(asked, matrix, k + skip_own_id)
+            values = [np.repeat(askers, rows.shape[1]), ids[rows.ravel()], scores.ravel(), excess.ravel()]
+            tables.append(pa.table(values, schema=schema))
+        return pa.concat_tables(tables)
 
     asking = queries.select("*", _own_part(blocks).alias("block"), _every_part(shards).alias("shard"))
     asked = vectors.select("*", _every_part(blocks).alias("block"), _own_part(shards).alias("shard"))
     found = asking.groupBy("block", "shard").cogroup(asked.groupBy("block", "shard")).applyInArrow(search, columns)
     if skip_own_id:
         found = found.where("query_id != vec_id")
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return found.select("query_id", rank.alias("rank"), "vec_id", "score").where(F.col("rank") <= k)
+    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("excess"), F.desc("score"), "vec_id"))
+    overflow = F.format_string(f"The product of vectors %d and %d does not fit a {kind}.", "query_id", "vec_id")
+    score = F.when(F.col("excess") == 0, F.col("score")).otherwise(F.raise_error(overflow))
+    ranked = found.withColumn("rank", rank).where(F.col("rank") <= k)
+    return ranked.select("query_id", "rank", "vec_id", score.alias("score"))
 
 
 def _usable(df: DataFrame, id_col: str, vector_col: str, kind: str) -> DataFrame:
     rows = df.select(column(id_col).cast("long").alias("id"), column(vector_col).cast(f"array<{kind}>").alias("vector"))
-    squared_length = F.aggregate("vector", F.lit(0.0), lambda total, value: total + value.cast("double") * value)
-    return one_row_per_id(rows, "id", "vector").where(squared_length < _MAX_SQUARED_LENGTH[kind])
+    finite = F.forall("vector", lambda value: F.abs(value.cast("double")) < math.inf)
+    return one_row_per_id(rows, "id", "vector").where(finite)
 
 
 def _parts(rows: DataFrame, k: int) -> int:
@@ -145,9 +151,40 @@ def _matrix(rows: pa.Table, width: int) -> np.ndarray:
     return matrix
 
 
+def _by_length(rows: pa.Table, width: int, safe: float) -> list[tuple[np.ndarray, np.ndarray, float]]:
+    """The ids, matrix and greatest length of the ordinary vectors, and apart from them of the very long ones."""
+    ids, matrix = rows["id"].to_numpy(), _matrix(rows, width)
+    with np.errstate(over="ignore"):
+        lengths = np.linalg.norm(matrix, axis=1)
+    ordinary = lengths < math.sqrt(safe)
+    return [(ids[own], matrix[own], float(lengths[own].max())) for own in (ordinary, ~ordinary) if own.any()]
+
+
+def _best_by_threshold(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Each query's best rows, their scores, and zeros to say that none of those exceeds its type."""
+    lists, groups = SortedLists(vectors), np.array_split(queries, math.ceil(len(queries) / _QUERIES_AT_ONCE))
+    rows, scores, _ = zip(*(lists.search(group, k) for group in groups))
+    rows, scores = np.vstack(rows), np.vstack(scores)
+    return rows, scores, np.zeros(rows.shape, np.int32)
+
+
+def _best_without_overflow(queries: np.ndarray, vectors: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
+    """Like `_best_by_threshold`, in unbounded numbers. A score above or below its type is marked by 1 or -1."""
+    number, limits = (int, np.iinfo(np.int64)) if queries.dtype == np.int64 else (Fraction, np.finfo(np.float64))
+    exact, low, high = np.frompyfunc(number, 1, 1), number(limits.min), number(limits.max)
+    candidates, rows, scores = exact(vectors), [], []
+    for query in queries:
+        products = candidates @ exact(query)
+        rows.append(np.argsort(-products, kind="stable")[:k].copy())
+        scores.append(products[rows[-1]])
+    scores = np.vstack(scores)
+    excess = (scores > high).astype(np.int32) - (scores < low)
+    return np.vstack(rows), np.clip(scores, low, high).astype(queries.dtype), excess
+
+
 def _products(queries: np.ndarray, vectors: np.ndarray) -> np.ndarray:
     """Whole numbers are multiplied as doubles, which is much faster, whenever that is exact."""
-    largest = float(np.abs(queries).sum(1).max()) * float(np.abs(vectors).max(initial=0))
+    largest = float(np.abs(queries.astype(np.float64)).sum(1).max()) * float(np.abs(vectors).max(initial=0))
     if queries.dtype == np.int64 and largest < 2**52:
         return (queries.astype(np.float64) @ vectors.T.astype(np.float64)).astype(np.int64)
     return queries @ vectors.T

@@ -51,6 +51,27 @@ def test_large_whole_numbers_stay_exact(spark):
     assert sorted(top_k(frame, frame).collect()) == plain_top_k(vectors, vectors, 5)
 
 
+@pytest.mark.parametrize("kind, large", [("long", 2**61 + 1), ("double", 2.0**1000)])
+def test_very_long_vectors_take_part_on_both_sides(spark, kind, large):
+    one = type(large)(1)
+    vectors = {0: [large, 0 * one], 1: [3 * one, one], 2: [-2 * one, 2 * one], 3: [0 * one, -large], 4: []}
+    frame = local_frame(spark, vectors.items(), f"vec_id long, embedding array<{kind}>")
+    assert sorted(top_k(frame, frame).collect()) == plain_top_k(vectors, vectors, 5)
+
+
+def test_only_a_score_of_the_result_must_fit_its_type(spark):
+    frame = local_frame(spark, [(0, [2**40]), (1, [-(2**40)]), (2, [1])], "vec_id long, embedding array<long>")
+    assert sorted(top_k(frame, frame, k=1).collect()) == [(0, 1, 2, 2**40), (1, 1, 2, -(2**40)), (2, 1, 0, 2**40)]
+    with pytest.raises(Exception, match="does not fit a long"):
+        top_k(frame, frame, k=2).collect()
+
+
+def test_the_query_keeps_large_finite_embeddings(spark, tmp_path):
+    rows = [(0, [1 / 256]), (1, [2.0**52]), (2, [2.0**24]), (3, [math.inf]), (4, [math.nan]), (5, [None])]
+    local_frame(spark, rows, "vec_id long, embedding array<float>").write.parquet(f"{tmp_path}/embeddings.parquet")
+    assert sorted(queries.nearest_vectors(spark, str(tmp_path)).collect()) == [(0, 1, 1, 2**60), (0, 2, 2, 2**32)]
+
+
 def test_odd_rows_and_empty_frames(spark):
     usable = {1: [1.0, 2.0], 2: [], 3: [0.0, 0.0], 4: [-1.0], 5: [3.0, 1.0, 2.0]}
     others = [(5, [0.5]), (1, [1.0, 2.0]), (6, None), (7, [None]), (8, [math.nan]), (9, [-math.inf]), (None, [9.0])]
