@@ -1,96 +1,58 @@
-"""Fit models with MLlib, on all training rows at every size."""
+"""Fit models, on all training rows at every size."""
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel, RandomForestClassifier
+from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.config import DEFAULT_SETTING, SEED, Setting
 from coppice.errors import NothingToTrainOn
 from coppice.forest import Forest
-from coppice.functions.sql_text import named
-from coppice.operators.features import INPUT_NAMES, input_array
-from coppice.operators.reshape import value_at
+from coppice.operators.binning import Bins, count_cells, find_bins
+from coppice.operators.features import INPUT_NAMES, input_array, is_complete
+from coppice.operators.growing import grow_forest, in_blocks
 from coppice.operators.scoring import with_prediction
-from coppice.runtime import cached, checkpointed, materialize, scratch_folder
-from coppice.sources.folders import Folder
-from coppice.sources.registry import collect_forests
+from coppice.runtime import cached, materialize, spread
 
-MAX_BINS = 32
-# Fits that run side by side, and the megabytes of node statistics that one task of a fit may hold.
+# Fits that run side by side.
 CONCURRENT_FITS = 4
-_STATISTICS_MB = 32
-# A task gets the fewer rows as long as that makes no more than so many tasks, and never many more than the greater.
-_FEWEST_ROWS, _ENOUGH_TASKS, _MOST_ROWS = 10_000, 64, 1_000_000
-_TWO_CLASSES = {"ml_attr": {"type": "nominal", "num_vals": 2}}
-
-# The parts of MLlib's saved tree format that are read back.
-_SAVED_NODES = """
-    treeID int,
-    nodeData struct<
-        id int, impurityStats array<double>, leftChild int, rightChild int,
-        split struct<featureIndex int, leftCategoriesOrThreshold array<double>>
-    >"""
 
 
 @dataclass(frozen=True)
 class TrainingVectors:
-    """The `label` and `features` of every training row, on which any number of forests can be fitted."""
+    """The training rows, their bins and their counted cells, on which any number of forests can be fitted."""
 
     rows: DataFrame
-    input_names: Sequence[str]
+    bins: Bins
+    blocks: DataFrame
 
     def fit(self, setting: Setting, seed: int = SEED) -> Forest:
         """A random forest: a bootstrap of the rows per tree, Gini impurity, the square root of the inputs per split.
 
         A node splits only if each child gets half of `min_samples_split` rows, rounded up.
         """
-        classifier = RandomForestClassifier(
-            numTrees=setting.n_estimators,
-            maxDepth=setting.max_depth,
-            minInstancesPerNode=math.ceil(setting.min_samples_split / 2),
-            impurity="gini",
-            featureSubsetStrategy="sqrt",
-            bootstrap=True,
-            maxBins=MAX_BINS,
-            maxMemoryInMB=_STATISTICS_MB,
-            cacheNodeIds=True,
-            checkpointInterval=-1,
-            seed=seed,
-        )
-        folder = scratch_folder(self.rows.sparkSession, "fit").discard_at_exit() / "model"
-        classifier.fit(self.rows).save(folder.path)
-        return _read_forest(self.rows.sparkSession, folder, self.input_names)
+        return grow_forest(self.blocks, self.bins, setting, seed)
 
 
 @contextmanager
 def training_vectors(train: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> Iterator[TrainingVectors]:
-    """Assemble the training rows once, and keep them in memory and in shared storage for the length of a `with` block.
-
-    Bootstrap draws follow row positions, so rows are laid out by nothing but their content. Like rows are counted and
-    dealt out again in even stretches, so that a row which repeats very often overloads no task.
-    """
-    content = ["label", *input_names]
-    counted = materialize(train.groupBy(content).agg(*named(copies="count(*)")))
-    if not (row_count := counted.agg(F.sum("copies")).first()[0]):
+    """Count every training row into its cell once, and keep the cells in memory for the length of a `with` block."""
+    rows = materialize(spread(train.select("label", *input_names)))
+    sound = is_complete(rows, input_names) & F.col("label").isin(0, 1)
+    row_count, sound_rows = rows.agg(F.count("*"), F.count_if(sound)).first()
+    if not row_count:
         raise NothingToTrainOn("There are no rows to train on.")
-    tasks = max(min(math.ceil(row_count / _FEWEST_ROWS), _ENOUGH_TASKS), math.ceil(row_count / _MOST_ROWS))
-    stretch = math.ceil(row_count / tasks / 100)
-    stretches = counted.selectExpr("*", f"explode(sequence(0, copies - 1, {stretch})) AS start")
-    laid_out = checkpointed(stretches.repartition(tasks, *content, "start").sortWithinPartitions(*content, "start"))
-    rows = laid_out.selectExpr("*", f"explode(sequence(1, least(copies - start, {stretch})))").select(
-        F.col("label").alias("label", metadata=_TWO_CLASSES),
-        array_to_vector(input_array(input_names)).alias("features"),
-    )
-    with cached(rows):
-        yield TrainingVectors(rows, tuple(input_names))
+    if sound_rows < row_count:
+        raise ValueError("Every training row needs finite inputs and a label of 0 or 1.")
+    bins = find_bins(rows, row_count, input_names)
+    with cached(in_blocks(materialize(count_cells(rows, bins)))) as blocks:
+        yield TrainingVectors(rows, bins, blocks)
 
 
 def train_forest(
@@ -115,22 +77,3 @@ def predict_logistic(
     """Add `prediction` and `probability` to rows whose inputs are complete."""
     scored = model.transform(rows.withColumn("features", array_to_vector(input_array(input_names))))
     return with_prediction(scored.select(*rows.columns, vector_to_array("probability")[1].alias("probability")))
-
-
-def _read_forest(spark: SparkSession, folder: Folder, input_names: Sequence[str]) -> Forest:
-    """Gather the trees of the model that is saved in `folder`."""
-    saved = spark.read.schema(_SAVED_NODES).parquet((folder / "data").path)
-    weight = "nodeData.impurityStats[0] + nodeData.impurityStats[1]"
-    nodes = saved.selectExpr(
-        "0 AS version_id",
-        "treeID AS tree_id",
-        "treeID AS tree_no",
-        "nodeData.id AS position",
-        "nullif(nodeData.split.featureIndex, -1) AS feature",
-        "get(nodeData.split.leftCategoriesOrThreshold, 0) AS threshold",
-        "nodeData.leftChild AS left_pos",
-        "nodeData.rightChild AS right_pos",
-        f"greatest(bigint({weight}), 1) AS weight",
-        f"coalesce(try_divide(nodeData.impurityStats[1], {weight}), 0.5D) AS class1_share",
-    )
-    return collect_forests(nodes.withColumn("feature", value_at(input_names, "feature")), {0: input_names})[0]
