@@ -58,6 +58,18 @@ def count_cells(rows: DataFrame, bins: Bins) -> DataFrame:
     return tally_values(binned, ["bins"], "label")
 
 
+def condensed(rows: DataFrame, bins: Bins) -> DataFrame:
+    """One row per cell, with inputs that any forest fitted on `bins` scores exactly like each of the cell's `rows`."""
+
+    def to_inputs(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            inputs = map(np.take, bins.upper_edges(), bin_numbers(batch["bins"], len(bins.edges)).T)
+            yield pa.record_batch([batch["label"], batch["rows"], *inputs], ["label", "rows", *bins.input_names])
+
+    columns = ", ".join(f"{quoted(name)} double" for name in bins.input_names)
+    return count_cells(rows, bins).mapInArrow(to_inputs, f"label int, rows bigint, {columns}")
+
+
 def bin_numbers(packed: pa.Array, input_count: int) -> np.ndarray:
     """The `bins` column as a matrix with one row per cell."""
     even = packed.cast(pa.binary(input_count))

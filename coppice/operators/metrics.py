@@ -11,12 +11,13 @@ from coppice.functions.confusion import CONFUSION, class_metrics, confusion_coun
 from coppice.functions.sql_text import named, quoted
 from coppice.operators.ordered import in_slices, one_task_per_slice, partitioned_by
 
-TALLIES = {
-    "positives": "count_if(label = 1)",
-    "negatives": "count_if(label = 0)",
-    "tp": "count_if(label = 1 AND prediction = 1)",
-    "fp": "count_if(label = 0 AND prediction = 1)",
+_TALLIED = {
+    "positives": "label = 1",
+    "negatives": "label = 0",
+    "tp": "label = 1 AND prediction = 1",
+    "fp": "label = 0 AND prediction = 1",
 }
+TALLIES = {name: f"count_if({test})" for name, test in _TALLIED.items()}
 
 
 def counted_scores(history: DataFrame) -> DataFrame:
@@ -42,14 +43,22 @@ def roc_auc(scored: DataFrame, by: Sequence[str] = ()) -> DataFrame:
     return metrics_report(scored, by).select(*by, *counts, "roc_auc")
 
 
-def metrics_report(scored: DataFrame, by: Sequence[str] = (), counts: Sequence[Column] = ()) -> DataFrame:
-    """All five metrics and their counts from one pass over `scored`. `counts` are further aggregates that add up."""
-    return metrics_from_slices(slice_tally(score_tally(scored, by, counts), by), by)
+def metrics_report(
+    scored: DataFrame, by: Sequence[str] = (), counts: Sequence[Column] = (), weight: str | None = None
+) -> DataFrame:
+    """All five metrics and their counts from one pass over `scored`. `counts` are further aggregates that add up.
+
+    `weight` names a column that says how many rows each row stands for.
+    """
+    return metrics_from_slices(slice_tally(score_tally(scored, by, counts, weight), by), by)
 
 
-def score_tally(scored: DataFrame, by: Sequence[str], counts: Sequence[Column] = ()) -> DataFrame:
+def score_tally(
+    scored: DataFrame, by: Sequence[str], counts: Sequence[Column] = (), weight: str | None = None
+) -> DataFrame:
     """One row of counts per group and distinct probability. Ties collapse before the shuffle."""
-    return scored.groupBy(*by, "probability").agg(*named(**TALLIES), *counts)
+    weighted = weight and {name: f"sum(if({test}, {quoted(weight)}, 0))" for name, test in _TALLIED.items()}
+    return scored.groupBy(*by, "probability").agg(*named(**(weighted or TALLIES)), *counts)
 
 
 def slice_tally(tally: DataFrame, by: Sequence[str]) -> DataFrame:

@@ -98,9 +98,11 @@ def routed_scorer(spark: SparkSession, forests: Mapping[int, Forest]) -> Callabl
     return lambda route: score(F.array_position(F.lit(keys).cast("array<bigint>"), route), input_array(names))
 
 
-def evaluate(forests: Mapping[int, Forest], labelled: DataFrame, key: str = "version_id") -> DataFrame:
-    """The five metrics of each forest on the same labelled rows."""
-    return metrics_report(predict_each(forests, labelled, key), [key])
+def evaluate(
+    forests: Mapping[int, Forest], labelled: DataFrame, key: str = "version_id", weight: str | None = None
+) -> DataFrame:
+    """The five metrics of each forest on the same labelled rows, each counting once or as often as its `weight`."""
+    return metrics_report(predict_each(forests, labelled, key), [key], weight=weight)
 
 
 def with_prediction(scored: DataFrame) -> DataFrame:

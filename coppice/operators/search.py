@@ -1,7 +1,7 @@
 """Search for a good forest setting.
 
 Every trial is a fit of its own, node for node what `train_forest` gives for its setting. The trials of a search share
-the assembled training vectors, and several run side by side.
+the counted cells of the training rows and of the hold-out, and several run side by side.
 """
 
 from __future__ import annotations
@@ -18,10 +18,11 @@ from pyspark.sql import DataFrame
 
 from coppice.config import SEARCH_SPACE, SEED, Setting, Trial
 from coppice.forest import Forest
+from coppice.operators.binning import condensed
 from coppice.operators.scoring import evaluate
 from coppice.operators.split import SplitOrder
 from coppice.operators.training import CONCURRENT_FITS, TrainingVectors, training_vectors
-from coppice.runtime import cached, collect_small, concurrently
+from coppice.runtime import collect_small, concurrently, materialize
 from coppice.sources.experiments import TrialLog
 
 # Successive halving: how many settings enter each stage, and the share of the training rows that they get.
@@ -51,7 +52,7 @@ def tune(
 
     With a `log`, each trial is saved as it finishes, and a search that was stopped does only what is left.
     """
-    with training_vectors(train) as vectors, cached(holdout):
+    with training_vectors(train) as vectors:
         return _Trials(vectors, holdout, log, seed).run(draw_settings(space, max_evals, seed)).result()
 
 
@@ -66,7 +67,7 @@ def tune_adaptively(
     """Like `tune`, but after `RANDOM_START` random trials each wave of settings is picked from the scores so far."""
     budget = min(max_evals, len(space))
     wave = draw_settings(space, min(RANDOM_START, budget), seed)
-    with training_vectors(train) as vectors, cached(holdout):
+    with training_vectors(train) as vectors:
         trials = _Trials(vectors, holdout, log, seed)
         while wave:
             finished = trials.run(wave).finished
@@ -77,13 +78,12 @@ def tune_adaptively(
 def tune_by_halving(train: DataFrame, holdout: DataFrame) -> list[tuple[int, Search]]:
     """Try all settings on a few rows, and ever fewer of the best on ever more. Gives each stage with its row count."""
     order, settings, stages = SplitOrder(train), list(SEARCH_SPACE), []
-    with cached(holdout):
-        for entrants, share in HALVING_STAGES:
-            part, fit_rows = order.first_share(share)
-            with training_vectors(part) as vectors:
-                stage = _Trials(vectors, holdout).run(sorted(settings[:entrants])).result()
-            stages.append((fit_rows, stage))
-            settings = [trial.setting for trial in ranked(stage.trials)]
+    for entrants, share in HALVING_STAGES:
+        part, fit_rows = order.first_share(share)
+        with training_vectors(part) as vectors:
+            stage = _Trials(vectors, holdout).run(sorted(settings[:entrants])).result()
+        stages.append((fit_rows, stage))
+        settings = [trial.setting for trial in ranked(stage.trials)]
     return stages
 
 
@@ -118,16 +118,20 @@ def most_promising(space: Sequence[Setting], trials: Sequence[Trial]) -> list[Se
     return sorted((setting for setting in space if setting not in history), key=odds, reverse=True)
 
 
-def holdout_auc(forests: Mapping[int, Forest], holdout: DataFrame) -> dict[int, float | None]:
+def holdout_auc(
+    forests: Mapping[int, Forest], holdout: DataFrame, weight: str | None = None
+) -> dict[int, float | None]:
     """Each forest's ROC AUC; None unless `holdout` has both classes."""
-    return dict.fromkeys(forests) | dict(collect_small(evaluate(forests, holdout, "key").select("key", "roc_auc")))
+    measured = evaluate(forests, holdout, "key", weight).select("key", "roc_auc")
+    return dict.fromkeys(forests) | dict(collect_small(measured))
 
 
 class _Trials:
     """The trials of one search so far. Of their forests only the leader's is kept."""
 
     def __init__(self, vectors: TrainingVectors, holdout: DataFrame, log: TrialLog | None = None, seed: int = SEED):
-        self._vectors, self._holdout, self._log, self._seed = vectors, holdout, log, seed
+        self._vectors, self._log, self._seed = vectors, log, seed
+        self._holdout = materialize(condensed(holdout, vectors.bins))
         self._known = {trial.trial_no: trial for trial in (log.trials() if log else ())}
         self._leader: dict[Trial, Forest] = {}
         self._recording = threading.Lock()
@@ -149,7 +153,7 @@ class _Trials:
 
     def _run_one(self, trial_no: int, setting: Setting) -> None:
         forest = self._vectors.fit(setting, self._seed)
-        trial = Trial(trial_no, setting, holdout_auc({trial_no: forest}, self._holdout)[trial_no])
+        trial = Trial(trial_no, setting, holdout_auc({trial_no: forest}, self._holdout, "rows")[trial_no])
         with self._recording:
             leads = ranked([trial, *self._known.values()])[0] == trial
             if self._log:
