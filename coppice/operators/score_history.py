@@ -2,12 +2,16 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.functions.sql_text import named
 from coppice.operators.metrics import counted_scores, metrics_report, sound_scores
-from coppice.runtime import broadcast_if_small
+from coppice.runtime import broadcast_if_small, shuffle_partitions
+
+_SCORES_PER_TASK = 250_000
 
 
 def version_metrics(history: DataFrame) -> DataFrame:
@@ -34,7 +38,10 @@ def flips(history: DataFrame, versions: DataFrame) -> DataFrame:
     # One grouping both lines up a passenger's two scores and absorbs repeated rows, so the archive is shuffled once.
     new = {name: f"max({name}) FILTER (WHERE is_new)" for name in ("label", "prediction", "probability")}
     old = {f"old_{name}": f"max({name}) FILTER (WHERE NOT is_new)" for name in ("prediction", "probability")}
-    lined_up = scores.join(members, "version_id").groupBy("pair_id", "passenger_id").agg(*named(**new, **old))
+    # Groups are nearly as many as rows, so they are formed only after the shuffle, in tasks of bounded size.
+    tasks = max(shuffle_partitions(history.sparkSession), math.ceil(history.count() / _SCORES_PER_TASK))
+    paired = scores.join(members, "version_id").repartition(tasks, "pair_id", "passenger_id")
+    lined_up = paired.groupBy("pair_id", "passenger_id").agg(*named(**new, **old))
     figures = {
         "shared_count": "count(prediction + old_prediction)",
         "flipped_count": "count_if(prediction != old_prediction)",

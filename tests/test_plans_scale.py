@@ -5,6 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from coppice.operators import score_history
 from coppice.operators.metrics import score_tally, slice_tally
 from coppice.operators.salting import group_figures, with_salt
 from coppice.plans import features, history, manifests, models, serving, splits, trials
@@ -95,6 +96,15 @@ def test_running_totals_shuffle_their_rows_only_once_more(large, small_dir, plan
     assert rows_side.count("Exchange") == 1
 
 
+def test_scores_are_lined_up_only_after_a_shuffle_that_grows_with_the_archive(large, small_dir, plan_of, monkeypatch):
+    expected = history.prediction_flips(large, small_dir).toArrow()
+    monkeypatch.setattr(score_history, "_SCORES_PER_TASK", 100)
+    flips, scores = history.prediction_flips(large, small_dir), read_table(large, small_dir, "score_history").count()
+    _, tasks, below = re.split(r"Exchange hashpartitioning\(pair_id\S+ passenger_id\S+ (\d+)\)", plan_of(flips))
+    assert int(tasks) == -(-scores // 100) > 8 and "Aggregate" not in below
+    assert_same_rows(flips, expected)
+
+
 def test_a_large_version_with_crowded_scores_is_shared_among_tasks(large):
     scored = large.range(60_000).selectExpr(
         "if(id % 2 = 0, 0, id % 31) AS version_id", "1 AS label", "1 AS prediction", "0.5D + id * 1e-15 AS probability"
