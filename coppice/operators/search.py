@@ -77,6 +77,7 @@ def tune_adaptively(
 
 def tune_by_halving(train: DataFrame, holdout: DataFrame) -> list[tuple[int, Search]]:
     """Try all settings on a few rows, and ever fewer of the best on ever more. Gives each stage with its row count."""
+    train, holdout = materialize(train), materialize(holdout)
     order, settings, stages = SplitOrder(train), list(SEARCH_SPACE), []
     for entrants, share in HALVING_STAGES:
         part, fit_rows = order.first_share(share)

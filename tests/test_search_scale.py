@@ -1,5 +1,7 @@
 """What a search does per trial must not grow with the number of rows."""
 
+from fractions import Fraction
+
 from pyspark.sql import functions as F
 
 from coppice.config import Setting
@@ -7,6 +9,13 @@ from coppice.operators import search
 from coppice.plans.splits import passenger_holdout
 
 
+def with_meter(rows):
+    """The same rows, and a counter of how many of them have been computed."""
+    meter = rows.sparkSession.sparkContext.accumulator(0)
+    passing = F.udf(lambda _: meter.add(1) or True, "boolean").asNondeterministic()
+    return rows.where(passing("passenger_id")), meter
+
+
 def test_trials_are_scored_on_the_cells_of_the_holdout_with_the_auc_of_its_rows(spark, small_dir, monkeypatch):
     split, scored, evaluate = passenger_holdout(spark, small_dir), [], search.evaluate
     many = split.test.selectExpr("*", "explode(sequence(0, pmod(passenger_id, 40))) AS step")
@@ -20,3 +29,12 @@ def test_trials_are_scored_on_the_cells_of_the_holdout_with_the_auc_of_its_rows(
     winner, forest = search.best_model(search.tune_adaptively(split.train, holdout, [Setting(20, 5, 2)], 1))
     assert scored[0] <= 2 * split.test_rows < holdout.count() / 5
     assert winner.roc_auc == evaluate({0: forest}, holdout).first().roc_auc
+
+
+def test_halving_computes_its_training_rows_once_for_all_stages(spark, small_dir, monkeypatch):
+    monkeypatch.setattr(search, "SEARCH_SPACE", [Setting(2, 1, 2)])
+    monkeypatch.setattr(search, "HALVING_STAGES", [(1, Fraction(1, 3)), (1, Fraction(1))])
+    split = passenger_holdout(spark, small_dir)
+    train, meter = with_meter(split.train)
+    fit_rows, _ = search.tune_by_halving(train, split.test)[-1]
+    assert meter.value == fit_rows == split.train_rows
