@@ -58,11 +58,11 @@ def learning_curve(
 
 def eliminate_inputs(split: Split, step: int = INPUTS_DROPPED_PER_FIT, setting: Setting = DEFAULT_SETTING) -> DataFrame:
     """Fit, rank the inputs by impurity importance, drop the last `step`, and fit again until none is left."""
-    spark = split.rows.sparkSession
+    spark, train = split.rows.sparkSession, materialize(split.train.select("label", *INPUT_NAMES))
     inputs, rankings, forests = list(INPUT_NAMES), {}, {}
     while inputs and split.train_rows:
         fit_no = len(forests) + 1
-        forests[fit_no] = train_forest(split.train, setting, inputs)
+        forests[fit_no] = train_forest(train, setting, inputs)
         rankings[fit_no] = _ranked_inputs(spark, forests[fit_no])
         kept = {name for name, _ in rankings[fit_no][:-step]}
         inputs = [name for name in inputs if name in kept]

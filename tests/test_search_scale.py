@@ -1,11 +1,12 @@
 """What a search does per trial must not grow with the number of rows."""
 
+from dataclasses import replace
 from fractions import Fraction
 
 from pyspark.sql import functions as F
 
 from coppice.config import Setting
-from coppice.operators import search
+from coppice.operators import search, studies
 from coppice.plans.splits import passenger_holdout
 
 
@@ -38,3 +39,10 @@ def test_halving_computes_its_training_rows_once_for_all_stages(spark, small_dir
     train, meter = with_meter(split.train)
     fit_rows, _ = search.tune_by_halving(train, split.test)[-1]
     assert meter.value == fit_rows == split.train_rows
+
+
+def test_elimination_computes_each_side_once_for_all_fits(spark, small_dir):
+    split = passenger_holdout(spark, small_dir)
+    rows, meter = with_meter(split.rows)
+    assert studies.eliminate_inputs(replace(split, rows=rows), 10, Setting(2, 1, 2)).count() == 30
+    assert meter.value == 2 * (split.train_rows + split.test_rows)
