@@ -8,6 +8,7 @@ from coppice.config import SEARCH_SPACE, Setting, Trial
 from coppice.errors import NothingToTrainOn
 from coppice.operators import search
 from coppice.operators.features import INPUT_NAMES, assemble
+from coppice.operators.growing import in_blocks
 from coppice.operators.scoring import predict, predictions_table
 from coppice.operators.training import TrainingVectors, train_forest, training_vectors
 from coppice.plans import training
@@ -45,6 +46,19 @@ def fits(monkeypatch):
     return made
 
 
+@pytest.fixture
+def counted(monkeypatch):
+    """For every set of cells that the test fits on, the number of rows that were counted into it."""
+    sizes = []
+
+    def watched(cells):
+        sizes.append(cells.agg(F.sum("rows")).first()[0])
+        return in_blocks(cells)
+
+    monkeypatch.setattr("coppice.operators.training.in_blocks", watched)
+    return sizes
+
+
 def auc_of(rows):
     return pairwise_auc([row.label for row in rows], [row.probability for row in rows])
 
@@ -140,13 +154,14 @@ def test_proposals_follow_what_scored_well():
         assert proposed[0].max_depth == best_depth and set(proposed) == set(SEARCH_SPACE) - set(tried)
 
 
-def test_ten_different_settings_are_tried_and_the_best_is_marked(spark, medium_dir, medium_split, fits):
+def test_ten_different_settings_are_tried_and_the_best_is_marked(spark, medium_dir, medium_split, fits, counted):
     rows, split = training.forest_search(spark, medium_dir).collect(), medium_split
     assert sorted(setting for setting, _ in fits) == sorted(map(setting_of, rows))
     assert [(row.trial_no, setting_of(row)) for row in rows] == [*enumerate(search.draw_settings(SEARCH_SPACE, 10), 1)]
     assert {(row.train_rows, row.test_rows) for row in rows} == {(split.train_rows, split.test_rows)}
     assert [row for row in rows if row.is_best] == [max(rows, key=lambda row: row.roc_auc)]
     assert min(row.roc_auc for row in rows) >= 0.8 and max(row.roc_auc for row in rows) >= 0.85
+    assert counted == [split.train_rows]
 
 
 def test_a_nested_search_measures_only_its_winner_on_the_holdout(spark, medium_dir, medium_split):
