@@ -164,11 +164,12 @@ def test_ten_different_settings_are_tried_and_the_best_is_marked(spark, medium_d
     assert counted == [split.train_rows]
 
 
-def test_a_nested_search_measures_only_its_winner_on_the_holdout(spark, medium_dir, medium_split):
+def test_a_nested_search_measures_only_its_winner_on_the_holdout(spark, medium_dir, medium_split, counted):
     rows, split = training.nested_holdout_search(spark, medium_dir).collect(), medium_split
     [winner] = [row for row in rows if row.is_best or row.test_auc is not None]
     assert winner == max(rows, key=lambda row: row.selection_auc) and winner.test_auc >= 0.85
     assert winner.selection_rows == -(-split.train_rows // 5) == split.train_rows - winner.fit_rows
+    assert counted == [winner.fit_rows]
 
 
 def test_an_adaptive_search_spends_the_production_budget(spark, medium_dir, fits):
