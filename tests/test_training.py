@@ -207,11 +207,12 @@ def test_the_training_job_scores_everyone_with_what_it_registered(
     assert auc_of([row for row in predictions.collect() if row.passenger_id in held_out]) >= 0.85
 
 
-def test_the_daily_retraining_promotes_a_first_version(spark, medium_dir, fits):
+def test_the_daily_retraining_promotes_a_first_version(spark, medium_dir, fits, counted):
     lines = {line.metric: line for line in training.daily_retrain_job(spark, medium_dir).collect()}
     records = run_sql(f"WITH {RECORD_VIEWS} FROM records", medium_dir).num_rows
     assert {(line.model_version, line.promoted, line.feature_rows) for line in lines.values()} == {("1", True, records)}
     assert len(lines) == 5 and len(fits) == 10 and lines["roc_auc"].metric_value >= 0.85
+    assert counted == [lines["roc_auc"].train_rows]
 
 
 def test_learning_from_outcomes_holds_out_a_fifth_of_the_labelled_requests(spark, medium_dir, medium_split):
