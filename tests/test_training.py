@@ -232,10 +232,11 @@ def test_a_packaged_model_scores_every_delivered_record(spark, medium_dir):
     assert auc_of([row for row in rows if row.is_complete]) >= 0.85
 
 
-def test_cross_validation_scores_everyone_once(spark, medium_dir, medium_split):
+def test_cross_validation_scores_everyone_once(spark, medium_dir, medium_split, counted):
     rows, split = training.cross_validated_forest(spark, medium_dir).collect(), medium_split
     assert sorted(row.passenger_id for row in rows) == sorted(column(split.rows, "passenger_id"))
     assert all(auc_of([row for row in rows if row.fold_no == fold_no]) >= 0.85 for fold_no in range(1, 6))
+    assert sorted(counted) == sorted(sum(row.fold_no != fold_no for row in rows) for fold_no in range(1, 6))
 
 
 def test_cross_validation_cannot_learn_random_labels(spark, awkward_dir):
