@@ -215,13 +215,14 @@ def test_the_daily_retraining_promotes_a_first_version(spark, medium_dir, fits,
     assert counted == [lines["roc_auc"].train_rows]
 
 
-def test_learning_from_outcomes_holds_out_a_fifth_of_the_labelled_requests(spark, medium_dir, medium_split):
+def test_learning_from_outcomes_holds_out_a_fifth_of_the_labelled_requests(spark, medium_dir, medium_split, counted):
     lines = {line.metric: line for line in training.outcome_retrain_job(spark, medium_dir).collect()}
     labelled = "request_id IN (SELECT request_id FROM request_outcomes WHERE survived IN (0, 1))"
     examples = run_sql(f"WITH {REQUEST_VIEWS} FROM requests WHERE is_valid AND {labelled}", medium_dir).num_rows
     held_out = -(-examples // 5)
     assert {line[-2:] for line in lines.values()} == {(medium_split.train_rows + examples - held_out, held_out)}
     assert lines["roc_auc"].metric_value >= 0.84 and lines["accuracy"].metric_value >= 0.75
+    assert counted == [lines["roc_auc"].train_rows]
 
 
 def test_a_packaged_model_scores_every_delivered_record(spark, medium_dir):
