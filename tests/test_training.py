@@ -244,13 +244,14 @@ def test_cross_validation_cannot_learn_random_labels(spark, awkward_dir):
     assert auc_of(training.cross_validated_forest(spark, awkward_dir).collect()) < 0.6
 
 
-def test_the_learning_curve_grows_to_the_whole_training_side(spark, medium_dir, medium_split):
+def test_the_learning_curve_grows_to_the_whole_training_side(spark, medium_dir, medium_split, counted):
     rows, split = training.learning_curve(spark, medium_dir).collect(), medium_split
     class_sizes = column(split.train.groupBy("label").count(), "count")
     sizes = [(percent, sum(-(-size * percent // 100) for size in class_sizes)) for percent in (5, 10, 25, 50, 100)]
     assert [row[:2] for row in rows] == sizes
     assert all(row.test_rows == split.test_rows and row.fit_auc > row.test_auc >= 0.8 for row in rows)
     assert rows[-1].test_auc >= 0.85
+    assert sorted(counted) == [row.fit_rows for row in rows]
 
 
 def test_elimination_drops_the_four_weakest_inputs_each_time(spark, medium_dir):
