@@ -67,13 +67,14 @@ def setting_of(row):
     return Setting(row.n_estimators, row.max_depth, row.min_samples_split)
 
 
-def test_a_saved_forest_is_good_on_rows_it_never_saw(spark, medium_dir):
+def test_a_saved_forest_is_good_on_rows_it_never_saw(spark, medium_dir, medium_split, counted):
     rows = training.train_forest(spark, medium_dir).collect()
     test = passenger_holdout(spark, medium_dir).test
     assert sorted(row[:2] for row in rows) == sorted(test.select("passenger_id", "label").collect())
     assert all(0 <= row.probability <= 1 and row.prediction == (row.probability > 0.5) for row in rows)
     assert auc_of(rows) >= 0.85
     assert np.mean([row.prediction == row.label for row in rows]) >= 0.75
+    assert counted == [medium_split.train_rows]
 
 
 def test_a_forest_keeps_its_setting_and_ignores_the_layout(split):
