@@ -91,15 +91,15 @@ class Forest(NamedTuple):
         for root, levels in zip(self.starts, np.maximum.reduceat(self.depth, self.starts[:-1])):
             node = np.full(len(inputs), root)
             for _ in range(levels):
-                goes_right = _take(values, _take(column_starts, node) + rows) > _take(self.threshold, node)
-                node = _take(children, node + node + goes_right)
-            yield _take(self.share, node)
+                goes_right = take(values, take(column_starts, node) + rows) > take(self.threshold, node)
+                node = take(children, node + node + goes_right)
+            yield take(self.share, node)
 
     def probability(self, inputs: np.ndarray) -> np.ndarray:
         """The probability of class 1 for each row: the plain mean of the trees' votes."""
         return sum(self.votes(inputs)) / self.tree_count
 
 
-def _take(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
+def take(table: np.ndarray, positions: np.ndarray) -> np.ndarray:
     """Positions are always in range, and clipping is the cheapest way NumPy has of making sure."""
     return table.take(positions, mode="clip")

@@ -4,7 +4,7 @@ Tasks count the classes of their block of cells by tree, node, input and bin. A
 picks each node's split, and only the splits are fetched.
 
 The bootstrap takes every row a Poisson(1) number of times per tree. The sum of n such draws is Poisson(n), so one draw
-per cell is that very bootstrap of single rows.
+per cell is that very bootstrap of single rows. Drawing costs more than counting, so it is done once for all levels.
 """
 
 from __future__ import annotations
@@ -19,13 +19,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from coppice.config import Setting
-from coppice.forest import MAX_NODES, Forest
+from coppice.forest import MAX_NODES, Forest, take
 from coppice.functions.sql_text import named
 from coppice.operators.binning import MAX_BINS, Bins, bin_numbers
 from coppice.runtime import checkpointed
 
 # A counting task holds one block of about so many cells, and a choosing task adds up so many counts of a node.
 _BLOCK_CELLS, _NODES_PER_TASK = 32_768, 40_000
+# The samples of so many trees share one row, and one copy of their block's cells.
+_TREES_PER_ROW = 50
+_FULL_BYTE = 255
 # The two uses of a seed.
 _BOOTSTRAP, _CANDIDATES = 1, 2
 
@@ -58,14 +61,30 @@ def in_blocks(cells: DataFrame) -> DataFrame:
     return checkpointed(gathered.selectExpr("block", "cells.bins", "cells.label", "cells.rows"))
 
 
-def grow_forest(blocks: DataFrame, bins: Bins, setting: Setting, seed: int) -> Forest:
-    """Split by Gini impurity down to `max_depth`, then merge sibling leaves that predict the same class."""
+def bootstrap(blocks: DataFrame, input_count: int, tree_count: int, seed: int) -> DataFrame:
+    """Each block's `bins` and `labels`, and the rows `drawn` from each cell for the trees from `first_tree` on."""
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in (block for batch in batches for block in batch.to_struct_array()):
+            bins = bin_numbers(block["bins"].values, input_count).tobytes()
+            labels = block["label"].values.to_numpy().astype(np.uint8).tobytes()
+            block_no, rows = block["block"].as_py(), block["rows"].values.to_numpy()
+            for first in range(0, tree_count, _TREES_PER_ROW):
+                numbers = range(first, min(first + _TREES_PER_ROW, tree_count))
+                drawn = [_packed(_draw_rows(_generator(seed, _BOOTSTRAP, tree, block_no), rows)) for tree in numbers]
+                yield pa.record_batch({"bins": [bins], "labels": [labels], "first_tree": [first], "drawn": [drawn]})
+
+    return blocks.mapInArrow(draw, "bins binary, labels binary, first_tree bigint, drawn array<binary>")
+
+
+def grow_forest(samples: DataFrame, bins: Bins, setting: Setting, seed: int) -> Forest:
+    """Split the `bootstrap` samples by Gini impurity down to `max_depth`, then merge sibling leaves of one class."""
     if setting.n_estimators < 1 or setting.max_depth < 0 or setting.min_samples_split < 1:
         raise ValueError(f"No forest has {setting}.")
     trees = dict.fromkeys(range(setting.n_estimators), _leaves(0, 0, np.zeros((1, 2), np.int64)))
     for depth in range(max(setting.max_depth, 1)):
         if growing := {number: tree for number, tree in trees.items() if tree.depth[-1] == depth}:
-            for found in _next_level(blocks, growing, len(bins.input_names), setting, seed).to_struct_array():
+            for found in _next_level(samples, growing, len(bins.input_names), setting, seed).to_struct_array():
                 number = found["tree"].as_py()
                 splits = (found[name].values.to_numpy() for name in ("feature", "cut", "sides"))
                 trees[number] = _branched(trees[number], *splits)
@@ -75,26 +94,30 @@ def grow_forest(blocks: DataFrame, bins: Bins, setting: Setting, seed: int) -> F
 
 
 def _next_level(
-    blocks: DataFrame, trees: Mapping[int, _Tree], input_count: int, setting: Setting, seed: int
+    samples: DataFrame, trees: Mapping[int, _Tree], input_count: int, setting: Setting, seed: int
 ) -> pa.Table:
     """One row per tree, with the best split of each of its tips."""
     fewest_rows = math.ceil(setting.min_samples_split / 2) if setting.max_depth else math.inf
-    tasks = math.ceil(sum(len(tree.tips) for tree in trees.values()) * blocks.rdd.getNumPartitions() / _NODES_PER_TASK)
-    shared = blocks.sparkSession.sparkContext.broadcast({number: tuple(tree) for number, tree in trees.items()})
+    tips = sum(len(tree.tips) for tree in trees.values())
+    tasks = math.ceil(tips * samples.rdd.getNumPartitions() / _NODES_PER_TASK)
+    shared = samples.sparkSession.sparkContext.broadcast({number: tuple(tree) for number, tree in trees.items()})
 
     def tree_and_candidates(number: int) -> tuple[_Tree, np.ndarray]:
         tree = _Tree(*shared.value[number])
         return tree, _draw_inputs(_generator(seed, _CANDIDATES, number, tree.depth[-1]), len(tree.tips), input_count)
 
     def count_classes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in (block for batch in batches for block in batch.to_struct_array()):
-            columns = bin_numbers(block["bins"].values, input_count).T.ravel()
-            labels, rows = block["label"].values.to_numpy(), block["rows"].values.to_numpy()
-            for number in shared.value:
-                weights = _draw_rows(_generator(seed, _BOOTSTRAP, number, block["block"].as_py()), rows)
-                counts = _histogram(*tree_and_candidates(number), columns, labels, weights)
-                slots = np.flatnonzero(counts)
-                yield _tree_row(number, slots=slots, counts=counts[slots])
+        for sample in (sample for batch in batches for sample in batch.to_struct_array()):
+            cell_bins, labels = (np.frombuffer(sample[name].as_buffer(), np.uint8) for name in ("bins", "labels"))
+            parts = []
+            for number, drawn in enumerate(sample["drawn"], start=sample["first_tree"].as_py()):
+                if number in shared.value:
+                    weights = _unpacked(drawn.as_buffer(), len(labels))
+                    counts = _histogram(*tree_and_candidates(number), cell_bins, labels, weights)
+                    slots = np.flatnonzero(counts > 0)
+                    parts.append(_tree_row(number, slots=slots, counts=counts[slots]))
+            if parts:
+                yield pa.concat_batches(parts)
 
     def choose_splits(parts: pa.Table) -> pa.Table:
         number = parts["tree"][0].as_py()
@@ -104,7 +127,7 @@ def _next_level(
         return pa.table(_tree_row(number, **_best_splits(histogram, candidates, fewest_rows)))
 
     try:
-        counted = blocks.mapInArrow(count_classes, "tree bigint, slots array<bigint>, counts array<bigint>")
+        counted = samples.mapInArrow(count_classes, "tree bigint, slots array<bigint>, counts array<bigint>")
         by_tree = counted.repartition(min(tasks, len(trees)), "tree").groupBy("tree")
         schema = "tree bigint, feature array<bigint>, cut array<bigint>, sides array<bigint>"
         return by_tree.applyInArrow(choose_splits, schema).toArrow()
@@ -113,7 +136,7 @@ def _next_level(
 
 
 def _generator(seed: int, use: int, tree_no: int, part: int) -> np.random.Generator:
-    """Random numbers that are the same in every task and attempt, so that no draw has to be stored."""
+    """Random numbers that are the same in every task and attempt, so that lost draws can be made again."""
     return np.random.default_rng([use, tree_no, part, seed % 2**64])
 
 
@@ -122,26 +145,37 @@ def _draw_rows(generator: np.random.Generator, rows: np.ndarray) -> np.ndarray:
     return generator.poisson(rows).astype(float)
 
 
+def _packed(weights: np.ndarray) -> bytes:
+    """A byte per cell, followed by the weights that fill their byte."""
+    return weights.clip(max=_FULL_BYTE).astype(np.uint8).tobytes() + weights[weights >= _FULL_BYTE].tobytes()
+
+
+def _unpacked(packed: pa.Buffer, size: int) -> np.ndarray:
+    small = np.frombuffer(packed, np.uint8, size)
+    weights = small.astype(float)
+    weights[small == _FULL_BYTE] = np.frombuffer(packed, float, offset=size)
+    return weights
+
+
 def _draw_inputs(generator: np.random.Generator, nodes: int, input_count: int) -> np.ndarray:
     """For each node, the inputs that it may split on: the square root of their number, rounded up."""
     return generator.random((nodes, input_count)).argsort(axis=1)[:, : math.ceil(math.sqrt(input_count))]
 
 
 def _histogram(
-    tree: _Tree, candidates: np.ndarray, columns: np.ndarray, labels: np.ndarray, weights: np.ndarray
+    tree: _Tree, candidates: np.ndarray, cell_bins: np.ndarray, labels: np.ndarray, weights: np.ndarray
 ) -> np.ndarray:
-    """The weight by tip, candidate input, class and bin. `columns` holds the cells' bins, one input after another."""
-    size = len(labels)
-    cells, node, starts = np.arange(size), np.zeros(size, np.intp), tree.feature * size
+    """The weight by tip, candidate input, class and bin. `cell_bins` holds the inputs' bins, one cell after another."""
+    cells, first_tip = np.flatnonzero(weights > 0), tree.tips[0]
+    node, starts = np.zeros(len(cells), np.intp), cells * (len(cell_bins) // len(labels))
     for _ in range(tree.depth[-1]):
-        node = tree.left.take(node) + (columns.take(starts.take(node) + cells) > tree.cut.take(node))
-    tip = node - tree.tips[0]
-    cells = np.flatnonzero((tip >= 0) & (weights > 0))
-    tip, weights = tip.take(cells), weights.take(cells)
-    first_slot, slots = (2 * tip + labels.take(cells)) * MAX_BINS, len(candidates) * 2 * MAX_BINS
+        node = take(tree.left, node) + (take(cell_bins, starts + take(tree.feature, node)) > take(tree.cut, node))
+    # Cells that ended in an earlier leaf are counted in a spare tip before the first.
+    tip, weights, tips = (node - (first_tip - 1)).clip(0), take(weights, cells), len(candidates) + 1
+    first_slot, slots = (2 * tip + take(labels, cells)) * MAX_BINS, tips * 2 * MAX_BINS
     counts = [
-        np.bincount(first_slot + columns.take(starts.take(tip) + cells), weights, slots).reshape(len(candidates), -1)
-        for starts in candidates.T * size
+        np.bincount(first_slot + take(cell_bins, starts + take(inputs, tip)), weights, slots).reshape(tips, -1)[1:]
+        for inputs in np.vstack([candidates[:1], candidates]).T
     ]
     return np.hstack(counts).ravel()
 

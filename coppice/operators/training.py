@@ -2,9 +2,9 @@
 
 from __future__ import annotations
 
+import threading
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
-from dataclasses import dataclass
+from contextlib import ExitStack, contextmanager
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector, vector_to_array
@@ -16,7 +16,7 @@ from coppice.errors import NothingToTrainOn
 from coppice.forest import Forest
 from coppice.operators.binning import Bins, count_cells, find_bins
 from coppice.operators.features import INPUT_NAMES, input_array, is_complete
-from coppice.operators.growing import grow_forest, in_blocks
+from coppice.operators.growing import bootstrap, grow_forest, in_blocks
 from coppice.operators.scoring import with_prediction
 from coppice.runtime import cached, materialize, spread
 
@@ -24,25 +24,33 @@ from coppice.runtime import cached, materialize, spread
 CONCURRENT_FITS = 4
 
 
-@dataclass(frozen=True)
 class TrainingVectors:
     """The training rows, their bins and their counted cells, on which any number of forests can be fitted."""
 
-    rows: DataFrame
-    bins: Bins
-    blocks: DataFrame
+    def __init__(self, rows: DataFrame, bins: Bins, blocks: DataFrame, caches: ExitStack):
+        self.rows, self.bins, self.blocks = rows, bins, blocks
+        self._caches, self._drawing = caches, threading.Lock()
+        self._drawn: dict[tuple[int, int], DataFrame] = {}
 
     def fit(self, setting: Setting, seed: int = SEED) -> Forest:
         """A random forest: a bootstrap of the rows per tree, Gini impurity, the square root of the inputs per split.
 
         A node splits only if each child gets half of `min_samples_split` rows, rounded up.
         """
-        return grow_forest(self.blocks, self.bins, setting, seed)
+        return grow_forest(self._samples(setting.n_estimators, seed), self.bins, setting, seed)
+
+    def _samples(self, tree_count: int, seed: int) -> DataFrame:
+        """Fits of one size and seed draw the same bootstrap samples, so they share them."""
+        with self._drawing:
+            if (tree_count, seed) not in self._drawn:
+                samples = bootstrap(self.blocks, len(self.bins.input_names), tree_count, seed)
+                self._drawn[tree_count, seed] = self._caches.enter_context(cached(samples))
+            return self._drawn[tree_count, seed]
 
 
 @contextmanager
 def training_vectors(train: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> Iterator[TrainingVectors]:
-    """Count every training row into its cell once, and keep the cells in memory for the length of a `with` block."""
+    """Count every training row into its cell once, and keep their samples in memory for the length of a `with` block."""
     rows = materialize(spread(train.select("label", *input_names)))
     sound = is_complete(rows, input_names) & F.col("label").isin(0, 1)
     row_count, sound_rows = rows.agg(F.count("*"), F.count_if(sound)).first()
@@ -51,8 +59,8 @@ def training_vectors(train: DataFrame, input_names: Sequence[str] = INPUT_NAMES)
     if sound_rows < row_count:
         raise ValueError("Every training row needs finite inputs and a label of 0 or 1.")
     bins = find_bins(rows, row_count, input_names)
-    with cached(in_blocks(materialize(count_cells(rows, bins)))) as blocks:
-        yield TrainingVectors(rows, bins, blocks)
+    with ExitStack() as caches:
+        yield TrainingVectors(rows, bins, in_blocks(materialize(count_cells(rows, bins))), caches)
 
 
 def train_forest(

@@ -62,3 +62,12 @@ def test_unusable_rows_are_refused(rows, name, value):
     spoilt = rows.withColumn(name, F.when(F.col("id") == 0, value).otherwise(F.col(name)))
     with pytest.raises(ValueError, match="finite inputs and a label"):
         train_forest(spoilt, Setting(1, 1, 2), INPUTS)
+
+
+def test_a_sample_is_drawn_once_for_all_levels_and_fits(spark, rows, monkeypatch):
+    draws = spark.sparkContext.accumulator(0)
+    monkeypatch.setattr(growing, "_draw_rows", lambda _, counts: draws.add(1) or counts * 17.0)
+    with training_vectors(rows, INPUTS) as vectors:
+        forests = [vectors.fit(Setting(60, depth, 2)) for depth in (2, 3)]
+    assert draws.value == 60
+    assert all(list(forest.weight[forest.starts[:-1]]) == [6000 * 17] * 60 for forest in forests)
