@@ -14,11 +14,12 @@ from fractions import Fraction
 from functools import partial
 from typing import NamedTuple
 
+import numpy as np
 from pyspark.sql import DataFrame
 
 from coppice.config import SEARCH_SPACE, SEED, Setting, Trial
 from coppice.forest import Forest
-from coppice.operators.binning import condensed
+from coppice.operators.binning import Bins, condensed
 from coppice.operators.scoring import evaluate
 from coppice.operators.split import SplitOrder
 from coppice.operators.training import CONCURRENT_FITS, TrainingVectors, training_vectors
@@ -127,6 +128,16 @@ def holdout_auc(
     return dict.fromkeys(forests) | dict(collect_small(measured))
 
 
+def condensed_auc(forests: Mapping[int, Forest], rows: DataFrame) -> dict[int, float | None]:
+    """`holdout_auc` for forests that were fitted on bins. Each scores only once the rows that it cannot tell apart."""
+    found = {}
+    for key, forest in forests.items():
+        on_input = (forest.splits & (forest.feature == number) for number in range(len(forest.input_names)))
+        bins = Bins(forest.input_names, [np.unique(forest.threshold[nodes]) for nodes in on_input])
+        found |= holdout_auc({key: forest}, materialize(condensed(rows, bins)), "rows")
+    return found
+
+
 class _Trials:
     """The trials of one search so far. Of their forests only the leader's is kept."""
 

@@ -25,7 +25,7 @@ from coppice.operators.split import stratified_split
 from coppice.plans.features import passenger_features
 from coppice.plans.manifests import delivered_lines
 from coppice.plans.splits import passenger_holdout
-from coppice.runtime import collect_small, local_frame, spread
+from coppice.runtime import collect_small, local_frame, materialize, spread
 from coppice.sources.experiments import TrialLog
 from coppice.sources.manifests import good_records, parse_lines
 from coppice.sources.registry import VERSIONS, ModelStore
@@ -131,12 +131,12 @@ def nested_holdout_search(spark: SparkSession, data_dir: str) -> DataFrame:
         "selection_auc double, is_best boolean, test_auc double"
     )
     outer = passenger_holdout(spark, data_dir)
-    inner = stratified_split(outer.train, seed=SEED + 1)
+    inner = stratified_split(materialize(outer.train), seed=SEED + 1)
     if not inner.train_rows:
         return local_frame(spark, [], schema)
     result = search.tune(inner.train, inner.test)
     winner, forest = search.best_model(result)
-    test_auc = search.holdout_auc({winner.trial_no: forest}, spread(outer.test))
+    test_auc = search.condensed_auc({winner.trial_no: forest}, spread(outer.test))
     sizes = (inner.train_rows, inner.test_rows, outer.test_rows)
     rows = [
         (trial.trial_no, *trial.setting, *sizes, trial.roc_auc, trial == winner, test_auc.get(trial.trial_no))

@@ -7,7 +7,11 @@ from pyspark.sql import functions as F
 
 from coppice.config import Setting
 from coppice.operators import search, studies
+from coppice.operators.scoring import predict
+from coppice.operators.split import stratified_split
+from coppice.plans import training
 from coppice.plans.splits import passenger_holdout
+from tests.helpers import pairwise_auc
 
 
 def with_meter(rows):
@@ -46,3 +50,19 @@ def test_elimination_computes_each_side_once_for_all_fits(spark, small_dir):
     rows, meter = with_meter(split.rows)
     assert studies.eliminate_inputs(replace(split, rows=rows), 10, Setting(2, 1, 2)).count() == 30
     assert meter.value == 2 * (split.train_rows + split.test_rows)
+
+
+def test_a_nested_search_computes_each_side_once_and_scores_its_winner_on_cells(spark, small_dir, monkeypatch):
+    many = passenger_holdout(spark, small_dir).test.selectExpr("*", "explode(sequence(0, 29)) AS step")
+    split = stratified_split(many.withColumn("passenger_id", F.expr("passenger_id * 30 + step")))
+    (rows, meter), scored, evaluate = with_meter(split.rows.repartition(8).localCheckpoint()), [], search.evaluate
+    monkeypatch.setattr(training, "passenger_holdout", lambda *_: replace(split, rows=rows))
+    monkeypatch.setattr(training, "spread", lambda scan: scan)
+    monkeypatch.setattr(search, "draw_settings", lambda *_: [Setting(5, 3, 2)])
+    monkeypatch.setattr(search, "evaluate", lambda *given: scored.append(given) or evaluate(*given))
+    [winner] = training.nested_holdout_search(spark, small_dir).collect()
+    assert meter.value == 2 * (split.train_rows + split.test_rows)
+    forests, cells, *_ = scored[-1]
+    assert cells.count() < split.test_rows / 5
+    labels, scores = zip(*predict(forests[1], split.test).select("label", "probability").collect())
+    assert winner.test_auc == pairwise_auc(labels, scores)
