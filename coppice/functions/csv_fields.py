@@ -25,8 +25,9 @@ def split_fields(line: Column) -> Column:
 
     Only a quote that starts a field is special: up to its closing quote, commas are text and a doubled quote means one.
     """
-    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    return F.when(line.rlike(rf"\A(?:{_FIELD},)*+{_FIELD}\z"), fields)
+    # An open quote takes the rest of the line with the added comma, and no whole field ends in a comma.
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(rf"\G({_FIELD}(?=,)|(?s:.++)),?"), 1)
+    return F.get(F.filter(F.array(fields), lambda found: ~F.element_at(found, -1).endswith(",")), 0)
 
 
 def read_fields(line: Column) -> Column:
@@ -51,7 +52,10 @@ def as_number(column: str, kind: str) -> Column:
 def _unquoted(field: Column) -> Column:
     inside = F.replace(F.regexp_extract(field, rf'\A"({_QUOTED_TEXT})"', 1), F.lit('""'), F.lit('"'))
     after = F.regexp_replace(field, rf'\A"{_QUOTED_TEXT}"', "")
-    return F.when(field.startswith('"'), F.concat(inside, after)).otherwise(field)
+    rest = F.substr(field, F.lit(2))
+    plain = F.substring_index(rest, '"', 1)
+    only_enclosed = rest == F.concat(plain, F.lit('"'))
+    return F.when(~field.startswith('"'), field).when(only_enclosed, plain).otherwise(F.concat(inside, after))
 
 
 def _unless_missing(text: Column) -> Column:

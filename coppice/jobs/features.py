@@ -50,13 +50,9 @@ def ingest(warehouse: Warehouse, lines: DataFrame, keep: Sequence[str] = ()) ->
     Bad lines are set aside in `rejected_lines`, and files without a usable header are listed in `refused_files`.
     """
     with cached(parse_lines(lines)) as parsed:
-        concurrently(
-            warehouse.spark,
-            [
-                lambda: warehouse.save_table(RAW, good_records(parsed, keep)),
-                lambda: warehouse.save_table(REJECTS, rejected_lines(parsed)),
-            ],
-        )
+        # One after the other: side by side, each would parse or wait for the lines that are not cached yet.
+        warehouse.save_table(RAW, good_records(parsed, keep))
+        warehouse.save_table(REJECTS, rejected_lines(parsed))
     raw = warehouse.load_table(RAW)
     refused = warehouse.save_table(REFUSED_FILES, refused_files(warehouse.load_table(REJECTS))).count()
     level = logging.WARNING if refused else logging.INFO

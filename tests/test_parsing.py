@@ -151,3 +151,13 @@ def test_files_can_be_read_by_another_schema(spark, tmp_path):
     (tmp_path / "ports.csv").write_text('Code,Fee\nC,1.5\n"Q, north",NA\nS,free\n,2\n')
     rows = ingest_csv(spark, str(tmp_path), {"code": "string", "harbour fee": "double"}, ["Code", "Fee"]).collect()
     assert sorted(rows) == [("C", 1.5), ("Q, north", None)]
+
+
+def test_one_pattern_both_splits_a_line_and_finds_an_open_quote(spark, capsys):
+    ends = ['"', '""', '"""', '""""', '"S,', '"S,"', '"S"",', '"S"x', '"S"x"', 'S"', '"S\nQ', '"NA"', '"\U0001f6a2"']
+    parsed = parse_lines(lines_of(spark, [f"1,0,3,name,male,1,0,0,t,1,,{end}" for end in ends]).localCheckpoint())
+    parsed.explain()
+    assert capsys.readouterr().out.count("[^,]") == 1
+    for row in parsed.collect():
+        values = None if row.reason else [row[name] for name in PASSENGER_TYPES]
+        assert (row.reason, values) == read_line(row.line_text), row.line_text
