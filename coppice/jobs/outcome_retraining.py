@@ -67,5 +67,7 @@ def _joint_split(environment: Environment, features: DataFrame, requests: DataFr
     examples = materialize(labelled_requests(requests, reports))
     live = stratified_split(examples, key="request_id", test_size=environment.test_size, seed=environment.seed)
     columns = ["split_side", "label", *INPUT_NAMES]
-    rows = live.rows.select(columns).union(passengers.rows.where("split_side = 'train'").select(columns))
+    # With a constant side, queries on the test side leave the passengers unread.
+    known = passengers.train.withColumn("split_side", F.lit("train"))
+    rows = live.rows.select(columns).union(known.select(columns))
     return Split(rows, live.train_classes + passengers.train_classes, live.test_classes)
