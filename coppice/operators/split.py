@@ -21,8 +21,7 @@ from pyspark.sql import functions as F
 from coppice.config import SEED, TEST_SIZE
 from coppice.functions.sql_text import listed, literal, quoted
 from coppice.operators.features import usable_rows
-from coppice.operators.ordered import running_totals
-from coppice.runtime import cached, collect_small, materialize
+from coppice.runtime import broadcast_if_small, cached, collect_small, materialize
 
 _DIGITS_PER_PASS = 3
 _DIGEST_DIGITS = 32
@@ -89,10 +88,14 @@ def deal_folds(
     """Add `fold_no` by dealing each class's rows, in split order, to folds 1, 2 and so on in turn.
 
     `key` is meant to be unique. Rows of a class that do share one stay together, so that none trains on its twin.
+    Digests are spread evenly, so rows are ranked among those of one prefix, and counts by prefix give the rest.
     """
-    keyed = df.withColumns({"order": _key_order(key, seed), "rows": F.lit(1)})
-    ranked = running_totals(keyed, [label], "order", ["rows"])
-    return ranked.selectExpr(*map(quoted, df.columns), f"int((rows_through - 1) % {folds}) + 1 AS fold_no")
+    keyed = df.withColumn("digest", _digest(key, seed)).withColumn("prefix", F.substring("digest", 1, _DIGITS_PER_PASS))
+    before = F.sum("count").over(Window.partitionBy(label).orderBy("prefix")) - F.col("count")
+    offsets = keyed.groupBy("prefix", label).count().select("prefix", label, before.alias("rows_before"))
+    within = F.count("*").over(Window.partitionBy("prefix", label).orderBy("digest", key))
+    ranked = keyed.withColumn("rows_within", within).join(broadcast_if_small(offsets), ["prefix", label])
+    return ranked.selectExpr(*map(quoted, df.columns), f"int((rows_before + rows_within - 1) % {folds}) + 1 AS fold_no")
 
 
 class _Cut(NamedTuple):

@@ -30,7 +30,7 @@ def out_of_fold_scores(labelled: DataFrame, folds: int = 5, setting: Setting = D
     dealt = sorted(row.fold_no for row in collect_small(rows.select("fold_no").distinct()))
     if len(dealt) < 2:
         return rows.limit(0).withColumn("probability", F.lit(None).cast("double")).transform(with_prediction)
-    fits = [partial(train_forest, rows.where(F.col("fold_no") != fold_no), setting) for fold_no in dealt]
+    fits = [partial(train_forest, rows.where(F.col("fold_no") != fold_no), setting, saved=True) for fold_no in dealt]
     forests = dict(zip(dealt, concurrently(rows.sparkSession, fits, CONCURRENT_FITS)))
     return with_prediction(spread(rows).withColumn("probability", routed_probability(forests, rows, F.col("fold_no"))))
 

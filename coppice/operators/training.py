@@ -49,9 +49,15 @@ class TrainingVectors:
 
 
 @contextmanager
-def training_vectors(train: DataFrame, input_names: Sequence[str] = INPUT_NAMES) -> Iterator[TrainingVectors]:
-    """Count every training row into its cell once, and keep their samples in memory for the length of a `with` block."""
-    rows = materialize(spread(train.select("label", *input_names)))
+def training_vectors(
+    train: DataFrame, input_names: Sequence[str] = INPUT_NAMES, saved: bool = False
+) -> Iterator[TrainingVectors]:
+    """Count every training row into its cell once, and keep their samples in memory for the length of a `with` block.
+
+    The rows are read several times, and so are copied to storage first, unless they are a scan of `saved` rows already.
+    """
+    rows = spread(train.select("label", *input_names))
+    rows = rows if saved else materialize(rows)
     sound = is_complete(rows, input_names) & F.col("label").isin(0, 1)
     row_count, sound_rows = rows.agg(F.count("*"), F.count_if(sound)).first()
     if not row_count:
@@ -64,10 +70,14 @@ def training_vectors(train: DataFrame, input_names: Sequence[str] = INPUT_NAMES)
 
 
 def train_forest(
-    train: DataFrame, setting: Setting = DEFAULT_SETTING, input_names: Sequence[str] = INPUT_NAMES, seed: int = SEED
+    train: DataFrame,
+    setting: Setting = DEFAULT_SETTING,
+    input_names: Sequence[str] = INPUT_NAMES,
+    seed: int = SEED,
+    saved: bool = False,
 ) -> Forest:
     """Fit one forest. The same rows and seed give the same forest, however the rows are laid out."""
-    with training_vectors(train, input_names) as vectors:
+    with training_vectors(train, input_names, saved) as vectors:
         return vectors.fit(setting, seed)
 
 
