@@ -9,7 +9,8 @@ from __future__ import annotations
 
 import math
 from collections import Counter
-from collections.abc import Mapping
+from collections.abc import Iterable, Mapping
+from copy import copy
 from dataclasses import dataclass
 from fractions import Fraction
 from os.path import commonprefix
@@ -98,6 +99,17 @@ def deal_folds(
     return ranked.selectExpr(*map(quoted, df.columns), f"int((rows_before + rows_within - 1) % {folds}) + 1 AS fold_no")
 
 
+def nested_shares(df: DataFrame, shares: Iterable[Fraction]) -> dict[Fraction, tuple[DataFrame, int]]:
+    """`SplitOrder.first_share` for each share, saved. Only the largest reads `df`; each other reads the next larger."""
+    rows = materialize(df)
+    order, found = SplitOrder(rows), {}
+    for share in sorted(set(shares), reverse=True):
+        part, size = order.among(rows).first_share(share)
+        rows = rows if share == 1 else materialize(part)
+        found[share] = rows, size
+    return found
+
+
 class _Cut(NamedTuple):
     """What is known about the last row taken: it is number `rank` of the `rows` whose order starts with `prefix`."""
 
@@ -123,6 +135,12 @@ class SplitOrder:
         self._ranges = materialize(counted.withColumn("last", F.col("first")))
         self.class_sizes = dict(collect_small(self._ranges.groupBy("label").agg(F.sum("rows"))))
 
+    def among(self, first_rows: DataFrame) -> SplitOrder:
+        """The same order, for selections that lie within `first_rows`, an earlier selection. Only those are read."""
+        narrowed = copy(self)
+        narrowed._df = first_rows
+        return narrowed
+
     def first_share(self, share: Fraction) -> tuple[DataFrame, int]:
         """The first `share` of every class, rounded up per class, and how many rows that makes."""
         quotas = {label: math.ceil(size * share) for label, size in self.class_sizes.items()}

@@ -14,8 +14,8 @@ from coppice.forest import Forest
 from coppice.operators.features import INPUT_NAMES
 from coppice.operators.importance import impurity_importances
 from coppice.operators.scoring import routed_probability, with_prediction
-from coppice.operators.search import holdout_auc
-from coppice.operators.split import Split, SplitOrder, deal_folds
+from coppice.operators.search import condensed_auc, holdout_auc
+from coppice.operators.split import Split, deal_folds, nested_shares
 from coppice.operators.training import CONCURRENT_FITS, train_forest
 from coppice.runtime import collect_small, concurrently, local_frame, materialize, spread
 from coppice.sources.registry import tree_rows
@@ -39,19 +39,19 @@ def learning_curve(
     split: Split, percents: Sequence[int] = TRAIN_PERCENTS, setting: Setting = DEFAULT_SETTING
 ) -> DataFrame:
     """ROC AUC on the fitted rows and on the hold-out, for growing, nested shares of each class's training rows."""
-    spark, order = split.rows.sparkSession, SplitOrder(split.train)
+    spark, test = split.rows.sparkSession, materialize(split.test)
+    shares = nested_shares(split.train, [Fraction(percent, 100) for percent in percents if split.train_rows])
 
-    def fit(percent: int) -> tuple[Forest, int, float | None]:
-        rows, fit_rows = order.first_share(Fraction(percent, 100))
-        forest = train_forest(rows, setting)
-        return forest, fit_rows, holdout_auc({percent: forest}, spread(rows))[percent]
+    def fit(percent: int) -> tuple[int, int, int, float | None, float | None]:
+        rows, fit_rows = shares[Fraction(percent, 100)]
+        forests = {percent: train_forest(rows, setting, saved=True)}
+        fit_auc, test_auc = (condensed_auc(forests, spread(side))[percent] for side in (rows, test))
+        return percent, fit_rows, split.test_rows, fit_auc, test_auc
 
-    waiting = [partial(fit, percent) for percent in percents if split.train_rows]
-    fits = dict(zip(percents, concurrently(spark, waiting, CONCURRENT_FITS)))
-    test_auc = holdout_auc({percent: forest for percent, (forest, _, _) in fits.items()}, spread(split.test))
+    largest_first = [partial(fit, percent) for percent in sorted(set(percents), reverse=True) if split.train_rows]
     return local_frame(
         spark,
-        [(percent, rows, split.test_rows, auc, test_auc[percent]) for percent, (_, rows, auc) in fits.items()],
+        sorted(concurrently(spark, largest_first, CONCURRENT_FITS), key=lambda point: percents.index(point[0])),
         "train_percent int, fit_rows bigint, test_rows bigint, fit_auc double, test_auc double",
     )
 
