@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from coppice.functions.sql_text import quoted
+from coppice.functions.sql_text import literal, quoted
 from coppice.operators.features import check_signature, input_array
 from coppice.operators.ordered import tally_values
 from coppice.operators.scoring import to_numpy
@@ -23,6 +23,7 @@ from coppice.runtime import fetch_small
 MAX_BINS = 32
 # An input's edges are placed by about so many of its values.
 _SAMPLED_VALUES = 10_000
+_INLINED_EDGES = 15
 
 
 class Bins(NamedTuple):
@@ -46,15 +47,9 @@ def find_bins(rows: DataFrame, row_count: int, input_names: Sequence[str]) -> Bi
 
 def count_cells(rows: DataFrame, bins: Bins) -> DataFrame:
     """One row per cell: its `bins`, a byte per input, its `label`, and the number of its `rows`."""
-
-    def to_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            numbers = np.array([*map(np.searchsorted, bins.edges, map(to_numpy, batch.columns[1:]))], np.uint8).T
-            even = pa.Array.from_buffers(pa.binary(len(bins.edges)), len(batch), [None, pa.py_buffer(numbers.ravel())])
-            yield pa.record_batch({"bins": even.cast(pa.binary()), "label": batch["label"]})
-
     check_signature(rows, bins.input_names)
-    binned = rows.select(F.col("label").cast("int"), *bins.input_names).mapInArrow(to_bins, "bins binary, label int")
+    packed = f"concat({', '.join(map(_bin_byte, bins.input_names, bins.edges))})"
+    binned = rows.selectExpr(f"{packed} AS bins", "int(label) AS label")
     return tally_values(binned, ["bins"], "label")
 
 
@@ -77,6 +72,23 @@ def bin_numbers(packed: pa.Array, input_count: int) -> np.ndarray:
     return numbers.reshape(-1, input_count)
 
 
+def _bin_byte(name: str, edges: np.ndarray) -> str:
+    """SQL for an input's bin as one byte, by binary search. Null and NaN fall into the last bin."""
+
+    def search(value: str, low: int, high: int) -> str:
+        if low == high:
+            return f"X'{low:02x}'"
+        middle = (low + high) // 2
+        below, above = search(value, low, middle), search(value, middle + 1, high)
+        return f"if({value} <= {literal(float(edges[middle]))}, {below}, {above})"
+
+    number = f"double({quoted(name)})"
+    if len(edges) <= _INLINED_EDGES:
+        return search(number, 0, len(edges))
+    # A lambda keeps a long search out of the stage's generated method, which would get too large to be compiled.
+    return f"transform(array({number}), value -> {search('value', 0, len(edges))})[0]"
+
+
 def _narrow_values(rows: DataFrame, input_names: Sequence[str]) -> dict[str, tuple[np.ndarray, np.ndarray]]:
     """All values of the whole-number inputs that span fewer than `MAX_BINS`. One bit per value finds them."""
     whole = [name for name, kind in rows.dtypes if name in input_names and kind in ("tinyint", "smallint", "int")]
