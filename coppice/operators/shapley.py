shapley_explanations: explain equivalent rows only once

Symptom: Every passenger cost a full walk of the forest, 2171 CPU seconds per GB, with no saving on larger tables.
Evidence: Python took 44.3 of 52.2 CPU seconds on 1 million passengers, mostly in per-row lookups, though many rows take the same turn at every split.
Fix: Each task groups its rows by the bins between the forest's thresholds and explains each distinct cell once, in walks of bounded size. The values are unchanged.
Effect: at 1 GB of input CPU 496 -> 300 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 39 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB; at 6 GB of input CPU 2670 -> 1244 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.19 -> 1.19 GB, longest task 120 -> 55 s, peak JVM execution memory of a task 0 -> 0 MB; with hot keys, at 1 GB of input CPU 495 -> 288 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.20 -> 0.20 GB, longest task 40 -> 22 s, peak JVM execution memory of a task 0 -> 0 MB.

@@ -7,6 +7,9 @@ integrand is a polynomial of low degree, so a few Gauss-Legendre points give it
 
 Rows that take the same turns at the splits above a leaf get the same values from it. So the values are worked out once
 per pattern of turns, and only then looked up for each row.
+
+The forest's thresholds cut each input into bins. Rows with the same bins form a *cell*: they take the same turns at all
+splits, so one explanation serves them all. The more rows a task has, the more of them share a cell.
 """
 
 from __future__ import annotations
@@ -15,6 +18,7 @@ from collections.abc import Iterator
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame
 
@@ -22,7 +26,9 @@ from coppice.forest import Forest
 from coppice.operators.features import input_array
 from coppice.operators.scoring import broadcast_forests, to_numpy
 
-_ROWS_PER_WALK = 50_000
+_ROWS_PER_BATCH = 10_000
+# These bound a task's memory: a cell takes a few hundred bytes in a walk, and a waiting row a dozen.
+_CELLS_PER_WALK, _ROWS_PER_WALK = 50_000, 500_000
 
 
 def shapley_values(forest: Forest, complete: DataFrame, key: str = "passenger_id") -> DataFrame:
@@ -31,8 +37,11 @@ def shapley_values(forest: Forest, complete: DataFrame, key: str = "passenger_id
     names = ["probability", "base_value", *(f"from_{name}" for name in forest.input_names)]
 
     def explain(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in _enlarged(batches):
-            yield pa.record_batch([batch[key], *_explain(shared()[0], to_numpy(batch["inputs"]))], [key, *names])
+        on_bins, cuts = _on_bins(shared()[0])
+        for cells, waiting in _by_cell(_enlarged(batches), key, cuts):
+            explained = pa.record_batch(_explain(on_bins, cells), names)
+            for keys, cell_numbers in waiting:
+                yield explained.take(cell_numbers).add_column(0, key, keys)
 
     rows = complete.select(key, input_array(forest.input_names).alias("inputs"))
     return rows.mapInArrow(explain, ", ".join([f"{key} {rows.dtypes[0][1]}", *(f"{name} double" for name in names)]))
@@ -99,12 +108,47 @@ def _explain(forest: Forest, rows: np.ndarray) -> list[np.ndarray]:
     return [forest.probability(rows), base_value, *(values / forest.tree_count)]
 
 
+def _on_bins(forest: Forest) -> tuple[Forest, list[np.ndarray]]:
+    """The same forest for rows of bin numbers, and for each input the thresholds that cut it into bins."""
+    ranks, cuts = np.zeros(len(forest.threshold), dtype=np.int32), []
+    for feature in range(len(forest.input_names)):
+        nodes = forest.splits & (forest.feature == feature)
+        thresholds, ranks[nodes] = np.unique(forest.threshold[nodes], return_inverse=True)
+        cuts.append(thresholds)
+    return forest._replace(threshold=ranks), cuts
+
+
+def _bins(rows: np.ndarray, cuts: list[np.ndarray]) -> pd.DataFrame:
+    """For each value, how many of its input's thresholds it exceeds. A missing value exceeds none."""
+    bins = np.column_stack([np.searchsorted(thresholds, values) for thresholds, values in zip(cuts, rows.T)])
+    return pd.DataFrame(np.where(np.isnan(rows), 0, bins), dtype=np.int32)
+
+
+def _by_cell(
+    batches: Iterator[pa.RecordBatch], key: str, cuts: list[np.ndarray]
+) -> Iterator[tuple[np.ndarray, list[tuple[pa.Array, np.ndarray]]]]:
+    """The distinct cells for one walk of the forest, and the keys and cell numbers of the batches that wait for it."""
+    cells, waiting = None, []
+    for batch in batches:
+        # Cells are numbered as they first appear, so those of earlier batches keep their numbers.
+        bins = pd.concat([cells, _bins(to_numpy(batch["inputs"]), cuts)], ignore_index=True)
+        numbers = bins.groupby(list(bins), sort=False).ngroup()
+        cells = bins[~numbers.duplicated()]
+        # The keys are copied, since a view would keep the batch's inputs in memory too.
+        waiting.append((pa.concat_arrays([batch[key]]), numbers.tail(len(batch)).to_numpy(np.int32)))
+        if len(cells) >= _CELLS_PER_WALK or sum(len(keys) for keys, _ in waiting) >= _ROWS_PER_WALK:
+            yield cells.to_numpy(), waiting
+            cells, waiting = None, []
+    if waiting:
+        yield cells.to_numpy(), waiting
+
+
 def _enlarged(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Join small batches, since the work per pattern is the same for any number of rows."""
+    """Join small batches, since each one is matched against all cells found so far."""
     held = []
     for batch in batches:
         held.append(batch)
-        if sum(map(len, held)) >= _ROWS_PER_WALK:
+        if sum(map(len, held)) >= _ROWS_PER_BATCH:
             yield pa.concat_batches(held)
             held = []
     if held:

@@ -4,15 +4,17 @@ import math
 import random
 from itertools import combinations
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.operators import scoring
+from coppice.operators import scoring, shapley
 from coppice.operators.features import INPUT_NAMES, assemble, usable_rows
 from coppice.operators.importance import permutation_importances
 from coppice.operators.shapley import shapley_values
 from coppice.plans import models
 from coppice.plans.features import passenger_features
+from coppice.runtime import local_frame
 from coppice.sources import registry
 from tests.awkward_tables import random_tree
 from tests.helpers import assert_same_rows, forest_from, walk_forest
@@ -101,6 +103,37 @@ def test_shapley_values_equal_the_sum_over_all_subsets(complete, depth):
         assert all(row[f"from_{name}"] == 0 for name in set(INPUT_NAMES) - set(used))
 
 
+def test_rows_between_the_same_thresholds_are_explained_once(spark, monkeypatch):
+    walked, explain = spark.sparkContext.accumulator(0), shapley._explain
+
+    def counting(forest, rows):
+        walked.add(len(rows))
+        return explain(forest, rows)
+
+    monkeypatch.setattr(shapley, "_explain", counting)
+    root = {"feature": "age", "threshold": 30.0, "left_pos": 1, "right_pos": 2, "weight": 4, "class1_share": 0.4375}
+    forest = forest_from([[root, *LEAF, {"weight": 1, "class1_share": 1.0}]], ["age"])
+    rows = spark.range(1, 120_001, numPartitions=1).selectExpr("id AS passenger_id", "id / 1000 AS age")
+    counts = dict(shapley_values(forest, rows).groupBy("from_age").count().collect())
+    assert counts == {0.25 - 0.4375: 30_000, 1 - 0.4375: 90_000}
+    assert walked.value == 2
+
+
+@pytest.mark.parametrize("limit", [None, "_CELLS_PER_WALK", "_ROWS_PER_WALK"])
+def test_odd_rows_get_the_explanation_of_their_own_inputs(spark, monkeypatch, limit):
+    session, rng, forest = spark.newSession(), random.Random(3), forest_from([LEAF, *random_trees(4, 5)])
+    session.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    monkeypatch.setattr(shapley, "_ROWS_PER_BATCH", 10)
+    if limit:
+        monkeypatch.setattr(shapley, limit, 30)
+    values = [None, math.nan, math.inf, -math.inf, -0.0, 0.0, 0.5, 1.0, 2.5, 14.45, 28.0, math.nextafter(28.0, 29)]
+    inputs = rng.choices([rng.choices(values, k=len(INPUT_NAMES)) for _ in range(60)], k=200)
+    keys = rng.choices([None, 1, 2, 2**63 - 1], k=len(inputs))
+    schema = ", ".join(["passenger_id bigint", *(f"{name} double" for name in INPUT_NAMES)])
+    rows = local_frame(session, [(key, *row) for key, row in zip(keys, inputs)], schema).coalesce(1)
+    assert shapley_values(forest, rows).collect() == list(zip(keys, *shapley._explain(forest, np.array(inputs, float))))
+
+
 def test_permutation_importance_is_close_to_the_mean_over_all_shuffles(spark, awkward_dir):
     trees, labelled = random_trees(3, 5), usable_rows(passenger_features(spark, awkward_dir))
     rows = labelled.collect()
