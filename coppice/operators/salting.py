split_shared_tickets: salt only crowded tickets

Symptom: Counting companions shuffled 223 MB for 24 MB of passengers.
Evidence: Every ticket was salted, so nearly every row went through an aggregate, a window and a join, at 50 to 56 MB for each shuffle of its 20 inputs.
Fix: Ordinary tickets are counted in one window after one shuffle. Only crowded tickets are still salted; their number is bounded by the partition count, whatever the table's size.
Effect: at 1 GB of input CPU 452 -> 385 s, shuffle 2.37 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 69 MB; at 6 GB of input CPU 1611 -> 974 s, shuffle 14.34 -> 3.71 GB, spill 0.00 -> 0.00 GB, read 4.25 -> 6.30 GB, longest task 14 -> 10 s, peak JVM execution memory of a task 671 -> 151 MB; with hot keys, at 1 GB of input CPU 456 -> 411 s, shuffle 2.37 -> 0.62 GB, spill 0.00 -> 0.00 GB, read 0.71 -> 1.05 GB, longest task 6 -> 6 s, peak JVM execution memory of a task 273 -> 69 MB.

@@ -7,15 +7,25 @@ from collections.abc import Callable, Mapping, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from coppice.runtime import shuffle_partitions
+from coppice.runtime import collect_small, shuffle_partitions
 
 _SALTS_PER_PARTITION = 16
+_NEVER_CROWDED_ROWS = 100
+
+
+def crowded_keys(df: DataFrame, key: str, row_count: int) -> list:
+    """The values of `key` worth salting: those with more than one salt's share of the `row_count` rows of `df`.
+
+    There are fewer of them than salts, however large the table is. Any other group is tiny, or a small part of a task.
+    """
+    salts = _salt_count(df)
+    crowded = df.groupBy(key).count().where(F.col("count") > max(row_count / salts, _NEVER_CROWDED_ROWS))
+    return [row[key] for row in collect_small(crowded, salts)]
 
 
 def with_salt(df: DataFrame, *row_key: str) -> DataFrame:
     """Add `salt`, which deals a group's rows over all shuffle partitions. A retried task deals them the same way."""
-    salts = _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)
-    return df.withColumn("salt", F.pmod(F.xxhash64(*row_key), F.lit(salts)))
+    return df.withColumn("salt", F.pmod(F.xxhash64(*row_key), F.lit(_salt_count(df))))
 
 
 def group_figures(
@@ -27,3 +37,7 @@ def group_figures(
     """
     parts = salted.groupBy(*keys, "salt").agg(*(combine(value).alias(name) for name, value in values.items()))
     return parts.withColumns({name: combine(F.col(name)).over(Window.partitionBy(*keys)) for name in values})
+
+
+def _salt_count(df: DataFrame) -> int:
+    return _SALTS_PER_PARTITION * shuffle_partitions(df.sparkSession)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from collections import Counter
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from coppice.config import TEST_SIZE
@@ -14,9 +14,9 @@ from coppice.operators.features import INPUT_NAMES, is_complete, is_usable
 from coppice.operators.ordered import running_totals
 from coppice.operators.profiling import row_counts
 from coppice.operators.reshape import stack_values, value_at, with_blank_row
-from coppice.operators.salting import group_figures, with_salt
+from coppice.operators.salting import crowded_keys, group_figures, with_salt
 from coppice.operators.split import Split, holdout, share_places
-from coppice.runtime import collect_small, concurrently, local_frame
+from coppice.runtime import collect_small, concurrently, local_frame, shuffle_partitions
 
 
 def account_for_rows(features: DataFrame) -> DataFrame:
@@ -73,24 +73,23 @@ def side_balance(split: Split) -> DataFrame:
 def shared_tickets(split: Split) -> DataFrame:
     """For each test passenger, the training passengers on the same `ticket`, and those with equal inputs too.
 
-    Companions are counted, never paired, and a ticket that a large part of the table shares is salted over all tasks.
+    Companions are counted, never paired. The rows of an ordinary ticket are shuffled once and counted where they meet.
+    A ticket that a large part of the table shares is salted over all tasks. The test side, being a random part of the
+    table, tells which tickets those are; both ways give the same counts.
     """
-    rows = with_salt(split.rows.fillna("", ["ticket"]), "passenger_id")
+    rows = split.rows.fillna("", ["ticket"])
     companion = F.expr("int(split_side = 'train' AND ticket != '')")
-    survivor = companion * F.col("label")
-    by_ticket = group_figures(rows, ["ticket"], F.sum, {"train_companions": companion, "survivors": survivor})
-    by_inputs = group_figures(rows, ["ticket", *INPUT_NAMES], F.sum, {"identical_companions": companion})
-    return (
-        rows.where("split_side = 'test'")
-        .join(by_inputs, ["ticket", "salt", *INPUT_NAMES])
-        .join(by_ticket, ["ticket", "salt"])
-        .selectExpr(
-            "passenger_id",
-            "label",
-            "train_companions",
-            "try_divide(survivors, train_companions) AS companion_survival_rate",
-            "identical_companions",
-        )
+    per_ticket = {"train_companions": companion, "survivors": companion * F.col("label")}
+    per_inputs = {"identical_companions": companion}
+    is_crowded = F.col("ticket").isin(crowded_keys(rows.where("split_side = 'test'"), "ticket", split.test_rows))
+    ordinary = _sums_by_window(rows.where(~is_crowded), per_ticket, per_inputs)
+    crowded = _sums_by_salt(rows.where(is_crowded), per_ticket, per_inputs)
+    return ordinary.unionByName(crowded).selectExpr(
+        "passenger_id",
+        "label",
+        "train_companions",
+        "try_divide(survivors, train_companions) AS companion_survival_rate",
+        "identical_companions",
     )
 
 
@@ -110,6 +109,35 @@ def side_moves(before: DataFrame, after: DataFrame, changed: DataFrame) -> DataF
     return passengers.where("side_before != side_after")
 
 
+def _sums_by_window(rows: DataFrame, per_ticket: dict[str, Column], per_inputs: dict[str, Column]) -> DataFrame:
+    """The test rows that have all inputs, with sums over their ticket, and over its rows with equal inputs.
+
+    Equal inputs are ties in the window's order, so one shuffle and one sort serve both.
+    """
+    by_inputs = Window.partitionBy("ticket").orderBy(*INPUT_NAMES)
+    whole_ticket = by_inputs.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    ties = by_inputs.rangeBetween(Window.currentRow, Window.currentRow)
+    sums = {name: F.sum(value).over(whole_ticket) for name, value in per_ticket.items()}
+    sums |= {name: F.sum(value).over(ties) for name, value in per_inputs.items()}
+    has_inputs = " AND ".join(f"{name} IS NOT NULL" for name in INPUT_NAMES)
+    # These rows are several times larger in memory than in a shuffle, so partitions that look small are not merged.
+    dealt = rows.repartition(shuffle_partitions(rows.sparkSession), "ticket")
+    return dealt.withColumns(sums).where("split_side = 'test'").where(has_inputs)
+
+
+def _sums_by_salt(rows: DataFrame, per_ticket: dict[str, Column], per_inputs: dict[str, Column]) -> DataFrame:
+    """The same for tickets that are too large for one task, at the price of several shuffles."""
+    salted, in_test = with_salt(rows, "passenger_id"), F.expr("split_side = 'test'")
+    by_ticket = group_figures(salted, ["ticket"], F.sum, per_ticket)
+    by_inputs = group_figures(salted, ["ticket", *INPUT_NAMES], F.sum, per_inputs | {"test_rows": in_test.cast("int")})
+    return (
+        salted.where(in_test)
+        .join(by_ticket, ["ticket", "salt"])
+        .join(by_inputs.where("test_rows > 0"), ["ticket", "salt", *INPUT_NAMES])
+        .drop("salt", "test_rows")
+    )
+
+
 def _sides(features: DataFrame, name: str) -> DataFrame:
     placed = holdout(features).rows.selectExpr("passenger_id", f"split_side AS {name}")
     return placed.unionByName(features.where(~is_usable(features)).selectExpr("passenger_id", f"'unusable' AS {name}"))

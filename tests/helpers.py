@@ -1,6 +1,7 @@
 """Comparing results, and plain versions of the computations under test."""
 
 import math
+from collections import Counter
 from pathlib import Path
 
 import duckdb
@@ -73,6 +74,23 @@ def column(df, name):
     return [row[0] for row in df.select(name).collect()]
 
 
+def shuffled(df):
+    """Run a frame, and add up the rows and bytes that its shuffles wrote."""
+    df.collect()
+    totals, waiting = Counter(), [df._jdf.queryExecution().executedPlan()]
+    while waiting:
+        node = waiting.pop()
+        if node.nodeName() == "AdaptiveSparkPlan":
+            waiting.append(node.executedPlan())
+        elif node.nodeName().endswith("QueryStage"):
+            waiting.append(node.plan())
+        elif node.nodeName() == "Exchange":
+            for name in ("shuffleRecordsWritten", "shuffleBytesWritten", "dataSize"):
+                totals[name] += node.metrics().apply(name).value()
+        waiting += [node.children().apply(at) for at in range(node.children().size())]
+    return totals
+
+
 def stop(*_):
     """Stands in for a step at which a job is interrupted."""
     raise InterruptedError
