toxicity_scores: shuffle term counts in smaller rows

Symptom: Training on 0.51 GB of documents shuffled 485 MB.
Evidence: The two term counts wrote 383 MB of that. Each of their 15.5 million rows carried three wide decimal sums, in an order that compresses poorly.
Fix: Each sum is kept in two longs, still exact and safe from overflow, and terms leave a slice ordered by length and sums, so that similar rows compress together.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 590 -> 542 s, shuffle 0.48 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 148 -> 98 MB; at 6 GB of input CPU 3070 -> 2920 s, shuffle 3.87 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 44.40 -> 44.40 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 292 -> 277 MB; with hot keys, at 0.6 GB of input CPU 365 -> 362 s, shuffle 0.25 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 97 -> 55 MB.

@@ -23,6 +23,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.feature import CountVectorizerModel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -47,7 +48,7 @@ _MIN_CREDITED_SHARE = 1 / 3
 _EXAMPLES_PER_TASK = 100_000
 _RIDGE = 0.05
 # A family is counted in so many whole units, whose sums are exact in any order. So training can be repeated.
-_UNITS = 1 << 32
+_UNITS, _UNITS_PER_LOT = 1 << 32, 1 << 16
 # Features of all telling terms together: at least so many hits in a text, and at least one in so many of its words.
 _HIT_STEPS, _DENSITY_STEPS = (1, 2, 4, 8), (1024, 256, 64, 16)
 POOLED_FEATURES = (*(f"{hits} or more hits" for hits in _HIT_STEPS), *(f"a hit in {n} words" for n in _DENSITY_STEPS))
@@ -180,8 +181,13 @@ def _units(part: pa.RecordBatch, share: np.ndarray | float = 1.0) -> np.ndarray:
 
 
 def _families(units: str) -> Column:
-    """The sum of a column of units, in families."""
-    return (F.sum(F.col(units).cast("decimal(28)")).cast("double") / _UNITS).alias(units)
+    """The sum of a column of units, in families.
+
+    One long would overflow at two billion families, and a decimal is twice as wide in a shuffle as two longs. So whole
+    lots and the units left over are added up apart.
+    """
+    lots, rest = F.expr(f"sum({units} DIV {_UNITS_PER_LOT})"), F.expr(f"sum({units} % {_UNITS_PER_LOT})")
+    return ((lots.cast("double") * _UNITS_PER_LOT + rest) / _UNITS).alias(units)
 
 
 def _known_labels(labels: DataFrame, max_labels: int) -> DataFrame:
@@ -246,7 +252,10 @@ def _telling_terms(corpus: DataFrame, belief: Belief) -> dict[str, float]:
         toxic = belief(terms, part["label"].to_numpy())
         vocabulary, text, term = terms.all()
         units = (_units(part, share)[text] for share in (1.0, toxic, toxic >= 0.5))
-        return vocabulary, *(np.bincount(term, weights, len(vocabulary)).astype(np.int64) for weights in units)
+        sums = [np.bincount(term, weights, len(vocabulary)).astype(np.int64) for weights in units]
+        # Most terms are rare and have equal sums. Side by side, by length and then by sums, their rows compress better.
+        order = np.lexsort([*reversed(sums), pc.binary_length(vocabulary).to_numpy()])
+        return vocabulary.take(order), *(values[order] for values in sums)
 
     partial = map_slices(corpus, count, "term string, docs long, toxic long, families long", _COUNTING_SLICE_BYTES)
     totals = partial.groupBy("term").agg(*map(_families, ("docs", "toxic", "families")))
