toxicity_scores: group only shared shingles to size families

Symptom: Finding the families of copies shuffled 98 MB on 0.51 GB of documents.
Evidence: All 2.3 million sketch rows went through a distinct (41 MB) and a median per text (30 MB), though most shingles are in one row alone and cannot raise a median.
Fix: Keep only shared shingles, group them by text once, and take the same median by its place from the top. A group holds nine shingles at most.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 590 -> 542 s, shuffle 0.48 -> 0.30 GB, spill 0.00 -> 0.00 GB, read 4.54 -> 4.54 GB, longest task 8 -> 8 s, peak JVM execution memory of a task 148 -> 98 MB; at 6 GB of input CPU 3070 -> 2920 s, shuffle 3.87 -> 2.69 GB, spill 0.00 -> 0.00 GB, read 44.40 -> 44.40 GB, longest task 19 -> 17 s, peak JVM execution memory of a task 292 -> 277 MB; with hot keys, at 0.6 GB of input CPU 365 -> 362 s, shuffle 0.25 -> 0.13 GB, spill 0.00 -> 0.00 GB, read 1.39 -> 1.39 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 97 -> 55 MB.

@@ -156,22 +156,26 @@ def _with_copies(corpus: DataFrame) -> DataFrame:
 
     That is the median, over the text's few least shingles, of the rows that have the same among theirs. So an edit does
     not take a copy out of its family, and a common line does not join different texts into one.
+
+    Most shingles are in one row alone. They come last by falling count, so the median is found among the shared ones,
+    at its `median_place` from the top. A text with too few of those is a family of one.
     """
 
     def sketch(part):
         shingles, bounds = shingle_sets(as_terms(part["text"]), _FAMILY_SHINGLE_WORDS)
         sizes = np.minimum(np.diff(bounds), _SKETCH_SHINGLES)
-        text = owners(bounds_of(sizes))
-        return part["digest"].take(text), part["label"].take(text), shingles[ranges(bounds[:-1], sizes)].view(np.int64)
+        text, least = owners(bounds_of(sizes)), shingles[ranges(bounds[:-1], sizes)].view(np.int64)
+        return part["digest"].take(text), part["label"].take(text), sizes[text] // 2 + 1, least
 
     corpus, sizes = corpus.withColumn("digest", F.xxhash64("text")), ("copies", "labelled_copies")
-    sketches = stored(map_slices(corpus, sketch, "digest long, label int, shingle long"))
+    sketches = stored(map_slices(corpus, sketch, "digest long, label int, median_place int, shingle long"))
     holders = sketches.groupBy("shingle").agg(
         F.expr("count(*) AS copies"), F.expr(f"greatest(count_if(label != {UNKNOWN}), 1) AS labelled_copies")
     )
-    counted = sketches.drop("label").distinct().join(join_side(holders.where("copies > 1")), "shingle", "left")
-    medians = (F.expr(f"bigint(percentile_disc(0.5) WITHIN GROUP (ORDER BY {size})) AS {size}") for size in sizes)
-    families = counted.fillna(1, sizes).groupBy("digest").agg(*medians).where("copies > 1")
+    counted = sketches.join(join_side(holders.where("copies > 1")), "shingle")
+    texts = counted.groupBy("digest", "median_place").agg(F.collect_set(F.struct("shingle", *sizes)).alias("shared"))
+    medians = (F.expr(f"try_element_at(sort_array(shared.{size}, false), median_place) AS {size}") for size in sizes)
+    families = texts.select("digest", *medians).where("copies > 1")
     return corpus.join(join_side(families), "digest", "left").fillna(1, sizes).drop("digest")
 
 

@@ -2,15 +2,20 @@
 
 import random
 import string
+from collections import Counter
+from statistics import median_low
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
-from coppice.llm import toxicity
-from coppice.llm.frames import stored, text_of
+from coppice.llm import frames, toxicity
+from coppice.llm.frames import join_side, stored, text_of
+from coppice.llm.label_model import UNKNOWN
+from coppice.llm.words import as_terms, shingle_sets
 from coppice.runtime import local_frame
 from tests.helpers import shuffled
-from tests.llm.helpers import by_id, docs_of
+from tests.llm.helpers import ODD_ROWS, by_id, docs_of, prose
 
 
 @pytest.fixture
@@ -18,6 +23,7 @@ def steps(monkeypatch):
     """The frames that training stores, in order."""
     seen = []
     monkeypatch.setattr(toxicity, "stored", lambda df: seen.append(df) or stored(df))
+    monkeypatch.setattr(toxicity, "join_side", lambda df: seen.append(df) or join_side(df))
     return seen
 
 
@@ -48,3 +54,33 @@ def test_terms_of_odd_rows_keep_their_own_counts(spark, steps):
     count_terms(docs_of(spark, rows).coalesce(2), "int(doc_id <=> 4)", "if(doc_id = 5, 4, 1)")
     totals = {term: row[1:] for term, row in by_id(steps[0], "term").items()}
     assert totals == {"grimble": (2, 2, 2), "ü": (2, 1, 1), "a": (3.25, 2, 2)}
+
+
+def test_only_shared_shingles_are_shuffled_for_their_median(spark, steps):
+    texts = [prose(n, 40) for n in range(300)] + [prose("copied", 40)] * 100
+    toxicity._with_copies(local_frame(spark, [(text, UNKNOWN) for text in texts], "text string, label int").coalesce(2))
+    assert 1 <= shuffled(steps[-1])["shuffleRecordsWritten"] <= 2
+
+
+@pytest.mark.parametrize("broadcast", [True, False])
+def test_a_family_has_the_lower_median_of_its_shingles_counts(spark, monkeypatch, broadcast):
+    session, chance = spark.newSession(), random.Random(5)
+    if not broadcast:
+        session.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        monkeypatch.setattr(frames, "BROADCAST_BYTES", -1)
+    texts = [text or "" for _, text in ODD_ROWS]
+    for n in range(80):
+        words = prose(f"family {n}", 20).split()
+        texts += [" ".join(words[chance.randrange(3) : chance.randint(3, 20)]) for _ in range(n % 6)]
+    rows = [(text, chance.choice([0, 1, UNKNOWN])) for text in texts + texts[::7]]
+
+    sketch = {text: shingle_sets(as_terms(pa.array([text])), 5)[0][:9].tolist() for text in texts}
+    holders = Counter(shingle for text, _ in rows for shingle in sketch[text])
+    labelled = Counter(shingle for text, label in rows if label != UNKNOWN for shingle in sketch[text])
+
+    def size(text, counts):
+        return median_low([max(counts[shingle], 1) for shingle in sketch[text]] or [1])
+
+    found = toxicity._with_copies(local_frame(session, rows, "text string, label int"))
+    expected = [(text, label, size(text, holders), size(text, labelled)) for text, label in rows]
+    assert Counter(map(tuple, found.collect())) == Counter(expected)
